@@ -1,0 +1,109 @@
+"""From change records to published rows. Batch and streaming jobs share these transforms."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from calltrail.functions import printed
+from calltrail.functions.common import holds, or_empty
+from calltrail.functions.literals import ANY_LIST, with_literals
+from calltrail.functions.messages import conversation_summary
+from calltrail.functions.metadata import CLIENT_ENTRIES, client_identity
+from calltrail.functions.times import call_date, date_folders
+from calltrail.schema import DATE_COLUMNS, ITEM_ATTRIBUTES, PUBLISHED_COLUMNS
+
+# Events that carry an item, the error for one without a key, and what its error line keeps.
+WRITE_EVENTS = ("INSERT", "MODIFY")
+MISSING_KEY_ERROR = "Record missing required fields"
+TRACE_ATTRIBUTES = ("id", "startTime", "model", "call_type")
+
+
+def image_columns() -> dict[str, Column]:
+    """The unwrapped text attributes of a change's new image, null where absent."""
+    return {column: F.col(f"new_image.{name}.S") for name, column in ITEM_ATTRIBUTES.items()}
+
+
+def has_key(call_id: str = "id", start_time: str = "start_time") -> Column:
+    """Whether both parts of a call's key are present and not ''."""
+    return holds((F.col(call_id) != "") & (F.col(start_time) != ""))
+
+
+def _is_write() -> Column:
+    return holds(F.col("event_name").isin(*WRITE_EVENTS))
+
+
+def _image_has_key() -> Column:
+    return has_key("new_image.id.S", "new_image.startTime.S")
+
+
+def outcome_counts() -> list[Column]:
+    """Aggregates that count each change as `processed`, among the `errors`, or `skipped`."""
+    return [
+        F.count_if(_is_write() & _image_has_key()).alias("processed"),
+        F.count_if(_is_write() & ~_image_has_key()).alias("errors"),
+        F.count_if(~_is_write()).alias("skipped"),
+    ]
+
+
+def written_items(changes: DataFrame) -> DataFrame:
+    """The item that each insert or update wrote, with the change's `seq` and `changed_at`."""
+    item = [value.alias(name) for name, value in image_columns().items()]
+    return changes.where(F.col("event_name").isin(*WRITE_EVENTS)).select("seq", "changed_at", *item)
+
+
+def accepted_items(changes: DataFrame) -> DataFrame:
+    """The written items that have a key, with the date folders that they belong in."""
+    return written_items(changes).where(has_key()).withColumns(_change_folders("start_time"))
+
+
+def rejected_records(changes: DataFrame) -> DataFrame:
+    """An error line for each write without a key. It holds nothing of what was said."""
+    trace = F.struct(*[F.col(f"new_image.{name}") for name in TRACE_ATTRIBUTES])
+    return (
+        changes.where(_is_write() & ~_image_has_key())
+        .withColumns(_change_folders("new_image.startTime.S"))
+        .select(
+            F.lit(MISSING_KEY_ERROR).alias("error"),
+            F.to_json(trace, {"ignoreNullFields": "true"}).alias("raw_record"),
+            *DATE_COLUMNS,
+        )
+    )
+
+
+def _change_folders(start_time: str) -> dict[str, Column]:
+    return own_folders(start_time, F.col("changed_at").cast("date"))
+
+
+def own_folders(start_time: str, fallback: Column) -> dict[str, Column]:
+    """A call's folders. Filing it under its own date lets a date search find it."""
+    return date_folders(F.coalesce(call_date(start_time), fallback))
+
+
+def normalize(items: DataFrame, *carried: str) -> DataFrame:
+    """The published columns of stored items, followed by the `carried` columns.
+
+    Each raw text is read on its own: an unreadable one gives defaults for its columns only, and
+    Spark neither reads nor parses a text whose columns are not selected.
+    """
+    read = with_literals(
+        items.withColumns({name: or_empty(name) for name in ITEM_ATTRIBUTES.values()}),
+        messages=("raw_messages", ANY_LIST),
+        metadata=("raw_metadata", CLIENT_ENTRIES),
+    )
+    derived = read.withColumns(
+        printed.token_counts("raw_usage")
+        | {
+            "finish_reason": printed.finish_reason("raw_response"),
+            "response_preview": printed.response_preview("raw_response"),
+            "tool_names": printed.tool_names("raw_response"),
+            "conversation": conversation_summary(F.col("messages")),
+            "client": client_identity(F.col("metadata")),
+        }
+    )
+    has_tool_calls = (F.size("tool_names") > 0).alias("has_tool_calls")
+    flat = derived.select("*", has_tool_calls, "conversation.*", "client.*")
+    return flat.select(*PUBLISHED_COLUMNS, *carried)
+
+
+def log_rows(items: DataFrame) -> DataFrame:
+    """Accepted items as rows of the log, in which a change's `seq` orders the versions."""
+    return normalize(items.withColumnRenamed("seq", "log_seq"), "log_seq", *DATE_COLUMNS)

@@ -1,0 +1,45 @@
+"""From log lines to calls.
+
+The log is append-only: retries repeat lines, and a rewritten call has several versions. A *call*
+is the newest line of its id and start time. These frames keep all columns; Spark reads and
+shuffles only those that a report goes on to use.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from calltrail.functions.common import non_empty
+from calltrail.functions.literals import with_literals
+from calltrail.functions.metadata import CALLER_ENTRIES, caller
+from calltrail.functions.times import parse_time
+from calltrail.operators.latest import first_per_key
+from calltrail.schema import CALL_KEY
+
+
+def latest_calls(logs: DataFrame) -> DataFrame:
+    return first_per_key(logs, CALL_KEY, F.desc("log_seq"))
+
+
+def timed_calls(logs: DataFrame) -> DataFrame:
+    """The calls with a valid start, as `started_at`; `ended_at` is null if the end is not."""
+    times = {"started_at": parse_time("start_time"), "ended_at": parse_time("end_time")}
+    return latest_calls(logs.withColumns(times)).where(F.col("started_at").isNotNull())
+
+
+def with_caller(rows: DataFrame) -> DataFrame:
+    """Add `key_alias` and `called_name`, null unless `raw_metadata` states them.
+
+    Applied before the lines are reduced to calls, it keeps the metadata out of the shuffle.
+    """
+    read = with_literals(rows, metadata=("raw_metadata", CALLER_ENTRIES))
+    return read.withColumns(caller(F.col("metadata"))).drop("metadata")
+
+
+def has_messages() -> Column:
+    """Whether the request was logged at all; requests that were not cannot be compared."""
+    return ~F.col("raw_messages").isin("", "None")
+
+
+def count_known(name: str) -> Column:
+    """Aggregate: the distinct values of a client column, leaving out null and ''."""
+    return F.count_distinct(non_empty(name))
