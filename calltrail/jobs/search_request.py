@@ -1,7 +1,7 @@
 """A search request, checked before any data is read, and the filter that it stands for."""
 
+import json
 import re
-from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from datetime import date, timedelta
 from typing import Any, Self
@@ -74,9 +74,13 @@ class SearchRequest:
             raise InvalidRequest("bad_value", f"unusable {', '.join(faults)}")
 
     @classmethod
-    def from_body(cls, body: Any) -> Self:
-        """The request in a decoded JSON body. Null and unknown entries are passed over."""
-        if not isinstance(body, Mapping):
+    def from_json(cls, text: str | None) -> Self:
+        """The request in a JSON body. Null and unknown entries are passed over."""
+        try:
+            body = json.loads(text or "{}")
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
             raise InvalidRequest("bad_body", "the body is not a JSON object")
         given = {f.name: body[f.name] for f in fields(cls) if body.get(f.name) is not None}
         for name in NUMBER_ENTRIES:

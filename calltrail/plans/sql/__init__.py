@@ -9,18 +9,20 @@ from importlib.resources import files
 
 # Each block reads only blocks that stand before it.
 _SHARED = (
-    "keyed_lines",
+    "callers",
+    "timed_lines",
     "logged_calls",
     "keyed_calls",
     "priced_calls",
     "device_links",
     "backend_routes",
     "listed_lines",
+    "feed_outcomes",
     "feed_writes",
-    "feed_items",
     "feed_calls",
+    "feed_items",
     "checked_requests",
-    "request_matches",
+    "request_scans",
 )
 
 
@@ -35,7 +37,7 @@ def duckdb_sql(plan: str) -> str:
     for name in reversed(_SHARED):
         if any(re.search(rf"\b{name}\b", block) for block in blocks):
             blocks.insert(0, f"{name} AS (\n{_read(f'shared/{name}.sql')})")
-    return "WITH RECURSIVE " + ",\n".join(blocks) + "\nSELECT * FROM result"
+    return "WITH " + ",\n".join(blocks) + "\nSELECT * FROM result"
 
 
 def _read(name: str) -> str:

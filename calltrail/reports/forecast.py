@@ -2,6 +2,8 @@
 
 import calendar
 from datetime import date, timedelta
+from itertools import accumulate
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,50 +19,48 @@ _HIGH_Z = 1.645
 
 
 def team_spend(
-    logs: DataFrame, keys: DataFrame, teams: DataFrame, prices: DataFrame, through: date | None = None
+    logs: DataFrame,
+    keys: DataFrame,
+    teams: DataFrame,
+    prices: DataFrame,
+    through: date | None = None,
 ) -> DataFrame:
     """One row per team, forecast from the calls up to and including the day `through`.
 
     `through` is by default the day on which the log was last written. A team's mean daily spend
     over four weeks is carried over the days that are left, each weighted by how busy its weekday
-    is across all teams. `forecast_high_usd` adds a margin for the team's own day-to-day spread.
+    is across all teams. `forecast_high_usd` adds a margin for the team's day-to-day spread.
     A budget that never resets is also charged with all earlier months.
 
     `outlook` is the first that applies of 'no_budget', 'exceeded', 'will_exceed' (by the
     forecast), 'at_risk' (by its high end) and 'on_track'. For 'will_exceed', `exhausted_on` is
-    the day on which the budget is expected to run out.
+    the day on which the budget is expected to be passed.
     """
     through = through or logs.agg(F.max("written_at").cast("date")).first()[0] or date.today()
-    days_left = calendar.monthrange(through.year, through.month)[1] - through.day
-    day, amount = F.col("day"), F.col("usd")
     daily = checkpoint(
         priced_usage(logs, prices, "day")
         .join(keys, "key_alias")
         .groupBy("team_id", F.col("start_day").cast("date").alias("day"))
         .agg(pricing.usd(F.sum("spend")).alias("usd"))
-    ).where(day <= through)
+    ).where(F.col("day") <= through)
 
-    recent = day > through - timedelta(days=HISTORY_DAYS)
+    recent = F.col("day") > through - timedelta(days=HISTORY_DAYS)
     overall = dict(daily.where(recent).groupBy("day").sum("usd").collect())
-    history, load_left = _calendar_weights(overall, through, days_left)
-
-    def total(value: Column, when: Column) -> Column:
-        return F.sum(F.when(when, value))
-
-    this_month = day >= through.replace(day=1)
-    per_team = daily.groupBy("team_id").agg(
-        total(amount, this_month).alias("spend_usd"),
-        total(amount, ~this_month).alias("earlier_usd"),
-        (total(amount, recent) / history).alias("daily_usd"),
-        (total(amount * amount, recent) / history).alias("daily_square"),
-    )
+    history = (through - min(overall, default=through)).days + 1
+    loads = _loads_ahead(overall, through, history)
+    per_team = _team_history(daily, recent, through, history)
 
     spent, rate, budget = F.col("spend_usd"), F.col("daily_usd"), F.col("max_budget")
-    to_come = rate * load_left
+    to_come = rate * sum(loads)
+    # Spend comes in bursts, and a team that has been quiet may not stay so. Every team's spread
+    # therefore includes one burst of the size that is usual across teams.
+    usual_burst = per_team.agg(F.percentile_approx("burst_square", 0.5)).first()[0] or 0.0
+    variance = F.greatest(F.col("daily_square") - rate * rate, F.lit(0.0)) + usual_burst / history
     # The days to come vary, and the mean that stands in for them is itself an estimate.
-    variance = F.greatest(F.col("daily_square") - rate * rate, F.lit(0.0))
-    margin = _HIGH_Z * F.sqrt(variance * (days_left + days_left**2 / history))
-    headroom = budget - spent - F.when(pricing.resets_monthly(), 0.0).otherwise(F.col("earlier_usd"))
+    margin = _HIGH_Z * F.sqrt(variance * (len(loads) + len(loads) ** 2 / history))
+
+    carried_over = F.when(pricing.resets_monthly(), 0.0).otherwise(F.col("earlier_usd"))
+    headroom = budget - spent - carried_over
     outlook = (
         F.when(budget.isNull(), "no_budget")
         .when(headroom < 0, "exceeded")
@@ -68,7 +68,8 @@ def team_spend(
         .when(headroom < to_come + margin, "at_risk")
         .otherwise("on_track")
     )
-    days_covered = F.floor(F.try_divide(headroom, to_come) * days_left).try_cast("int")
+    loads_so_far = F.lit(list(accumulate(loads))).cast("array<double>")
+    days_covered = F.size(F.filter(loads_so_far, lambda load: rate * load <= headroom))
     exhausted_on = F.when(outlook == "will_exceed", F.date_add(F.lit(through), days_covered + 1))
     return (
         teams.join(per_team, "team_id", "left")
@@ -88,14 +89,23 @@ def team_spend(
     )
 
 
-def _calendar_weights(overall: dict[date, float], through: date, days_left: int) -> tuple[int, float]:
-    """The days of history on record, and how many average days the rest of the month is worth."""
-    history = (through - min(overall, default=through)).days + 1
-    mean = sum(overall.values()) / history
+def _team_history(daily: DataFrame, recent: Column, through: date, history: int) -> DataFrame:
+    this_month = F.col("day") >= through.replace(day=1)
+    recent_usd = F.when(recent, F.col("usd"))
+    return daily.groupBy("team_id").agg(
+        F.sum(F.when(this_month, F.col("usd"))).alias("spend_usd"),
+        F.sum(F.when(~this_month, F.col("usd"))).alias("earlier_usd"),
+        (F.sum(recent_usd) / history).alias("daily_usd"),
+        (F.sum(recent_usd * recent_usd) / history).alias("daily_square"),
+        F.avg(recent_usd * recent_usd).alias("burst_square"),
+    )
+
+
+def _loads_ahead(overall: dict[date, float], through: date, history: int) -> list[float]:
+    """For each day left in the month, how many average days of spend its weekday is worth."""
+    days_left = calendar.monthrange(through.year, through.month)[1] - through.day
+    newest_first = [overall.get(through - timedelta(days=back), 0.0) for back in range(history)]
+    mean = fmean(newest_first)
     if history < 14 or mean <= 0:
-        return history, days_left
-    load_left = 0.0
-    for ahead in range(1, days_left + 1):
-        alike = [through - timedelta(days=back) for back in range(-ahead % 7, history, 7)]
-        load_left += sum(overall.get(past, 0.0) for past in alike) / len(alike) / mean
-    return history, load_left
+        return [1.0] * days_left
+    return [fmean(newest_first[-ahead % 7 :: 7]) / mean for ahead in range(1, days_left + 1)]

@@ -8,6 +8,7 @@ from calltrail.functions.display import as_text_cells
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
