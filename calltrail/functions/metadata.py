@@ -8,21 +8,12 @@ from calltrail.functions.json_values import entries, entry, is_text, is_truthy,
 from calltrail.schema import TEXT, record
 
 CLIENT_ENTRIES = entries("user_id", "headers")
-CALLER_ENTRIES = entries("user_api_key_alias", "model_group")
 
 _CLIENT_IDS = record(device_id=TEXT, session_id=TEXT)
 _CLIENT_FIELDS = (*_CLIENT_IDS.names, "source_ip")
 _TRIMMED = rf"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?"
 
 
-def caller(metadata: Column) -> dict[str, Column]:
-    """The call's `key_alias` and its `called_name`, the model name before aliases."""
-    return {
-        "key_alias": text_of(metadata["user_api_key_alias"]),
-        "called_name": text_of(metadata["model_group"]),
-    }
-
-
 def client_identity(metadata: Column) -> Column:
     """Struct of `device_id`, `session_id` and `source_ip`, each '' if unknown.
 

@@ -40,12 +40,9 @@ def _count_pattern(name: str) -> str:
 
 def token_counts(usage: ColumnOrName) -> dict[str, Column]:
     """The five token counts: the first number given for each, 0 if none or too large."""
-    return {
-        name: F.coalesce(
-            F.regexp_extract(usage, _count_pattern(name), 1).try_cast("bigint"), F.lit(0)
-        )
-        for name in TOKEN_COLUMNS
-    }
+    # Spark rejects a cast of '' by raising and catching an error, which null spares it.
+    digits = {n: non_empty(F.regexp_extract(usage, _count_pattern(n), 1)) for n in TOKEN_COLUMNS}
+    return {name: F.coalesce(text.try_cast("bigint"), F.lit(0)) for name, text in digits.items()}
 
 
 def states_total_tokens(usage: ColumnOrName) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltrail.functions.common import holds
+from calltrail.operators.joins import join_side
 from calltrail.reports.calls import latest_calls, with_caller
 from calltrail.reports.routing import with_route_count, with_served_name
 from calltrail.schema import CALL_KEY
@@ -33,7 +34,8 @@ def _name_usage(logs: DataFrame) -> DataFrame:
 
 def team_violations(logs: DataFrame, keys: DataFrame, teams: DataFrame) -> DataFrame:
     """The calls whose name is missing from their team's list."""
-    restricted = keys.select("key_alias", "team_id").join(teams.where(_restricts("models")), "team_id")
+    lists = teams.select("team_id", "models").where(_restricts("models"))
+    restricted = join_side(keys.select("key_alias", "team_id").join(lists, "team_id"))
     return (
         _named_calls(logs)
         .join(restricted, "key_alias")

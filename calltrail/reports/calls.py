@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltrail.functions.common import non_empty
-from calltrail.functions.literals import with_literals
-from calltrail.functions.metadata import CALLER_ENTRIES, caller
+from calltrail.functions.dict_entries import with_text_entries
 from calltrail.functions.times import parse_time
 from calltrail.operators.latest import first_per_key
 from calltrail.schema import CALL_KEY
@@ -31,8 +30,9 @@ def with_caller(rows: DataFrame) -> DataFrame:
 
     Applied before the lines are reduced to calls, it keeps the metadata out of the shuffle.
     """
-    read = with_literals(rows, metadata=("raw_metadata", CALLER_ENTRIES))
-    return read.withColumns(caller(F.col("metadata"))).drop("metadata")
+    return with_text_entries(
+        rows, "raw_metadata", key_alias="user_api_key_alias", called_name="model_group"
+    )
 
 
 def has_messages() -> Column:

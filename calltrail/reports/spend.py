@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from calltrail.functions import pricing
 from calltrail.functions.times import time_label
+from calltrail.operators.joins import join_side
 from calltrail.operators.ordered import scan_in_order
 from calltrail.reports.calls import latest_calls, timed_calls, with_caller
 from calltrail.schema import CALL_KEY
@@ -69,7 +70,8 @@ def budget_exhaustion(
     logs: DataFrame, keys: DataFrame, teams: DataFrame, prices: DataFrame
 ) -> DataFrame:
     """Per team and budget period, the first call that took the running cost over the budget."""
-    budgets = keys.select("key_alias", "team_id").join(teams.dropna(subset="max_budget"), "team_id")
+    limited = teams.select("team_id", "max_budget", "budget_duration").dropna(subset="max_budget")
+    budgets = join_side(keys.select("key_alias", "team_id").join(limited, "team_id"))
     charges = (
         with_prices(timed_calls(with_caller(logs)).join(budgets, "key_alias"), prices)
         .withColumn("spend", pricing.spend())

@@ -9,6 +9,9 @@ from calltrail.schema import DATE_COLUMNS, TABLE_SCHEMAS
 # A JSON line holds every field, null ones too.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
+# Enough shuffle partitions for days to have one each; they are merged and split afterwards.
+_DAY_SLOTS = 512
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder `<name>.parquet` of a data folder, with its declared schema."""
@@ -40,7 +43,7 @@ def gather_by_date(rows: DataFrame) -> DataFrame:
 
     Adaptive execution splits a large day over many tasks and packs small days into one.
     """
-    return rows.hint("rebalance", *DATE_COLUMNS)
+    return rows.hint("rebalance", _DAY_SLOTS, *DATE_COLUMNS)
 
 
 def dated_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:

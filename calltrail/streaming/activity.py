@@ -10,7 +10,7 @@ from calltrail.jobs.normalize import normalize
 from calltrail.operators.intervals import combined_span, gather_bursts, number_stretches
 from calltrail.schema import LONG, MOMENT, TEXT, record
 from calltrail.streaming.alerts import LEDGER_KEY, timed_writes
-from calltrail.streaming.live_table import LiveTable, cached
+from calltrail.streaming.live_table import LiveTable
 from calltrail.streaming.upserts import UpsertTable
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -39,8 +39,7 @@ class DeviceActivity(LiveTable):
         return identified.where(F.col("device_id") != "").select(*self._calls.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            unseen = self._calls.insert_unseen(batch, batch_id)
+        unseen = self._calls.insert_unseen(batch, batch_id)
         bursts = gather_bursts(unseen, _DEVICE, "started_at", self._pause).drop("slot")
         stored = self._stretches.matching(unseen, batch_id, on=_DEVICE)
         merged = (

@@ -19,8 +19,8 @@ from calltrail.reports.limits import rate_verdicts
 from calltrail.reports.reliability import ALLOWED_FAILURES
 from calltrail.reports.spend import with_prices
 from calltrail.schema import FLAG, LONG, TEXT, record
-from calltrail.streaming.live_table import LiveTable, cached
-from calltrail.streaming.upserts import UpsertTable
+from calltrail.streaming.live_table import LiveTable
+from calltrail.streaming.upserts import UpsertTable, cached_for_lookup
 
 # Led by the hour, a ledger's key lets a batch look at only the hours in which its calls began.
 LEDGER_KEY = record(start_hour=TEXT, start_time=TEXT, id=TEXT)
@@ -58,7 +58,7 @@ class _Ledger:
     def corrections(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch. Returns its new amounts, and the negatives of those they replace."""
         key = LEDGER_KEY.names
-        with cached(entries):
+        with cached_for_lookup(entries, batch_id):
             known = self._calls.matching(entries, batch_id)
             news = self._calls.upsert(
                 first_per_key(entries, key, F.desc("entry.seq"))
@@ -92,8 +92,7 @@ class FailureAlerts(LiveTable):
         return timed_writes(changes).where(failed).select(*self._failures.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            unseen = self._failures.insert_unseen(batch, batch_id)
+        unseen = self._failures.insert_unseen(batch, batch_id)
         amounts = unseen.select(*self._alerts.keys, F.lit(1).alias("failures"))
         totals = _new_totals(self._alerts, amounts, batch_id)
         self._alerts.upsert(totals.withColumn("raised", F.col("failures") > self._allowed), batch_id)

@@ -20,7 +20,7 @@ from calltrail.schema import (
     TEXT,
     record,
 )
-from calltrail.streaming.live_table import LiveTable, cached
+from calltrail.streaming.live_table import LiveTable
 from calltrail.streaming.upserts import UpsertTable
 
 
@@ -37,8 +37,7 @@ class DistinctChanges(LiveTable):
         return changes.withColumn("change_hour", hour)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self._changes.insert_unseen(batch, batch_id)
+        self._changes.insert_unseen(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._changes.read().drop("change_hour")
@@ -83,10 +82,10 @@ class IngestHealth(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        if self._hours.has_batch(batch_id):
             # Spark saves a batch's state only as its rows are read, which a replay must do too.
             batch.count()
-            self._hours.upsert(batch.hint("rebalance"), batch_id)
+        self._hours.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read()

@@ -1,8 +1,7 @@
 """How a stream is run, and the frame that all tables fed from the change feed share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -29,13 +28,13 @@ def start_batches(
     return writer.start(checkpointLocation=progress)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used several times; lost blocks are read again."""
+def stop_after_a_batch(query: StreamingQuery) -> None:
+    """Let a query finish one batch and stop it there; the rest waits for its next start."""
     try:
-        yield batch.persist()
+        while query.lastProgress is None and not query.awaitTermination(0.05):
+            pass
     finally:
-        batch.unpersist()
+        query.stop()
 
 
 class LiveTable(ABC):

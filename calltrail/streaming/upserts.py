@@ -5,7 +5,8 @@ what these jobs remember. They keep it in tables like this one rather than in ex
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,17 @@ _BATCH = "micro_batch"
 _MOST_PUSHED_VALUES = 128
 
 
+@contextmanager
+def cached_for_lookup(batch: DataFrame, batch_id: int) -> Iterator[None]:
+    """Keep a batch that is both looked up and stored. The first one has nothing to look up."""
+    if batch_id:
+        batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 class UpsertTable:
     """One row per key: the one with the greatest `newest_by`, by default the last one written.
 
@@ -63,21 +75,25 @@ class UpsertTable:
                 stored = stored.where(any_of(F.col(on[0]) == value for (value,) in leading))
         return stored.join(rows.select(*on).distinct(), on, "left_semi")
 
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id in self._versions
+
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, at most one per key, and return them as stored.
 
         A batch that is replayed after a failure writes nothing and gets its first outcome back.
         """
-        if batch_id not in self._versions:
+        if not self.has_batch(batch_id):
             self._write(rows.select(*self.columns, F.lit(batch_id).alias(_BATCH)), batch_id)
         last_folder = self._scan(self._folders(batch_id + 1)[-1:])
         return last_folder.where(F.col(_BATCH) == batch_id).drop(_BATCH)
 
     def insert_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return one row for each key that the table has never held."""
-        seen = self.matching(rows, batch_id)
-        once = first_per_key(rows, self.keys, F.lit(0))
-        return self.upsert(once.join(seen, self.keys, "left_anti"), batch_id)
+        with cached_for_lookup(rows, batch_id):
+            seen = self.matching(rows, batch_id)
+            once = first_per_key(rows, self.keys, F.lit(0))
+            return self.upsert(once.join(seen, self.keys, "left_anti"), batch_id)
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         kept, absorbed, batches = self._folders(batch_id), [], 1

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from calltrail.functions import literal_fallback
+from calltrail.functions.dict_entries import with_text_entries
 from calltrail.functions.literals import ANY_LIST, with_literals
 from calltrail.jobs.normalize import normalize
 from calltrail.schema import TOKEN_COLUMNS
@@ -179,6 +180,22 @@ def test_near_literals_are_accepted_exactly_when_python_accepts_them(spark):
         assert found == wanted or "<" in json.dumps(found), text
 
 
+def test_dict_entries_are_read_as_python_reads_them(spark):
+    names = ["'key'", "'key'", "'name'", "'other'", "'other'", '"key"', "'k\\x65y'", "7"]
+    values = ["'a'", "'b'", "''", "'é😀'", "None", "True", "-1.5", "[1, 'a']", "{'key': 'inner'}"] * 3
+    values += ["'a\\nb'", "'a\nb'", '"it\'s"', "'None'", "01", "(1,)", "[[[[[]]]]]", "[1}", "null", "'"]
+    rng = Random(4)
+    texts = {None, ""}
+    for _ in range(8000):
+        items = [f"{rng.choice(names)}: {rng.choice(values)}" for _ in range(rng.randrange(5))]
+        texts.add("{" + ", ".join(items) + rng.choice(["}"] * 12 + ["", "}}", ", }", "}\n", "]"]))
+    items = table(spark, "call_store", [{"raw_metadata": text} for text in texts])
+    for row in with_text_entries(items, "raw_metadata", first="key", second="name").collect():
+        wanted = map((by_hand.literal(row.raw_metadata, dict) or {}).get, ["key", "name"])
+        expected = [value if isinstance(value, str) else None for value in wanted]
+        assert [row.first, row.second] == expected, row.raw_metadata
+
+
 _STRINGS = st.text() | st.text("\\'\"xuU0N\x00\x1b\U000e0041") | st.sampled_from(["None", "True"])
 _SCALARS = st.none() | st.booleans() | st.integers(-(2**63), 2**63) | _STRINGS
 _VALUES = st.recursive(
