@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from calltrail.functions.display import as_text_cells
 from calltrail.jobs.ingest import ingest
 from calltrail.jobs.search import get_record, run_search
-from calltrail.jobs.search_request import InvalidRequest, SearchRequest
+from calltrail.jobs.search_request import MAX_PAGE_SIZE, InvalidRequest, SearchRequest
 from calltrail.plans import all_plans
 from calltrail.session import build_session
-from calltrail.sources.bucket import read_logs
+from calltrail.sources.bucket import read_logs, register_views
 from calltrail.sources.feed import FEED_FORMATS, FILES_PER_BATCH
 from calltrail.streaming.ingest import start_ingest
 from calltrail.streaming.live_table import BATCH_INTERVAL
@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     feed, bucket = "file or folder of change records", "folder that holds logs/ and errors/"
     once = command("ingest", _ingest, source=feed, bucket=bucket)
-    stream = command("stream", _stream, source=feed, bucket=bucket, progress="folder to resume from")
+    stream = command("stream", _stream, source=feed, bucket=bucket, progress="folder of progress")
     for reader in (once, stream):
         reader.add_argument("--format", choices=FEED_FORMATS, default=FEED_FORMATS[0])
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--token", help="next_token of the page before")
     search.add_argument("--results", help="new folder to store the page in, as CSV")
     command("record", _record, bucket=bucket, id="the call's id")
+    command("sql", _sql, bucket=bucket, statement="a query in Spark SQL")
 
     command("plans", _plans)
     run = command("run", _run, plan="a name listed by `plans`", data_dir="folder of Parquet tables")
@@ -113,10 +114,18 @@ def _record(options: argparse.Namespace) -> int:
     return 0 if found else 1
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Query a bucket as the views audit_logs and audit_errors, and show the first 200 rows."""
+    spark = build_session()
+    register_views(spark, options.bucket)
+    spark.sql(options.statement).show(MAX_PAGE_SIZE, truncate=False)
+
+
 def _plans(_: argparse.Namespace) -> None:
     """List the plans and their parameters."""
     for name, plan in all_plans().items():
-        print(" ".join([name, *[f"[{p}]" for p in _parameters(plan)]]), f"    {plan.__doc__}", sep="\n")
+        print(name, *[f"[{parameter}]" for parameter in _parameters(plan)])
+        print(f"    {plan.__doc__}")
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -26,7 +26,7 @@ def client_identity(metadata: Column) -> Column:
 
     def identity(ids: Column) -> Column:
         return F.struct(
-            *[F.when(ids.isNull(), "").otherwise(ids[name]).alias(name) for name in _CLIENT_IDS.names],
+            *[F.when(ids.isNull(), "").otherwise(ids[n]).alias(n) for n in _CLIENT_IDS.names],
             F.regexp_extract(first_hop, _TRIMMED, 0).alias("source_ip"),
         )
 

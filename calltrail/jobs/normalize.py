@@ -16,6 +16,12 @@ WRITE_EVENTS = ("INSERT", "MODIFY")
 MISSING_KEY_ERROR = "Record missing required fields"
 TRACE_ATTRIBUTES = ("id", "startTime", "model", "call_type")
 
+# For each text that is a literal: the shape it is read in, and the fields taken from that.
+_LITERAL_READERS = {
+    "raw_messages": (ANY_LIST, conversation_summary),
+    "raw_metadata": (CLIENT_ENTRIES, client_identity),
+}
+
 
 def image_columns() -> dict[str, Column]:
     """The unwrapped text attributes of a change's new image, null where absent."""
@@ -78,30 +84,43 @@ def own_folders(start_time: str, fallback: Column) -> dict[str, Column]:
     return date_folders(F.coalesce(call_date(start_time), fallback))
 
 
+def with_token_counts(items: DataFrame) -> DataFrame:
+    """Add the five token counts that `raw_usage` states."""
+    return items.withColumns(printed.token_counts("raw_usage"))
+
+
+def with_response_fields(items: DataFrame) -> DataFrame:
+    """Add the finish reason, the preview and the tools that `raw_response` states."""
+    fields = {
+        "finish_reason": printed.finish_reason("raw_response"),
+        "response_preview": printed.response_preview("raw_response"),
+        "tool_names": printed.tool_names("raw_response"),
+    }
+    return items.withColumns(fields).withColumn("has_tool_calls", F.size("tool_names") > 0)
+
+
+def with_literal_fields(items: DataFrame, *texts: str) -> DataFrame:
+    """Add the published columns that come from `raw_messages`, from `raw_metadata`, or both."""
+    readers = {f"_{text}": (text, *_LITERAL_READERS[text]) for text in texts}
+    return (
+        with_literals(items, **{name: (text, shape) for name, (text, shape, _) in readers.items()})
+        .withColumns({name: fields(F.col(name)) for name, (_, _, fields) in readers.items()})
+        .select(*items.columns, *[f"{name}.*" for name in readers])
+    )
+
+
 def normalize(items: DataFrame, *carried: str) -> DataFrame:
     """The published columns of stored items, followed by the `carried` columns.
 
-    Each raw text is read on its own: an unreadable one gives defaults for its columns only, and
-    Spark neither reads nor parses a text whose columns are not selected.
+    Each raw text is read on its own, so an unreadable one gives defaults for its columns only.
     """
-    read = with_literals(
-        items.withColumns({name: or_empty(name) for name in ITEM_ATTRIBUTES.values()}),
-        messages=("raw_messages", ANY_LIST),
-        metadata=("raw_metadata", CLIENT_ENTRIES),
-    )
-    derived = read.withColumns(
-        printed.token_counts("raw_usage")
-        | {
-            "finish_reason": printed.finish_reason("raw_response"),
-            "response_preview": printed.response_preview("raw_response"),
-            "tool_names": printed.tool_names("raw_response"),
-            "conversation": conversation_summary(F.col("messages")),
-            "client": client_identity(F.col("metadata")),
-        }
+    return (
+        items.withColumns({name: or_empty(name) for name in ITEM_ATTRIBUTES.values()})
+        .transform(with_literal_fields, *_LITERAL_READERS)
+        .transform(with_token_counts)
+        .transform(with_response_fields)
+        .select(*PUBLISHED_COLUMNS, *carried)
     )
-    has_tool_calls = (F.size("tool_names") > 0).alias("has_tool_calls")
-    flat = derived.select("*", has_tool_calls, "conversation.*", "client.*")
-    return flat.select(*PUBLISHED_COLUMNS, *carried)
 
 
 def log_rows(items: DataFrame) -> DataFrame:

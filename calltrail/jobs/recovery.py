@@ -49,7 +49,7 @@ def redrive(
     unidentified = lines.where(F.col("id").isNull()).drop("id")
     unidentified.write.parquet(f"{target}/unidentified/{uuid.uuid4().hex}")
 
-    errors = (
+    errors = checkpoint(
         lines.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count("*").alias("error_lines"), F.min("written_at").alias("first_error_at"))

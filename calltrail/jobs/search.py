@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from calltrail.jobs.search_request import KEYWORD_COLUMNS, InvalidRequest, SearchRequest
-from calltrail.operators.joins import join_side
-from calltrail.operators.latest import first_per_key, top_rows
+from calltrail.operators.joins import join_side, join_summary
+from calltrail.operators.latest import one_per_key, top_rows
 from calltrail.operators.ordered import number_rows
 from calltrail.schema import DATE_COLUMNS, LIST_COLUMNS, PUBLISHED_COLUMNS
 from calltrail.sources.results import write_result
@@ -171,12 +171,15 @@ def get_record(logs: DataFrame, record_id: str, within: SearchRequest | None = N
 
 def get_records(lookups: DataFrame, logs: DataFrame) -> DataFrame:
     """For each (`lookup_id`, `record_id`), whether it was `found` and the newest full record."""
-    wanted = join_side(lookups.select(F.col("record_id").alias("id")).distinct())
-    newest = first_per_key(logs.join(wanted, "id", "left_semi"), ["id"], F.desc("log_seq"))
-    # Full records are too wide to broadcast on an estimate from their compressed size.
-    records = newest.select(*RECORD_COLUMNS).hint("merge")
-    return lookups.join(records, F.col("record_id") == F.col("id"), "left").select(
-        "lookup_id", F.col("id").isNotNull().alias("found"), *RECORD_COLUMNS
+    asked = lookups.withColumnRenamed("record_id", "id")
+    # The newest lines are found from two narrow columns; only they are fetched whole.
+    newest = logs.groupBy("id").agg(F.max("log_seq").alias("log_seq"))
+    wanted = join_side(newest.join(asked.select("id").distinct(), "id"))
+    fetched = logs.join(wanted, ["id", "log_seq"], "left_semi")
+    records = one_per_key(fetched, ["id"]).select("id", F.struct(*RECORD_COLUMNS).alias("record"))
+    # Full records are too wide to be broadcast on an estimate from their compressed size.
+    return join_summary(asked, records.hint("merge"), ["id"], "left").select(
+        "lookup_id", F.col("record").isNotNull().alias("found"), "record.*"
     )
 
 

@@ -14,6 +14,7 @@ from calltrail.functions.json_values import (
     flag_of,
     integer_of,
     is_given,
+    is_text,
     parse_json,
     text_of,
 )
@@ -28,7 +29,7 @@ from calltrail.jobs.search_request import (
     NUMBER_ENTRIES,
     TEXT_ENTRIES,
 )
-from calltrail.operators.joins import join_side
+from calltrail.operators.joins import join_side, with_group_aggregates
 from calltrail.operators.latest import top_per_key
 from calltrail.schema import LIST_COLUMNS
 from calltrail.sources.results import write_result
@@ -42,39 +43,38 @@ _NO_ANCHOR = 0
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add each request's `status` and, where that is 'ok', the struct `asked` of its filters."""
-    body = F.col("entries")
-    dates = {name: text_of(body[name]) for name in DATE_ENTRIES}
-    texts = {name: text_of(body[name]) for name in TEXT_ENTRIES}
-    numbers = {name: _whole_number(body[name]) for name in NUMBER_ENTRIES}
-
-    missing = any_of(~is_given(body[name]) | (text == "") for name, text in dates.items())
-    misfit = any_of(is_given(body[name]) & v.isNull() for name, v in (texts | numbers).items())
+    body, asked = F.col("entries"), F.col("asked")
+    typed = F.struct(
+        *[text_of(body[name]).alias(name) for name in DATE_ENTRIES],
+        *[non_empty(text_of(body[name])).alias(name) for name in TEXT_ENTRIES],
+        *[_whole_number(body[name]).alias(name) for name in NUMBER_ENTRIES],
+        holds(flag_of(body["has_tool_calls"])).alias("has_tool_calls"),
+    )
+    misfits = [is_given(body[name]) & ~is_text(body[name]) for name in TEXT_ENTRIES]
+    misfits += [is_given(body[name]) & asked[name].isNull() for name in NUMBER_ENTRIES]
     status = (
         F.when(body.isNull(), "bad_body")
-        .when(missing, "missing_dates")
-        .when(any_of(parse_date(text).isNull() for text in dates.values()), "bad_date")
-        .when(dates["start_date"] > dates["end_date"], "reversed")
-        .when(misfit | (numbers["page_size"] < 0), "bad_value")
+        .when(any_of(~is_given(body[n]) | (asked[n] == "") for n in DATE_ENTRIES), "missing_dates")
+        .when(any_of(parse_date(asked[name]).isNull() for name in DATE_ENTRIES), "bad_date")
+        .when(asked["start_date"] > asked["end_date"], "reversed")
+        .when(any_of(misfits) | (asked["page_size"] < 0), "bad_value")
         .otherwise("ok")
     )
-    page_size = F.coalesce(numbers["page_size"], F.lit(DEFAULT_PAGE_SIZE))
-    asked = F.struct(
-        *[non_empty(text).alias(name) for name, text in (dates | texts).items()],
-        holds(flag_of(body["has_tool_calls"])).alias("has_tool_calls"),
-        numbers["min_total_tokens"].alias("min_total_tokens"),
-        F.least(page_size, F.lit(MAX_PAGE_SIZE)).cast("int").alias("page_size"),
-    )
+    wished = F.coalesce(asked["page_size"], F.lit(DEFAULT_PAGE_SIZE))
+    effective = asked.withField("page_size", F.least(wished, F.lit(MAX_PAGE_SIZE)).cast("int"))
+    parsed = parse_json(F.coalesce(non_empty("body"), F.lit("{}")), _BODY)
     return (
-        with_pinned(requests, "entries", parse_json(F.coalesce(non_empty("body"), F.lit("{}")), _BODY))
+        with_pinned(requests.withColumn("entries", parsed), "asked", typed)
         .withColumn("status", status)
-        .withColumn("asked", F.when(F.col("status") == "ok", asked))
+        .withColumn("asked", F.when(F.col("status") == "ok", effective))
         .drop("entries")
     )
 
 
 def _whole_number(value: Column) -> Column:
-    digits = text_of(value)
-    return F.coalesce(integer_of(value), F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("long")))
+    """A 64-bit integer, given as a number or as a string of digits."""
+    digits = non_empty(F.regexp_extract(text_of(value), r"\A[0-9]+\z", 0))
+    return F.coalesce(integer_of(value), digits.try_cast("bigint"))
 
 
 def describe_requests(requests: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def describe_requests(requests: DataFrame) -> DataFrame:
 
 def count_matches(requests: DataFrame, logs: DataFrame) -> DataFrame:
     """Per valid request, the log rows in its months, its matches, and how many fit the page."""
-    valid = _with_search_ids(validate_requests(requests))
+    valid = _with_search_ids(checkpoint(validate_requests(requests)))
     searches = _searches_by_month(valid, logs)
     scanned = searches.groupBy("search_id").agg(F.sum("month_rows").alias("scanned_rows"))
     matched = _matches(logs, searches).groupBy("search_id").agg(F.count("*").alias("matches"))
@@ -142,8 +142,8 @@ def _with_search_ids(checked: DataFrame) -> DataFrame:
     valid = checked.where(F.col("status") == "ok").select(
         "request_id", "asked", fingerprint(F.to_json("asked")).alias("filters")
     )
-    ids = valid.groupBy("filters").agg(F.min("request_id").alias("search_id"))
-    return checkpoint(valid.join(ids, "filters").drop("filters"))
+    search_id = F.min("request_id").alias("search_id")
+    return checkpoint(with_group_aggregates(valid, ["filters"], search_id).drop("filters"))
 
 
 def _month_range() -> list[Column]:

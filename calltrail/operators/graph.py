@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltrail.operators.joins import join_summary, with_group_aggregates
 from calltrail.sources.workspace import checkpoint
 
 
@@ -21,8 +22,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     from a node to a smaller `parent`; the work is done when the edges form stars.
     """
     node, parent = F.col("node"), F.col("parent")
-    least_per_via = links.groupBy("via").agg(F.min("node").alias("parent"))
-    edges = links.join(least_per_via, "via").select("node", "parent")
+    edges = with_group_aggregates(links, ["via"], F.min(node).alias("parent")).drop("via")
     while True:
         edges = checkpoint(edges.where(node != parent).distinct())
         if _are_stars(edges):
@@ -39,7 +39,7 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the children of every node at its least parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(grandparents, "parent", "left").select(
+    return join_summary(edges, grandparents, ["parent"], "left").select(
         "node", F.coalesce("least", "parent").alias("parent")
     )
 
@@ -47,7 +47,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node, and its other parents, at its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_least_parents(edges), "node").select(
+    return join_summary(edges, _least_parents(edges), ["node"]).select(
         moved.alias("node"), F.col("least").alias("parent")
     )
 
@@ -66,8 +66,8 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     and `origin` is the least origin at that distance. Each hop reads only the links of nodes
     that have not been reached yet.
     """
-    shared = links.groupBy("via").count().where(F.col("count") > 1)
-    unvisited = links.join(shared, "via", "left_semi")
+    counted = with_group_aggregates(links, ["via"], F.count("*").alias("nodes"))
+    unvisited = counted.where(F.col("nodes") > 1).drop("nodes")
     frontier = origins.select("node", F.col("node").alias("origin"))
     levels = [frontier.withColumn("hops", F.lit(0))]
     least_origin = F.min("origin").alias("origin")
@@ -75,7 +75,8 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
         marked = checkpoint(unvisited.join(frontier, "node", "left"))
         crossings = marked.where(F.col("origin").isNotNull()).groupBy("via").agg(least_origin)
         unvisited = marked.where(F.col("origin").isNull()).drop("origin")
-        frontier = checkpoint(unvisited.join(crossings, "via").groupBy("node").agg(least_origin))
+        reached = join_summary(unvisited, crossings, ["via"])
+        frontier = checkpoint(reached.groupBy("node").agg(least_origin))
         if frontier.isEmpty():
             break
         levels.append(frontier.withColumn("hops", F.lit(hops)))

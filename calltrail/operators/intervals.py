@@ -49,8 +49,9 @@ def peak_load(
     in_slot = Window.partitionBy("slot", *keys).orderBy("at")
     in_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts_here = F.col("spans") > 0
+    levels = {f"{name}_level": F.when(starts_here, F.sum(name).over(in_slot)) for name in weights}
     slots = (
-        steps.withColumns({f"{n}_level": F.when(starts_here, F.sum(n).over(in_slot)) for n in weights})
+        steps.withColumns(levels)
         .groupBy("slot", *keys)
         .agg(
             F.sum("spans").alias("spans"),

@@ -1,6 +1,8 @@
-"""Choosing a join strategy from a measured size."""
+"""Joins that broadcast only what was measured, and whose hot keys can be split."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltrail.sources.workspace import checkpoint
@@ -18,3 +20,19 @@ def join_side(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     settled = checkpoint(frame)
     size = settled.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return settled.hint("broadcast" if size <= max_bytes else "merge")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which one key may hold most, to a frame that is aggregated by those keys.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
+    and an aggregate, being partitioned by its keys already, would not be shuffled again.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this gathers no group in one task."""
+    return join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)

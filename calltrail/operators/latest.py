@@ -23,6 +23,11 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], *order: Column) -> Data
     return top_per_key(frame, keys, order, 1, "_place").drop("_place")
 
 
+def one_per_key(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for frames in which rows with equal keys are copies."""
+    return first_per_key(frame, keys, F.col(keys[-1]))
+
+
 def top_rows(
     frame: DataFrame, order: Sequence[Column], limit: int, place: str, skip: int = 0
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from calltrail.operators.joins import join_side
 from calltrail.operators.ordered import scan_in_order
 from calltrail.sources.workspace import checkpoint
 
-FOLD_LIMIT = 100_000
+FOLD_LIMIT = 50_000
 
 
 def count_spaced_picks(

@@ -28,6 +28,11 @@ def traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.traffic_share(*read_tables(spark, data_dir, *_ROUTING_TABLES))
 
 
+def route_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic that left its name's routes, for another name's backend or an unlisted one."""
+    return routing.fallbacks(*read_tables(spark, data_dir, *_ROUTING_TABLES))
+
+
 def team_allowlist_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls to a name that their team's allow-list lacks."""
     return access.team_violations(*read_tables(spark, data_dir, "audit_logs", "api_keys", "teams"))

@@ -23,6 +23,11 @@ def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_state.month_counts(read_table(spark, data_dir, "audit_logs"))
 
 
+def search_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a search for their own day would miss, to explain an empty result."""
+    return log_state.blind_spots(read_table(spark, data_dir, "audit_logs"))
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day folder with unusable times, inconsistent tokens or default values."""
     return log_state.quality(read_table(spark, data_dir, "audit_logs"))

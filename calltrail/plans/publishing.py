@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltrail.jobs import ingest
-from calltrail.jobs.normalize import normalize, written_items
+from calltrail.jobs import ingest, normalize
 from calltrail.reports import texts
 from calltrail.schema import DATE_COLUMNS, PUBLISHED_COLUMNS, TOKEN_COLUMNS
 from calltrail.sources.bucket import read_errors, read_logs
@@ -30,34 +29,37 @@ def ingest_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.batch_counters(read_table(spark, data_dir, "call_changes"))
 
 
-def _extracted(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    items = written_items(read_table(spark, data_dir, "call_changes"))
-    return normalize(items, "seq").select("seq", *columns)
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize.written_items(read_table(spark, data_dir, "call_changes"))
 
 
 def extract_token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five token counts in each written record's usage text."""
-    return _extracted(spark, data_dir, *TOKEN_COLUMNS)
+    return normalize.with_token_counts(_items(spark, data_dir)).select("seq", *TOKEN_COLUMNS)
 
 
 def extract_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each written record's response ended, and how it begins."""
-    return _extracted(spark, data_dir, "finish_reason", "response_preview")
+    items = normalize.with_response_fields(_items(spark, data_dir))
+    return items.select("seq", "finish_reason", "response_preview")
 
 
 def extract_tool_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tools that each written record's response calls, in order of first use."""
-    return _extracted(spark, data_dir, "has_tool_calls", "tool_names")
+    items = normalize.with_response_fields(_items(spark, data_dir))
+    return items.select("seq", "has_tool_calls", "tool_names")
 
 
 def extract_user_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each written record's number of messages, and how the user's last text begins."""
-    return _extracted(spark, data_dir, "message_count", "user_message_preview")
+    items = normalize.with_literal_fields(_items(spark, data_dir), "raw_messages")
+    return items.select("seq", "message_count", "user_message_preview")
 
 
 def extract_client_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device, session and address behind each written record."""
-    return _extracted(spark, data_dir, "device_id", "session_id", "source_ip")
+    items = normalize.with_literal_fields(_items(spark, data_dir), "raw_metadata")
+    return items.select("seq", "device_id", "session_id", "source_ip")
 
 
 def extract_model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,8 @@ def answer_search_requests(
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each request scans, matches and returns, to find costly or cut-off ones."""
-    return search_batch.count_matches(*read_tables(spark, data_dir, "search_requests", "audit_logs"))
+    requests, logs = read_tables(spark, data_dir, "search_requests", "audit_logs")
+    return search_batch.count_matches(requests, logs)
 
 
 def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from calltrail.reports.calls import latest_calls, with_caller
 from calltrail.reports.routing import with_route_count, with_served_name
 from calltrail.schema import CALL_KEY
 
+_NAME_SHELVES = 16
+
 
 def _restricts(models: str) -> Column:
     return holds(F.array_size(models) > 0)
@@ -80,12 +82,12 @@ def team_gaps(
         .groupBy("called_name")
         .agg(kind.alias("kind"))
     )
-    # The gateway's configuration as one list: as long as one team's complete allow-list.
-    complete_list = required.agg(F.collect_list(F.struct("called_name", "kind"))).scalar()
+    # Any team may lack any name, so each team visits every one of the few shelves of names.
+    shelves = required.withColumn("shelf", F.pmod(F.hash("called_name"), F.lit(_NAME_SHELVES)))
     gaps = (
         teams.where(_restricts("models"))
-        .withColumn("required", complete_list)
-        .select("team_id", "models", F.inline("required"))
+        .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(_NAME_SHELVES - 1))))
+        .join(shelves, "shelf")
         .where(~_allows("models"))
     )
     demand = (

@@ -1,9 +1,10 @@
 """Sessions that do not look like the other sessions of their key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from calltrail.functions.times import seconds_between
+from calltrail.operators.joins import with_group_aggregates
 from calltrail.operators.ordered import number_rows
 from calltrail.reports.calls import with_caller
 from calltrail.reports.sessions import session_calls
@@ -13,7 +14,7 @@ MEASURES = ("calls_per_minute", "tokens_per_call", "tool_share", "new_tools", "n
 
 # What is usual for a key starts from what is usual overall, at the weight of this many sessions.
 _PRIOR_SESSIONS = 3
-# On the log scale of the measures, differences of under a tenth are never a full deviation.
+# On the log scale of the measures, a difference of under a tenth is never a full deviation.
 _LEAST_VARIANCE = 0.01
 
 _SESSION = ["key_alias", "session_id"]
@@ -25,35 +26,27 @@ def unusual_sessions(logs: DataFrame) -> DataFrame:
     A session is measured by its pace, its tokens, its share of tool calls, and the tools and
     addresses that no other session of its key has used. Each measure is put on a log scale and
     compared with the key's *other* sessions, so that an outlier cannot hide by shifting its own
-    baseline. `score` is the length of the vector of these z-scores, and `main_reason` names the
-    largest, whose sign is that of `main_deviation`.
+    baseline. `score` is the length of the vector of these z-scores; `main_reason` names the
+    largest and `main_deviation` gives it with its sign.
+
+    A measure is null, and adds nothing, where it would say nothing: tokens that were never
+    reported, and novelty in a session that has more calls than all the key's others together.
     """
     sessions = checkpoint(_measured_sessions(logs))
-    levels = {name: F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    sums = [F.count("*").alias("sessions")]
-    for name, level in levels.items():
-        sums += [F.sum(level).alias(f"{name}_sum"), F.sum(level * level).alias(f"{name}_squares")]
-    overall = sessions.agg(*sums).fillna(0).first()
-
-    def deviation(name: str) -> Column:
-        def usual(moment: str, own: Column) -> Column:
-            prior = overall[f"{name}_{moment}"] / max(overall["sessions"], 1)
-            others = F.col(f"{name}_{moment}") - own
-            return (others + prior * _PRIOR_SESSIONS) / (F.col("sessions") - 1 + _PRIOR_SESSIONS)
-
-        level = levels[name]
-        mean = usual("sum", level)
-        variance = usual("squares", level * level) - mean * mean
-        return F.round((level - mean) / F.sqrt(F.greatest(variance, F.lit(_LEAST_VARIANCE))), 4)
-
+    moments = [
+        F.sum(F.pow(F.log1p(name), power)).alias(f"{name}_{power}")
+        for name in MEASURES
+        for power in range(3)
+    ]
+    overall = sessions.agg(*moments).first()
     z = {name: F.col(f"{name}_z") for name in MEASURES}
     reasons = [
-        F.struct(F.abs(z[n]), F.lit(n).alias("main_reason"), z[n].alias("main_deviation"))
-        for n in MEASURES
+        F.struct(F.abs(z[name]), F.lit(name).alias("main_reason"), z[name].alias("main_deviation"))
+        for name in MEASURES
     ]
     scored = (
-        sessions.join(sessions.groupBy("key_alias").agg(*sums), "key_alias")
-        .withColumns({f"{name}_z": deviation(name) for name in MEASURES})
+        with_group_aggregates(sessions, ["key_alias"], *moments)
+        .withColumns({f"{name}_z": _deviation(name, overall) for name in MEASURES})
         .withColumn("score", F.round(F.sqrt(sum(value * value for value in z.values())), 4))
         .withColumn("largest", F.greatest(*reasons))
         .select(*sessions.columns, "score", "largest.main_reason", "largest.main_deviation")
@@ -62,7 +55,21 @@ def unusual_sessions(logs: DataFrame) -> DataFrame:
     return number_rows(scored, order, "rank").select("rank", *scored.columns)
 
 
+def _deviation(name: str, overall: Row) -> Column:
+    """A session's z-score, from the sums of the powers 0, 1 and 2 of the measure's logarithm."""
+    level = F.log1p(name)
+    weight = F.col(f"{name}_0") - 1 + _PRIOR_SESSIONS
+
+    def usual(power: int) -> Column:
+        prior = (overall[f"{name}_{power}"] or 0.0) / (overall[f"{name}_0"] or 1.0)
+        return (F.col(f"{name}_{power}") - F.pow(level, power) + prior * _PRIOR_SESSIONS) / weight
+
+    spread = F.sqrt(F.greatest(usual(2) - F.pow(usual(1), 2), F.lit(_LEAST_VARIANCE)))
+    return F.coalesce(F.round((level - usual(1)) / spread, 4), F.lit(0.0))
+
+
 def _measured_sessions(logs: DataFrame) -> DataFrame:
+    known_tokens = F.when(F.col("total_tokens") > 0, F.col("total_tokens").cast("double"))
     # Calls that agree in session, address and tools need not be told apart from here on.
     alike = checkpoint(
         session_calls(with_caller(logs))
@@ -71,31 +78,45 @@ def _measured_sessions(logs: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("calls"),
             F.count_if("has_tool_calls").alias("tool_calls"),
-            F.sum(F.col("total_tokens").cast("double")).alias("tokens"),
+            F.count(known_tokens).alias("counted_calls"),
+            F.sum(known_tokens).alias("tokens"),
             F.min("started_at").alias("first_at"),
             F.max("started_at").alias("last_at"),
         )
     )
-    calls = F.sum("calls")
     minutes = seconds_between(F.min("first_at"), F.max("last_at")) / 60
     volumes = alike.groupBy(*_SESSION).agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
-        calls.alias("calls"),
-        (calls / F.greatest(minutes, F.lit(1.0))).alias("calls_per_minute"),
-        (F.sum("tokens") / calls).alias("tokens_per_call"),
-        (F.sum("tool_calls") / calls).alias("tool_share"),
+        F.sum("calls").alias("calls"),
+        (F.sum("calls") / F.greatest(minutes, F.lit(1.0))).alias("calls_per_minute"),
+        F.try_divide(F.sum("tokens"), F.sum("counted_calls")).alias("tokens_per_call"),
+        (F.sum("tool_calls") / F.sum("calls")).alias("tool_share"),
+    )
+    has_history = F.col("key_calls") >= 2 * F.col("calls")
+    novelty = [
+        F.when(has_history, F.coalesce(name, F.lit(0))).alias(name)
+        for name in ("new_tools", "new_addresses")
+    ]
+    return (
+        with_group_aggregates(volumes, ["key_alias"], F.sum("calls").alias("key_calls"))
+        .join(_novelties(alike), _SESSION, "left")
+        .select(*volumes.columns, *novelty)
     )
 
+
+def _novelties(calls: DataFrame) -> DataFrame:
+    """Per session, how many tools and addresses its key has used in no other session."""
     used = F.posexplode(F.concat(F.array("source_ip"), "tool_names")).alias("place", "value")
-    is_address = F.col("is_address")
-    novelties = (
-        alike.select(*_SESSION, used)
+    return (
+        calls.select(*_SESSION, used)
         .where(F.col("value") != "")
         .groupBy("key_alias", (F.col("place") == 0).alias("is_address"), "value")
         .agg(F.min("session_id").alias("session_id"), F.max("session_id").alias("other_session"))
         .where(F.col("session_id") == F.col("other_session"))
         .groupBy(*_SESSION)
-        .agg(F.count_if(~is_address).alias("new_tools"), F.count_if(is_address).alias("new_addresses"))
+        .agg(
+            F.count_if(~F.col("is_address")).alias("new_tools"),
+            F.count_if("is_address").alias("new_addresses"),
+        )
     )
-    return volumes.join(novelties, _SESSION, "left").fillna(0, ["new_tools", "new_addresses"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import with_pinned
 from calltrail.operators.graph import connected_groups, nearest_origins
+from calltrail.operators.joins import join_summary
 from calltrail.operators.ordered import scan_in_order
 from calltrail.reports.calls import count_known, timed_calls, with_caller
 from calltrail.sources.workspace import checkpoint
@@ -24,8 +25,9 @@ def address_history(logs: DataFrame, keys: DataFrame) -> DataFrame:
         )
     )
     known = keys.select("key_alias", F.lit(True).alias("known_key"))
+    by_first_use = ["first_at", "source_ip"]
     return (
-        scan_in_order(visits, ["key_alias"], ["first_at", "source_ip"], totals={"address_no": F.lit(1)})
+        scan_in_order(visits, ["key_alias"], by_first_use, totals={"address_no": F.lit(1)})
         .select("key_alias", "source_ip", "address_no", "first_at", "last_at", "calls", "devices")
         .join(known, "key_alias", "left")
         .fillna(False, ["known_key"])
@@ -50,9 +52,9 @@ def linked_groups(logs: DataFrame) -> DataFrame:
         .groupBy("root")
         .agg(F.count("*").alias("group_keys"), F.sum("count").alias("group_devices"))
     )
-    return members.join(sizes, "root").select(
-        F.col("node").alias("key_alias"), F.col("root").alias("group_key"), "group_keys", "group_devices"
-    )
+    named = {"node": "key_alias", "root": "group_key"}
+    sized = join_summary(members, sizes, ["root"]).withColumnsRenamed(named)
+    return sized.select("key_alias", "group_key", "group_keys", "group_devices")
 
 
 def revoked_exposure(logs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -64,5 +66,6 @@ def revoked_exposure(logs: DataFrame, keys: DataFrame) -> DataFrame:
         nearest_origins(links, suspects)
         .where(F.col("hops") > 0)
         .join(live, "node")
-        .select(F.col("node").alias("key_alias"), "team_id", "hops", F.col("origin").alias("suspect_key"))
+        .withColumnsRenamed({"node": "key_alias", "origin": "suspect_key"})
+        .select("key_alias", "team_id", "hops", "suspect_key")
     )

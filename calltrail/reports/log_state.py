@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import all_of, fingerprint, or_empty
 from calltrail.functions.printed import UNKNOWN_FINISH
-from calltrail.functions.times import micros_between, micros_in, parse_time
-from calltrail.operators.joins import join_side
+from calltrail.functions.times import call_date, date_folders, micros_between, micros_in, parse_time
+from calltrail.operators.joins import join_side, with_group_aggregates
 from calltrail.operators.latest import first_per_key, top_per_key
 from calltrail.operators.ordered import scan_in_order
 from calltrail.schema import CALL_KEY, DATE_COLUMNS, LIST_COLUMNS, PUBLISHED_COLUMNS, RAW_COLUMNS
@@ -38,13 +38,13 @@ def newest_versions(logs: DataFrame) -> DataFrame:
 def rewrites(logs: DataFrame) -> DataFrame:
     """Each line that differs from its call's previous line, with the columns that changed.
 
-    Only calls with several lines are sorted, and long texts take part as fingerprints.
+    Only calls with several lines are sorted, and long texts are shuffled as fingerprints.
     """
     compared = sorted(set(PUBLISHED_COLUMNS) - set(CALL_KEY))
     repeated = logs.groupBy(*CALL_KEY).count().where(F.col("count") > 1).drop("count")
     lines = (
-        logs.join(join_side(repeated), list(CALL_KEY), "left_semi")
-        .withColumns({name: fingerprint(name) for name in _LONG_TEXTS})
+        logs.withColumns({name: fingerprint(name) for name in _LONG_TEXTS})
+        .join(join_side(repeated), list(CALL_KEY))
         .select("log_seq", *PUBLISHED_COLUMNS)
     )
     previous = F.col("previous")
@@ -71,6 +71,27 @@ def month_counts(logs: DataFrame) -> DataFrame:
     )
 
 
+def blind_spots(logs: DataFrame) -> DataFrame:
+    """Per stored month, the lines that a search for their own day would miss, by `reason`.
+
+    'undated': the start time opens with no real date. 'other_month': the line is filed under
+    another month, which refiling repairs. 'undeclared_folder': it lies outside the folders that
+    the published table declares, as after a clock reset.
+    """
+    own = date_folders(F.col("own_date"))
+    reason = (
+        F.when(F.col("own_date").isNull(), "undated")
+        .when((own["year"] != F.col("year")) | (own["month"] != F.col("month")), "other_month")
+        .when(~all_of(map(is_declared, DATE_COLUMNS)), "undeclared_folder")
+    )
+    return (
+        logs.withColumn("own_date", call_date("start_time"))
+        .groupBy("year", "month", reason.alias("reason"))
+        .agg(F.count("*").alias("log_rows"), F.max("log_seq").alias("last_log_seq"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def sample(logs: DataFrame, count: int, seed: int) -> DataFrame:
     """Up to `count` rows per model. Drawn by hash, so a retried task draws the same rows."""
     shown = ("log_seq", *CALL_KEY, "total_tokens", "finish_reason")
@@ -96,7 +117,8 @@ def quality(logs: DataFrame) -> DataFrame:
     }
     times = {"started_at": parse_time("start_time"), "ended_at": parse_time("end_time")}
     counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
-    return logs.withColumns(times).groupBy(*DATE_COLUMNS).agg(F.count("*").alias("log_rows"), *counts)
+    folders = logs.withColumns(times).groupBy(*DATE_COLUMNS)
+    return folders.agg(F.count("*").alias("log_rows"), *counts)
 
 
 def ingest_lag(logs: DataFrame) -> DataFrame:
@@ -106,14 +128,14 @@ def ingest_lag(logs: DataFrame) -> DataFrame:
     first_seen = first_per_key(finished.where(lag.isNotNull()), CALL_KEY, F.asc("log_seq")).select(
         F.col("written_at").cast("date").cast("string").alias("written_day"), "lag", "log_seq"
     )
-    ranked = scan_in_order(first_seen, ["written_day"], ["lag", "log_seq"], totals={"place": F.lit(1)})
-    sizes = ranked.groupBy("written_day").agg(F.count("*").alias("calls"))
+    day = ["written_day"]
+    ranked = scan_in_order(first_seen, day, ["lag", "log_seq"], totals={"place": F.lit(1)})
 
     def quantile(percent: int) -> Column:
         return F.min(F.when(F.col("place") * 100 >= F.col("calls") * percent, lag)) / 1e6
 
     return (
-        ranked.join(join_side(sizes), "written_day")
+        with_group_aggregates(ranked, day, F.count("*").alias("calls"))
         .groupBy("written_day", "calls")
         .agg(
             F.count_if(lag > micros_in(VISIBILITY_TARGET)).alias("late_calls"),

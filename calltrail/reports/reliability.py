@@ -45,9 +45,11 @@ def outages(
 ) -> DataFrame:
     """Each model's runs of more failures than allowed, none more than a cooldown apart."""
     failures = timed_calls(logs).where(is_failure("finish_reason"))
-    by_session = checkpoint(gather_bursts(failures, ["model", "session_id"], "started_at", cooldown))
+    bursts = gather_bursts(failures, ["model", "session_id"], "started_at", cooldown)
+    by_session = checkpoint(bursts)
     slot = ["model", "slot"]
-    incidents = number_stretches(by_session.groupBy(*slot).agg(*combined_span()), ["model"], cooldown)
+    by_model = by_session.groupBy(*slot).agg(*combined_span())
+    incidents = number_stretches(by_model, ["model"], cooldown)
     return (
         by_session.join(incidents.select(*slot, "stretch_no"), slot)
         .groupBy("model", "stretch_no")
@@ -59,7 +61,7 @@ def outages(
 
 
 def retry_chains(logs: DataFrame, patience: timedelta = REQUEST_TIMEOUT + COOLDOWN) -> DataFrame:
-    """Runs of a session's identical requests, each sent soon after the one before ended in error."""
+    """Runs of a session's identical requests, each sent soon after one that ended in error."""
     comparable = has_messages() & (F.col("session_id") != "")
     request = F.when(comparable, fingerprint("session_id", "raw_messages"))
     order = ["started_at", "log_seq"]

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from calltrail.functions.display import is_failure
+from calltrail.operators.latest import first_per_key
 from calltrail.reports.calls import latest_calls, with_caller
 from calltrail.schema import CALL_KEY
 
+_BACKEND = ["served_name", "model"]
+
 
 def with_served_name(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `served_name` and `is_alias`. An alias wins over the catalogue, for one step only."""
@@ -51,29 +55,36 @@ def called_names(logs: DataFrame, aliases: DataFrame, routes: DataFrame) -> Data
 
 def call_routes(logs: DataFrame, aliases: DataFrame, routes: DataFrame) -> DataFrame:
     """Each call with the first route that fits both its served name and its backend."""
-    first_routes = (
-        split_routes(routes)
-        .groupBy("served_name", "model")
-        .agg(F.min("route_id").alias("route_id"), F.min_by("provider", "route_id").alias("provider"))
-    )
+    first_routes = first_per_key(split_routes(routes), _BACKEND, F.asc("route_id"))
     return (
         with_served_name(latest_calls(with_caller(logs)), aliases)
-        .join(first_routes, ["served_name", "model"], "left")
+        .join(first_routes, _BACKEND, "left")
         .select(*CALL_KEY, "served_name", "route_id", "provider")
     )
 
 
+def _backend_traffic(logs: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Calls and failures per served name and backend, counted before the aliases are joined."""
+    per_name = (
+        latest_calls(with_caller(logs))
+        .groupBy("called_name", "model")
+        .agg(F.count("*").alias("calls"), F.count_if(is_failure("finish_reason")).alias("failures"))
+    )
+    return (
+        with_served_name(per_name, aliases)
+        .groupBy(*_BACKEND)
+        .agg(F.sum("calls").alias("calls"), F.sum("failures").alias("failures"))
+    )
+
+
 def traffic_share(logs: DataFrame, aliases: DataFrame, routes: DataFrame) -> DataFrame:
     """Each backend's share of a served name's calls, beside the share its weight promises."""
-    backend = ["served_name", "model"]
-    per_name = latest_calls(with_caller(logs)).groupBy("called_name", "model").count()
-    served = with_served_name(per_name, aliases).groupBy(*backend).agg(F.sum("count").alias("calls"))
     same_name = Window.partitionBy("served_name")
     return (
         split_routes(routes)
-        .groupBy(*backend)
+        .groupBy(*_BACKEND)
         .agg(F.sum("weight").alias("weight"))
-        .join(served, backend, "left")
+        .join(_backend_traffic(logs, aliases), _BACKEND, "left")
         .fillna(0, ["calls"])
         .select(
             F.col("served_name").alias("model_name"),
@@ -83,3 +94,20 @@ def traffic_share(logs: DataFrame, aliases: DataFrame, routes: DataFrame) -> Dat
             F.try_divide("calls", F.sum("calls").over(same_name)).alias("actual_share"),
         )
     )
+
+
+def fallbacks(logs: DataFrame, aliases: DataFrame, routes: DataFrame) -> DataFrame:
+    """The traffic of catalogue names that a backend outside their own routes served.
+
+    `fallback_name` is the least name that has a route to that backend, null if none has.
+    """
+    catalogue = split_routes(routes)
+    owners = catalogue.groupBy("model").agg(F.min("served_name").alias("fallback_name"))
+    return (
+        _backend_traffic(logs, aliases)
+        .join(catalogue, "served_name", "left_semi")
+        .join(catalogue, _BACKEND, "left_anti")
+        .join(owners, "model", "left")
+        .withColumnsRenamed({"served_name": "model_name", "model": "backend"})
+        .select("model_name", "backend", "fallback_name", "calls", "failures")
+    )

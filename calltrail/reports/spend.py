@@ -76,12 +76,17 @@ def budget_exhaustion(
         with_prices(timed_calls(with_caller(logs)).join(budgets, "key_alias"), prices)
         .withColumn("spend", pricing.spend())
         .select(
-            "team_id", _budget_period(time_label("start_time", "month")), "max_budget", *CALL_KEY, "spend"
+            "team_id",
+            _budget_period(time_label("start_time", "month")),
+            "max_budget",
+            *CALL_KEY,
+            "spend",
         )
     )
     period = ["team_id", "budget_period"]
     totals = {"call_no": F.lit(1), "spend_then": F.col("spend")}
-    over = F.when(pricing.exceeds_budget("spend_then"), F.struct("call_no", *CALL_KEY, "spend_then"))
+    this_call = F.struct("call_no", *CALL_KEY, "spend_then")
+    over = F.when(pricing.exceeds_budget("spend_then"), this_call)
     return (
         scan_in_order(charges, period, ["start_time", "id"], totals=totals)
         .groupBy(*period)

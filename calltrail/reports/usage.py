@@ -22,6 +22,7 @@ def daily_models(logs: DataFrame) -> DataFrame:
     dated = parse_time("start_time").isNotNull()
     start_day = F.when(dated, time_label("start_time", "day")).otherwise("unknown")
     prompt = F.sum("prompt_tokens")
+    cached_share = F.when(prompt > 0, F.sum("cached_tokens") / prompt).otherwise(0.0)
     return (
         latest_calls(logs)
         .groupBy(start_day.alias("start_day"), "model", "call_type")
@@ -30,7 +31,7 @@ def daily_models(logs: DataFrame) -> DataFrame:
             F.count_if(is_failure("finish_reason")).alias("failures"),
             F.count_if("has_tool_calls").alias("tool_calls"),
             *[F.sum(name).alias(name) for name in TOKEN_COLUMNS],
-            F.when(prompt > 0, F.sum("cached_tokens") / prompt).otherwise(0.0).alias("cached_share"),
+            cached_share.alias("cached_share"),
             count_known("session_id").alias("sessions"),
         )
     )

@@ -66,6 +66,13 @@ def read_errors(spark: SparkSession, root: str) -> DataFrame:
     return _read_lines(spark, root, ERRORS)
 
 
+def register_views(spark: SparkSession, root: str) -> None:
+    """Offer a bucket's present files to Spark SQL as `audit_logs` and `audit_errors`."""
+    read_logs(spark, root).createOrReplaceTempView("audit_logs")
+    if Files(spark, root).exists(f"{root}/{ERRORS}"):
+        read_errors(spark, root).createOrReplaceTempView("audit_errors")
+
+
 def _read_lines(spark: SparkSession, root: str, sink: str) -> DataFrame:
     return spark.read.schema(record(LINE_SCHEMAS[sink], DATE_SCHEMA)).json(f"{root}/{sink}")
 

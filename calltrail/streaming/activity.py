@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltrail.functions.common import with_pinned
-from calltrail.jobs.normalize import normalize
+from calltrail.functions.times import hour_number
+from calltrail.jobs.normalize import with_literal_fields
 from calltrail.operators.intervals import combined_span, gather_bursts, number_stretches
 from calltrail.schema import LONG, MOMENT, TEXT, record
 from calltrail.streaming.alerts import LEDGER_KEY, timed_writes
 from calltrail.streaming.live_table import LiveTable
-from calltrail.streaming.upserts import UpsertTable
+from calltrail.streaming.upserts import UpsertTable, for_any_value
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -28,24 +29,27 @@ class DeviceActivity(LiveTable):
     def __init__(self, spark: SparkSession, root: str, pause: timedelta = LONGEST_PAUSE):
         super().__init__(root)
         self._pause = pause
-        call = record(LEDGER_KEY, device_id=TEXT)
-        span = record(device_id=TEXT, first_at=MOMENT, last_at=MOMENT)
-        self._calls = UpsertTable(spark, f"{root}/calls", record(call, started_at=MOMENT), call.names)
-        self._stretches = UpsertTable(spark, f"{root}/stretches", record(span, events=LONG), span.names)
+        call = record(LEDGER_KEY, device_id=TEXT, started_at=MOMENT)
+        span = record(from_hour=LONG, to_hour=LONG, device_id=TEXT, first_at=MOMENT, last_at=MOMENT)
+        stretch = record(span, events=LONG)
+        self._calls = UpsertTable(spark, f"{root}/calls", call, call.names)
+        self._stretches = UpsertTable(spark, f"{root}/stretches", stretch, span.names)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        calls = normalize(timed_writes(changes), "start_hour", "started_at")
+        calls = with_literal_fields(timed_writes(changes), "raw_metadata")
         identified = with_pinned(calls, "device_id", F.col("device_id"))
         return identified.where(F.col("device_id") != "").select(*self._calls.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self._calls.insert_unseen(batch, batch_id)
         bursts = gather_bursts(unseen, _DEVICE, "started_at", self._pause).drop("slot")
-        stored = self._stretches.matching(unseen, batch_id, on=_DEVICE)
+        stored = self._within_reach(unseen, batch_id)
         merged = (
-            number_stretches(bursts.unionByName(stored), _DEVICE, self._pause)
+            number_stretches(bursts.union(stored.select(*bursts.columns)), _DEVICE, self._pause)
             .groupBy(*_DEVICE, "stretch_no")
             .agg(*combined_span())
+            .withColumn("from_hour", hour_number(F.col("first_at") - F.lit(self._pause)))
+            .withColumn("to_hour", hour_number(F.col("last_at") + F.lit(self._pause)))
         )
         changed = (
             merged.join(stored.withColumnRenamed("events", "before"), self._stretches.keys, "full")
@@ -55,4 +59,13 @@ class DeviceActivity(LiveTable):
         self._stretches.upsert(changed, batch_id)
 
     def read(self) -> DataFrame:
-        return self._stretches.read().where(F.col("events") > 0).withColumnRenamed("events", "calls")
+        stretches = self._stretches.read().where(F.col("events") > 0)
+        return stretches.select(*_DEVICE, "first_at", "last_at", F.col("events").alias("calls"))
+
+    def _within_reach(self, calls: DataFrame, batch_id: int) -> DataFrame:
+        """The stored stretches of these calls' devices that a call in their hours could extend."""
+        reach = F.col("from_hour"), F.col("to_hour")
+        near = for_any_value(calls, "start_hour", lambda hour: F.lit(hour).between(*reach))
+        stored = self._stretches.read(before=batch_id).where(near & (F.col("events") > 0))
+        devices = calls.select(*_DEVICE).distinct()
+        return stored.join(devices, _DEVICE, "left_semi")

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from calltrail.functions import pricing, printed
 from calltrail.functions.common import holds, or_empty
 from calltrail.functions.display import is_failure
-from calltrail.functions.times import parse_time, time_label
-from calltrail.jobs.normalize import has_key, written_items
+from calltrail.functions.times import hour_number, parse_time, time_label
+from calltrail.jobs.normalize import has_key, with_token_counts, written_items
 from calltrail.operators.latest import first_per_key
 from calltrail.reports.calls import with_caller
 from calltrail.reports.limits import rate_verdicts
@@ -23,19 +23,24 @@ from calltrail.streaming.live_table import LiveTable
 from calltrail.streaming.upserts import UpsertTable, cached_for_lookup
 
 # Led by the hour, a ledger's key lets a batch look at only the hours in which its calls began.
-LEDGER_KEY = record(start_hour=TEXT, start_time=TEXT, id=TEXT)
+LEDGER_KEY = record(start_hour=LONG, start_time=TEXT, id=TEXT)
 
 
 def timed_writes(changes: DataFrame) -> DataFrame:
     """The written items with a key and a valid start, and that start's month, hour and minute."""
-    labels = {f"start_{u}": time_label("start_time", u) for u in ("month", "hour", "minute")}
+    labels = {f"start_{unit}": time_label("start_time", unit) for unit in ("month", "minute")}
     return (
         written_items(changes)
         .withColumns(labels | {"started_at": parse_time("start_time"), "model": or_empty("model")})
         .where(has_key() & F.col("started_at").isNotNull())
+        .withColumn("start_hour", hour_number("started_at"))
     )
 
 
+def _metered_writes(changes: DataFrame) -> DataFrame:
+    return timed_writes(changes).transform(with_token_counts).transform(with_caller)
+
+
 def _new_totals(totals: UpsertTable, amounts: DataFrame, batch_id: int) -> DataFrame:
     """For the keys that `amounts` touches, the stored totals plus those amounts."""
     summed = [F.sum(name).alias(name) for name in amounts.columns if name not in totals.keys]
@@ -95,7 +100,8 @@ class FailureAlerts(LiveTable):
         unseen = self._failures.insert_unseen(batch, batch_id)
         amounts = unseen.select(*self._alerts.keys, F.lit(1).alias("failures"))
         totals = _new_totals(self._alerts, amounts, batch_id)
-        self._alerts.upsert(totals.withColumn("raised", F.col("failures") > self._allowed), batch_id)
+        raised = F.col("failures") > self._allowed
+        self._alerts.upsert(totals.withColumn("raised", raised), batch_id)
 
     def read(self) -> DataFrame:
         return self._alerts.read().where("raised").select("model", "start_minute", "failures")
@@ -114,8 +120,8 @@ class RateLimitAlerts(LiveTable):
         self._alerts = UpsertTable(spark, f"{root}/alerts", alert, minute.names)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        traffic = {"requests": F.lit(1), "tokens": printed.token_counts("raw_usage")["total_tokens"]}
-        return self._ledger.entries(with_caller(timed_writes(changes)).withColumns(traffic))
+        traffic = {"requests": F.lit(1), "tokens": F.col("total_tokens")}
+        return self._ledger.entries(_metered_writes(changes).withColumns(traffic))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         totals = _new_totals(self._alerts, self._ledger.corrections(batch, batch_id), batch_id)
@@ -143,9 +149,9 @@ class KeySpend(LiveTable):
         self._accounts = UpsertTable(spark, f"{root}/spend", account, month.names)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        calls = with_caller(timed_writes(changes)).withColumns(printed.token_counts("raw_usage"))
-        priced = with_prices(calls, self._prices)
-        return self._ledger.entries(priced.withColumns({"calls": F.lit(1), "spend": pricing.spend()}))
+        priced = with_prices(_metered_writes(changes), self._prices)
+        charges = {"calls": F.lit(1), "spend": pricing.spend()}
+        return self._ledger.entries(priced.withColumns(charges))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         totals = _new_totals(self._accounts, self._ledger.corrections(batch, batch_id), batch_id)

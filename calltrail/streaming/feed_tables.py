@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltrail.functions.times import floor_time, time_label
+from calltrail.functions.times import floor_time, hour_number
 from calltrail.jobs.normalize import outcome_counts
 from calltrail.jobs.store import item_states
 from calltrail.operators.latest import first_per_key
@@ -17,7 +17,6 @@ from calltrail.schema import (
     LONG,
     MOMENT,
     STORE_SCHEMA,
-    TEXT,
     record,
 )
 from calltrail.streaming.live_table import LiveTable
@@ -29,12 +28,11 @@ class DistinctChanges(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        schema = record(CHANGE_SCHEMA, change_hour=TEXT)
+        schema = record(CHANGE_SCHEMA, change_hour=LONG)
         self._changes = UpsertTable(spark, f"{root}/changes", schema, ["change_hour", "seq"])
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        hour = time_label(F.col("changed_at").cast("string"), "hour")
-        return changes.withColumn("change_hour", hour)
+        return changes.withColumn("change_hour", hour_number("changed_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.insert_unseen(batch, batch_id)

@@ -5,15 +5,16 @@ what these jobs remember. They keep it in tables like this one rather than in ex
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calltrail.functions.common import any_of
-from calltrail.operators.latest import first_per_key
+from calltrail.operators.latest import first_per_key, one_per_key
 from calltrail.schema import LONG, record
 from calltrail.sources.tables import empty_table
 from calltrail.sources.versions import Versions
@@ -35,6 +36,15 @@ def cached_for_lookup(batch: DataFrame, batch_id: int) -> Iterator[None]:
         batch.unpersist()
 
 
+def for_any_value(rows: DataFrame, name: str, test: Callable[[Any], Column]) -> Column:
+    """A scan filter from the few values in a batch's column; with many, it lets all rows pass."""
+    values = rows.select(name).distinct().take(_MOST_PUSHED_VALUES + 1)
+    if len(values) > _MOST_PUSHED_VALUES:
+        return F.lit(True)
+    # Parquet prunes by each of these terms, but by a long IN list only through its extremes.
+    return any_of(test(value) for (value,) in values)
+
+
 class UpsertTable:
     """One row per key: the one with the greatest `newest_by`, by default the last one written.
 
@@ -64,16 +74,12 @@ class UpsertTable:
         rows = self._scan(folders)
         return (self._newest(rows) if len(folders) > 1 else rows).drop(_BATCH)
 
-    def matching(self, rows: DataFrame, before: int, on: Sequence[str] = ()) -> DataFrame:
-        """What the table held before a batch under the keys of `rows`, or under a key prefix."""
-        on = list(on or self.keys)
-        stored = self.read(before)
+    def matching(self, rows: DataFrame, before: int) -> DataFrame:
+        """What the table held under the keys of `rows` before a batch."""
+        stored, leading = self.read(before), self.keys[0]
         if before:
-            leading = rows.select(on[0]).distinct().take(_MOST_PUSHED_VALUES + 1)
-            if len(leading) <= _MOST_PUSHED_VALUES:
-                # Parquet prunes by each of these terms, but a long IN list only by its extremes.
-                stored = stored.where(any_of(F.col(on[0]) == value for (value,) in leading))
-        return stored.join(rows.select(*on).distinct(), on, "left_semi")
+            stored = stored.where(for_any_value(rows, leading, lambda v: F.col(leading) == v))
+        return stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id in self._versions
@@ -91,9 +97,10 @@ class UpsertTable:
     def insert_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return one row for each key that the table has never held."""
         with cached_for_lookup(rows, batch_id):
-            seen = self.matching(rows, batch_id)
-            once = first_per_key(rows, self.keys, F.lit(0))
-            return self.upsert(once.join(seen, self.keys, "left_anti"), batch_id)
+            # Catalyst would move an anti-join below `one_per_key`, and so shuffle every copy.
+            seen = self.matching(rows, batch_id).select(*self.keys, F.lit(True).alias("_seen"))
+            marked = one_per_key(rows, self.keys).join(seen, self.keys, "left")
+            return self.upsert(marked.where(F.col("_seen").isNull()), batch_id)
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         kept, absorbed, batches = self._folders(batch_id), [], 1

@@ -116,11 +116,11 @@ def _metadata(rng: Random, key: object, device: str | None) -> str:
 def _audit_logs(rng: Random) -> list[dict]:
     lines = []
     for instant in _instants(rng, _LOG_BURSTS, 130):
-        key = rng.choice(KEYS)
+        key, duration = rng.choice(KEYS), timedelta(seconds=rng.choice([-1, 600, *_PAUSES]))
         call = {
             "id": f"c{rng.randrange(300)}",
             "start_time": _time_text(rng, instant),
-            "end_time": _time_text(rng, instant + timedelta(seconds=rng.choice([-1, 600, *_PAUSES]))),
+            "end_time": _time_text(rng, instant + duration),
             "model": rng.choice(MODELS),
             "call_type": rng.choice([LARGE_TOOL_CALLS.call_type] * 3 + [""]),
             "prompt_tokens": rng.choice([0, 16, 400, 2000, -3]),
@@ -163,7 +163,8 @@ def _call_store(rng: Random, logs: list[dict]) -> list[dict]:
 
 
 def _call_changes(rng: Random, store: list[dict]) -> list[dict]:
-    fresh = [(f"f{rng.randrange(200)}", _time_text(rng, i)) for i in _instants(rng, _FEED_BURSTS, 70)]
+    starts = _instants(rng, _FEED_BURSTS, 70)
+    fresh = [(f"f{rng.randrange(200)}", _time_text(rng, start)) for start in starts]
     storm = [(f"storm{n}", f"2026-05-02 09:00:{n:02d}") for n in range(40)]
     items = fresh + storm + [(item["id"], item["start_time"]) for item in store[::3]]
     events = ["INSERT"] * 6 + ["MODIFY"] * 4 + ["REMOVE"] * 2 + ["insert", None]
@@ -304,7 +305,10 @@ def _configuration(rng: Random) -> dict[str, list[dict]]:
 
     teams = {"hot": 1, "a": 1, "b": 2, "c": None, "d": 99, "é": 3, "😀": 4, "\uffff": 5, "": 2}
     return {
-        "api_keys": [{"key_alias": k, "team_id": t} | allowance() | limits() for k, t in teams.items()],
+        "api_keys": [
+            {"key_alias": key, "team_id": team} | allowance() | limits()
+            for key, team in teams.items()
+        ],
         "teams": [{"team_id": n, "team_alias": "team"} | allowance() for n in range(1, 9)],
         "model_routes": rows(
             "route_id model_name model weight",

@@ -88,12 +88,16 @@ def usage_fields(usage: str) -> dict:
     return {name: count if count < 2**63 else 0 for name, count in counts.items()}
 
 
+def _next_tool_call(text: str) -> tuple[str, str] | None:
+    return next(_words_between(text.partition("Function(arguments=")[2], ", name='", "')"), None)
+
+
 def response_fields(response: str) -> dict:
     message = response.partition("message=Message(content='")[2]
     contents = [text for text, rest in _cuts(message, "',") if rest.lstrip().startswith("role=")]
     loose, closed, _ = response.partition("content='")[2].partition("'")
     tools, rest = [], response
-    while call := next(_words_between(rest.partition("Function(arguments=")[2], ", name='", "')"), 0):
+    while call := _next_tool_call(rest):
         name, rest = call
         tools += [name] * (name not in tools)
     return {
@@ -137,7 +141,7 @@ def client_fields(text: str) -> dict:
             return fields
     match metadata:
         case {"user_id": str(user)} if user[:1] == "{" and (ids := json_object(user)):
-            fields |= {name: as_text(ids[name]) for name in ids.keys() & {"device_id", "session_id"}}
+            fields |= {name: as_text(ids.get(name, "")) for name in ("device_id", "session_id")}
     return fields
 
 

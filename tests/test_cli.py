@@ -34,12 +34,16 @@ def test_publish_then_page_then_look_up(run, tmp_path):
 
     assert json.loads(run("record", bucket, "call-1"))["record"]["total_tokens"] == 1
     assert json.loads(run("record", bucket, "nobody", status=1)) == {"record": None}
+    counting = "SELECT count(*) AS n FROM audit_logs WHERE year = '2026' AND month = '04'"
+    assert "|3  |" in run("sql", bucket, counting)
 
 
 def test_a_plan_runs_with_its_parameters(spark, run, tmp_path):
     assert "expire_store_items [now] [target]" in run("plans")
-    data = write_tables(tmp_path / "data", call_store=[{"id": "a", "ttl": 60}, {"id": "b", "ttl": 61}])
-    run("run", "expire_store_items", data, "--set", "now=1970-01-01 00:01", "--output", tmp_path / "out")
+    items = [{"id": "a", "ttl": 60}, {"id": "b", "ttl": 61}]
+    data = write_tables(tmp_path / "data", call_store=items)
+    options = ["--set", "now=1970-01-01 00:01", "--output", tmp_path / "out"]
+    run("run", "expire_store_items", data, *options)
     marked = spark.read.parquet(f"{tmp_path}/out").select("id", "expired")
     assert dict(marked.collect()) == {"a": True, "b": False}
 

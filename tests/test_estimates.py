@@ -37,7 +37,8 @@ def test_a_sample_holds_real_and_different_rows(spark, data_dir):
     sizes = Counter(line["model"] for line in lines.values())
     drawn = rows_of(health.sample_log_rows(spark, data_dir))
     slots = sorted((row["model"], row.pop("slot"), row.pop("model_rows")) for row in drawn)
-    assert slots == sorted((m, n + 1, size) for m, size in sizes.items() for n in range(min(size, 5)))
+    wanted = [(model, n + 1, size) for model, size in sizes.items() for n in range(min(size, 5))]
+    assert slots == sorted(wanted)
     for row in drawn:
         line = lines.pop(row["log_seq"])
         assert row == {name: line[name] for name in row}
@@ -104,8 +105,11 @@ def test_the_outcomes_of_scored_calls_do_not_leak(spark, sample_dir, predict, co
     logs = read_table(spark, sample_dir, "audit_logs")
     outcomes = {"finish_reason": F.lit("error"), "end_time": F.overlay("end_time", F.lit("3"), 1)}
     is_later = (F.col("start_time") >= str(CUTOFF)) & F.col("end_time").startswith("2026")
-    altered = logs.withColumns({n: F.when(is_later, v).otherwise(F.col(n)) for n, v in outcomes.items()})
-    first, second = ({r[:2]: r[column] for r in predict(t, CUTOFF).collect()} for t in (logs, altered))
+    altered = logs.withColumns(
+        {name: F.when(is_later, value).otherwise(F.col(name)) for name, value in outcomes.items()}
+    )
+    first = {row[:2]: row[column] for row in predict(logs, CUTOFF).collect()}
+    second = {row[:2]: row[column] for row in predict(altered, CUTOFF).collect()}
     assert {call: second[call] for call in first} == pytest.approx(first)
 
 
@@ -137,19 +141,23 @@ def test_estimates_are_finite_on_any_data(spark, data_dir, plan, column):
 
 def test_a_forecast_follows_the_working_week_and_warns_in_time(spark):
     days = [date(2026, 3, 2) + timedelta(days=n) for n in range(60)]
-    budgets = [(None, "1mo"), (12.0, "1mo"), (20.0, "1mo"), (23.0, "1mo"), (40.0, "1mo"), (40.0, None)]
+    budgets = [(limit, "1mo") for limit in (None, 12.0, 20.0, 23.0, 40.0)] + [(40.0, None)]
     lines = [
         log_line(team * 100 + n, f"k{team}", start_time=f"{day} 09:00:00", completion_tokens=10**6)
         for team in range(len(budgets))
         for n, day in enumerate(days)
         if day.weekday() < 5
     ]
-    teams = [{"team_id": n, "max_budget": b, "budget_duration": d} for n, (b, d) in enumerate(budgets)]
+    teams = [
+        {"team_id": team, "max_budget": limit, "budget_duration": duration}
+        for team, (limit, duration) in enumerate(budgets)
+    ]
+    price = {"model": "", "input_price": Decimal(1), "output_price": Decimal(1)}
     rows = forecast.team_spend(
         table(spark, "audit_logs", lines),
         table(spark, "api_keys", [{"key_alias": f"k{n}", "team_id": n} for n in range(len(teams))]),
         table(spark, "teams", teams),
-        table(spark, "model_prices", [{"model": "", "input_price": Decimal(1), "output_price": Decimal(1)}]),
+        table(spark, "model_prices", [price]),
         through=date(2026, 4, 17),
     )
     rows = rows.orderBy("team_id").collect()

@@ -25,7 +25,12 @@ def random_events(count, seconds, keys=("hot",) * 6 + ("a", "b", "")):
     rng = Random(count)
     offsets = sorted(rng.randrange(0, seconds, 10) for _ in range(count))
     return [
-        {"key": rng.choice(keys), "n": n, "at": NOON + timedelta(seconds=s), "amount": rng.randint(-3, 9)}
+        {
+            "key": rng.choice(keys),
+            "n": n,
+            "at": NOON + timedelta(seconds=s),
+            "amount": rng.randint(-3, 9),
+        }
         for n, s in enumerate(offsets)
     ]
 
@@ -50,7 +55,11 @@ def test_a_scan_carries_totals_and_previous_rows_across_ranges(spark):
             previous = {"n": group[place - 1]["n"]} if place else None
             expected.append(event | {"total": total, "previous": previous})
     scanned = scan_in_order(
-        frame_of(spark, events), ["key"], ["at", "n"], totals={"total": F.col("amount")}, previous=["n"]
+        frame_of(spark, events),
+        ["key"],
+        ["at", "n"],
+        totals={"total": F.col("amount")},
+        previous=["n"],
     )
     assert_same_rows(scanned, expected)
 
@@ -81,7 +90,8 @@ def test_peak_load(spark):
             for now in (event["at"] for event in group)
         }
         peak_at = max(levels, key=levels.get)
-        expected.append({"key": key, "spans": len(group), "top": levels[peak_at], "top_at": peak_at})
+        peak = {"top": levels[peak_at], "top_at": peak_at}
+        expected.append({"key": key, "spans": len(group)} | peak)
     end = F.col("at") + F.lit(timedelta(seconds=10)) * (F.col("n") % 40 + 1)
     peaks = peak_load(frame_of(spark, events), ["key"], F.col("at"), end, {"top": F.col("amount")})
     assert_same_rows(peaks, expected)
@@ -154,7 +164,9 @@ def test_connected_groups_span_long_chains(spark):
 def test_nearest_origins(spark):
     links, origins = random_links(chain_length=12), [1003, 1007, 600, 601, *range(0, 150, 9)]
     routes = [(hops, o, node) for o in origins for node, hops in distances(links, o).items()]
-    best = {node: {"node": node, "origin": o, "hops": hops} for hops, o, node in sorted(routes)[::-1]}
+    best = {}
+    for hops, origin, node in sorted(routes):
+        best.setdefault(node, {"node": node, "origin": origin, "hops": hops})
     reached = nearest_origins(
         spark.createDataFrame(links, "node long, via long"),
         spark.createDataFrame([(origin,) for origin in origins], "node long"),
@@ -162,7 +174,9 @@ def test_nearest_origins(spark):
     assert_same_rows(reached, best.values())
 
 
-@pytest.mark.parametrize("max_bytes, strategy", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    "max_bytes, strategy", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
 def test_a_side_is_broadcast_only_if_it_measures_small(spark, capsys, max_bytes, strategy):
     joined = spark.range(1000).join(join_side(spark.range(50), max_bytes), "id")
     joined.explain()

@@ -154,7 +154,11 @@ def test_files_and_counts_of_an_ingest(spark, tmp_path):
 def test_deliveries_in_the_stores_own_form(spark, tmp_path):
     def delivered(number, event_name, **image):
         wrapped = {name: {"S": text} for name, text in image.items()}
-        details = {"SequenceNumber": number, "ApproximateCreationDateTime": 86400, "NewImage": wrapped}
+        details = {
+            "SequenceNumber": number,
+            "ApproximateCreationDateTime": 86400,
+            "NewImage": wrapped,
+        }
         return {"eventName": event_name, "dynamodb": details}
 
     records = [

@@ -93,6 +93,7 @@ def test_message_fields(spark):
     def text(value):
         return {"type": "text", "text": value}
 
+    tricky = "None: True, \\x41 '\" \x1b\n\U000e0041"
     cases = {
         repr([user([text("a")]), {"role": "assistant", "content": "b"}, user("c")]): (3, "c"),
         repr([user([text("a"), text("b"), {"type": "image", "text": "c"}])]): (1, "b"),
@@ -104,7 +105,7 @@ def test_message_fields(spark):
         repr([user([text(5)]), user(" ")]): (2, " "),
         repr([user("0"), {7: {1, 2}}]): (2, "0"),
         repr([user(json.dumps([text("x")]))]): (1, '[{"type": "text", "text": "x"}]'),
-        repr([user("None: True, \\x41 '\" \x1b\n\U000e0041")]): (1, "None: True, \\x41 '\" \x1b\n\U000e0041"),
+        repr([user(tricky)]): (1, tricky),
         repr([user("😀" * 501)]): (1, "😀" * 500),
         "[{'role': 'system', 'role': 'user', 'content': 'a' 'b',},]": (1, "ab"),
         '[{"role": "user", "content": "a", "name": null}]': (0, ""),
@@ -170,7 +171,7 @@ def test_patterns_follow_the_rules_on_shuffled_fragments(spark, source, by_rule,
 
 
 def test_near_literals_are_accepted_exactly_when_python_accepts_them(spark):
-    fragments = ["None", "True", "null", "true", "NaN", "'a'", "'a'", "'a':", "1", "1", "-", ".", "e"]
+    fragments = "None True null true NaN 'a' 'a' 'a': 1 1 - . e".split()
     fragments += [*"[]{},,,: '\"\\\t\n\x01", "0", "'\\/'", "'\\x4'", "'\\\\x41'", "'\\U0001f600'"]
     rng = Random(3)
     texts = {f"[{''.join(rng.choices(fragments, k=rng.randrange(6)))}]" for _ in range(30_000)}
@@ -182,8 +183,8 @@ def test_near_literals_are_accepted_exactly_when_python_accepts_them(spark):
 
 def test_dict_entries_are_read_as_python_reads_them(spark):
     names = ["'key'", "'key'", "'name'", "'other'", "'other'", '"key"', "'k\\x65y'", "7"]
-    values = ["'a'", "'b'", "''", "'é😀'", "None", "True", "-1.5", "[1, 'a']", "{'key': 'inner'}"] * 3
-    values += ["'a\\nb'", "'a\nb'", '"it\'s"', "'None'", "01", "(1,)", "[[[[[]]]]]", "[1}", "null", "'"]
+    values = [*"'a' 'b' '' 'é😀' None True -1.5".split(), "[1, 'a']", "{'key': 'inner'}"] * 3
+    values += ["'a\\nb'", "'a\nb'", '"it\'s"', *"'None' 01 (1,) [[[[[]]]]] [1} null '".split()]
     rng = Random(4)
     texts = {None, ""}
     for _ in range(8000):

@@ -74,7 +74,8 @@ def test_a_table_of_requests_is_answered_like_single_ones(spark, awkward_dir, tm
 
     assert read_result(spark, f"{tmp_path}/pages").count() == len(answers)
     rejected = spark.read.json(f"{tmp_path}/rejected").select("request_id", "status")
-    assert dict(rejected.collect()) == {n: status_of(b) for n, b in bodies.items() if n not in valid}
+    faults = {number: status_of(body) for number, body in bodies.items() if number not in valid}
+    assert dict(rejected.collect()) == faults
 
 
 def test_values_are_data_and_the_end_date_is_excluded(spark):

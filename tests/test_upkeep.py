@@ -37,7 +37,7 @@ def parsed_line(text):
         "has_tool_calls": lambda v: type(v) is bool,
         "tool_names": lambda v: type(v) is list and all(isinstance(n, str | None) for n in v),
     }
-    if any(fields.get(name) is not None and not fits(fields[name]) for name, fits in checks.items()):
+    if not all(fields.get(name) is None or fits(fields[name]) for name, fits in checks.items()):
         return None
     texts = {name: by_hand.as_text(fields.get(name)) for name in PUBLISHED_COLUMNS}
     return texts | {name: fields.get(name) for name in checks}
@@ -80,7 +80,7 @@ def test_compaction_keeps_each_distinct_line_and_replaces_its_output(spark, data
     assert_same_rows(maintenance.compacted_log(spark, str(tmp_path)).read(), kept)
 
 
-def test_a_large_folder_of_a_real_bucket_is_compacted_into_several_files(spark, scattered, tmp_path):
+def test_a_large_folder_of_a_real_bucket_gets_several_files(spark, scattered, tmp_path):
     for batch in range(3):
         changes = [change(seq) for seq in range(batch * 20, batch * 20 + 30)]
         publish(table(spark, "call_changes", changes), f"{tmp_path}/a bucket")
@@ -108,7 +108,11 @@ def test_a_merge_rewrites_only_its_days_and_can_be_repeated(spark, tmp_path):
         calls.merge(table(spark, "call_changes", changes))
         return sorted(map(tuple, calls.read().select("id", "model", "day", "origin").collect()))
 
-    changes = [change(8, id="call-1", model="new"), change(9, "REMOVE", id="call-2"), change(5, id="")]
+    changes = [
+        change(8, id="call-1", model="new"),
+        change(9, "REMOVE", id="call-2"),
+        change(5, id=""),
+    ]
     expected = [("call-1", "new", "10", "updated"), ("call-2", "", "01", "kept")]
     assert merged(*changes) == expected
     assert read_errors(spark, str(tmp_path)).count() == 1
@@ -137,7 +141,8 @@ def test_expiry_writes_the_survivors_and_honours_time_zones(spark, tmp_path):
 def test_retention_copies_exactly_the_unexpired_objects(spark, awkward_dir, tmp_path):
     report = upkeep.apply_retention(spark, awkward_dir, target=f"{tmp_path}/kept")
     kept = {row.object_key for row in report.collect() if not row.expired}
-    expected = [row for row in stored_rows(awkward_dir, "bucket_objects") if row["object_key"] in kept]
+    objects = stored_rows(awkward_dir, "bucket_objects")
+    expected = [row for row in objects if row["object_key"] in kept]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/kept"), expected)
 
 
