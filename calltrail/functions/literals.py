@@ -19,13 +19,18 @@ cloudpickle.register_pickle_by_value(literal_fallback)
 
 ANY_LIST = ArrayType(VariantType())
 
-_JSON_WORDS = {"None": "null", "True": "true", "False": "false"}
 _ASTRAL_DIGITS = r"00(?:0[1-9a-fA-F]|10)\p{XDigit}{4}"
-_JSON_ESCAPES = r"""[\\'"bfnrt]|u\p{XDigit}{4}"""
-_PYTHON_ESCAPES = rf"{_JSON_ESCAPES}|x\p{{XDigit}}{{2}}|U{_ASTRAL_DIGITS}"
+_ESCAPE = rf"""\\(?:[\\'"bfnrt]|x\p{{XDigit}}{{2}}|u\p{{XDigit}}{{4}}|U{_ASTRAL_DIGITS})"""
+_STRING = "|".join(rf"{q}(?>[^{q}\\\n]*)(?:{_ESCAPE}[^{q}\\\n]*)*+{q}" for q in "'\"")
+_UNQUOTED = r"[\[\]{},: 0123456789.eE+\-]*"
 
-# No JSON text may hold this character, so a mark that is left in place fails the parse.
-_MARK = "\x01"
+# Punctuation, numbers and strings, matched without backtracking. A run holds no line feed.
+_PLAIN_RUN = rf"(?>{_UNQUOTED})(?:(?:{_STRING}){_UNQUOTED})*+"
+
+# What may follow a plain run, and its JSON spelling. `_END` is appended to close the last run.
+_END = ";"
+_JSON_WORDS = {"None": "null", "True": "true", "False": "false", _END: ""}
+_RUN_AND_WORD = rf"(?s)\G({_PLAIN_RUN})(?:(None|True|False|{_END}\z)|.+)"
 
 
 def with_literals(frame: DataFrame, **wanted: tuple[str, ArrayType | StructType]) -> DataFrame:
@@ -42,29 +47,16 @@ def with_literals(frame: DataFrame, **wanted: tuple[str, ArrayType | StructType]
     return frame.withColumns(first_reading).withColumns(settled)
 
 
-def _plain_run(escapes: str) -> str:
-    """Pattern for a run of punctuation, numbers and quoted strings; it never backtracks."""
-    between = r"[\[\]{},: 0123456789.eE+\-]*"
-    strings = "|".join(
-        rf"{quote}(?>[^{quote}\\]*)(?:\\(?:{escapes})[^{quote}\\]*)*+{quote}" for quote in "'\""
-    )
-    return rf"(?>{between})(?:(?:{strings}){between})*+"
-
-
 def _respelled(text: Column) -> Column:
     """Lenient JSON for the same value, or a text that is no JSON at all."""
-    return F.when(text.rlike(rf"\A{_plain_run(_JSON_ESCAPES)}\z"), text).otherwise(
-        bind(_with_json_words(text), _with_json_escapes)
-    )
-
-
-def _with_json_words(text: Column) -> Column:
-    """Mark whatever interrupts the plain runs, then translate the marks that JSON can spell."""
-    interruption = rf"(?s)\G({_plain_run(_PYTHON_ESCAPES)})({'|'.join(_JSON_WORDS)}|.+)"
-    marked = F.regexp_replace(text, interruption, f"$1{_MARK}$2")
-    for python_word, json_word in _JSON_WORDS.items():
-        marked = F.replace(marked, F.lit(_MARK + python_word), F.lit(json_word))
-    return marked
+    alternating = F.regexp_replace(F.concat(text, F.lit(_END)), _RUN_AND_WORD, "$1\n$2\n")
+    spellings = F.create_map(*[F.lit(word) for pair in _JSON_WORDS.items() for word in pair])
+
+    def spelled(piece: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, piece).otherwise(F.try_element_at(spellings, piece))
+
+    pieces = F.transform(F.split(alternating, "\n"), spelled)
+    return bind(F.array_join(pieces, "", null_replacement="?"), _with_json_escapes)
 
 
 def _with_json_escapes(text: Column) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from calltrail.functions.common import holds
 from calltrail.functions.times import folder_date
 from calltrail.jobs.ingest import quarantine
-from calltrail.jobs.normalize import accepted_items, normalize
 from calltrail.operators.joins import join_side
 from calltrail.operators.latest import first_per_key
-from calltrail.reports.calls import latest_calls
+from calltrail.records.calls import latest_calls
+from calltrail.records.normalize import accepted_items, normalize
 from calltrail.schema import (
     CALL_KEY,
     DATE_COLUMNS,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from calltrail.jobs.normalize import (
+from calltrail.records.normalize import (
     TRACE_ATTRIBUTES,
     accepted_items,
     log_rows,

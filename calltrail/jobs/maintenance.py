@@ -18,7 +18,7 @@ from calltrail.schema import (
     TEXT,
     record,
 )
-from calltrail.sources.bucket import LOGS, file_lines, log_files, split_log_lines
+from calltrail.sources.bucket import file_lines, log_files, split_log_lines
 from calltrail.sources.tables import write_dated_table, write_table
 from calltrail.sources.versions import DatedTable
 from calltrail.sources.workspace import checkpoint
@@ -62,7 +62,7 @@ def load_log_files(objects: DataFrame, quarantine_path: str) -> DataFrame:
 
 def compacted_log(spark: SparkSession, target: str) -> DatedTable:
     """The table of JSON lines that `compact` keeps under `target`."""
-    return DatedTable(spark, f"{target}/{LOGS}", record(PUBLISHED_SCHEMA, DATE_SCHEMA), "json")
+    return DatedTable(spark, f"{target}/lines", record(PUBLISHED_SCHEMA, DATE_SCHEMA), "json")
 
 
 def compact(objects: DataFrame, target: str, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:

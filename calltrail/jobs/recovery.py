@@ -11,9 +11,9 @@ from calltrail.functions.common import bind, fingerprint, non_empty, or_empty
 from calltrail.functions.json_values import entries, entry, parse_json, text_of
 from calltrail.functions.times import time_label
 from calltrail.jobs.ingest import append_counted
-from calltrail.jobs.normalize import has_key, log_rows, own_folders
 from calltrail.operators.joins import join_side
-from calltrail.reports.calls import latest_calls
+from calltrail.records.calls import latest_calls
+from calltrail.records.normalize import has_key, log_rows, own_folders
 from calltrail.schema import CALL_KEY, ERROR_SCHEMA, RAW_COLUMNS
 from calltrail.sources.bucket import ERRORS, LOGS, parse_lines
 from calltrail.sources.tables import gather_by_date

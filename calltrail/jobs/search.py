@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from calltrail.jobs.search_request import KEYWORD_COLUMNS, InvalidRequest, SearchRequest
 from calltrail.operators.joins import join_side, join_summary
-from calltrail.operators.latest import one_per_key, top_rows
+from calltrail.operators.latest import first_per_key, top_rows
 from calltrail.operators.ordered import number_rows
 from calltrail.schema import DATE_COLUMNS, LIST_COLUMNS, PUBLISHED_COLUMNS
 from calltrail.sources.results import write_result
@@ -166,7 +166,7 @@ def get_record(logs: DataFrame, record_id: str, within: SearchRequest | None = N
     if within:
         logs = logs.where(within.condition())
     versions = logs.where(F.col("id") == record_id)
-    return versions.orderBy(F.desc("log_seq")).select(*RECORD_COLUMNS).first()
+    return versions.orderBy(F.desc("log_seq"), F.desc("start_time")).select(*RECORD_COLUMNS).first()
 
 
 def get_records(lookups: DataFrame, logs: DataFrame) -> DataFrame:
@@ -176,7 +176,9 @@ def get_records(lookups: DataFrame, logs: DataFrame) -> DataFrame:
     newest = logs.groupBy("id").agg(F.max("log_seq").alias("log_seq"))
     wanted = join_side(newest.join(asked.select("id").distinct(), "id"))
     fetched = logs.join(wanted, ["id", "log_seq"], "left_semi")
-    records = one_per_key(fetched, ["id"]).select("id", F.struct(*RECORD_COLUMNS).alias("record"))
+    records = first_per_key(fetched, ["id"], F.desc("start_time")).select(
+        "id", F.struct(*RECORD_COLUMNS).alias("record")
+    )
     # Full records are too wide to be broadcast on an estimate from their compressed size.
     return join_summary(asked, records.hint("merge"), ["id"], "left").select(
         "lookup_id", F.col("record").isNotNull().alias("found"), "record.*"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import holds
 from calltrail.functions.times import epoch_micros, moment
-from calltrail.jobs.normalize import WRITE_EVENTS, has_key, image_columns
 from calltrail.operators.latest import first_per_key
+from calltrail.records.normalize import WRITE_EVENTS, has_key, image_columns
 from calltrail.schema import CALL_KEY, STORE_SCHEMA
 from calltrail.sources.tables import write_table
 

@@ -43,7 +43,11 @@ def scan_in_order(
     # At most two rows per range, whatever the size of the data.
     carried = F.broadcast(_carried_into_ranges(ranged, keys, order, totals, previous))
     carry = F.col("_carry")
-    rows = ranged.join(carried, all_of(F.col(c).eqNullSafe(carry[c]) for c in piece), "left")
+    # One range per task; hashing them could put several ranges of the hot key together again.
+    tasks = max(ranged.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism)
+    rows = ranged.repartitionById(tasks, _RANGE).join(
+        carried, all_of(F.col(name).eqNullSafe(carry[name]) for name in piece), "left"
+    )
 
     in_piece = Window.partitionBy(_KEY_HASH, *piece).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltrail.jobs import ingest, normalize
+from calltrail.jobs import ingest
+from calltrail.records import normalize
 from calltrail.reports import texts
 from calltrail.schema import DATE_COLUMNS, PUBLISHED_COLUMNS, TOKEN_COLUMNS
 from calltrail.sources.bucket import read_errors, read_logs

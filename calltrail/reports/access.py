@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import holds
 from calltrail.operators.joins import join_side
-from calltrail.reports.calls import latest_calls, with_caller
+from calltrail.records.calls import latest_calls, with_caller
 from calltrail.reports.routing import with_route_count, with_served_name
 from calltrail.schema import CALL_KEY
 

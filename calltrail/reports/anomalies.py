@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from calltrail.functions.times import seconds_between
 from calltrail.operators.joins import with_group_aggregates
 from calltrail.operators.ordered import number_rows
-from calltrail.reports.calls import with_caller
+from calltrail.records.calls import with_caller
 from calltrail.reports.sessions import session_calls
 from calltrail.sources.workspace import checkpoint
 

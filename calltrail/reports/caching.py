@@ -10,7 +10,7 @@ from calltrail.functions.display import ERROR_REASON
 from calltrail.functions.times import seconds_between
 from calltrail.operators.ordered import scan_in_order
 from calltrail.operators.spacing import count_spaced_picks
-from calltrail.reports.calls import has_messages, timed_calls
+from calltrail.records.calls import has_messages, timed_calls
 from calltrail.schema import CALL_KEY
 from calltrail.sources.workspace import checkpoint
 

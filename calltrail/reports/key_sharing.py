@@ -7,7 +7,7 @@ from calltrail.functions.common import with_pinned
 from calltrail.operators.graph import connected_groups, nearest_origins
 from calltrail.operators.joins import join_summary
 from calltrail.operators.ordered import scan_in_order
-from calltrail.reports.calls import count_known, timed_calls, with_caller
+from calltrail.records.calls import count_known, timed_calls, with_caller
 from calltrail.sources.workspace import checkpoint
 
 

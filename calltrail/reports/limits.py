@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from calltrail.functions.common import holds
 from calltrail.functions.times import time_label
 from calltrail.operators.intervals import peak_load
-from calltrail.reports.calls import timed_calls, with_caller
+from calltrail.records.calls import timed_calls, with_caller
 
 RATE_WINDOW = timedelta(seconds=60)
 

@@ -10,7 +10,7 @@ from calltrail.functions.display import ERROR_REASON, is_failure
 from calltrail.functions.times import millis_between, time_label
 from calltrail.operators.intervals import combined_span, gather_bursts, number_stretches
 from calltrail.operators.ordered import scan_in_order
-from calltrail.reports.calls import count_known, has_messages, timed_calls
+from calltrail.records.calls import count_known, has_messages, timed_calls
 from calltrail.schema import CALL_KEY
 from calltrail.sources.workspace import checkpoint
 

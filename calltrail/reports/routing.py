@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.display import is_failure
 from calltrail.operators.latest import first_per_key
-from calltrail.reports.calls import latest_calls, with_caller
+from calltrail.records.calls import latest_calls, with_caller
 from calltrail.schema import CALL_KEY
 
 _BACKEND = ["served_name", "model"]

@@ -7,7 +7,7 @@ from calltrail.functions.common import non_empty
 from calltrail.functions.display import is_failure
 from calltrail.functions.times import seconds_between
 from calltrail.operators.ordered import scan_in_order
-from calltrail.reports.calls import timed_calls
+from calltrail.records.calls import timed_calls
 from calltrail.schema import CALL_KEY
 
 _ORDER = ("started_at", "log_seq")

@@ -7,7 +7,7 @@ from calltrail.functions import pricing
 from calltrail.functions.times import time_label
 from calltrail.operators.joins import join_side
 from calltrail.operators.ordered import scan_in_order
-from calltrail.reports.calls import latest_calls, timed_calls, with_caller
+from calltrail.records.calls import latest_calls, timed_calls, with_caller
 from calltrail.schema import CALL_KEY
 
 

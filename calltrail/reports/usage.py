@@ -7,7 +7,7 @@ from calltrail.functions.common import non_empty
 from calltrail.functions.display import is_failure
 from calltrail.functions.times import folder_date, parse_time, time_label
 from calltrail.operators.latest import top_per_key
-from calltrail.reports.calls import count_known, latest_calls, timed_calls
+from calltrail.records.calls import count_known, latest_calls, timed_calls
 from calltrail.schema import DATE_COLUMNS, TOKEN_COLUMNS
 from calltrail.sources.workspace import checkpoint
 

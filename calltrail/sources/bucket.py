@@ -27,6 +27,9 @@ ERRORS = "errors"
 # the published fields ignore it.
 LINE_SCHEMAS = {LOGS: record(PUBLISHED_SCHEMA, log_seq=LONG), ERRORS: ERROR_SCHEMA}
 
+# Lines from writers that give no `log_seq` come before all others, in the order of their files.
+_BEFORE_ALL_CHANGES = -(1 << 62)
+
 # The folders that the published table declares; files anywhere else are not part of it.
 DECLARED_FOLDERS = {
     "year": [str(year) for year in range(2026, 2031)],
@@ -54,7 +57,7 @@ def read_logs(spark: SparkSession, root: str) -> DataFrame:
     """A bucket's log, with the columns of `audit_logs`. New folders are found on each read."""
     written_micros = F.unix_micros("_metadata.file_modification_time")
     return _read_lines(spark, root, LOGS).select(
-        F.coalesce("log_seq", F.lit(0)).alias("log_seq"),
+        F.coalesce("log_seq", written_micros + _BEFORE_ALL_CHANGES).alias("log_seq"),
         from_epoch_micros(written_micros).alias("written_at"),
         *PUBLISHED_COLUMNS,
         *DATE_COLUMNS,

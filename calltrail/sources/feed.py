@@ -4,6 +4,9 @@ Three landing formats are read:
 
 * `parquet` and `json`: one change per row or line, in `CHANGE_SCHEMA`.
 * `deliveries`: one JSON line per delivered batch, in the store's own `{"Records": [...]}` form.
+  Its sequence numbers are too long for 64 bits, so `seq` is the change's time in microseconds
+  plus its place in the delivery. That orders an item's versions, as the ingest needs, but it is
+  not unique across items, as the de-duplication of changes would need.
 """
 
 import re
@@ -48,19 +51,19 @@ def _load(reader: DataFrameReader | DataStreamReader, path: str, feed_format: st
 
 
 def _unpack(deliveries: DataFrame) -> DataFrame:
-    """One row per change. `seq` is null if the sequence number does not fit 64 bits."""
-    change = F.col("dynamodb")
     records = deliveries.select(
         F.xxhash64("Records.dynamodb.SequenceNumber").alias("batch_id"),
         F.unix_micros("_metadata.file_modification_time").alias("landed_micros"),
-        F.inline_outer("Records"),
+        F.posexplode("Records").alias("place", "record"),
     )
+    change = F.col("record.dynamodb")
     stated_micros = (change["ApproximateCreationDateTime"] * 1e6).try_cast("bigint")
+    micros = F.coalesce(stated_micros, "landed_micros")
     return records.select(
-        change["SequenceNumber"].try_cast("bigint").alias("seq"),
+        (micros + F.col("place")).alias("seq"),
         "batch_id",
-        from_epoch_micros(F.coalesce(stated_micros, "landed_micros")).alias("changed_at"),
-        F.col("eventName").alias("event_name"),
+        from_epoch_micros(micros).alias("changed_at"),
+        F.col("record.eventName").alias("event_name"),
         change["Keys"].alias("item_keys"),
         change["NewImage"].alias("new_image"),
     )

@@ -9,8 +9,8 @@ from calltrail.schema import DATE_COLUMNS, TABLE_SCHEMAS
 # A JSON line holds every field, null ones too.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
-# Enough shuffle partitions for days to have one each; they are merged and split afterwards.
-_DAY_SLOTS = 512
+# Enough shuffle partitions for few days to share one; they are merged and split afterwards.
+_DAY_SLOTS = 128
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every change writes a new folder and then a small numbered note naming the folders that are now
 current. A run that fails leaves the table as it was, and a reader never sees half a change.
-Each table has one writer at a time. Folders that the newest note no longer names are left for
-the bucket's lifecycle rules.
+Each table has one writer at a time. Folders that the newest note no longer names stay in place
+for readers that are still at work, until the table's owner removes them.
 """
 
 import uuid

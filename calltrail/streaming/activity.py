@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import with_pinned
 from calltrail.functions.times import hour_number
-from calltrail.jobs.normalize import with_literal_fields
 from calltrail.operators.intervals import combined_span, gather_bursts, number_stretches
+from calltrail.records.normalize import with_literal_fields
 from calltrail.schema import LONG, MOMENT, TEXT, record
 from calltrail.streaming.alerts import LEDGER_KEY, timed_writes
 from calltrail.streaming.live_table import LiveTable

@@ -12,9 +12,9 @@ from calltrail.functions import pricing, printed
 from calltrail.functions.common import holds, or_empty
 from calltrail.functions.display import is_failure
 from calltrail.functions.times import hour_number, parse_time, time_label
-from calltrail.jobs.normalize import has_key, with_token_counts, written_items
 from calltrail.operators.latest import first_per_key
-from calltrail.reports.calls import with_caller
+from calltrail.records.calls import with_caller
+from calltrail.records.normalize import has_key, with_token_counts, written_items
 from calltrail.reports.limits import rate_verdicts
 from calltrail.reports.reliability import ALLOWED_FAILURES
 from calltrail.reports.spend import with_prices

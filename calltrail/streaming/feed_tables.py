@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltrail.functions.times import floor_time, hour_number
-from calltrail.jobs.normalize import outcome_counts
 from calltrail.jobs.store import item_states
 from calltrail.operators.latest import first_per_key
+from calltrail.records.normalize import outcome_counts
 from calltrail.schema import (
     CALL_KEY,
     CHANGE_SCHEMA,

@@ -115,7 +115,8 @@ def _metadata(rng: Random, key: object, device: str | None) -> str:
 
 def _audit_logs(rng: Random) -> list[dict]:
     lines = []
-    for instant in _instants(rng, _LOG_BURSTS, 130):
+    storm = [datetime(2026, 4, 5, 23, 59) + timedelta(seconds=n) for n in range(150)]
+    for instant in _instants(rng, _LOG_BURSTS, 130) + storm:
         key, duration = rng.choice(KEYS), timedelta(seconds=rng.choice([-1, 600, *_PAUSES]))
         call = {
             "id": f"c{rng.randrange(300)}",

@@ -8,6 +8,16 @@ from calltrail.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import settings, write_tables
 
+_MANY_SMALL_QUERIES = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "10",
+    "spark.ui.retainedStages": "10",
+}
+
 # Makes a few rows behave like many: they stay spread over partitions, and no join is broadcast
 # on an estimate. The zone skips an hour on 8 March 2026, which must affect nothing.
 _LIKE_A_CLUSTER = {
@@ -19,7 +29,7 @@ _LIKE_A_CLUSTER = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", _MANY_SMALL_QUERIES)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

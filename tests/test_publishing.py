@@ -170,8 +170,9 @@ def test_deliveries_in_the_stores_own_form(spark, tmp_path):
     source, bucket = tmp_path / "feed.json", str(tmp_path / "bucket")
     source.write_text(json.dumps({"Records": records}))
     assert ingest(spark, str(source), bucket, "deliveries") == IngestCounts(2, 1)
+    day = 86_400_000_000
     logged = read_logs(spark, bucket).select("id", "log_seq", "total_tokens")
-    assert sorted(map(tuple, logged.collect())) == [("a", 7, 3), ("b", 0, 0)]
+    assert sorted(map(tuple, logged.collect())) == [("a", day, 3), ("b", day + 1, 0)]
     assert read_errors(spark, bucket).select(*DATE_COLUMNS).first() == ("1970", "01", "02")
 
 

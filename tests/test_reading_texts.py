@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from calltrail.functions import literal_fallback
 from calltrail.functions.dict_entries import with_text_entries
 from calltrail.functions.literals import ANY_LIST, with_literals
-from calltrail.jobs.normalize import normalize
+from calltrail.records.normalize import normalize
 from calltrail.schema import TOKEN_COLUMNS
 from tests import by_hand
 from tests.support import rows_of, table

@@ -1,6 +1,8 @@
 """Requests, paging, stored results and lookups."""
 
 import csv
+import json
+import os
 from dataclasses import replace
 
 import pytest
@@ -165,6 +167,18 @@ def test_a_record_is_the_newest_line_of_its_id(spark):
     assert get_record(logs, "A") is None
 
 
+def test_lines_without_a_sequence_are_ordered_by_the_age_of_their_files(spark, tmp_path):
+    folder = tmp_path / "logs/year=2026/month=04/day=10"
+    folder.mkdir(parents=True)
+    for written, model in [(2, "newer"), (1, "older")]:
+        file = folder / f"{model}.json"
+        file.write_text(json.dumps({"id": "a", "start_time": at(0), "model": model}) + "\n{cut")
+        os.utime(file, (written, written))
+    logs = read_logs(spark, str(tmp_path))
+    assert get_record(logs, "a").model == "newer"
+    assert [row.model for row in search(logs, APRIL).collect()] == ["newer", "older"]
+
+
 def test_exported_records_survive_unchanged(spark, tmp_path):
     line = log_line(1, source_ip="::1", raw_messages=ODD_TEXT * 20_000, device_id=None, month="")
     line["tool_names"] = ["b", None, ""]
