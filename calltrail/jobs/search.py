@@ -162,7 +162,7 @@ def watch_keywords(logs: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 
 def get_record(logs: DataFrame, record_id: str, within: SearchRequest | None = None) -> Row | None:
-    """The newest full record with an id, or None. `within` limits the months that are read."""
+    """The newest full record with an id, or None. `within` looks among a search's matches only."""
     if within:
         logs = logs.where(within.condition())
     versions = logs.where(F.col("id") == record_id)

@@ -2,7 +2,8 @@
 
 Requests and log rows meet in an equi-join on the month and on one *anchor*: the most selective
 equality filter that a request has. A row is therefore tested only against the requests for its
-own session, device, address, model and so on, and equal requests are run once.
+own session, device, address, model and so on, and equal requests are run once. Keywords are
+always matched literally here.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -82,4 +82,4 @@ def parser_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit screen's values for each log row: model badge, status, cache share, duration."""
-    return texts.screen_values(read_table(spark, data_dir, "audit_logs"))
+    return texts.screen_values(read_table(spark, data_dir, "audit_logs")).drop("total_tokens")

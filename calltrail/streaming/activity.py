@@ -10,9 +10,9 @@ from calltrail.functions.times import hour_number
 from calltrail.operators.intervals import combined_span, gather_bursts, number_stretches
 from calltrail.records.normalize import with_literal_fields
 from calltrail.schema import LONG, MOMENT, TEXT, record
-from calltrail.streaming.alerts import LEDGER_KEY, timed_writes
+from calltrail.streaming.ledger import LEDGER_KEY, timed_writes
 from calltrail.streaming.live_table import LiveTable
-from calltrail.streaming.upserts import UpsertTable, for_any_value
+from calltrail.streaming.upserts import UpsertTable
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -65,7 +65,8 @@ class DeviceActivity(LiveTable):
     def _within_reach(self, calls: DataFrame, batch_id: int) -> DataFrame:
         """The stored stretches of these calls' devices that a call in their hours could extend."""
         reach = F.col("from_hour"), F.col("to_hour")
-        near = for_any_value(calls, "start_hour", lambda hour: F.lit(hour).between(*reach))
-        stored = self._stretches.read(before=batch_id).where(near & (F.col("events") > 0))
+        stored = self._stretches.read_near(
+            calls.select("start_hour"), lambda hour: F.lit(hour).between(*reach), batch_id
+        )
         devices = calls.select(*_DEVICE).distinct()
-        return stored.join(devices, _DEVICE, "left_semi")
+        return stored.where(F.col("events") > 0).join(devices, _DEVICE, "left_semi")

@@ -1,85 +1,30 @@
 """Live alerts on failures, rate limits and budgets.
 
 Each job keeps a narrow ledger of the calls that it has counted, and a table of totals. A batch
-adds to the totals only what is news to the ledger, and touches only the totals concerned.
+adds to the totals only what is news to the ledger, and touches only the totals concerned. These
+are held against the limits as the job was given them; restart it to pick up new limits or prices.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from calltrail.functions import pricing, printed
-from calltrail.functions.common import holds, or_empty
 from calltrail.functions.display import is_failure
-from calltrail.functions.times import hour_number, parse_time, time_label
-from calltrail.operators.latest import first_per_key
 from calltrail.records.calls import with_caller
-from calltrail.records.normalize import has_key, with_token_counts, written_items
+from calltrail.records.normalize import with_token_counts
 from calltrail.reports.limits import rate_verdicts
 from calltrail.reports.reliability import ALLOWED_FAILURES
 from calltrail.reports.spend import with_prices
 from calltrail.schema import FLAG, LONG, TEXT, record
+from calltrail.streaming.ledger import LEDGER_KEY, CallLedger, timed_writes, updated_totals
 from calltrail.streaming.live_table import LiveTable
-from calltrail.streaming.upserts import UpsertTable, cached_for_lookup
-
-# Led by the hour, a ledger's key lets a batch look at only the hours in which its calls began.
-LEDGER_KEY = record(start_hour=LONG, start_time=TEXT, id=TEXT)
-
-
-def timed_writes(changes: DataFrame) -> DataFrame:
-    """The written items with a key and a valid start, and that start's month, hour and minute."""
-    labels = {f"start_{unit}": time_label("start_time", unit) for unit in ("month", "minute")}
-    return (
-        written_items(changes)
-        .withColumns(labels | {"started_at": parse_time("start_time"), "model": or_empty("model")})
-        .where(has_key() & F.col("started_at").isNotNull())
-        .withColumn("start_hour", hour_number("started_at"))
-    )
+from calltrail.streaming.upserts import UpsertTable
 
 
 def _metered_writes(changes: DataFrame) -> DataFrame:
     return timed_writes(changes).transform(with_token_counts).transform(with_caller)
 
 
-def _new_totals(totals: UpsertTable, amounts: DataFrame, batch_id: int) -> DataFrame:
-    """For the keys that `amounts` touches, the stored totals plus those amounts."""
-    summed = [F.sum(name).alias(name) for name in amounts.columns if name not in totals.keys]
-    stored = totals.matching(amounts, batch_id).select(*amounts.columns)
-    return amounts.unionByName(stored).groupBy(*totals.keys).agg(*summed)
-
-
-class _Ledger:
-    """What the newest version of each call contributes: `amounts`, under one of the `groups`."""
-
-    def __init__(self, spark: SparkSession, path: str, groups: StructType, amounts: StructType):
-        self._groups, self._amounts = groups.names, amounts.names
-        self._entry = record(groups, amounts, seq=LONG)
-        schema = record(LEDGER_KEY, entry=self._entry, replaced=self._entry)
-        self._calls = UpsertTable(spark, path, schema, LEDGER_KEY.names)
-
-    def entries(self, writes: DataFrame) -> DataFrame:
-        return writes.select(*LEDGER_KEY.names, F.struct(*self._entry.names).alias("entry"))
-
-    def corrections(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch. Returns its new amounts, and the negatives of those they replace."""
-        key = LEDGER_KEY.names
-        with cached_for_lookup(entries, batch_id):
-            known = self._calls.matching(entries, batch_id)
-            news = self._calls.upsert(
-                first_per_key(entries, key, F.desc("entry.seq"))
-                .join(known.select(*key, F.col("entry").alias("replaced")), key, "left")
-                .where(~holds(F.col("entry.seq") <= F.col("replaced.seq"))),
-                batch_id,
-            )
-
-        def signed(entry: Column, sign: int) -> Column:
-            amounts = [(entry[name] * sign).alias(name) for name in self._amounts]
-            return F.struct(*[entry[name].alias(name) for name in self._groups], *amounts)
-
-        both = F.array(signed(F.col("entry"), 1), signed(F.col("replaced"), -1))
-        return news.select(F.inline(both)).dropna(subset=self._groups)
-
-
 class FailureAlerts(LiveTable):
     """The minutes in which a model failed too often. A call that ever failed counts once."""
 
@@ -99,7 +44,7 @@ class FailureAlerts(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self._failures.insert_unseen(batch, batch_id)
         amounts = unseen.select(*self._alerts.keys, F.lit(1).alias("failures"))
-        totals = _new_totals(self._alerts, amounts, batch_id)
+        totals = updated_totals(self._alerts, amounts, batch_id)
         raised = F.col("failures") > self._allowed
         self._alerts.upsert(totals.withColumn("raised", raised), batch_id)
 
@@ -116,7 +61,7 @@ class RateLimitAlerts(LiveTable):
         minute = record(start_minute=TEXT, key_alias=TEXT)
         traffic = record(requests=LONG, tokens=LONG)
         alert = record(minute, traffic, over_rpm=FLAG, over_tpm=FLAG)
-        self._ledger = _Ledger(spark, f"{root}/calls", minute, traffic)
+        self._ledger = CallLedger(spark, f"{root}/calls", minute, traffic)
         self._alerts = UpsertTable(spark, f"{root}/alerts", alert, minute.names)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
@@ -124,7 +69,7 @@ class RateLimitAlerts(LiveTable):
         return self._ledger.entries(_metered_writes(changes).withColumns(traffic))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals = _new_totals(self._alerts, self._ledger.corrections(batch, batch_id), batch_id)
+        totals = updated_totals(self._alerts, self._ledger.corrections(batch, batch_id), batch_id)
         limited = totals.join(self._keys, "key_alias", "left")
         self._alerts.upsert(limited.select("*", *rate_verdicts("requests", "tokens")), batch_id)
 
@@ -145,7 +90,7 @@ class KeySpend(LiveTable):
         month = record(start_month=TEXT, key_alias=TEXT)
         charges = record(calls=LONG, spend=pricing.MICRO_USD)
         account = record(month, charges, known_key=FLAG, over_budget=FLAG)
-        self._ledger = _Ledger(spark, f"{root}/calls", month, charges)
+        self._ledger = CallLedger(spark, f"{root}/calls", month, charges)
         self._accounts = UpsertTable(spark, f"{root}/spend", account, month.names)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
@@ -154,7 +99,7 @@ class KeySpend(LiveTable):
         return self._ledger.entries(priced.withColumns(charges))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals = _new_totals(self._accounts, self._ledger.corrections(batch, batch_id), batch_id)
+        totals = updated_totals(self._accounts, self._ledger.corrections(batch, batch_id), batch_id)
         over_budget = pricing.resets_monthly() & pricing.exceeds_budget("spend")
         budgeted = totals.join(self._keys, "key_alias", "left")
         self._accounts.upsert(budgeted.withColumn("over_budget", over_budget), batch_id)

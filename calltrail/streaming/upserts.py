@@ -36,15 +36,6 @@ def cached_for_lookup(batch: DataFrame, batch_id: int) -> Iterator[None]:
         batch.unpersist()
 
 
-def for_any_value(rows: DataFrame, name: str, test: Callable[[Any], Column]) -> Column:
-    """A scan filter from the few values in a batch's column; with many, it lets all rows pass."""
-    values = rows.select(name).distinct().take(_MOST_PUSHED_VALUES + 1)
-    if len(values) > _MOST_PUSHED_VALUES:
-        return F.lit(True)
-    # Parquet prunes by each of these terms, but by a long IN list only through its extremes.
-    return any_of(test(value) for (value,) in values)
-
-
 class UpsertTable:
     """One row per key: the one with the greatest `newest_by`, by default the last one written.
 
@@ -74,11 +65,22 @@ class UpsertTable:
         rows = self._scan(folders)
         return (self._newest(rows) if len(folders) > 1 else rows).drop(_BATCH)
 
+    def read_near(self, values: DataFrame, test: Callable[[Any], Column], before: int) -> DataFrame:
+        """At least the rows held before a batch that pass `test` for one of a column's `values`.
+
+        A few values become a filter on the scan. With many, the whole table is returned.
+        """
+        stored = self.read(before)
+        few = values.distinct().take(_MOST_PUSHED_VALUES + 1) if before else []
+        if len(few) > _MOST_PUSHED_VALUES:
+            return stored
+        # Parquet prunes by each of these terms, but by a long IN list only through its extremes.
+        return stored.where(any_of(test(value) for (value,) in few))
+
     def matching(self, rows: DataFrame, before: int) -> DataFrame:
         """What the table held under the keys of `rows` before a batch."""
-        stored, leading = self.read(before), self.keys[0]
-        if before:
-            stored = stored.where(for_any_value(rows, leading, lambda v: F.col(leading) == v))
+        leading = F.col(self.keys[0])
+        stored = self.read_near(rows.select(leading), lambda value: leading == value, before)
         return stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def has_batch(self, batch_id: int) -> bool:

@@ -49,7 +49,7 @@ def test_screen_values(logs):
         logs(
             {"model": "us.vendor.big-Opus-v1:0", "cached_tokens": 23, "prompt_tokens": 2000},
             {"model": "gpt-4.1", "cached_tokens": 5, "end": -0.0005},
-            {"model": "ends.", "cached_tokens": 3, "prompt_tokens": 2},
+            {"model": "ends.", "cached_tokens": 3, "prompt_tokens": 2, "total_tokens": None},
         )
     )
     assert cells(shown, "log_seq", "model_family", "model_label", "cached_pct", "duration_ms") == [
@@ -57,6 +57,7 @@ def test_screen_values(logs):
         (1, "gpt", "1", 0.0, -0.5),
         (2, "other", "ends.", 150.0, 0.0),
     ]
+    assert cells(shown, "total_tokens") == [(0,)] * 3
 
 
 def test_a_rewrite_names_its_columns_and_a_replay_is_none(logs):
