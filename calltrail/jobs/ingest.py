@@ -20,6 +20,8 @@ from calltrail.sources.tables import gather_by_date
 
 logger = logging.getLogger(__name__)
 
+_PARSING_LANES = 8
+
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -40,17 +42,21 @@ def ingest(
 
 def publish(changes: DataFrame, target: str) -> IngestCounts:
     """Append a log line for each insert or update with a key, and an error line for the others."""
+    return IngestCounts(publish_items(accepted_items(changes), target), quarantine(changes, target))
+
+
+def publish_items(items: DataFrame, target: str) -> int:
+    """Append a log line for each item that has a `seq` and date folders, and count them."""
     # Gathered before the texts are parsed: the rows are narrower, and the parsing is balanced.
-    logs = log_rows(gather_by_date(accepted_items(changes)))
-    return IngestCounts(append_counted(logs, target, LOGS), quarantine(changes, target))
+    return _append_counted(log_rows(gather_by_date(items, _PARSING_LANES)), target, LOGS)
 
 
 def quarantine(changes: DataFrame, target: str) -> int:
     """Append an error line for each write without a key, and count them. Reads no raw text."""
-    return append_counted(gather_by_date(rejected_records(changes)), target, ERRORS)
+    return _append_counted(gather_by_date(rejected_records(changes)), target, ERRORS)
 
 
-def append_counted(rows: DataFrame, target: str, sink: str) -> int:
+def _append_counted(rows: DataFrame, target: str, sink: str) -> int:
     """Append rows that are gathered by date, counting them in the same pass."""
     written = Observation()
     append_lines(rows.observe(written, F.count("*").alias("lines")), target, sink)

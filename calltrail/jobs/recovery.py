@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from calltrail.functions.common import bind, fingerprint, non_empty, or_empty
 from calltrail.functions.json_values import entries, entry, parse_json, text_of
 from calltrail.functions.times import time_label
-from calltrail.jobs.ingest import append_counted
+from calltrail.jobs.ingest import publish_items
 from calltrail.operators.joins import join_side
 from calltrail.records.calls import latest_calls
-from calltrail.records.normalize import has_key, log_rows, own_folders
+from calltrail.records.normalize import has_key, own_folders
 from calltrail.schema import CALL_KEY, ERROR_SCHEMA, RAW_COLUMNS
-from calltrail.sources.bucket import ERRORS, LOGS, parse_lines
-from calltrail.sources.tables import gather_by_date
+from calltrail.sources.bucket import ERRORS, parse_lines
 from calltrail.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -90,7 +89,7 @@ def _unlogged_keys(store: DataFrame, logs: DataFrame) -> DataFrame:
 def _publish(store: DataFrame, keys: DataFrame, run_date: date, target: str) -> int:
     filing = own_folders("start_time", F.lit(run_date)) | {"seq": F.lit(_RECOVERED_SEQ)}
     items = store.join(keys, _KEY, "left_semi").withColumns(filing)
-    published = append_counted(log_rows(gather_by_date(items)), target, LOGS)
+    published = publish_items(items, target)
     logger.info("Recovered %d calls into %s", published, target)
     return published
 

@@ -38,12 +38,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def gather_by_date(rows: DataFrame) -> DataFrame:
+def gather_by_date(rows: DataFrame, lanes: int = 1) -> DataFrame:
     """Bring each day's rows together, so that a folder gets a few full files.
 
-    Adaptive execution splits a large day over many tasks and packs small days into one.
+    Adaptive execution splits a large day over many tasks and packs small days into one. It goes
+    by bytes; where costly work follows, `lanes` also divides a day by the tasks that read it.
     """
-    return rows.hint("rebalance", _DAY_SLOTS, *DATE_COLUMNS)
+    lane = F.spark_partition_id() % lanes if lanes > 1 else F.lit(0)
+    salted = rows.withColumn("_lane", lane)
+    return salted.hint("rebalance", _DAY_SLOTS, *DATE_COLUMNS, "_lane").drop("_lane")
 
 
 def dated_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:

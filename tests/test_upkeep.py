@@ -83,7 +83,7 @@ def test_compaction_keeps_each_distinct_line_and_replaces_its_output(spark, data
 def test_a_large_folder_of_a_real_bucket_gets_several_files(spark, scattered, tmp_path):
     for batch in range(3):
         changes = [change(seq) for seq in range(batch * 20, batch * 20 + 30)]
-        publish(table(spark, "call_changes", changes), f"{tmp_path}/a bucket")
+        publish(table(spark, "call_changes", changes).coalesce(1), f"{tmp_path}/a bucket")
     objects = read_objects(spark, f"{tmp_path}/a bucket")
     (report,) = maintenance.compact(objects, f"{tmp_path}/out", file_bytes=1000).collect()
     assert (report.files_before, report.good_lines, report.lines_after) == (3, 90, 70)
