@@ -42,7 +42,7 @@ def with_literals(frame: DataFrame, **wanted: tuple[str, ArrayType | StructType]
     first_reading, settled = {}, {}
     for name, (text, shape) in wanted.items():
         first_reading[name] = parse_json(_respelled(F.col(text)), shape, lenient=True)
-        left_over = F.when(F.col(name).isNull(), F.col(text))
+        left_over = F.when(F.col(name).isNull(), F.make_valid_utf8(text))
         settled[name] = F.coalesce(name, parse_json(in_python(left_over), shape, lenient=True))
     return frame.withColumns(first_reading).withColumns(settled)
 

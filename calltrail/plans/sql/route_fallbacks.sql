@@ -9,4 +9,4 @@ FROM (
     GROUP BY ALL
 ) AS served
 ANTI JOIN backend_routes USING (model_name, backend)
-WHERE model_name IN (SELECT model_name FROM model_routes)
+WHERE backend <> '' AND model_name IN (SELECT model_name FROM model_routes)

@@ -99,12 +99,14 @@ def traffic_share(logs: DataFrame, aliases: DataFrame, routes: DataFrame) -> Dat
 def fallbacks(logs: DataFrame, aliases: DataFrame, routes: DataFrame) -> DataFrame:
     """The traffic of catalogue names that a backend outside their own routes served.
 
-    `fallback_name` is the least name that has a route to that backend, null if none has.
+    `fallback_name` is the least name that has a route to that backend, null if none has. Calls
+    whose backend was not logged are left out.
     """
     catalogue = split_routes(routes)
     owners = catalogue.groupBy("model").agg(F.min("served_name").alias("fallback_name"))
     return (
         _backend_traffic(logs, aliases)
+        .where(F.col("model") != "")
         .join(catalogue, "served_name", "left_semi")
         .join(catalogue, _BACKEND, "left_anti")
         .join(owners, "model", "left")

@@ -86,6 +86,29 @@ def test_many_unclosed_openings_are_read_in_linear_time(spark):
     assert [found[text][-1] for text in (unclosed, closed_at_last)] == [[], ["Last"]]
 
 
+def test_huge_and_deeply_nested_literals_stop_nothing(spark):
+    escapes = "\\'\n\x1b\U000e0041" * 40_000
+    many = [{"role": "user", "content": "a", "seen": None}] * 20_000
+    huge = repr([*many, {"role": "user", "content": escapes}])
+    saying = repr([{"role": "user", "content": [{"type": "text", "text": None}]}])
+    nested = [
+        saying.replace("None", f"{left * depth}1{right * depth}")
+        for left, right in [("[", "]"), ("{'a': ", "}")]
+        for depth in (150, 990, 5000)
+    ]
+    cases = {huge: (20_001, escapes[:500])} | dict.fromkeys(nested, (0, ""))
+    assert read(spark, "raw_messages", cases, MESSAGE_COLUMNS) == cases
+
+    metadata = repr({"history": many, "note": "\\\n" * 100_000, "key": "last"})
+    items = table(spark, "call_store", [{"raw_metadata": metadata}])
+    assert with_text_entries(items, "raw_metadata", found="key").first().found == "last"
+
+
+def test_bytes_that_are_no_text_stop_nothing(spark):
+    damaged = spark.range(1).select(F.lit(b"[('\xff',)]").cast("string").alias("text"))
+    assert with_literals(damaged, value=("text", ANY_LIST)).select(F.size("value")).first() == (1,)
+
+
 def test_message_fields(spark):
     def user(content):
         return {"role": "user", "content": content}
