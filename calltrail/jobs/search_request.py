@@ -78,14 +78,15 @@ class SearchRequest:
         """The request in a JSON body. Null and unknown entries are passed over."""
         try:
             body = json.loads(text or "{}")
-        except ValueError:
+        except (ValueError, RecursionError):
             body = None
         if not isinstance(body, dict):
             raise InvalidRequest("bad_body", "the body is not a JSON object")
         given = {f.name: body[f.name] for f in fields(cls) if body.get(f.name) is not None}
         for name in NUMBER_ENTRIES:
-            if isinstance(given.get(name), str) and re.fullmatch("[0-9]{1,4000}", given[name]):
-                given[name] = int(given[name])
+            value = given.get(name)
+            if isinstance(value, str) and (digits := re.fullmatch("0*([0-9]{1,19})", value)):
+                given[name] = int(digits[1])
         return cls(**given)
 
     @classmethod

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from calltrail.jobs import maintenance, recovery, store
 from calltrail.jobs.current_calls import CurrentCalls
 from calltrail.schema import CALL_KEY, DATE_COLUMNS, LIST_COLUMNS, PUBLISHED_COLUMNS
-from calltrail.sources.bucket import read_logs
+from calltrail.sources.bucket import LOGS, has_sink, read_logs
 from calltrail.sources.tables import read_table, read_tables
 from calltrail.sources.workspace import new_run_folder
 
@@ -89,13 +89,19 @@ def drop_replayed_rows(spark: SparkSession, data_dir: str, target: str | None =
     return maintenance.drop_replays(logs, target or new_run_folder(spark, "log"))
 
 
+def _published_lines(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
+    """The log, and what earlier runs recovered into the bucket, so that none is written twice."""
+    logs = read_table(spark, data_dir, "audit_logs")
+    return logs.unionByName(read_logs(spark, bucket)) if has_sink(spark, bucket, LOGS) else logs
+
+
 def backfill_missing_logs(
     spark: SparkSession, data_dir: str, run_date: date = STORE_COPIED_ON, target: str | None = None
 ) -> DataFrame:
     """Publish the stored calls that never reached the log, and read the target's log back."""
-    items, logs = read_tables(spark, data_dir, "call_store", "audit_logs")
     target = target or new_run_folder(spark, "bucket")
-    recovery.backfill(items, logs, run_date, target)
+    logs = _published_lines(spark, data_dir, target)
+    recovery.backfill(read_table(spark, data_dir, "call_store"), logs, run_date, target)
     return read_logs(spark, target).select(*PUBLISHED_COLUMNS, *DATE_COLUMNS)
 
 
@@ -103,8 +109,10 @@ def redrive_dead_letters(
     spark: SparkSession, data_dir: str, run_date: date = STORE_COPIED_ON, target: str | None = None
 ) -> DataFrame:
     """Recover rejected records from the store by their ids, and show which stay lost."""
-    tables = read_tables(spark, data_dir, "bucket_objects", "call_store", "audit_logs")
-    return recovery.redrive(*tables, run_date, target or new_run_folder(spark, "bucket"))
+    target = target or new_run_folder(spark, "bucket")
+    objects, items = read_tables(spark, data_dir, "bucket_objects", "call_store")
+    logs = _published_lines(spark, data_dir, target)
+    return recovery.redrive(objects, items, logs, run_date, target)
 
 
 def reconcile_store_and_log(

@@ -101,12 +101,13 @@ def with_response_fields(items: DataFrame) -> DataFrame:
 
 def with_literal_fields(items: DataFrame, *texts: str) -> DataFrame:
     """Add the published columns that come from `raw_messages`, from `raw_metadata`, or both."""
-    readers = {f"_{text}": (text, *_LITERAL_READERS[text]) for text in texts}
-    return (
-        with_literals(items, **{name: (text, shape) for name, (text, shape, _) in readers.items()})
-        .withColumns({name: fields(F.col(name)) for name, (_, _, fields) in readers.items()})
-        .select(*items.columns, *[f"{name}.*" for name in readers])
-    )
+    literals, fields = {}, {}
+    for text in texts:
+        shape, read_fields = _LITERAL_READERS[text]
+        literals[f"_{text}"] = (text, shape)
+        fields[f"_{text}"] = read_fields(F.col(f"_{text}"))
+    read = with_literals(items, **literals).withColumns(fields)
+    return read.select(*items.columns, *[f"{name}.*" for name in fields])
 
 
 def normalize(items: DataFrame, *carried: str) -> DataFrame:

@@ -71,6 +71,12 @@ def team_spend(
     loads_so_far = F.lit(list(accumulate(loads))).cast("array<double>")
     days_covered = F.size(F.filter(loads_so_far, lambda load: rate * load <= headroom))
     exhausted_on = F.when(outlook == "will_exceed", F.date_add(F.lit(through), days_covered + 1))
+    amounts = {
+        "spend_usd": spent,
+        "daily_usd": rate,
+        "forecast_usd": spent + to_come,
+        "forecast_high_usd": spent + to_come + margin,
+    }
     return (
         teams.join(per_team, "team_id", "left")
         .fillna(0.0, per_team.columns[1:])
@@ -79,10 +85,7 @@ def team_spend(
             "team_alias",
             F.lit(through).alias("through"),
             "max_budget",
-            "spend_usd",
-            "daily_usd",
-            (spent + to_come).alias("forecast_usd"),
-            (spent + to_come + margin).alias("forecast_high_usd"),
+            *[F.round(amount, 6).alias(name) for name, amount in amounts.items()],
             outlook.alias("outlook"),
             exhausted_on.alias("exhausted_on"),
         )

@@ -73,7 +73,7 @@ def retry_chains(logs: DataFrame, patience: timedelta = REQUEST_TIMEOUT + COOLDO
     )
     soon = F.col("started_at") <= F.col("previous.started_at") + F.lit(patience)
     # A call that neither erred nor retries another is part of no chain.
-    links = (
+    links = checkpoint(
         scan_in_order(calls, ["request"], order, previous=["started_at", "erred"])
         .withColumn("is_retry", holds(F.col("previous.erred") & soon))
         .where(F.col("erred") | F.col("is_retry"))

@@ -53,6 +53,10 @@ def append_lines(rows: DataFrame, root: str, sink: str) -> None:
     dated_writer(lines, "json").mode("append").save(f"{root}/{sink}")
 
 
+def has_sink(spark: SparkSession, root: str, sink: str) -> bool:
+    return Files(spark, root).exists(f"{root}/{sink}")
+
+
 def read_logs(spark: SparkSession, root: str) -> DataFrame:
     """A bucket's log, with the columns of `audit_logs`. New folders are found on each read."""
     written_micros = F.unix_micros("_metadata.file_modification_time")
@@ -72,7 +76,7 @@ def read_errors(spark: SparkSession, root: str) -> DataFrame:
 def register_views(spark: SparkSession, root: str) -> None:
     """Offer a bucket's present files to Spark SQL as `audit_logs` and `audit_errors`."""
     read_logs(spark, root).createOrReplaceTempView("audit_logs")
-    if Files(spark, root).exists(f"{root}/{ERRORS}"):
+    if has_sink(spark, root, ERRORS):
         read_errors(spark, root).createOrReplaceTempView("audit_errors")
 
 

@@ -169,7 +169,9 @@ def test_backfill_publishes_what_is_missing_and_then_finds_nothing(spark, data_d
         for item in stored_rows(data_dir, "call_store")
         if all(call_key(item)) and call_key(item) not in logged
     ]
-    assert_same_rows(upkeep.backfill_missing_logs(spark, data_dir, target=str(tmp_path)), expected)
+    for _ in range(2):
+        published = upkeep.backfill_missing_logs(spark, data_dir, target=str(tmp_path))
+        assert_same_rows(published, expected)
 
     items, logs = read_tables(spark, data_dir, "call_store", "audit_logs")
     completed = logs.unionByName(read_logs(spark, str(tmp_path)))
