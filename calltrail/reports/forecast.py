@@ -60,16 +60,20 @@ def team_spend(
     margin = _HIGH_Z * F.sqrt(variance * (len(loads) + len(loads) ** 2 / history))
 
     carried_over = F.when(pricing.resets_monthly(), 0.0).otherwise(F.col("earlier_usd"))
-    headroom = budget - spent - carried_over
+
+    def passes_budget(further: Column) -> Column:
+        # To the micro-dollar, so that the order of summation cannot decide an exact tie.
+        return F.round(carried_over + spent + further, 6) > budget
+
     outlook = (
         F.when(budget.isNull(), "no_budget")
-        .when(headroom < 0, "exceeded")
-        .when(headroom < to_come, "will_exceed")
-        .when(headroom < to_come + margin, "at_risk")
+        .when(passes_budget(F.lit(0.0)), "exceeded")
+        .when(passes_budget(to_come), "will_exceed")
+        .when(passes_budget(to_come + margin), "at_risk")
         .otherwise("on_track")
     )
     loads_so_far = F.lit(list(accumulate(loads))).cast("array<double>")
-    days_covered = F.size(F.filter(loads_so_far, lambda load: rate * load <= headroom))
+    days_covered = F.size(F.filter(loads_so_far, lambda load: ~passes_budget(rate * load)))
     exhausted_on = F.when(outlook == "will_exceed", F.date_add(F.lit(through), days_covered + 1))
     amounts = {
         "spend_usd": spent,
