@@ -84,14 +84,15 @@ def team_spend(
     return (
         teams.join(per_team, "team_id", "left")
         .fillna(0.0, per_team.columns[1:])
+        .withColumns({"outlook": outlook, "exhausted_on": exhausted_on})
         .select(
             "team_id",
             "team_alias",
             F.lit(through).alias("through"),
             "max_budget",
             *[F.round(amount, 6).alias(name) for name, amount in amounts.items()],
-            outlook.alias("outlook"),
-            exhausted_on.alias("exhausted_on"),
+            "outlook",
+            "exhausted_on",
         )
     )
 
