@@ -57,6 +57,7 @@ class CurrentCalls:
         # Keys and dates are enough to plan the merge; the raw texts are read once, to write it.
         moves = join_side(updates.select(*_KEY, folder_date().alias("new_day"), "old_day"))
         touched = moves.select(F.explode(F.array("new_day", "old_day")).alias("day"))
+        # One value per calendar day.
         days = [row.day for row in touched.dropna().distinct().collect()]
         if days:
             staying = current.where(folder_date().isin(days)).join(moves, _KEY, "left_anti")

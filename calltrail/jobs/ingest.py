@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from calltrail.records.normalize import (
     TRACE_ATTRIBUTES,
     accepted_items,
-    log_rows,
+    normalize,
     outcome_counts,
     rejected_records,
 )
@@ -32,23 +32,35 @@ class IngestCounts:
 
 
 def ingest(
-    spark: SparkSession, source: str, target: str, feed_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    feed_format: str = "parquet",
+    *,
+    keep_seq: bool = True,
 ) -> IngestCounts:
     """Append the changes at `source` to the `logs/` and `errors/` of the bucket at `target`."""
-    counts = publish(read_changes(spark, source, feed_format), target)
+    counts = publish(read_changes(spark, source, feed_format), target, keep_seq=keep_seq)
     logger.info("Published %d records to %s, rejected %d", counts.processed, target, counts.errors)
     return counts
 
 
-def publish(changes: DataFrame, target: str) -> IngestCounts:
-    """Append a log line for each insert or update with a key, and an error line for the others."""
-    return IngestCounts(publish_items(accepted_items(changes), target), quarantine(changes, target))
+def publish(changes: DataFrame, target: str, *, keep_seq: bool = True) -> IngestCounts:
+    """Append a log line for each insert or update with a key, and an error line for the others.
+
+    With `keep_seq`, a line also records its change's `seq` as `log_seq`. Without it, lines hold
+    the published fields alone, and only the ages of their files order a call's versions.
+    """
+    items = accepted_items(changes)
+    items = items.withColumnRenamed("seq", "log_seq") if keep_seq else items
+    return IngestCounts(publish_items(items, target), quarantine(changes, target))
 
 
 def publish_items(items: DataFrame, target: str) -> int:
-    """Append a log line for each item that has a `seq` and date folders, and count them."""
+    """Append and count a log line for each item with date folders and, optionally, `log_seq`."""
+    carried = [name for name in ("log_seq", *DATE_COLUMNS) if name in items.columns]
     # Gathered before the texts are parsed: the rows are narrower, and the parsing is balanced.
-    return _append_counted(log_rows(gather_by_date(items, _PARSING_LANES)), target, LOGS)
+    return _append_counted(normalize(gather_by_date(items, _PARSING_LANES), *carried), target, LOGS)
 
 
 def quarantine(changes: DataFrame, target: str) -> int:

@@ -24,14 +24,12 @@ _KEY = list(CALL_KEY)
 _COPIED_COLUMNS = ("end_time", "call_type", "model", *RAW_COLUMNS)
 _VERDICTS = ("matching", "differing", "store_only", "log_only")
 
-# A recovered line has no change behind it, and any real change of its call supersedes it.
-_RECOVERED_SEQ = 0
-
 
 def backfill(store: DataFrame, logs: DataFrame, run_date: date, target: str) -> int:
     """Append the stored calls that the log lacks to the bucket at `target`, and count them.
 
-    Calls without a real start date are filed under `run_date`.
+    Calls without a real start date are filed under `run_date`. The lines get no `log_seq`, so
+    any change of their calls supersedes them.
     """
     return _publish(store, join_side(_unlogged_keys(store, logs)), run_date, target)
 
@@ -87,7 +85,7 @@ def _unlogged_keys(store: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def _publish(store: DataFrame, keys: DataFrame, run_date: date, target: str) -> int:
-    filing = own_folders("start_time", F.lit(run_date)) | {"seq": F.lit(_RECOVERED_SEQ)}
+    filing = own_folders("start_time", F.lit(run_date))
     items = store.join(keys, _KEY, "left_semi").withColumns(filing)
     published = publish_items(items, target)
     logger.info("Recovered %d calls into %s", published, target)

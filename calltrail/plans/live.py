@@ -21,8 +21,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the feed as a stream, from its oldest file, and read the log back."""
     target = target or new_run_folder(spark, "bucket")
-    source = table_path(data_dir, "call_changes")
-    start_ingest(spark, source, target, f"{target}/_progress", interval=None).awaitTermination()
+    source, progress = table_path(data_dir, "call_changes"), f"{target}/_progress"
+    start_ingest(spark, source, target, progress, interval=None, keep_seq=False).awaitTermination()
     return read_logs(spark, target).select(*PUBLISHED_COLUMNS, *DATE_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from calltrail.sources.workspace import new_run_folder
 def ingest_change_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the feed as the date-partitioned audit table, and read that table back."""
     target = target or new_run_folder(spark, "bucket")
-    ingest.ingest(spark, table_path(data_dir, "call_changes"), target)
+    ingest.ingest(spark, table_path(data_dir, "call_changes"), target, keep_seq=False)
     return read_logs(spark, target).select(*PUBLISHED_COLUMNS, *DATE_COLUMNS)
 
 

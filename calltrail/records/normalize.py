@@ -122,8 +122,3 @@ def normalize(items: DataFrame, *carried: str) -> DataFrame:
         .transform(with_response_fields)
         .select(*PUBLISHED_COLUMNS, *carried)
     )
-
-
-def log_rows(items: DataFrame) -> DataFrame:
-    """Accepted items as rows of the log, in which a change's `seq` orders the versions."""
-    return normalize(items.withColumnRenamed("seq", "log_seq"), "log_seq", *DATE_COLUMNS)

@@ -45,6 +45,7 @@ def team_spend(
     ).where(F.col("day") <= through)
 
     recent = F.col("day") > through - timedelta(days=HISTORY_DAYS)
+    # One total for each of at most 28 days.
     overall = dict(daily.where(recent).groupBy("day").sum("usd").collect())
     history = (through - min(overall, default=through)).days + 1
     loads = _loads_ahead(overall, through, history)

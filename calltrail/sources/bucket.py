@@ -23,7 +23,7 @@ from calltrail.sources.tables import dated_writer
 LOGS = "logs"
 ERRORS = "errors"
 
-# `log_seq` trails the published fields and orders a call's versions. Readers that declare only
+# `log_seq` may trail the published fields, to order a call's versions. Readers that declare only
 # the published fields ignore it.
 LINE_SCHEMAS = {LOGS: record(PUBLISHED_SCHEMA, log_seq=LONG), ERRORS: ERROR_SCHEMA}
 
@@ -49,7 +49,7 @@ def is_declared(level: str) -> Column:
 
 def append_lines(rows: DataFrame, root: str, sink: str) -> None:
     """Add rows that are gathered by date to the `logs` or `errors` of a bucket."""
-    lines = rows.select(*LINE_SCHEMAS[sink].names, *DATE_COLUMNS)
+    lines = rows.select(*[n for n in LINE_SCHEMAS[sink].names if n in rows.columns], *DATE_COLUMNS)
     dated_writer(lines, "json").mode("append").save(f"{root}/{sink}")
 
 

@@ -34,10 +34,11 @@ def start_ingest(
     feed_format: str = "parquet",
     files_per_batch: int = FILES_PER_BATCH,
     interval: timedelta | None = BATCH_INTERVAL,
+    keep_seq: bool = True,
 ) -> StreamingQuery:
     """Publish the feed at `source`, oldest file first, into the bucket at `target`.
 
-    With `interval=None` the query ends once it has caught up.
+    With `interval=None` the query ends once it has caught up. For `keep_seq`, see `publish`.
     """
     bucket = Files(spark, target)
     for sink in (LOGS, ERRORS):
@@ -45,13 +46,15 @@ def start_ingest(
     Files(spark, progress).make_folder(f"{progress}/{_RECEIPTS}")
     return start_batches(
         stream_changes(spark, source, feed_format, files_per_batch),
-        lambda changes, batch_id: publish_batch(changes, batch_id, target, progress),
+        lambda changes, batch_id: publish_batch(changes, batch_id, target, progress, keep_seq),
         progress,
         interval,
     )
 
 
-def publish_batch(changes: DataFrame, batch_id: int, target: str, progress: str) -> None:
+def publish_batch(
+    changes: DataFrame, batch_id: int, target: str, progress: str, keep_seq: bool
+) -> None:
     """Add one micro-batch to the bucket, unless it is there already."""
     bucket, notes = (Files(changes.sparkSession, place) for place in (target, progress))
     receipt = f"{progress}/{_RECEIPTS}/{batch_id}.json"
@@ -59,7 +62,7 @@ def publish_batch(changes: DataFrame, batch_id: int, target: str, progress: str)
         bucket.move_into(notes.read_note(receipt)["staging"], target)
         return
     staging = bucket.new_scratch_folder(f"{target}/_staging")
-    counts = publish(changes, staging)
+    counts = publish(changes, staging, keep_seq=keep_seq)
     notes.write_note(receipt, {"batch_id": batch_id, "staging": staging} | asdict(counts))
     bucket.move_into(staging, target)
     bucket.remove_scratch_folders()

@@ -18,13 +18,16 @@ from tests.support import assert_same_rows, at, change, stored_rows, unwrapped,
 
 
 def lines_in(folder: Path) -> list[str]:
-    return [line for file in folder.rglob("*.json") for line in file.read_text().splitlines()]
+    files = folder.rglob("*.json")
+    return [line.decode() for file in files for line in file.read_bytes().splitlines()]
 
 
 @pytest.mark.parametrize("plan", [publishing.ingest_change_feed, live.stream_ingest])
-def test_published_table(spark, data_dir, plan):
+def test_published_table(spark, data_dir, tmp_path, plan):
     expected = by_hand.published_feed(stored_rows(data_dir, "call_changes"))
-    assert_same_rows(plan(spark, data_dir), only(expected, *PUBLISHED_COLUMNS, *DATE_COLUMNS))
+    published = plan(spark, data_dir, str(tmp_path))
+    assert_same_rows(published, only(expected, *PUBLISHED_COLUMNS, *DATE_COLUMNS))
+    assert all(tuple(json.loads(line)) == PUBLISHED_COLUMNS for line in lines_in(tmp_path / "logs"))
 
 
 @pytest.mark.parametrize(
