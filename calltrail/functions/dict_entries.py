@@ -33,7 +33,7 @@ def with_text_entries(frame: DataFrame, text: str, **wanted: str) -> DataFrame:
     def value(place: int, name: str) -> Column:
         printed = F.col("_captures")[place]
         return F.when(~covered, text_of(F.col("_parsed")[name])).when(
-            printed.startswith("'"), F.btrim(printed, F.lit("'"))
+            printed.startswith("'"), F.substring(printed, 2, F.length(printed) - 2)
         )
 
     frame = frame.withColumn("_captures", captures)

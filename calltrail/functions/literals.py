@@ -41,9 +41,11 @@ def with_literals(frame: DataFrame, **wanted: tuple[str, ArrayType | StructType]
     in_python = F.arrow_udf(literal_fallback.literals_as_json, TEXT)
     first_reading, settled = {}, {}
     for name, (text, shape) in wanted.items():
-        first_reading[name] = parse_json(_respelled(F.col(text)), shape, lenient=True)
-        left_over = F.when(F.col(name).isNull(), F.make_valid_utf8(text))
-        settled[name] = F.coalesce(name, parse_json(in_python(left_over), shape, lenient=True))
+        in_jvm = parse_json(_respelled(F.col(text)), shape, lenient=True)
+        first_reading[name] = F.when(F.col(text).isNotNull(), in_jvm)
+        as_json = in_python(F.when(F.col(name).isNull(), F.make_valid_utf8(text)))
+        second_reading = parse_json(as_json, shape, lenient=True)
+        settled[name] = F.when(as_json.isNull(), F.col(name)).otherwise(second_reading)
     return frame.withColumns(first_reading).withColumns(settled)
 
 
