@@ -1,10 +1,12 @@
 """The command line, from raw changes to pages, records and plans."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from calltrail.cli import main
+from calltrail.plans import all_plans
 from tests.support import at, change, write_tables
 
 
@@ -38,6 +40,12 @@ def test_publish_then_page_then_look_up(run, tmp_path):
     assert "|3  |" in run("sql", bucket, counting)
 
 
+def test_every_plan_says_what_it_is_for_and_is_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, plan in all_plans().items():
+        assert plan.__doc__ and f"`{name}`" in readme, name
+
+
 def test_a_plan_runs_with_its_parameters(spark, run, tmp_path):
     assert "expire_store_items [now] [target]" in run("plans")
     items = [{"id": "a", "ttl": 60}, {"id": "b", "ttl": 61}]
