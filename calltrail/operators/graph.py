@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltrail.operators.joins import join_summary, with_group_aggregates
-from calltrail.sources.workspace import checkpoint
+from calltrail.sources.workspace import loop_checkpoint
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     node, parent = F.col("node"), F.col("parent")
     edges = with_group_aggregates(links, ["via"], F.min(node).alias("parent")).drop("via")
-    while True:
-        edges = checkpoint(edges.where(node != parent).distinct())
+    for step in count(1):
+        edges = loop_checkpoint(edges.where(node != parent).distinct(), step)
         if _are_stars(edges):
             break
         edges = _small_star(_large_star(edges))
@@ -72,11 +72,11 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     levels = [frontier.withColumn("hops", F.lit(0))]
     least_origin = F.min("origin").alias("origin")
     for hops in count(1):
-        marked = checkpoint(unvisited.join(frontier, "node", "left"))
+        marked = loop_checkpoint(unvisited.join(frontier, "node", "left"), hops)
         crossings = marked.where(F.col("origin").isNotNull()).groupBy("via").agg(least_origin)
         unvisited = marked.where(F.col("origin").isNull()).drop("origin")
         reached = join_summary(unvisited, crossings, ["via"])
-        frontier = checkpoint(reached.groupBy("node").agg(least_origin))
+        frontier = loop_checkpoint(reached.groupBy("node").agg(least_origin), hops)
         if frontier.isEmpty():
             break
         levels.append(frontier.withColumn("hops", F.lit(hops)))

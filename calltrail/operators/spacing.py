@@ -8,6 +8,7 @@ log2(time covered / gap) passes of joins.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from calltrail.functions.times import epoch_micros, micros_in
 from calltrail.operators.joins import join_side
 from calltrail.operators.ordered import scan_in_order
-from calltrail.sources.workspace import checkpoint
+from calltrail.sources.workspace import loop_checkpoint
 
 FOLD_LIMIT = 50_000
 
@@ -98,21 +99,19 @@ def _follow(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     is_first = F.col("place") == 1
     sums = ("picks", "picked_weight")
-    links = checkpoint(links)
-    while not links.where(is_first & F.col("next").isNotNull()).isEmpty():
+    for step in count(1):
+        links = loop_checkpoint(links, step)
+        if links.where(is_first & F.col("next").isNotNull()).isEmpty():
+            break
         targets = links.select(*keys, F.col("next").alias("place"))
         wanted = targets.unionByName(links.where(is_first).select(*keys, "place")).distinct()
         onward = links.select(
             *keys, F.col("place").alias("next"), F.struct("next", *sums).alias("onward")
         )
-        links = checkpoint(
+        both = [(F.col(n) + F.coalesce(f"onward.{n}", F.lit(0))).alias(n) for n in sums]
+        links = (
             links.join(wanted, [*keys, "place"], "left_semi")
             .join(onward, [*keys, "next"], "left")
-            .select(
-                *keys,
-                "place",
-                "onward.next",
-                *[(F.col(n) + F.coalesce(f"onward.{n}", F.lit(0))).alias(n) for n in sums],
-            )
+            .select(*keys, "place", "onward.next", *both)
         )
     return links.where(is_first).select(*keys, *sums)

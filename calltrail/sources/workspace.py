@@ -5,6 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from calltrail.sources.tables import write_table
+
+_PASSES_PER_TABLE = 6
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which outlives any executor.
@@ -31,3 +35,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def loop_checkpoint(frame: DataFrame, step: int) -> DataFrame:
+    """The checkpoint for a loop's pass number `step`, counted from 1.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies. After some twenty
+    passes that number has millions of digits and planning stalls. Every few passes therefore
+    go through a written table, which has its real size.
+    """
+    if step % _PASSES_PER_TABLE:
+        return checkpoint(frame)
+    return write_table(frame, new_run_folder(frame.sparkSession, "pass"))

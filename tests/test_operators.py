@@ -174,6 +174,12 @@ def test_nearest_origins(spark):
     assert_same_rows(reached, best.values())
 
 
+def test_a_search_keeps_going_over_many_hops(spark):
+    chain = spark.range(80).selectExpr("(id + 1) div 2 AS node", "id div 2 AS via")
+    reached = nearest_origins(chain, spark.range(1).toDF("node"))
+    assert_same_rows(reached, [{"node": n, "origin": 0, "hops": n} for n in range(41)])
+
+
 @pytest.mark.parametrize(
     "max_bytes, strategy", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
 )
