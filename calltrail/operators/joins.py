@@ -10,16 +10,16 @@ from calltrail.sources.workspace import checkpoint
 BROADCAST_BYTES = 32 << 20
 
 
-def join_side(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def join_side(frame: DataFrame) -> DataFrame:
     """Prepare a computed frame to be joined to a wide table: broadcast only if it is small.
 
     Spark learns the size of a computed frame only once it has begun to shuffle the other side
-    as well. Measuring first spares the wide table that shuffle. Beyond `max_bytes` the join is
-    a sort-merge join, which spills to disk and whose hot partitions adaptive execution splits.
+    as well. Measuring first spares the wide table that shuffle. A larger frame gets a
+    sort-merge join, which spills to disk and whose hot partitions adaptive execution splits.
     """
     settled = checkpoint(frame)
     size = settled.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return settled.hint("broadcast" if size <= max_bytes else "merge")
+    return settled.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
 
 
 def join_summary(

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from calltrail.operators import joins
 from calltrail.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import settings, write_tables
@@ -20,8 +21,8 @@ _MANY_SMALL_QUERIES = {
     "spark.ui.retainedStages": "10",
 }
 
-# Makes a few rows behave like many: they stay spread over partitions, and no join is broadcast
-# on an estimate. The zone skips an hour on 8 March 2026, which must affect nothing.
+# Makes a few rows behave like many: they stay spread over partitions, and are too many to
+# broadcast. The zone skips an hour on 8 March 2026, which must affect nothing.
 _LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -37,7 +38,8 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def scattered(spark: SparkSession) -> Iterator[None]:
+def scattered(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with settings(spark, _LIKE_A_CLUSTER):
         yield
 

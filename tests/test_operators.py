@@ -183,8 +183,9 @@ def test_a_search_keeps_going_over_many_hops(spark):
 @pytest.mark.parametrize(
     "max_bytes, strategy", [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
 )
-def test_a_side_is_broadcast_only_if_it_measures_small(spark, capsys, max_bytes, strategy):
-    joined = spark.range(1000).join(join_side(spark.range(50), max_bytes), "id")
+def test_only_a_small_side_is_broadcast(spark, capsys, monkeypatch, max_bytes, strategy):
+    monkeypatch.setattr("calltrail.operators.joins.BROADCAST_BYTES", max_bytes)
+    joined = spark.range(1000).join(join_side(spark.range(50)), "id")
     joined.explain()
     assert strategy in capsys.readouterr().out
     assert len(rows_of(joined)) == 50

@@ -80,6 +80,14 @@ def test_a_table_of_requests_is_answered_like_single_ones(spark, awkward_dir, tm
     assert dict(rejected.collect()) == faults
 
 
+def test_a_request_may_span_all_time(spark):
+    body = json.dumps({"start_date": "0001-01-01", "end_date": "9999-12-31"})
+    logs = table(spark, "audit_logs", [log_line(1), log_line(2, start_time="0001-01-01 00:00:00")])
+    requests = table(spark, "search_requests", [{"request_id": 1, "body": body}])
+    assert found_ids(logs, SearchRequest.from_json(body)) == ["call-1", "call-2"]
+    assert search_batch.count_matches(requests, logs).first().matches == 2
+
+
 def test_values_are_data_and_the_end_date_is_excluded(spark):
     hostile = "'; DROP TABLE audit_logs; --"
     lines = [
