@@ -11,25 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltrail.operators.joins import join_summary, with_group_aggregates
-from calltrail.sources.workspace import loop_checkpoint
+from calltrail.sources.workspace import Scratch, checkpoint
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """Each `node` with its `root`, the least node that any chain of links connects it to.
+    """Each `node` with its `root`, the least node that any chain of links connects it to."""
+    edges = with_group_aggregates(links, ["via"], F.min("node").alias("parent"))
+    nodes = links.select("node").distinct()
+    return nodes.join(component_roots(edges), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root")
+    )
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """The `root` of each `node` that edges (`node`, `parent`) connect to a smaller node.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which shorten long chains geometrically. An edge always points
     from a node to a smaller `parent`; the work is done when the edges form stars.
     """
     node, parent = F.col("node"), F.col("parent")
-    edges = with_group_aggregates(links, ["via"], F.min(node).alias("parent")).drop("via")
-    for step in count(1):
-        edges = loop_checkpoint(edges.where(node != parent).distinct(), step)
-        if _are_stars(edges):
-            break
-        edges = _small_star(_large_star(edges))
-    nodes = links.select("node").distinct()
-    return nodes.join(edges, "node", "left").select(node, F.coalesce(parent, node).alias("root"))
+    edges = edges.select(
+        F.greatest(node, parent).alias("node"), F.least(node, parent).alias("parent")
+    )
+    with Scratch(edges.sparkSession) as scratch:
+        for step in count(1):
+            edges = scratch.loop_pass(edges.where(node != parent).distinct(), step)
+            if _are_stars(edges):
+                break
+            edges = _small_star(_large_star(edges))
+    return edges.withColumnRenamed("parent", "root")
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -63,21 +74,22 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each `node` that can be reached from the nodes in `origins`, breadth first.
 
     `hops` is the least number of shared `via` values on the way, 0 for the origins themselves,
-    and `origin` is the least origin at that distance. Each hop reads only the links of nodes
-    that have not been reached yet.
+    and `origin` is the least origin at that distance. The links are stored once; a hop stores
+    only the nodes that it reaches.
     """
     counted = with_group_aggregates(links, ["via"], F.count("*").alias("nodes"))
-    unvisited = counted.where(F.col("nodes") > 1).drop("nodes")
-    frontier = origins.select("node", F.col("node").alias("origin"))
-    levels = [frontier.withColumn("hops", F.lit(0))]
     least_origin = F.min("origin").alias("origin")
-    for hops in count(1):
-        marked = loop_checkpoint(unvisited.join(frontier, "node", "left"), hops)
-        crossings = marked.where(F.col("origin").isNotNull()).groupBy("via").agg(least_origin)
-        unvisited = marked.where(F.col("origin").isNull()).drop("origin")
-        reached = join_summary(unvisited, crossings, ["via"])
-        frontier = loop_checkpoint(reached.groupBy("node").agg(least_origin), hops)
-        if frontier.isEmpty():
-            break
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-    return reduce(DataFrame.unionByName, levels)
+    levels = [checkpoint(origins.select("node", F.col("node").alias("origin")))]
+    with Scratch(links.sparkSession) as scratch:
+        shared = scratch.table(counted.where(F.col("nodes") > 1).drop("nodes"))
+        for hops in count(1):
+            crossings = shared.join(levels[-1], "node").groupBy("via").agg(least_origin)
+            reached = join_summary(shared, crossings, ["via"]).groupBy("node").agg(least_origin)
+            # Links work both ways, so a neighbour that is not new lies in the last two levels.
+            seen = reduce(DataFrame.unionByName, levels[-2:])
+            frontier = scratch.loop_pass(reached.join(seen, "node", "left_anti"), hops)
+            if frontier.isEmpty():
+                break
+            levels.append(frontier)
+    numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
+    return reduce(DataFrame.unionByName, numbered)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltrail.functions.common import all_of
+from calltrail.session import shuffle_partitions
 from calltrail.sources.workspace import checkpoint
 
 _RANGE = "_range"
@@ -44,8 +45,7 @@ def scan_in_order(
     carried = F.broadcast(_carried_into_ranges(ranged, keys, order, totals, previous))
     carry = F.col("_carry")
     # One range per task; hashing them could put several ranges of the hot key together again.
-    tasks = max(ranged.rdd.getNumPartitions(), frame.sparkSession.sparkContext.defaultParallelism)
-    rows = ranged.repartitionById(tasks, _RANGE).join(
+    rows = ranged.repartitionById(shuffle_partitions(frame.sparkSession), _RANGE).join(
         carried, all_of(F.col(name).eqNullSafe(carry[name]) for name in piece), "left"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from calltrail.functions.times import epoch_micros, micros_in
 from calltrail.operators.joins import join_side
 from calltrail.operators.ordered import scan_in_order
-from calltrail.sources.workspace import loop_checkpoint
+from calltrail.sources.workspace import Scratch
 
 FOLD_LIMIT = 50_000
 
@@ -47,7 +47,8 @@ def count_spaced_picks(
     if large.isEmpty():
         return folded
     links = _link(points.join(large, list(keys), "left_semi"), keys, micros_in(gap))
-    return folded.unionByName(_follow(links, keys))
+    with Scratch(events.sparkSession) as scratch:
+        return folded.unionByName(_follow(links, keys, scratch))
 
 
 def _fold(points: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
@@ -92,7 +93,7 @@ def _link(points: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     )
 
 
-def _follow(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _follow(links: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
     """Double the reach of every link until each key's first link covers its whole chain.
 
     Links that no other link points at are off the chain and are let go along the way.
@@ -100,7 +101,7 @@ def _follow(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_first = F.col("place") == 1
     sums = ("picks", "picked_weight")
     for step in count(1):
-        links = loop_checkpoint(links, step)
+        links = scratch.loop_pass(links, step)
         if links.where(is_first & F.col("next").isNotNull()).isEmpty():
             break
         targets = links.select(*keys, F.col("next").alias("place"))

@@ -1,26 +1,35 @@
-"""The shared folder that holds checkpoints and the outputs of runs that name no target."""
+"""The shared folder that holds checkpoints, scratch tables and outputs that name no target."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltrail.sources.tables import write_table
+from calltrail.session import temporary_settings
+from calltrail.sources.files import Files
 
 _PASSES_PER_TABLE = 6
 
+# Once a table is written nothing needs the shuffles behind it, so Spark may free them at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder that
+    lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="calltrail-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,13 +46,35 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def loop_checkpoint(frame: DataFrame, step: int) -> DataFrame:
-    """The checkpoint for a loop's pass number `step`, counted from 1.
+class Scratch:
+    """A job's intermediate tables in the shared folder, removed when its `with` block ends.
 
-    A checkpoint keeps its plan's size estimate, which every join multiplies. After some twenty
-    passes that number has millions of digits and planning stalls. Every few passes therefore
-    go through a written table, which has its real size.
+    A result that is to outlive the block has to be checkpointed or written inside it.
     """
-    if step % _PASSES_PER_TABLE:
-        return checkpoint(frame)
-    return write_table(frame, new_run_folder(frame.sparkSession, "pass"))
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = shared_folder(spark)
+        self._files = Files(spark, self._parent)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._files.remove_scratch_folders()
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Like `checkpoint`, but compressed, and a reader pays only for the columns it uses."""
+        path = self._files.new_scratch_folder(self._parent)
+        with temporary_settings(self._spark, _FREE_SHUFFLES):
+            frame.write.mode("append").parquet(path, compression="zstd")
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def loop_pass(self, frame: DataFrame, step: int) -> DataFrame:
+        """The checkpoint for a loop's pass number `step`, counted from 1.
+
+        A checkpoint keeps its plan's size estimate, which every join multiplies. After some
+        twenty passes that number has millions of digits and planning stalls. Every few passes
+        therefore go through a table, which has its real size.
+        """
+        return checkpoint(frame if step % _PASSES_PER_TABLE else self.table(frame))

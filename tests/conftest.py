@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from calltrail.operators import joins
-from calltrail.session import build_session
+from calltrail.session import build_session, temporary_settings
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 _MANY_SMALL_QUERIES = {
     "spark.sql.shuffle.partitions": "8",
@@ -40,7 +40,7 @@ def spark() -> SparkSession:
 @pytest.fixture
 def scattered(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    with settings(spark, _LIKE_A_CLUSTER):
+    with temporary_settings(spark, _LIKE_A_CLUSTER):
         yield
 
 

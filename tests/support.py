@@ -1,8 +1,7 @@
 """Builders for small tables, and a comparison of rows that ignores their order."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -114,15 +113,3 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
         evened = found | {name: v for name, v in wanted.items() if close(found.get(name), v)}
         assert evened == wanted, f"found {found}\nwanted {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

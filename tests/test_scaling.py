@@ -14,13 +14,13 @@ from calltrail.operators.joins import with_group_aggregates
 from calltrail.operators.latest import one_per_key
 from calltrail.plans import all_plans
 from calltrail.schema import LONG, record
+from calltrail.session import temporary_settings
 from calltrail.sources.workspace import new_run_folder, shared_folder
 from calltrail.streaming.upserts import UpsertTable
-from tests.support import settings
 
 
 def explained(frame):
-    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+    with temporary_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
         with redirect_stdout(io.StringIO()) as output:
             frame.explain("formatted")
     return output.getvalue()
@@ -82,7 +82,7 @@ def test_a_hot_group_is_split_over_tasks_to_get_its_aggregates(spark, scattered)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with settings(spark, small_is_skewed):
+    with temporary_settings(spark, small_is_skewed):
         counted = with_group_aggregates(rows, ["key"], F.count("*").alias("size"))
         placed = counted.withColumn("task", F.spark_partition_id()).collect()
     hot = [row for row in placed if row.key == 90]
