@@ -25,7 +25,7 @@ from calltrail.llm import arrays
 from calltrail.llm.batches import text_slices, whole_groups
 from calltrail.llm.minhash import MinHash
 from calltrail.operators.graph import component_roots
-from calltrail.operators.joins import join_summary
+from calltrail.operators.joins import join_side, join_summary
 from calltrail.sources.workspace import Scratch, checkpoint
 
 # A tile compares about so many texts with about as many others.
@@ -90,7 +90,8 @@ def _groups(docs: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _one_row_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(keys.columns).join(keys, keys.columns, "left_semi")
+    """Fetch wide rows by narrow keys. While the keys measure small, only the matches move."""
+    return rows.join(join_side(keys), keys.columns, "left_semi").dropDuplicates(keys.columns)
 
 
 def _sketch(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
