@@ -5,9 +5,11 @@ The plan made from it is global, so no space is lost at the borders of partition
 ranked by length in a distributed sort, and each finds its place from its rank.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,11 @@ from calltrail.functions.common import or_empty
 from calltrail.llm import arrays
 from calltrail.llm.batches import text_slices
 from calltrail.llm.bin_packing import Bins, plan_bins
-from calltrail.llm.segments import TOKEN_ID, SegmentEncoder
+from calltrail.llm.segments import TOKEN_ID, SegmentEncoder, chains
 from calltrail.operators.ordered import number_rows
 from calltrail.sources.workspace import checkpoint
 
-_SEGMENTS_AT_ONCE = 256
+_SEGMENTS_AT_ONCE = 64
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
@@ -86,12 +88,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _encode_segments(tokenizer: Tokenizer, segments: list[str]) -> Iterator[bytes]:
-    for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
-        part = segments[start : start + _SEGMENTS_AT_ONCE]
-        encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1)) * TOKEN_ID.itemsize
-        yield from (ids[begin:end] for begin, end in pairwise(bounds.tolist()))
+    """The library is much faster on one text than on its words, so segments go in as chains."""
+    for chain in chains(segments, _SEGMENTS_AT_ONCE):
+        encoding = tokenizer.encode("".join(chain), add_special_tokens=False)
+        ids = pack(f"<{len(encoding)}I", *encoding.ids)
+        starts, taken = [start for start, _ in encoding.offsets], 0
+        for end in accumulate(map(len, chain[:-1])):
+            yield ids[taken : (taken := bisect_left(starts, end) * TOKEN_ID.itemsize)]
+        yield ids[taken:]
 
 
 def _cut(

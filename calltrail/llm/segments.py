@@ -1,7 +1,7 @@
 """Tokenises texts segment by segment, so that a task works out each distinct segment once."""
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +37,12 @@ class SegmentEncoder:
         distinct = as_bytes(segments.dictionary)
         if len(self._known) > _REMEMBERED_SEGMENTS:
             self._known.clear()
-        new = [segment for segment in distinct if segment not in self._known]
-        encoded = self._encode_segments([segment.decode(errors="replace") for segment in new])
-        self._known.update(zip(new, encoded, strict=True))
-        by_segment = pa.array(map(self._known.get, distinct), pa.binary()).take(segments.indices)
+        encoded = list(map(self._known.get, distinct))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        worked_out = self._encode_segments([distinct[at].decode(errors="replace") for at in new])
+        for place, ids in zip(new, worked_out, strict=True):
+            encoded[place] = self._known[distinct[place]] = ids
+        by_segment = pa.array(encoded, pa.binary()).take(segments.indices)
         ids, id_offsets = arrays.from_binary(by_segment, TOKEN_ID)
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
@@ -52,6 +54,18 @@ class SegmentEncoder:
                 raise ValueError(f"The tokenizer does not split at the ends of words: {text!r}")
 
 
+def chains(segments: list[str], longest: int) -> Iterator[list[str]]:
+    """Runs of segments that can be written together, as each joint would be a cut again."""
+    chain: list[str] = []
+    for segment in segments:
+        if chain and (len(chain) == longest or segment[0] not in " \n" or chain[-1][-1].isspace()):
+            yield chain
+            chain = []
+        chain.append(segment)
+    if chain:
+        yield chain
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where any word-splitting tokenizer splits anyway, and the ends of the texts.
 
