@@ -1,15 +1,22 @@
 """JSON text read strictly, and typed access to values whose type is not known beforehand."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StructType, VariantType
 
-from calltrail.functions.common import ColumnOrName, bind, holds
-from calltrail.schema import FLAG, TEXT, record
+from calltrail.functions.common import ColumnOrName, as_column, bind, holds
+from calltrail.schema import TEXT, record
 
 # How the variants that count as false print, apart from null and the empty string.
 _FALSE_VALUES = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
+# Spark's variant functions recurse, and overflow an executor's stack well before the depth at
+# which its JSON parser stops. Deeper texts count as unreadable, as they do for Python's literals.
+MAX_DEPTH = 200
+_PARSER_DEPTH = 1000
+
 
 def entries(*names: str) -> StructType:
     """The shape of an object of which only these entries matter, whatever their types."""
@@ -20,24 +27,59 @@ def parse_json(text: ColumnOrName, shape: DataType, *, lenient: bool = False) ->
     """The value of a text that is exactly one JSON value fitting `shape`, else null.
 
     `from_json` alone ignores whatever follows the first value and returns what it could read
-    of a misfit. Inside an envelope, both faults show. Of repeated entries the last one counts.
-    `lenient` also admits single quotes and non-finite numbers.
+    of a misfit. Inside an envelope, both faults show. The envelope's two keys are made of the
+    text's own hash, so no text can close it early or add to it unnoticed. Of repeated entries the
+    last one counts. `lenient` also admits single quotes and non-finite numbers.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        record(values=ArrayType(shape), closed=FLAG, misfit=TEXT),
-        {
-            "columnNameOfCorruptRecord": "misfit",
-            "allowSingleQuotes": str(lenient),
-            "allowNonNumericNumbers": str(lenient),
-        },
-    )
-
-    def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["misfit"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"][0])
-
-    return bind(envelope, only_value)
+    envelope = record(parts=MapType(TEXT, shape), misfit=TEXT)
+    options = {
+        "columnNameOfCorruptRecord": "misfit",
+        "allowSingleQuotes": str(lenient),
+        "allowNonNumericNumbers": str(lenient),
+    }
+
+    def read(content: Column) -> Column:
+        seal = F.hex(F.xxhash64(content))
+        pieces = ['{"parts":{"', seal, '":', content, ',"-', seal, '":null}}']
+
+        def only_value(parsed: Column) -> Column:
+            is_whole = F.map_keys(parsed["parts"]) == F.array(seal, F.concat(F.lit("-"), seal))
+            return F.when(is_whole & parsed["misfit"].isNull(), F.map_values(parsed["parts"])[0])
+
+        sealed = F.when(_is_shallow(content), F.concat(*map(F.lit, pieces)))
+        return bind(F.from_json(sealed, envelope, options), only_value)
+
+    return bind(as_column(text), read)
+
+
+def _is_shallow(text: Column) -> Column:
+    """Whether a JSON text nests at most `MAX_DEPTH` deep; few texts have the brackets not to.
+
+    Skipping a value takes no stack, and the parser gives up at a depth of its own. So the text is
+    skipped from so far down that this leaves it `MAX_DEPTH` levels.
+    """
+    unbracketed = F.replace(F.replace(text, F.lit("[")), F.lit("{"))
+    padding = _PARSER_DEPTH - MAX_DEPTH - 1
+    opening, closing = (F.repeat(F.lit(bracket), padding) for bracket in "[]")
+    sunk = F.concat(F.lit('{"skipped":'), opening, text, closing, F.lit(',"passed":true}'))
+    has_few_brackets = F.octet_length(text) - F.octet_length(unbracketed) <= MAX_DEPTH
+    return F.when(has_few_brackets, True).otherwise(F.from_json(sunk, "passed boolean")["passed"])
+
+
+def object_entries(text: Column, names: Sequence[str]) -> Column:
+    """Like `parse_json` with `entries`, for objects whose values may repeat a key inside.
+
+    A variant cannot hold such a value, so it is read as an empty object and costs no other entry.
+    """
+
+    def variants(printed: Column) -> Column:
+        def value(name: str) -> Column:
+            typed = F.coalesce(F.from_json(text, entries(name))[name], F.parse_json(F.lit("{}")))
+            return F.when(printed[name].isNotNull(), typed).alias(name)
+
+        return F.when(printed.isNotNull(), F.struct(*map(value, names)))
+
+    return bind(parse_json(text, record(**dict.fromkeys(names, TEXT))), variants)
 
 
 def entry(value: Column, name: str, kind: str = "variant") -> Column:

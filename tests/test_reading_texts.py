@@ -246,3 +246,9 @@ def test_printed_lists_come_back_whole_without_the_help_of_python(spark, monkeyp
     gather()
     monkeypatch.setattr(literal_fallback, "_as_json", lambda text: None)
     assert read_lists(spark, map(repr, values)) == {repr(value): value for value in values}
+
+
+def test_a_text_that_goes_on_after_its_list_is_no_literal(spark):
+    said = "[{'role':'user','content':'hi'}]"
+    texts = [said + "],'closed':True}", said + "],'more':[1", "[]],'values':[" + said]
+    assert set(read(spark, "raw_messages", texts, MESSAGE_COLUMNS).values()) == {(0, "")}
