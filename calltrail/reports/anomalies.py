@@ -16,6 +16,8 @@ MEASURES = ("calls_per_minute", "tokens_per_call", "tool_share", "new_tools", "n
 _PRIOR_SESSIONS = 3
 # On the log scale of the measures, a difference of under a tenth is never a full deviation.
 _LEAST_VARIANCE = 0.01
+# After so many other calls of its key, a tool or address that none of them used counts half.
+_HALF_KNOWN_CALLS = 10
 
 _SESSION = ["key_alias", "session_id"]
 
@@ -29,8 +31,8 @@ def unusual_sessions(logs: DataFrame) -> DataFrame:
     baseline. `score` is the length of the vector of these z-scores; `main_reason` names the
     largest and `main_deviation` gives it with its sign.
 
-    A measure is null, and adds nothing, where it would say nothing: tokens that were never
-    reported, and novelty in a session that has more calls than all the key's others together.
+    Tokens that were never reported are null and add nothing. Everything is new to a key without
+    history, so novelty is weighted by the number of calls in the key's other sessions.
     """
     sessions = checkpoint(_measured_sessions(logs))
     moments = [
@@ -93,9 +95,9 @@ def _measured_sessions(logs: DataFrame) -> DataFrame:
         F.try_divide(F.sum("tokens"), F.sum("counted_calls")).alias("tokens_per_call"),
         (F.sum("tool_calls") / F.sum("calls")).alias("tool_share"),
     )
-    has_history = F.col("key_calls") >= 2 * F.col("calls")
+    history = F.col("key_calls") - F.col("calls")
     novelty = [
-        F.when(has_history, F.coalesce(name, F.lit(0))).alias(name)
+        (F.coalesce(name, F.lit(0)) * history / (history + _HALF_KNOWN_CALLS)).alias(name)
         for name in ("new_tools", "new_addresses")
     ]
     return (

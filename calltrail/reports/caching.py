@@ -9,7 +9,7 @@ from calltrail.functions.common import fingerprint
 from calltrail.functions.display import ERROR_REASON
 from calltrail.functions.times import seconds_between
 from calltrail.operators.ordered import scan_in_order
-from calltrail.operators.spacing import count_spaced_picks
+from calltrail.operators.spacing import FOLD_LIMIT, count_spaced_picks
 from calltrail.records.calls import has_messages, timed_calls
 from calltrail.schema import CALL_KEY
 from calltrail.sources.workspace import checkpoint
@@ -41,10 +41,13 @@ def repeats(logs: DataFrame, lifetime: timedelta = CACHE_LIFETIME) -> DataFrame:
     )
 
 
-def savings(logs: DataFrame, lifetime: timedelta = CACHE_LIFETIME) -> DataFrame:
+def savings(
+    logs: DataFrame, lifetime: timedelta = CACHE_LIFETIME, fold_limit: int = FOLD_LIMIT
+) -> DataFrame:
     """Hits, misses and saved tokens per model.
 
-    A miss fills the cache, and hits do not prolong its entry. Errors are never cached.
+    A miss fills the cache, and hits do not prolong its entry. Errors are never cached. The calls
+    of a request with over `fold_limit` of them are spread over many tasks, to the same result.
     """
     calls = checkpoint(
         _requests(logs)
@@ -58,6 +61,7 @@ def savings(logs: DataFrame, lifetime: timedelta = CACHE_LIFETIME) -> DataFrame:
         tiebreak="log_seq",
         weight="total_tokens",
         gap=lifetime,
+        fold_limit=fold_limit,
     )
     missed = misses.groupBy("model").agg(
         F.sum("picks").alias("misses"), F.sum("picked_weight").alias("missed_tokens")

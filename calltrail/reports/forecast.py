@@ -1,9 +1,9 @@
 """Where each team's spend is heading by the end of the month."""
 
 import calendar
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import accumulate
-from statistics import fmean
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,13 @@ from calltrail.sources.workspace import checkpoint
 
 HISTORY_DAYS = 28
 
-# One-sided 95% point of the normal distribution.
-_HIGH_Z = 1.645
+# The share of teams whose spend is meant to stay within the high end of the forecast.
+COVERAGE = 0.95
+
+# Every weekday starts out as an average day, with the weight of this many observed days.
+_PRIOR_DAYS = 0.25
+
+_DAY = timedelta(days=1)
 
 
 def team_spend(
@@ -24,42 +29,36 @@ def team_spend(
     teams: DataFrame,
     prices: DataFrame,
     through: date | None = None,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """One row per team, forecast from the calls up to and including the day `through`.
 
-    `through` is by default the day on which the log was last written. A team's mean daily spend
-    over four weeks is carried over the days that are left, each weighted by how busy its weekday
-    is across all teams. `forecast_high_usd` adds a margin for the team's day-to-day spread.
-    A budget that never resets is also charged with all earlier months.
+    By default that is the day on which the log was last written, of which only the part that
+    had passed by then counts. A team's mean daily spend over `history_days` is carried over the
+    days that are left, each weighted by how busy its weekday is across all teams.
+    `forecast_high_usd` adds the margin that would have covered `COVERAGE` of the teams in a
+    backtest on the latest days. A budget that never resets is also charged with earlier months.
 
     `outlook` is the first that applies of 'no_budget', 'exceeded', 'will_exceed' (by the
     forecast), 'at_risk' (by its high end) and 'on_track'. For 'will_exceed', `exhausted_on` is
     the day on which the budget is expected to be passed.
     """
-    through = through or logs.agg(F.max("written_at").cast("date")).first()[0] or date.today()
+    through, elapsed = (through, 1.0) if through else _end_of_log(logs)
     daily = checkpoint(
         priced_usage(logs, prices, "day")
         .join(keys, "key_alias")
         .groupBy("team_id", F.col("start_day").cast("date").alias("day"))
         .agg(pricing.usd(F.sum("spend")).alias("usd"))
     ).where(F.col("day") <= through)
+    days_left = calendar.monthrange(through.year, through.month)[1] - through.day
+    # One total per day, for the forecast and for its backtest.
+    lately = daily.where(F.col("day") > through - (history_days + days_left) * _DAY)
+    overall = dict(lately.groupBy("day").sum("usd").collect())
 
-    recent = F.col("day") > through - timedelta(days=HISTORY_DAYS)
-    # One total for each of at most 28 days.
-    overall = dict(daily.where(recent).groupBy("day").sum("usd").collect())
-    history = (through - min(overall, default=through)).days + 1
-    loads = _loads_ahead(overall, through, history)
-    per_team = _team_history(daily, recent, through, history)
-
+    loads, rates = _project(daily, teams, overall, through, elapsed, history_days, days_left)
     spent, rate, budget = F.col("spend_usd"), F.col("daily_usd"), F.col("max_budget")
     to_come = rate * sum(loads)
-    # Spend comes in bursts, and a team that has been quiet may not stay so. Every team's spread
-    # therefore includes one burst of the size that is usual across teams.
-    usual_burst = per_team.agg(F.percentile_approx("burst_square", 0.5)).first()[0] or 0.0
-    variance = F.greatest(F.col("daily_square") - rate * rate, F.lit(0.0)) + usual_burst / history
-    # The days to come vary, and the mean that stands in for them is itself an estimate.
-    margin = _HIGH_Z * F.sqrt(variance * (len(loads) + len(loads) ** 2 / history))
-
+    margin = F.col("spread") * _backtest(daily, teams, overall, through, history_days, days_left)
     carried_over = F.when(pricing.resets_monthly(), 0.0).otherwise(F.col("earlier_usd"))
 
     def passes_budget(further: Column) -> Column:
@@ -75,16 +74,21 @@ def team_spend(
     )
     loads_so_far = F.lit(list(accumulate(loads))).cast("array<double>")
     days_covered = F.size(F.filter(loads_so_far, lambda load: ~passes_budget(rate * load)))
-    exhausted_on = F.when(outlook == "will_exceed", F.date_add(F.lit(through), days_covered + 1))
+    exhausted_on = F.when(outlook == "will_exceed", F.date_add(F.lit(through), days_covered))
     amounts = {
         "spend_usd": spent,
         "daily_usd": rate,
         "forecast_usd": spent + to_come,
         "forecast_high_usd": spent + to_come + margin,
     }
+    this_month = F.col("day") >= through.replace(day=1)
+    so_far = daily.groupBy("team_id").agg(
+        F.sum(F.when(this_month, F.col("usd"))).alias("spend_usd"),
+        F.sum(F.when(~this_month, F.col("usd"))).alias("earlier_usd"),
+    )
     return (
-        teams.join(per_team, "team_id", "left")
-        .fillna(0.0, per_team.columns[1:])
+        rates.join(so_far, "team_id", "left")
+        .fillna(0.0, so_far.columns[1:])
         .withColumns({"outlook": outlook, "exhausted_on": exhausted_on})
         .select(
             "team_id",
@@ -98,23 +102,71 @@ def team_spend(
     )
 
 
-def _team_history(daily: DataFrame, recent: Column, through: date, history: int) -> DataFrame:
-    this_month = F.col("day") >= through.replace(day=1)
-    recent_usd = F.when(recent, F.col("usd"))
-    return daily.groupBy("team_id").agg(
-        F.sum(F.when(this_month, F.col("usd"))).alias("spend_usd"),
-        F.sum(F.when(~this_month, F.col("usd"))).alias("earlier_usd"),
-        (F.sum(recent_usd) / history).alias("daily_usd"),
-        (F.sum(recent_usd * recent_usd) / history).alias("daily_square"),
-        F.avg(recent_usd * recent_usd).alias("burst_square"),
+def _end_of_log(logs: DataFrame) -> tuple[date, float]:
+    """The day on which the log was last written, and the share of it that had passed."""
+    last = logs.agg(F.max("written_at")).first()[0] or datetime.now()
+    return last.date(), (last - datetime.combine(last.date(), time())) / _DAY
+
+
+def _project(
+    daily: DataFrame,
+    teams: DataFrame,
+    overall: dict[date, float],
+    through: date,
+    elapsed: float,
+    history_days: int,
+    days_ahead: int,
+) -> tuple[list[float], DataFrame]:
+    """The loads ahead, and the teams with their `daily_usd` and the `spread` of what is to come.
+
+    A load is the number of average days that a day is worth; the first is the rest of `through`.
+    """
+    window = [through - back * _DAY for back in range(history_days)]
+    first = max(window[-1], min([through, *overall]))
+    observed = {day: 1.0 for day in window if day >= first} | {through: elapsed}
+    history = max(sum(observed.values()), 1.0)
+    mean = sum(overall.get(day, 0.0) for day in observed) / history
+
+    def load(ahead: int) -> float:
+        alike = [day for day in observed if (day - through).days % 7 == ahead % 7]
+        worth = sum(overall.get(day, 0.0) / mean if mean else observed[day] for day in alike)
+        return (worth + _PRIOR_DAYS) / (sum(map(observed.get, alike)) + _PRIOR_DAYS)
+
+    loads = [load(0) * (1 - elapsed), *map(load, range(1, days_ahead + 1))]
+    usd, rate = F.col("usd"), F.col("daily_usd")
+    recent = daily.where(F.col("day").between(first, through)).groupBy("team_id")
+    moments = recent.agg(
+        (F.sum(usd) / history).alias("daily_usd"),
+        (F.sum(usd * usd) / history).alias("daily_square"),
+        F.avg(usd * usd).alias("burst_square"),
     )
+    # Spend comes in bursts, and a team that has been quiet may not stay so. Every team's spread
+    # therefore includes one burst of the size that is usual across teams.
+    burst = moments.agg(F.percentile_approx("burst_square", 0.5)).first()[0] or 0.0
+    variance = F.greatest(F.col("daily_square") - rate * rate, F.lit(0.0)) + burst / history
+    # The days to come vary, and the mean that stands in for them is itself an estimate.
+    span = days_ahead + 1 - elapsed
+    rates = teams.join(moments, "team_id", "left").fillna(0.0, moments.columns[1:])
+    return loads, rates.withColumn("spread", F.sqrt(variance * (span + span**2 / history)))
 
 
-def _loads_ahead(overall: dict[date, float], through: date, history: int) -> list[float]:
-    """For each day left in the month, how many average days of spend its weekday is worth."""
-    days_left = calendar.monthrange(through.year, through.month)[1] - through.day
-    newest_first = [overall.get(through - timedelta(days=back), 0.0) for back in range(history)]
-    mean = fmean(newest_first)
-    if history < 14 or mean <= 0:
-        return [1.0] * days_left
-    return [fmean(newest_first[-ahead % 7 :: 7]) / mean for ahead in range(1, days_left + 1)]
+def _backtest(
+    daily: DataFrame,
+    teams: DataFrame,
+    overall: dict[date, float],
+    through: date,
+    history_days: int,
+    days_ahead: int,
+) -> float:
+    """How many spreads above a forecast of the latest days `COVERAGE` of the teams stayed within.
+
+    The answer is never less than for normal errors, which is all there is to go by at first.
+    """
+    tested = min(days_ahead, (through - min(overall, default=through)).days // 2)
+    origin = through - tested * _DAY
+    loads, rates = _project(daily, teams, overall, origin, 1.0, history_days, tested)
+    actual = daily.where(F.col("day") > origin).groupBy("team_id").agg(F.sum("usd").alias("usd"))
+    miss = F.coalesce("usd", F.lit(0.0)) - F.col("daily_usd") * sum(loads)
+    quantile = F.percentile_approx(F.try_divide(miss, "spread"), COVERAGE)
+    (seen,) = rates.join(actual, "team_id", "left").agg(quantile).first()
+    return max(seen or 0.0, NormalDist().inv_cdf(COVERAGE))

@@ -161,11 +161,14 @@ def test_a_forecast_follows_the_working_week_and_warns_in_time(spark):
         through=date(2026, 4, 17),
     )
     rows = rows.orderBy("team_id").collect()
-    # One dollar on each of April's 22 working days, of which 13 have passed.
-    assert (rows[0].spend_usd, rows[0].forecast_usd) == pytest.approx((13, 22))
+    # One dollar on each of April's 22 working days, of which 13 have passed. Each weekday was seen
+    # four times, and is drawn towards the mean of 5/7 by a quarter of a day.
+    to_come = (9 * 4 + 13 * 0.25 * 5 / 7) / 4.25
+    assert (rows[0].spend_usd, rows[0].forecast_usd) == pytest.approx((13, 13 + to_come))
     outlooks = ["no_budget", "exceeded", "will_exceed", "at_risk", "on_track", "will_exceed"]
     assert [row.outlook for row in rows] == outlooks
-    assert rows[2].exhausted_on == date(2026, 4, 29)
+    # Seven working days and two weekends make 7.05 dollars, and 7 were left.
+    assert rows[2].exhausted_on == date(2026, 4, 28)
 
 
 def test_a_forecast_holds_up_against_a_finished_month(spark, large_dir):
@@ -175,7 +178,9 @@ def test_a_forecast_holds_up_against_a_finished_month(spark, large_dir):
     actual = {row.team_id: row.spend_usd for row in forecast_on(31)}
     rows = forecast_on(15)
     assert sum(row.forecast_usd for row in rows) == pytest.approx(sum(actual.values()), rel=0.15)
-    assert mean(actual[row.team_id] <= row.forecast_high_usd for row in rows) > 0.75
+    covered = mean(actual[row.team_id] <= row.forecast_high_usd for row in rows)
+    sampling_error = math.sqrt(forecast.COVERAGE * (1 - forecast.COVERAGE) / len(rows))
+    assert covered == pytest.approx(forecast.COVERAGE, abs=2 * sampling_error)
 
 
 def test_sessions_that_stray_from_their_key_rank_first(spark):
@@ -211,3 +216,43 @@ def test_sessions_that_stray_from_their_key_rank_first(spark):
         ranked.where("rank <= 4").select("session_id", "main_reason"),
         [{"session_id": name, "main_reason": reason} for name, reason in reasons.items()],
     )
+
+
+def test_a_session_that_dwarfs_its_key_is_still_judged_on_its_addresses(spark):
+    usual = [{"session_id": f"usual-{n // 5}", "source_ip": "10.0.0.1"} for n in range(30)]
+    leaked = [{"session_id": "leaked", "source_ip": f"10.9.9.{n % 4}"} for n in range(300)]
+    logs = table(spark, "audit_logs", [log_line(n, "k", **c) for n, c in enumerate(usual + leaked)])
+    first = anomalies.unusual_sessions(logs).where("rank = 1").first()
+    assert (first.session_id, first.new_addresses) == ("leaked", 4 * 30 / 40)
+
+
+def test_two_kinds_of_call_are_enough_to_learn_risks(spark):
+    outcomes = [{"model": "sound"}, {"model": "broken", "finish_reason": "error"}]
+    in_march = "2026-03-01 10:00:00"
+    lines = [log_line(n, start_time=in_march, **outcomes[n % 2]) for n in range(12_000)]
+    lines += [log_line(-1 - n, **outcome) for n, outcome in enumerate(outcomes)]
+    scored = predictions.call_failures(table(spark, "audit_logs", lines), CUTOFF)
+    risks = dict(scored.select("failed", "risk").collect())
+    assert risks[False] < 0.1 and risks[True] > 0.9
+
+
+def test_durations_of_any_length_are_learned_despite_reset_clocks(spark):
+    usual = {"end_time": "2026-03-01 13:00:00", "total_tokens": 1}
+    starts = ["2026-03-01 10:00:00"] * 45 + ["1970-01-01 00:00:00"] * 5
+    lines = [log_line(n, start_time=start, **usual) for n, start in enumerate(starts)]
+    lines.append(log_line(99, end_time=at(1), total_tokens=1))
+    predicted = predictions.call_durations(table(spark, "audit_logs", lines), CUTOFF).first()
+    assert predicted.predicted_ms == pytest.approx(3 * 3_600_000, rel=0.05)
+
+
+def test_a_forecast_counts_only_the_part_of_the_last_day_that_has_passed(spark):
+    hours = [datetime(2026, 4, 1) + timedelta(hours=hour) for hour in range(0, 9 * 24 + 12, 6)]
+    lines = [log_line(n, "k", start_time=str(t), prompt_tokens=10**6) for n, t in enumerate(hours)]
+    price = {"model": "", "input_price": Decimal(1), "output_price": Decimal(1)}
+    team = forecast.team_spend(
+        table(spark, "audit_logs", lines),
+        table(spark, "api_keys", [{"key_alias": "k", "team_id": 1}]),
+        table(spark, "teams", [{"team_id": 1}]),
+        table(spark, "model_prices", [price]),
+    ).first()
+    assert (team.spend_usd, team.daily_usd, team.forecast_usd) == pytest.approx((38, 4, 120))

@@ -130,6 +130,14 @@ def test_a_hit_does_not_prolong_a_cached_response(logs):
     assert cells(caching.savings(calls), "hits", "misses", "saved_tokens") == [(1, 2, 3600)]
 
 
+@pytest.mark.parametrize("fold_limit", [0, 3])
+def test_savings_are_the_same_when_hot_requests_are_spread_out(spark, sample_dir, fold_limit):
+    lines = spark.read.parquet(f"{sample_dir}/audit_logs.parquet")
+    folded = sorted(caching.savings(lines).collect())
+    assert any(row.hits for row in folded)
+    assert sorted(caching.savings(lines, fold_limit=fold_limit).collect()) == folded
+
+
 def test_an_incident_needs_six_failures_at_most_a_cooldown_apart(logs):
     starts = [0, 60, 120, 180, 240, 300, 360.000001, 361, 362, 363, 364]
     calls = logs(*[{"start": start, "finish_reason": "error"} for start in starts])
