@@ -9,8 +9,6 @@ from calltrail.records.calls import latest_calls, with_caller
 from calltrail.reports.routing import with_route_count, with_served_name
 from calltrail.schema import CALL_KEY
 
-_NAME_SHELVES = 16
-
 
 def _restricts(models: str) -> Column:
     return holds(F.array_size(models) > 0)
@@ -82,13 +80,13 @@ def team_gaps(
         .groupBy("called_name")
         .agg(kind.alias("kind"))
     )
-    # Any team may lack any name, so each team visits every one of the few shelves of names.
-    shelves = required.withColumn("shelf", F.pmod(F.hash("called_name"), F.lit(_NAME_SHELVES)))
+    # The catalogue is the gateway's configuration: one short list, whatever the traffic.
+    names = required.select(F.collect_list("called_name")).scalar()
     gaps = (
         teams.where(_restricts("models"))
-        .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(_NAME_SHELVES - 1))))
-        .join(shelves, "shelf")
-        .where(~_allows("models"))
+        .select("team_id", F.array_except(names, "models").alias("lacking"))
+        .select("team_id", F.explode("lacking").alias("called_name"))
+        .join(required, "called_name")
     )
     demand = (
         _name_usage(logs)
