@@ -75,15 +75,11 @@ def blind_spots(logs: DataFrame) -> DataFrame:
     """Per stored month, the lines that a search for their own day would miss, by `reason`.
 
     'undated': the start time opens with no real date. 'other_month': the line is filed under
-    another month, which refiling repairs. 'undeclared_folder': it lies outside the folders that
-    the published table declares, as after a clock reset.
+    another month, which refiling repairs.
     """
     own = date_folders(F.col("own_date"))
-    reason = (
-        F.when(F.col("own_date").isNull(), "undated")
-        .when((own["year"] != F.col("year")) | (own["month"] != F.col("month")), "other_month")
-        .when(~all_of(map(is_declared, DATE_COLUMNS)), "undeclared_folder")
-    )
+    is_misfiled = (own["year"] != F.col("year")) | (own["month"] != F.col("month"))
+    reason = F.when(F.col("own_date").isNull(), "undated").when(is_misfiled, "other_month")
     return (
         logs.withColumn("own_date", call_date("start_time"))
         .groupBy("year", "month", reason.alias("reason"))
