@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from calltrail.sources.workspace import checkpoint
 
@@ -18,10 +19,21 @@ def join_side(frame: DataFrame) -> DataFrame:
     sort-merge join, which spills to disk and whose hot partitions adaptive execution splits.
     """
     settled = checkpoint(frame)
-    size = settled.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = settled.select(F.sum(sum(map(_field_bytes, settled.schema)))).first()[0] or 0
     return settled.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
 
 
+def _field_bytes(field: StructField) -> Column:
+    """About what a field takes in a row: a fixed slot, and the content of a text or collection."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.octet_length(field.name)
+    elif isinstance(field.dataType, ArrayType | MapType | StructType):
+        content = F.octet_length(F.to_json(field.name))
+    else:
+        content = F.lit(0)
+    return 8 + F.coalesce(content, F.lit(0))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
