@@ -19,7 +19,8 @@ from calltrail.jobs.search_request import MAX_PAGE_SIZE, InvalidRequest, SearchR
 from calltrail.plans import all_plans
 from calltrail.session import build_session
 from calltrail.sources.bucket import read_logs, register_views
-from calltrail.sources.feed import FEED_FORMATS, FILES_PER_BATCH
+from calltrail.sources.feed import BYTES_PER_BATCH, FEED_FORMATS
+from calltrail.streaming.archive import start_archive
 from calltrail.streaming.ingest import start_ingest
 from calltrail.streaming.live_table import BATCH_INTERVAL
 
@@ -60,23 +61,28 @@ def _parser() -> argparse.ArgumentParser:
 
     feed, bucket = "file or folder of change records", "folder that holds logs/ and errors/"
     once = command("ingest", _ingest, source=feed, bucket=bucket)
-    stream = command("stream", _stream, source=feed, bucket=bucket, progress="folder of progress")
+    progress = "folder of progress"
+    stream = command("stream", _stream, source=feed, bucket=bucket, progress=progress)
+    stream.add_argument("--files-per-batch", type=int, help="instead of --bytes-per-batch")
+    archive = command("archive", _archive, bucket=bucket, archive="its archive", progress=progress)
     for reader in (once, stream):
         reader.add_argument("--format", choices=FEED_FORMATS, default=FEED_FORMATS[0])
-    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    stream.add_argument("--seconds", type=float, default=BATCH_INTERVAL.total_seconds())
-    stream.add_argument("--catch-up", action="store_true", help="end once no input is left")
+    for follower in (stream, archive):
+        follower.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
+        follower.add_argument("--seconds", type=float, default=BATCH_INTERVAL.total_seconds())
+        follower.add_argument("--catch-up", action="store_true", help="end once no input is left")
 
     search = command("search", _search, bucket=bucket, request="the request as a JSON object")
     search.add_argument("--token", help="next_token of the page before")
     search.add_argument("--results", help="new folder to store the page in, as CSV")
     command("record", _record, bucket=bucket, id="the call's id")
-    command("sql", _sql, bucket=bucket, statement="a query in Spark SQL")
+    sql = command("sql", _sql, bucket=bucket, statement="a query in Spark SQL")
 
     command("plans", _plans)
     run = command("run", _run, plan="a name listed by `plans`", data_dir="folder of Parquet tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="values")
-    run.add_argument("--output", help="new folder for the whole result, as Parquet")
+    for query in (sql, run):
+        query.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
 
@@ -94,14 +100,25 @@ def _stream(options: argparse.Namespace) -> None:
         options.progress,
         feed_format=options.format,
         files_per_batch=options.files_per_batch,
-        interval=None if options.catch_up else timedelta(seconds=options.seconds),
+        **_batching(options),
     ).awaitTermination()
 
 
+def _archive(options: argparse.Namespace) -> None:
+    """Load a bucket's log files into a columnar archive as they arrive."""
+    folders = options.bucket, options.archive, options.progress
+    start_archive(build_session(), *folders, **_batching(options)).awaitTermination()
+
+
+def _batching(options: argparse.Namespace) -> dict[str, Any]:
+    interval = None if options.catch_up else timedelta(seconds=options.seconds)
+    return {"bytes_per_batch": options.bytes_per_batch, "interval": interval}
+
+
 def _search(options: argparse.Namespace) -> None:
     """Print one page of a search."""
     request = SearchRequest.from_json(options.request)
-    logs = read_logs(build_session(), options.bucket)
+    logs = read_logs(build_session(), options.bucket, request.months)
     page = run_search(logs, request, token=options.token, results_path=options.results)
     results = [row.asDict() for row in sorted(as_text_cells(page.rows).collect())]
     _print_json({"results": results, "count": page.count, "next_token": page.next_token})
@@ -115,10 +132,14 @@ def _record(options: argparse.Namespace) -> int:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Query a bucket as the views audit_logs and audit_errors, and show the first 200 rows."""
+    """Query a bucket as the views audit_logs and audit_errors; show 200 rows or store all."""
     spark = build_session()
     register_views(spark, options.bucket)
-    spark.sql(options.statement).show(MAX_PAGE_SIZE, truncate=False)
+    result = spark.sql(options.statement)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(MAX_PAGE_SIZE, truncate=False)
 
 
 def _plans(_: argparse.Namespace) -> None:

@@ -28,6 +28,11 @@ def non_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_blank(line: ColumnOrName) -> Column:
+    """Whether a line holds nothing but spaces, tabs and carriage returns."""
+    return F.btrim(line, F.lit(" \t\r")) == ""
+
+
 def holds(condition: Column) -> Column:
     """The condition, with false for null."""
     return F.coalesce(condition, F.lit(False))

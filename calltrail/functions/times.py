@@ -79,11 +79,6 @@ def epoch_micros(at: ColumnOrName) -> Column:
     return micros_between(moment(_EPOCH), at)
 
 
-def hour_number(at: ColumnOrName) -> Column:
-    """Whole hours since 1970. Parquet scans prune by it, which they cannot by a zoneless time."""
-    return F.call_function("div", epoch_micros(at), F.lit(micros_in(timedelta(hours=1))))
-
-
 def from_epoch_micros(micros: Column) -> Column:
     return moment(_EPOCH) + F.lit(_MICROSECOND) * micros
 

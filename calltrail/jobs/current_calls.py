@@ -4,26 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltrail.functions.common import holds
+from calltrail.functions.sequence import sequence_text
 from calltrail.functions.times import folder_date
 from calltrail.jobs.ingest import quarantine
-from calltrail.operators.joins import join_side
-from calltrail.operators.latest import first_per_key
-from calltrail.records.calls import latest_calls
+from calltrail.operators.joins import join_side, with_group_aggregates
+from calltrail.operators.latest import first_per_key, one_per_key
 from calltrail.records.normalize import accepted_items, normalize
-from calltrail.schema import (
-    CALL_KEY,
-    DATE_COLUMNS,
-    DATE_SCHEMA,
-    LONG,
-    PUBLISHED_SCHEMA,
-    TEXT,
-    record,
-)
+from calltrail.schema import CALL_KEY, DATE_COLUMNS, DATE_SCHEMA, PUBLISHED_SCHEMA, TEXT, record
 from calltrail.sources.tables import gather_by_date
 from calltrail.sources.versions import DatedTable
 
-_SCHEMA = record(PUBLISHED_SCHEMA, record(origin=TEXT, change_seq=LONG), DATE_SCHEMA)
+_SCHEMA = record(PUBLISHED_SCHEMA, record(origin=TEXT, change_seq=TEXT), DATE_SCHEMA)
 _KEY = list(CALL_KEY)
+_PLACE = [*DATE_COLUMNS, *CALL_KEY]
 
 
 class CurrentCalls:
@@ -41,8 +34,13 @@ class CurrentCalls:
 
     def load(self, logs: DataFrame) -> None:
         """Start afresh from the newest version of each call in the log."""
-        unchanged = {"origin": F.lit("kept"), "change_seq": F.lit(None).cast("bigint")}
-        self._table.replace(gather_by_date(latest_calls(logs).withColumns(unchanged)))
+        unchanged = {"origin": F.lit("kept"), "change_seq": F.lit(None).cast(TEXT)}
+        versions = with_group_aggregates(
+            logs.select(*_KEY, "log_seq"), _KEY, F.max("log_seq").alias("newest")
+        )
+        stale = join_side(versions.where(F.col("log_seq") < F.col("newest")).select("log_seq"))
+        newest = logs.join(stale, "log_seq", "left_anti")
+        self._table.replace(gather_by_date(newest.withColumns(unchanged)))
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or replace calls by their newest write, rewriting only the days concerned.
@@ -52,26 +50,27 @@ class CurrentCalls:
         """
         quarantine(changes, self._root)
         current = self.read()
-        updates = _newer_writes(changes, current)
-
-        # Keys and dates are enough to plan the merge; the raw texts are read once, to write it.
-        moves = join_side(updates.select(*_KEY, folder_date().alias("new_day"), "old_day"))
+        # Keys and numbers are enough to plan the merge; the raw texts move once, to be written.
+        writes = accepted_items(changes).withColumn("change_seq", sequence_text("seq"))
+        moves = join_side(_newer_writes(writes, current))
         touched = moves.select(F.explode(F.array("new_day", "old_day")).alias("day"))
         # One value per calendar day.
         days = [row.day for row in touched.dropna().distinct().collect()]
         if days:
             staying = current.where(folder_date().isin(days)).join(moves, _KEY, "left_anti")
-            arriving = normalize(updates, "origin", "change_seq", *DATE_COLUMNS)
-            self._table.replace_days(gather_by_date(staying.unionByName(arriving)), days)
+            winners = writes.join(moves, [*_KEY, "change_seq"]).repartitionByRange(*_PLACE)
+            once_each = one_per_key(winners, _PLACE)
+            arriving = normalize(once_each, "origin", "change_seq", *DATE_COLUMNS)
+            self._table.replace_days(staying.unionByName(arriving), days)
 
 
-def _newer_writes(changes: DataFrame, current: DataFrame) -> DataFrame:
-    """Each call's newest write that the table lacks, with the day of the row that it replaces."""
-    writes = first_per_key(accepted_items(changes), _KEY, F.desc("seq"))
-    held = current.select(*_KEY, "change_seq", folder_date().alias("old_day"))
-    origin = F.when(F.col("old_day").isNull(), "inserted").otherwise("updated")
+def _newer_writes(writes: DataFrame, current: DataFrame) -> DataFrame:
+    """Each call's newest write that the table lacks, with its day and the replaced row's."""
+    narrow = writes.select(*_KEY, "change_seq", folder_date().alias("new_day"))
+    held = current.select(*_KEY, F.col("change_seq").alias("held"), folder_date().alias("old_day"))
     return (
-        writes.join(held, _KEY, "left")
-        .where(~holds(F.col("seq") <= F.col("change_seq")))
-        .withColumns({"origin": origin, "change_seq": F.col("seq")})
+        first_per_key(narrow, _KEY, F.desc("change_seq"))
+        .join(held, _KEY, "left")
+        .where(~holds(F.col("change_seq") <= F.col("held")))
+        .withColumn("origin", F.when(F.col("old_day").isNull(), "inserted").otherwise("updated"))
     )

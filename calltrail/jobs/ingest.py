@@ -3,9 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from calltrail.functions.common import fingerprint
+from calltrail.functions.sequence import sequence_digits, sequence_text
+from calltrail.functions.times import call_date
+from calltrail.operators.joins import join_side
 from calltrail.records.normalize import (
     TRACE_ATTRIBUTES,
     accepted_items,
@@ -13,15 +17,28 @@ from calltrail.records.normalize import (
     outcome_counts,
     rejected_records,
 )
-from calltrail.schema import CALL_KEY, DATE_COLUMNS, IMAGE_SCHEMA, ITEM_ATTRIBUTES
-from calltrail.sources.bucket import ERRORS, LOGS, append_lines, read_errors, read_logs
+from calltrail.schema import (
+    CALL_KEY,
+    DATE_COLUMNS,
+    IMAGE_SCHEMA,
+    ITEM_ATTRIBUTES,
+    TEXT,
+    UNREADABLE_LINE,
+)
+from calltrail.sources.bucket import (
+    ERRORS,
+    LOGS,
+    append_lines,
+    marked_lines,
+    read_errors,
+    read_published,
+)
 from calltrail.sources.feed import read_changes
-from calltrail.sources.tables import gather_by_date
+from calltrail.sources.tables import empty_table, gather_by_date
+from calltrail.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
-_PARSING_LANES = 8
-
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -45,36 +62,73 @@ def ingest(
     return counts
 
 
-def publish(changes: DataFrame, target: str, *, keep_seq: bool = True) -> IngestCounts:
+def publish(
+    changes: DataFrame, target: str, *, keep_seq: bool = True, mark: str = "part"
+) -> IngestCounts:
     """Append a log line for each insert or update with a key, and an error line for the others.
 
-    With `keep_seq`, a line also records its change's `seq` as `log_seq`. Without it, lines hold
-    the published fields alone, and only the ages of their files order a call's versions.
+    With `keep_seq`, a line also records its change's sequence number. Without it, lines hold the
+    published fields alone, and a call's versions are in the order in which they were written: by
+    sequence number within one run, but a late change from a later run counts as newer.
     """
-    items = accepted_items(changes)
-    items = items.withColumnRenamed("seq", "log_seq") if keep_seq else items
-    return IngestCounts(publish_items(items, target), quarantine(changes, target))
+    sinks = _sink_rows(changes, keep_seq)
+    return IngestCounts(*(append_counted(rows, target, sink, mark) for sink, rows in sinks.items()))
 
 
-def publish_items(items: DataFrame, target: str) -> int:
-    """Append and count a log line for each item with date folders and, optionally, `log_seq`."""
-    carried = [name for name in ("log_seq", *DATE_COLUMNS) if name in items.columns]
-    # Gathered before the texts are parsed: the rows are narrower, and the parsing is balanced.
-    return _append_counted(normalize(gather_by_date(items, _PARSING_LANES), *carried), target, LOGS)
+def finish_publishing(
+    changes: DataFrame, target: str, *, keep_seq: bool, mark: str
+) -> IngestCounts:
+    """Append those lines that an interrupted `publish` with the same mark did not get to."""
+    spark, counts = changes.sparkSession, []
+    for sink, rows in _sink_rows(changes, keep_seq).items():
+        # Any commit takes along the finished tasks that a crash left behind, so let one go first.
+        append_lines(empty_table(spark, rows.schema), target, sink, mark)
+        wanted = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
+        present = marked_lines(spark, target, sink, mark, rows.schema)
+        append_lines(_lacking(wanted, present), target, sink, mark)
+        counts.append(wanted.count())
+    return IngestCounts(*counts)
 
 
 def quarantine(changes: DataFrame, target: str) -> int:
-    """Append an error line for each write without a key, and count them. Reads no raw text."""
-    return _append_counted(gather_by_date(rejected_records(changes)), target, ERRORS)
+    """Append and count the error lines alone. Reads no raw text."""
+    return append_counted(gather_by_date(rejected_records(changes)), target, ERRORS)
 
 
-def _append_counted(rows: DataFrame, target: str, sink: str) -> int:
+def append_counted(rows: DataFrame, target: str, sink: str, mark: str = "part") -> int:
     """Append rows that are gathered by date, counting them in the same pass."""
     written = Observation()
-    append_lines(rows.observe(written, F.count("*").alias("lines")), target, sink)
+    append_lines(rows.observe(written, F.count("*").alias("lines")), target, sink, mark)
     return written.get["lines"]
 
 
+def _sink_rows(changes: DataFrame, keep_seq: bool) -> dict[str, DataFrame]:
+    # Even ranges keep the parsing balanced, a day's files few, and a call's versions in one task.
+    items = accepted_items(changes).repartitionByRange(call_date("start_time"), *CALL_KEY)
+    lines = normalize(items, "seq", *DATE_COLUMNS).sortWithinPartitions(*DATE_COLUMNS, "seq")
+    if keep_seq and changes.schema["seq"].dataType == TEXT:
+        lines = lines.withColumn("sequence_number", sequence_digits("seq"))
+    elif keep_seq:
+        lines = lines.withColumn("log_seq", F.col("seq"))
+    return {LOGS: lines.drop("seq"), ERRORS: gather_by_date(rejected_records(changes))}
+
+
+def _lacking(wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """The wanted rows in the order of `_place`, less as many copies of each as are present."""
+    content = fingerprint(F.to_json(F.struct(*present.columns))).alias("content")
+    copy_no = F.row_number().over(Window.partitionBy("content").orderBy("_place"))
+    done = (
+        wanted.select("_place", content)
+        .withColumn("copy_no", copy_no)
+        .join(present.groupBy(content).count(), "content")
+        .where(F.col("copy_no") <= F.col("count"))
+    )
+    task = F.shiftright("_place", 33)
+    lacking = wanted.join(join_side(done.select("_place")), "_place", "left_anti")
+    in_order = lacking.repartition(task).sortWithinPartitions(*DATE_COLUMNS, "_place")
+    return in_order.drop("_place")
+
+
 def traced_errors(errors: DataFrame) -> DataFrame:
     """Error lines with the attributes that they kept as columns, null where absent."""
     kept = F.col("kept")
@@ -97,10 +151,32 @@ def batch_counters(changes: DataFrame) -> DataFrame:
 
 def count_written_lines(spark: SparkSession, target: str) -> DataFrame:
     """Per sink and folder of a bucket, the lines in its files and the distinct calls logged."""
-    logs = read_logs(spark, target).select(F.lit(LOGS).alias("sink"), *DATE_COLUMNS, *CALL_KEY)
+    logs = read_published(spark, target).select(F.lit(LOGS).alias("sink"), *DATE_COLUMNS, *CALL_KEY)
     errors = read_errors(spark, target).select(F.lit(ERRORS).alias("sink"), *DATE_COLUMNS)
     return (
         logs.unionByName(errors, allowMissingColumns=True)
         .groupBy("sink", *DATE_COLUMNS)
         .agg(F.count("*").alias("line_count"), F.count_distinct(*CALL_KEY).alias("calls"))
     )
+
+
+def line_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """Each line that deliveries left in a bucket: 'published', 'rejected' or 'unreadable'.
+
+    A published line's `version_no` counts its call's distinct sequence numbers up to its own.
+    """
+    versions = Window.partitionBy(*CALL_KEY).orderBy(sequence_text("sequence_number"))
+    published = read_published(spark, target).select(
+        F.lit("published").alias("outcome"),
+        "sequence_number",
+        *CALL_KEY,
+        F.dense_rank().over(versions).alias("version_no"),
+        *("total_tokens", "finish_reason", "user_message_preview", *DATE_COLUMNS),
+    )
+    # An unreadable line is filed under the day on which it landed, which says nothing about it.
+    was_read = ~F.col("error").startswith(UNREADABLE_LINE)
+    set_aside = read_errors(spark, target).select(
+        F.when(was_read, "rejected").otherwise("unreadable").alias("outcome"),
+        *[F.when(was_read, F.col(level)).alias(level) for level in DATE_COLUMNS],
+    )
+    return published.unionByName(set_aside, allowMissingColumns=True)

@@ -1,35 +1,20 @@
 """Housekeeping of the audit bucket and log. Every job writes a copy and leaves its input alone."""
 
-import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltrail.functions.common import fingerprint
 from calltrail.functions.times import call_date, date_folders, folder_date, moment
 from calltrail.operators.joins import join_side
-from calltrail.schema import (
-    CALL_KEY,
-    DATE_COLUMNS,
-    DATE_SCHEMA,
-    PUBLISHED_COLUMNS,
-    PUBLISHED_SCHEMA,
-    TEXT,
-    record,
-)
-from calltrail.sources.bucket import file_lines, log_files, split_log_lines
-from calltrail.sources.tables import write_dated_table, write_table
-from calltrail.sources.versions import DatedTable
+from calltrail.records.calls import line_fingerprint
+from calltrail.schema import CALL_KEY, DATE_COLUMNS
+from calltrail.sources.tables import write_dated_table
 from calltrail.sources.workspace import checkpoint
 
 # Days for which the objects under each prefix are kept.
 RETENTION_DAYS = {"logs/": 90, "errors/": 180, "athena-results/": 7}
 
-COMPACT_FILE_BYTES = 256 << 20
-
-_DATE = list(DATE_COLUMNS)
-
 
 def retain(objects: DataFrame, now: datetime, target: str) -> DataFrame:
     """Copy the objects that are still to be kept to a new table, and report on every object.
@@ -53,57 +38,6 @@ def retain(objects: DataFrame, now: datetime, target: str) -> DataFrame:
     )
 
 
-def load_log_files(objects: DataFrame, quarantine_path: str) -> DataFrame:
-    """The published rows in a bucket's files; bad lines go to a new table with their file's key."""
-    good, bad = split_log_lines(log_files(objects))
-    bad.write.parquet(quarantine_path)
-    return good
-
-
-def compacted_log(spark: SparkSession, target: str) -> DatedTable:
-    """The table of JSON lines that `compact` keeps under `target`."""
-    return DatedTable(spark, f"{target}/lines", record(PUBLISHED_SCHEMA, DATE_SCHEMA), "json")
-
-
-def compact(objects: DataFrame, target: str, file_bytes: int = COMPACT_FILE_BYTES) -> DataFrame:
-    """Rewrite a bucket's log files into few files per folder, each distinct line once.
-
-    The output replaces that of an earlier run. Bad lines go to a new table under `bad_lines/`.
-    Returns the files and lines of each folder, before and after.
-    """
-    files = log_files(objects)
-    good, bad = split_log_lines(files)
-    bad = write_table(bad, f"{target}/bad_lines/{uuid.uuid4().hex}")
-
-    # At most one row for each of the 1,860 folders that the table declares.
-    before = checkpoint(
-        files.groupBy(*_DATE).agg(
-            F.count("*").alias("files_before"),
-            F.sum(F.size(file_lines("body"))).alias("lines_before"),
-            F.ceil(F.sum(F.octet_length("body")) / file_bytes).alias("files_needed"),
-        )
-    )
-    file_no = F.pmod(F.xxhash64(*PUBLISHED_COLUMNS), F.least("files_before", "files_needed"))
-    lines = good.drop("object_key").distinct().join(F.broadcast(before), _DATE)
-    table = compacted_log(objects.sparkSession, target)
-    table.replace(lines.repartition(*_DATE, file_no))
-
-    after = (
-        table.read()
-        .select(*_DATE, F.input_file_name().alias("file"))
-        .groupBy(*_DATE)
-        .agg(F.count("*").alias("lines_after"), F.count_distinct("file").alias("files_after"))
-    )
-    set_aside = bad.groupBy(*_DATE).agg(F.count("*").alias("bad_lines"))
-    return (
-        before.join(set_aside, _DATE, "left")
-        .join(after, _DATE, "left")
-        .fillna(0)
-        .withColumn("good_lines", F.col("lines_before") - F.col("bad_lines"))
-        .select(*_DATE, "files_before", "good_lines", "bad_lines", "lines_after", "files_after")
-    )
-
-
 def refile(logs: DataFrame, target: str) -> DataFrame:
     """Write the log with each line under its own call's date, and list the lines that moved.
 
@@ -128,10 +62,8 @@ def drop_replays(logs: DataFrame, target: str) -> DataFrame:
     Lines are identical if all published columns are, so real versions of a call all stay. They
     are grouped by fingerprint, and the lines to keep are then fetched by their unique `log_seq`.
     """
-    texts = [field.name for field in PUBLISHED_SCHEMA if field.dataType == TEXT]
-    others = F.to_json(F.struct(*[name for name in PUBLISHED_COLUMNS if name not in texts]))
     firsts = checkpoint(
-        logs.groupBy(*CALL_KEY, fingerprint(*texts, others))
+        logs.groupBy(*CALL_KEY, line_fingerprint())
         .agg(
             F.min("log_seq").alias("log_seq"),
             F.min_by("written_at", "log_seq").alias("written_at"),

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from calltrail.functions.common import bind, fingerprint, non_empty, or_empty
 from calltrail.functions.json_values import entries, entry, parse_json, text_of
 from calltrail.functions.times import time_label
-from calltrail.jobs.ingest import publish_items
+from calltrail.jobs.ingest import append_counted
 from calltrail.operators.joins import join_side
 from calltrail.records.calls import latest_calls
-from calltrail.records.normalize import has_key, own_folders
-from calltrail.schema import CALL_KEY, ERROR_SCHEMA, RAW_COLUMNS
-from calltrail.sources.bucket import ERRORS, parse_lines
+from calltrail.records.normalize import has_key, normalize, own_folders
+from calltrail.schema import CALL_KEY, DATE_COLUMNS, ERROR_SCHEMA, RAW_COLUMNS
+from calltrail.sources.bucket import ERRORS, LOGS, parse_lines
+from calltrail.sources.tables import gather_by_date
 from calltrail.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -25,8 +26,8 @@ _COPIED_COLUMNS = ("end_time", "call_type", "model", *RAW_COLUMNS)
 _VERDICTS = ("matching", "differing", "store_only", "log_only")
 
 
-def backfill(store: DataFrame, logs: DataFrame, run_date: date, target: str) -> int:
-    """Append the stored calls that the log lacks to the bucket at `target`, and count them.
+def backfill(store: DataFrame, logs: DataFrame, run_date: date, target: str) -> DataFrame:
+    """Append the stored calls that the log lacks to the bucket at `target`, and return them.
 
     Calls without a real start date are filed under `run_date`. The lines get no `log_seq`, so
     any change of their calls supersedes them.
@@ -84,12 +85,13 @@ def _unlogged_keys(store: DataFrame, logs: DataFrame) -> DataFrame:
     return store.where(has_key()).select(*_KEY).join(logged, _KEY, "left_anti")
 
 
-def _publish(store: DataFrame, keys: DataFrame, run_date: date, target: str) -> int:
+def _publish(store: DataFrame, keys: DataFrame, run_date: date, target: str) -> DataFrame:
     filing = own_folders("start_time", F.lit(run_date))
     items = store.join(keys, _KEY, "left_semi").withColumns(filing)
-    published = publish_items(items, target)
+    lines = checkpoint(normalize(gather_by_date(items), *DATE_COLUMNS))
+    published = append_counted(lines, target, LOGS)
     logger.info("Recovered %d calls into %s", published, target)
-    return published
+    return lines
 
 
 def reconcile(store: DataFrame, logs: DataFrame, target: str) -> DataFrame:

@@ -44,7 +44,7 @@ class _Cursor(NamedTuple):
 
     start_time: str
     id: str
-    log_seq: int
+    log_seq: int | str
     copies_shown: int
     rows_shown: int
 
@@ -119,8 +119,9 @@ def _read_token(token: str, request: SearchRequest) -> _Cursor:
     except ValueError:
         content = None
     match content:
-        case [mark, [str(), str(), int(), int(), int()] as place] if mark == _filters_mark(request):
-            return _Cursor(*place)
+        case [mark, [str(), str(), int() | str(), int(), int()] as place]:
+            if mark == _filters_mark(request):
+                return _Cursor(*place)
     raise InvalidRequest("bad_token", "the token does not continue this request")
 
 
@@ -173,8 +174,8 @@ def get_records(lookups: DataFrame, logs: DataFrame) -> DataFrame:
     """For each (`lookup_id`, `record_id`), whether it was `found` and the newest full record."""
     asked = lookups.withColumnRenamed("record_id", "id")
     # The newest lines are found from two narrow columns; only they are fetched whole.
-    newest = logs.groupBy("id").agg(F.max("log_seq").alias("log_seq"))
-    wanted = join_side(newest.join(asked.select("id").distinct(), "id"))
+    lines = logs.join(join_side(asked.select("id").distinct()), "id", "left_semi")
+    wanted = join_side(lines.groupBy("id").agg(F.max("log_seq").alias("log_seq")))
     fetched = logs.join(wanted, ["id", "log_seq"], "left_semi")
     records = first_per_key(fetched, ["id"], F.desc("start_time")).select(
         "id", F.struct(*RECORD_COLUMNS).alias("record")

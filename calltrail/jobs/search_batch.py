@@ -1,30 +1,45 @@
 """Validate and answer a whole table of search requests together.
 
-Requests and log rows meet in an equi-join on the month and on one *anchor*: the most selective
-equality filter that a request has. A row is therefore tested only against the requests for its
-own session, device, address, model and so on, and equal requests are run once. Keywords are
-always matched literally here.
+Equal requests are run once, only the months that some request touches are read, and a log row
+meets only requests whose dates cover its own day. Beyond that there are two kinds of request:
+
+* A *broad* one filters at most by model, call type, finish reason, tools and tokens. It is held
+  against counted cells of such rows, whose number does not grow with the log. The counts also
+  show which few days fill its page, and only rows of those days are fetched.
+* A *pointed* one names a session, device, address or keyword, and is held against the rows.
+
+Both join on one *anchor* as well: the most selective equality filter that a request has. Keywords
+are always matched literally here.
 """
 
+from itertools import groupby
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltrail.functions.common import all_of, any_of, fingerprint, holds, non_empty, with_pinned
+from calltrail.functions.common import (
+    all_of,
+    any_of,
+    fingerprint,
+    holds,
+    non_empty,
+    or_empty,
+    with_pinned,
+)
 from calltrail.functions.json_values import (
-    entries,
     flag_of,
     integer_of,
     is_given,
     is_text,
-    parse_json,
+    object_entries,
     text_of,
 )
-from calltrail.functions.times import parse_date, time_label
+from calltrail.functions.times import call_date, parse_date, time_label
 from calltrail.jobs.search import newest_first
 from calltrail.jobs.search_request import (
     DATE_ENTRIES,
     DEFAULT_PAGE_SIZE,
-    EQUALITY_FILTERS,
     KEYWORD_COLUMNS,
     MAX_PAGE_SIZE,
     NUMBER_ENTRIES,
@@ -33,13 +48,27 @@ from calltrail.jobs.search_request import (
 from calltrail.operators.joins import join_side, with_group_aggregates
 from calltrail.operators.latest import top_per_key
 from calltrail.schema import LIST_COLUMNS
+from calltrail.sources.bucket import in_months
 from calltrail.sources.results import write_result
 from calltrail.sources.workspace import checkpoint
 
-_BODY = entries(*DATE_ENTRIES, *TEXT_ENTRIES, *NUMBER_ENTRIES, "has_tool_calls")
-_BY_SELECTIVITY = ("session_id", "device_id", "source_ip", "model", "finish_reason", "call_type")
+_ENTRIES = (*DATE_ENTRIES, *TEXT_ENTRIES, *NUMBER_ENTRIES, "has_tool_calls")
+_CLIENT_FILTERS = ("session_id", "device_id", "source_ip")
+_KIND_FILTERS = ("model", "finish_reason", "call_type")
+_BY_SELECTIVITY = (*_CLIENT_FILTERS, *_KIND_FILTERS)
 _MONTH = ["year", "month"]
-_NO_ANCHOR = 0
+_DAY = [*_MONTH, "own_day"]
+_NO_ANCHOR = len(_BY_SELECTIVITY)
+
+
+class _Plan(NamedTuple):
+    """The rows and cells of the requested months, and the searches that go with each day."""
+
+    rows: DataFrame
+    cells: DataFrame
+    by_month: DataFrame
+    by_day: DataFrame
+    anchor_kinds: list[int]
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -63,7 +92,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
     wished = F.coalesce(asked["page_size"], F.lit(DEFAULT_PAGE_SIZE))
     effective = asked.withField("page_size", F.least(wished, F.lit(MAX_PAGE_SIZE)).cast("int"))
-    parsed = parse_json(F.coalesce(non_empty("body"), F.lit("{}")), _BODY)
+    parsed = object_entries(F.coalesce(non_empty("body"), F.lit("{}")), _ENTRIES)
     return (
         with_pinned(requests.withColumn("entries", parsed), "asked", typed)
         .withColumn("status", status)
@@ -94,9 +123,13 @@ def describe_requests(requests: DataFrame) -> DataFrame:
 def count_matches(requests: DataFrame, logs: DataFrame) -> DataFrame:
     """Per valid request, the log rows in its months, its matches, and how many fit the page."""
     valid = _with_search_ids(checkpoint(validate_requests(requests)))
-    searches = _searches_by_month(valid, logs)
-    scanned = searches.groupBy("search_id").agg(F.sum("month_rows").alias("scanned_rows"))
-    matched = _matches(logs, searches).groupBy("search_id").agg(F.count("*").alias("matches"))
+    plan = _plan(valid, logs)
+    months = plan.cells.groupBy(*_MONTH).agg(F.sum("rows").alias("rows"))
+    touched = plan.by_month.join(months, _MONTH)
+    scanned = touched.groupBy("search_id").agg(F.sum("rows").alias("scanned_rows"))
+    pointed = _row_matches(plan, plan.by_day.where(~_is_broad())).select("search_id", F.lit(1))
+    found = _cell_matches(plan).select("search_id", "rows").union(pointed)
+    matched = found.groupBy("search_id").agg(F.sum("rows").alias("matches"))
     return (
         valid.join(scanned, "search_id", "left")
         .join(matched, "search_id", "left")
@@ -119,15 +152,10 @@ def answer_requests(requests: DataFrame, logs: DataFrame, target: str) -> DataFr
     checked = checkpoint(validate_requests(requests))
     checked.where(F.col("status") != "ok").drop("asked").write.json(f"{target}/rejected")
     valid = _with_search_ids(checked)
-    searches = _searches_by_month(valid, logs)
-
-    # Sorting every match of every search would cost many times the log. Counting is cheap, and
-    # shows which few hours fill each page; only the matches of those hours are sorted.
-    hourly = logs.withColumn("hour", time_label("start_time", "hour"))
-    needed = join_side(searches.join(_hours_on_page(hourly, searches), "search_id"))
-    candidates = _matches(hourly, needed, "hour").select(
-        "search_id", "asked.page_size", "log_seq", *LIST_COLUMNS
-    )
+    plan = _plan(valid, logs)
+    broad = plan.by_day.join(_days_on_page(plan), ["search_id", "own_day"], "left_semi")
+    matches = _row_matches(plan, plan.by_day.where(~_is_broad()).unionByName(broad))
+    candidates = matches.select("search_id", "asked.page_size", "log_seq", *LIST_COLUMNS)
     best = top_per_key(candidates, ["search_id"], newest_first(), MAX_PAGE_SIZE, "row_no")
     pages = checkpoint(
         best.where(F.col("row_no") <= F.col("page_size"))
@@ -153,58 +181,107 @@ def _month_range() -> list[Column]:
     return [F.year(day) * 12 + F.month(day) - 1 for day in days]
 
 
-def _searches_by_month(valid: DataFrame, logs: DataFrame) -> DataFrame:
-    """One row per distinct search and month of the log that it touches, with its anchor."""
-    asked, month_no = F.col("asked"), F.col("month_no")
-    anchors = [F.when(asked[n].isNotNull(), _anchor(n, asked[n])) for n in _BY_SELECTIVITY]
-    searches = (
+def _is_broad() -> Column:
+    return all_of(F.col("asked")[name].isNull() for name in (*_CLIENT_FILTERS, "keyword"))
+
+
+def _plan(valid: DataFrame, logs: DataFrame) -> _Plan:
+    asked, month_no, day = F.col("asked"), F.col("month_no"), F.col("own_day")
+    kinds = [F.when(asked[name].isNotNull(), kind) for kind, name in enumerate(_BY_SELECTIVITY)]
+    by_month = (
         valid.where(F.col("request_id") == F.col("search_id"))
         .withColumn("month_no", F.explode(F.sequence(*_month_range())))
         .select(
             "search_id",
+            "month_no",
             asked.withField("keyword", F.lower(asked["keyword"])).alias("asked"),
-            F.coalesce(*anchors, F.lit(_NO_ANCHOR)).alias("anchor"),
+            F.coalesce(*kinds, F.lit(_NO_ANCHOR)).alias("anchor_kind"),
+            F.coalesce(*[asked[name] for name in _BY_SELECTIVITY], F.lit("")).alias("anchor"),
             F.format_string("%04d", F.floor(month_no / 12)).alias("year"),
             F.format_string("%02d", month_no % 12 + 1).alias("month"),
         )
     )
-    months = logs.groupBy(*_MONTH).agg(F.count("*").alias("month_rows"))
-    return join_side(searches.join(months, _MONTH))
+    # At most one value per calendar month, and one per filter.
+    months, kinds = by_month.agg(F.collect_set(month_no), F.collect_set("anchor_kind")).first()
+    own_day = or_empty(call_date("start_time").cast("string"))
+    rows = logs.where(_in_any_month(months)).withColumn("own_day", own_day)
+    cells = checkpoint(_cells(rows, valid))
+    # Rows without a real date may sort into any range, so every search visits them.
+    covered = (day == "") | ((day >= asked["start_date"]) & (day < asked["end_date"]))
+    by_day = by_month.join(cells.select(*_DAY).distinct(), _MONTH).where(covered)
+    return _Plan(rows, cells, by_month, by_day, sorted(kinds) or [_NO_ANCHOR])
 
 
-def _anchor(name: str, value: Column) -> Column:
-    """A value's hash, with its filter's number in the low bits so that a row's anchors differ."""
-    return F.shiftleft(F.xxhash64(value), 3) + _BY_SELECTIVITY.index(name) + 1
+def _in_any_month(month_numbers: list[int]) -> Column:
+    runs = groupby(enumerate(sorted(month_numbers)), key=lambda pair: pair[1] - pair[0])
+    labelled = ([f"{n // 12:04d}-{n % 12 + 1:02d}" for _, n in run] for _, run in runs)
+    return any_of(in_months((months[0], months[-1])) for months in labelled)
 
 
-def _matches(logs: DataFrame, searches: DataFrame, *more_keys: str) -> DataFrame:
-    """One row per search and log row that matches it."""
+def _cells(rows: DataFrame, valid: DataFrame) -> DataFrame:
+    """Counts of the `rows` that no broad request can tell apart.
+
+    Start times are cut to their dates, and tokens to the greatest minimum that was asked for.
+    """
+    minimums = valid.select(F.collect_set("asked.min_total_tokens")).scalar()
+    reached = F.filter("minimums", lambda minimum: minimum <= F.col("total_tokens"))
+    coarse = {"start_time": time_label("start_time", "day"), "total_tokens": F.array_max(reached)}
+    return (
+        rows.withColumn("minimums", minimums)
+        .withColumns(coarse)
+        .groupBy(*_DAY, *coarse, *_KIND_FILTERS, "has_tool_calls")
+        .agg(F.count("*").alias("rows"))
+    )
+
+
+def _candidates(rows: DataFrame, searches: DataFrame, anchor_kinds: list[int]) -> DataFrame:
+    """Each row or cell with the searches for its day and for one of its own anchors."""
+    values = [*map(F.col, _BY_SELECTIVITY), F.lit("")]
+    anchors = [
+        F.struct(F.lit(kind).alias("anchor_kind"), values[kind].alias("anchor"))
+        for kind in anchor_kinds
+    ]
+    probes = rows.select("*", F.inline(F.array(*anchors)))
+    return probes.join(searches, [*_DAY, "anchor_kind", "anchor"])
+
+
+def _fits(equality_filters: tuple[str, ...]) -> Column:
     asked = F.col("asked")
+    least_tokens = asked["min_total_tokens"]
+    return (
+        (F.col("start_time") >= asked["start_date"])
+        & (F.col("start_time") < asked["end_date"])
+        & (F.col("has_tool_calls") | ~asked["has_tool_calls"])
+        & (least_tokens.isNull() | (F.col("total_tokens") >= least_tokens))
+        & all_of(asked[name].isNull() | (F.col(name) == asked[name]) for name in equality_filters)
+    )
+
 
-    def unless_absent(name: str, test: Column) -> Column:
-        return asked[name].isNull() | test
+def _cell_matches(plan: _Plan) -> DataFrame:
+    kinds = list(range(len(_CLIENT_FILTERS), _NO_ANCHOR + 1))
+    pairs = _candidates(plan.cells, plan.by_day.where(_is_broad()), kinds)
+    return pairs.where(_fits(_KIND_FILTERS))
 
+
+def _row_matches(plan: _Plan, searches: DataFrame) -> DataFrame:
+    keyword = F.col("asked.keyword")
     lowered = {f"lower_{name}": F.lower(name) for name in KEYWORD_COLUMNS}
-    fits = [
-        F.col("start_time") >= asked["start_date"],
-        F.col("start_time") < asked["end_date"],
-        F.col("has_tool_calls") | ~asked["has_tool_calls"],
-        unless_absent("min_total_tokens", F.col("total_tokens") >= asked["min_total_tokens"]),
-        *[unless_absent(name, F.col(name) == asked[name]) for name in EQUALITY_FILTERS],
-        unless_absent("keyword", any_of(F.col(n).contains(asked["keyword"]) for n in lowered)),
-    ]
-    anchors = [F.lit(_NO_ANCHOR), *[_anchor(name, F.col(name)) for name in _BY_SELECTIVITY]]
-    probes = logs.withColumns(lowered).withColumn("anchor", F.explode(F.array(*anchors)))
-    return probes.join(searches, [*_MONTH, "anchor", *more_keys]).where(all_of(fits))
+    mentioned = keyword.isNull() | any_of(F.col(name).contains(keyword) for name in lowered)
+    pairs = _candidates(plan.rows.withColumns(lowered), join_side(searches), plan.anchor_kinds)
+    return pairs.where(_fits(_BY_SELECTIVITY) & mentioned)
 
 
-def _hours_on_page(hourly_logs: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each search's newest hours with matches, as many as it takes to fill its page."""
-    counts = _matches(hourly_logs, searches).groupBy("search_id", "asked.page_size", "hour").count()
-    newest = top_per_key(counts, ["search_id"], [F.desc("hour")], MAX_PAGE_SIZE, "place")
-    through_hour = F.sum("count").over(Window.partitionBy("search_id").orderBy("place"))
+def _days_on_page(plan: _Plan) -> DataFrame:
+    """Each broad search's newest days with matches, as many as it takes to fill its page."""
+    counts = (
+        _cell_matches(plan)
+        .groupBy("search_id", "asked.page_size", "start_time", "own_day")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    newest = top_per_key(counts, ["search_id"], [F.desc("start_time")], MAX_PAGE_SIZE, "place")
+    through_day = F.sum("rows").over(Window.partitionBy("search_id").orderBy("place"))
     return (
-        newest.withColumn("newer_rows", through_hour - F.col("count"))
+        newest.withColumn("newer_rows", through_day - F.col("rows"))
         .where(F.col("newer_rows") < F.col("page_size"))
-        .select("search_id", "hour")
+        .select("search_id", "own_day")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import all_of, any_of
 from calltrail.functions.times import DATE_PATTERN
-from calltrail.sources.bucket import is_declared
+from calltrail.sources.bucket import Months, in_months
 
 # Page sizes, the opening search's span, and the columns that a request can filter on.
 DEFAULT_PAGE_SIZE = 50
@@ -77,7 +77,7 @@ class SearchRequest:
     def from_json(cls, text: str | None) -> Self:
         """The request in a JSON body. Null and unknown entries are passed over."""
         try:
-            body = json.loads(text or "{}")
+            body = json.loads(text or "{}", parse_constant=_refuse)
         except (ValueError, RecursionError):
             body = None
         if not isinstance(body, dict):
@@ -98,10 +98,15 @@ class SearchRequest:
     def rows_per_page(self) -> int:
         return min(self.page_size, MAX_PAGE_SIZE)
 
+    @property
+    def months(self) -> Months:
+        """The folders to read. Days are not pruned: a line may lie under its batch's day."""
+        return self.start_date[:7], self.end_date[:7]
+
     def condition(self) -> Column:
         """The rows that match. The terms on `year` and `month` prune a partitioned log."""
         terms = [
-            self._in_months(),
+            in_months(self.months),
             F.col("start_time") >= self.start_date,
             F.col("start_time") < self.end_date,
             *[F.col(name) == value for name in EQUALITY_FILTERS if (value := getattr(self, name))],
@@ -114,19 +119,6 @@ class SearchRequest:
             terms.append(any_of(self._has_keyword(F.lower(name)) for name in KEYWORD_COLUMNS))
         return all_of(terms)
 
-    def _in_months(self) -> Column:
-        # Days are not pruned: a line may be filed under its batch's day rather than its own.
-        year, month = F.col("year"), F.col("month")
-        first_year, first_month, _ = self.start_date.split("-")
-        last_year, last_month, _ = self.end_date.split("-")
-        years = [f"{n:04d}" for n in range(int(first_year), int(last_year) + 1)]
-        return (
-            year.isin(years)
-            & is_declared("month")
-            & ((year > first_year) | (month >= first_month))
-            & ((year < last_year) | (month <= last_month))
-        )
-
     def _has_keyword(self, lowered: Column) -> Column:
         keyword = self.keyword.lower()
         if self.wildcards is not True:
@@ -141,6 +133,10 @@ class SearchRequest:
         return lowered.contains(max(re.split("[%_]", keyword), key=len)) & lowered.rlike(pattern)
 
 
+def _refuse(word: str) -> None:
+    raise ValueError(f"{word} is not JSON")
+
+
 def _is_date(value: Any) -> bool:
     try:
         return bool(re.fullmatch(DATE_PATTERN, value) and date.fromisoformat(value))

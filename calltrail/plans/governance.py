@@ -33,6 +33,12 @@ def route_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.fallbacks(*read_tables(spark, data_dir, *_ROUTING_TABLES))
 
 
+def failover_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a gateway with fallbacks sent each detour to a backend that its settings list."""
+    names = ("failover_logs", "model_aliases", "model_routes", "model_fallbacks")
+    return routing.judged_fallbacks(*read_tables(spark, data_dir, *names))
+
+
 def team_allowlist_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls to a name that their team's allow-list lacks."""
     return access.team_violations(*read_tables(spark, data_dir, "audit_logs", "api_keys", "teams"))
@@ -84,7 +90,11 @@ def team_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_team_spend(
-    spark: SparkSession, data_dir: str, through: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    through: date | None = None,
+    history_days: int = forecast.HISTORY_DAYS,
 ) -> DataFrame:
     """Each team's expected spend by the month's end, as a warning before its budget runs out."""
-    return forecast.team_spend(*read_tables(spark, data_dir, *_TEAM_SPEND_TABLES), through)
+    tables = read_tables(spark, data_dir, *_TEAM_SPEND_TABLES)
+    return forecast.team_spend(*tables, through, history_days)

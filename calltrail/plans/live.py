@@ -1,15 +1,17 @@
 """The streaming jobs, run until they have caught up. Given the same `target`, they resume."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltrail.schema import CALL_KEY, DATE_COLUMNS, PUBLISHED_COLUMNS
-from calltrail.sources.bucket import read_logs
-from calltrail.sources.feed import stream_changes
+from calltrail.functions.sequence import sequence_digits
+from calltrail.schema import CALL_KEY, DATE_COLUMNS, PUBLISHED_COLUMNS, TABLE_SCHEMAS
+from calltrail.sources.bucket import read_published
+from calltrail.sources.feed import file_stream, stream_changes, watchable
 from calltrail.sources.tables import read_table, read_tables, table_path
 from calltrail.sources.workspace import new_run_folder
 from calltrail.streaming.activity import DeviceActivity
 from calltrail.streaming.alerts import FailureAlerts, KeySpend, RateLimitAlerts
+from calltrail.streaming.archive import CallArchive
 from calltrail.streaming.feed_tables import DistinctChanges, IngestHealth, StoreMirror
 from calltrail.streaming.ingest import start_ingest
 
@@ -18,12 +20,16 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_changes(spark, table_path(data_dir, "call_changes"))
 
 
+def _as_number(seq: str) -> Column:
+    return sequence_digits(seq).cast("bigint").alias(seq)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the feed as a stream, from its oldest file, and read the log back."""
     target = target or new_run_folder(spark, "bucket")
     source, progress = table_path(data_dir, "call_changes"), f"{target}/_progress"
     start_ingest(spark, source, target, progress, interval=None, keep_seq=False).awaitTermination()
-    return read_logs(spark, target).select(*PUBLISHED_COLUMNS, *DATE_COLUMNS)
+    return read_published(spark, target).select(*PUBLISHED_COLUMNS, *DATE_COLUMNS)
 
 
 def stream_dedup_deliveries(
@@ -32,7 +38,7 @@ def stream_dedup_deliveries(
     """Pass each change of the at-least-once feed on exactly once, however late its repeats."""
     table = DistinctChanges(spark, target or new_run_folder(spark, "changes"))
     return table.catch_up(_feed(spark, data_dir)).select(
-        "seq",
+        _as_number("seq"),
         "batch_id",
         "changed_at",
         "event_name",
@@ -45,7 +51,7 @@ def stream_store_mirror(spark: SparkSession, data_dir: str, target: str | None =
     """Keep a table of the store's live items up to date, removals included."""
     table = StoreMirror(spark, target or new_run_folder(spark, "mirror"))
     items = table.catch_up(_feed(spark, data_dir))
-    return items.select(*CALL_KEY, "last_seq", "model", "end_time", "raw_usage")
+    return items.select(*CALL_KEY, _as_number("last_seq"), "model", "end_time", "raw_usage")
 
 
 def stream_ingest_health(
@@ -86,3 +92,12 @@ def stream_device_activity(
     """Keep each device's stretches of activity, to spot unattended agents that never pause."""
     table = DeviceActivity(spark, target or new_run_folder(spark, "activity"))
     return table.catch_up(_feed(spark, data_dir))
+
+
+def archive_bucket_calls(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the bucket's log files into a columnar archive that holds each call version once."""
+    source = watchable(spark, table_path(data_dir, "bucket_objects"))
+    objects = file_stream(spark).schema(TABLE_SCHEMAS["bucket_objects"]).parquet(source)
+    return CallArchive(spark, target or new_run_folder(spark, "archive")).catch_up(objects)

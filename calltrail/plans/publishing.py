@@ -6,7 +6,7 @@ from calltrail.jobs import ingest
 from calltrail.records import normalize
 from calltrail.reports import texts
 from calltrail.schema import DATE_COLUMNS, PUBLISHED_COLUMNS, TOKEN_COLUMNS
-from calltrail.sources.bucket import read_errors, read_logs
+from calltrail.sources.bucket import read_errors, read_published
 from calltrail.sources.tables import read_table, table_path
 from calltrail.sources.workspace import new_run_folder
 
@@ -15,7 +15,7 @@ def ingest_change_feed(spark: SparkSession, data_dir: str, target: str | None =
     """Publish the feed as the date-partitioned audit table, and read that table back."""
     target = target or new_run_folder(spark, "bucket")
     ingest.ingest(spark, table_path(data_dir, "call_changes"), target, keep_seq=False)
-    return read_logs(spark, target).select(*PUBLISHED_COLUMNS, *DATE_COLUMNS)
+    return read_published(spark, target).select(*PUBLISHED_COLUMNS, *DATE_COLUMNS)
 
 
 def ingest_dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

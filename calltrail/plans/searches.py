@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from calltrail.functions.display import as_text_cells
-from calltrail.jobs import search, search_batch
+from calltrail.jobs import search, search_batch, search_files
 from calltrail.jobs.ingest import ingest
 from calltrail.jobs.search_request import SearchRequest
 from calltrail.sources.bucket import read_logs
@@ -37,6 +37,7 @@ RATE_LIMIT_TALK = SearchRequest(
 )
 COMPLETED_CALLS = SearchRequest("2026-02-01", "2026-04-21", finish_reason="stop")
 LARGE_CALLS = SearchRequest("2026-02-01", "2026-04-21", min_total_tokens=1000, page_size=200)
+LARGE_SPRING_CALLS = SearchRequest("2026-03-15", "2026-05-01", min_total_tokens=1000, page_size=200)
 NEWLY_COMPLETED = SearchRequest("2026-04-25", "2026-05-05", finish_reason="stop", page_size=9999)
 
 
@@ -105,10 +106,22 @@ def ingest_then_search(
     """Publish the feed, search the written table, and return the stored page as text."""
     target = target or new_run_folder(spark, "bucket")
     ingest(spark, table_path(data_dir, "call_changes"), target)
-    page = search.run_search(read_logs(spark, target), request, results_path=f"{target}/results")
+    logs = read_logs(spark, target, request.months)
+    page = search.run_search(logs, request, results_path=f"{target}/results")
     return as_text_cells(page.rows)
 
 
+def search_bucket(
+    spark: SparkSession,
+    data_dir: str,
+    request: SearchRequest = LARGE_SPRING_CALLS,
+    target: str | None = None,
+) -> DataFrame:
+    """Search the bucket's log files themselves, and store the page with each match's place."""
+    objects = read_table(spark, data_dir, "bucket_objects")
+    return search_files.search_objects(objects, request, target or new_run_folder(spark, "results"))
+
+
 def keyword_watchlist(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = WATCHED_KEYWORDS
 ) -> DataFrame:

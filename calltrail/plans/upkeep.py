@@ -4,10 +4,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltrail.jobs import maintenance, recovery, store
+from calltrail.jobs import log_files, maintenance, recovery, store
 from calltrail.jobs.current_calls import CurrentCalls
-from calltrail.schema import CALL_KEY, DATE_COLUMNS, LIST_COLUMNS, PUBLISHED_COLUMNS
-from calltrail.sources.bucket import LOGS, has_sink, read_logs
+from calltrail.schema import CALL_KEY, LIST_COLUMNS
+from calltrail.sources.bucket import read_logs
 from calltrail.sources.tables import read_table, read_tables
 from calltrail.sources.workspace import new_run_folder
 
@@ -68,13 +68,19 @@ def apply_retention(
 def read_log_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Read the bucket's log files as the audit table, setting their bad lines aside."""
     objects = read_table(spark, data_dir, "bucket_objects")
-    return maintenance.load_log_files(objects, target or new_run_folder(spark, "bad-lines"))
+    return log_files.load(objects, target or new_run_folder(spark, "bad-lines"))
 
 
 def compact_log_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the small per-batch log files into few files per day, without repeated lines."""
     objects = read_table(spark, data_dir, "bucket_objects")
-    return maintenance.compact(objects, target or new_run_folder(spark, "compacted"))
+    return log_files.compact(objects, target or new_run_folder(spark, "compacted"))
+
+
+def reparse_log_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Copy the log with its derived fields read anew from the raw texts, and show what changed."""
+    objects = read_table(spark, data_dir, "bucket_objects")
+    return log_files.reparse(objects, target or new_run_folder(spark, "reparsed"))
 
 
 def repair_partitions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -89,20 +95,19 @@ def drop_replayed_rows(spark: SparkSession, data_dir: str, target: str | None =
     return maintenance.drop_replays(logs, target or new_run_folder(spark, "log"))
 
 
-def _published_lines(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
-    """The log, and what earlier runs recovered into the bucket, so that none is written twice."""
+def _published_calls(spark: SparkSession, data_dir: str, bucket: str) -> DataFrame:
+    """The log's keys, and those that earlier runs recovered, so that none is written twice."""
     logs = read_table(spark, data_dir, "audit_logs")
-    return logs.unionByName(read_logs(spark, bucket)) if has_sink(spark, bucket, LOGS) else logs
+    return logs.select(*CALL_KEY).union(read_logs(spark, bucket).select(*CALL_KEY))
 
 
 def backfill_missing_logs(
     spark: SparkSession, data_dir: str, run_date: date = STORE_COPIED_ON, target: str | None = None
 ) -> DataFrame:
-    """Publish the stored calls that never reached the log, and read the target's log back."""
+    """Publish the stored calls that never reached the log, and return the new lines."""
     target = target or new_run_folder(spark, "bucket")
-    logs = _published_lines(spark, data_dir, target)
-    recovery.backfill(read_table(spark, data_dir, "call_store"), logs, run_date, target)
-    return read_logs(spark, target).select(*PUBLISHED_COLUMNS, *DATE_COLUMNS)
+    logs = _published_calls(spark, data_dir, target)
+    return recovery.backfill(read_table(spark, data_dir, "call_store"), logs, run_date, target)
 
 
 def redrive_dead_letters(
@@ -111,7 +116,7 @@ def redrive_dead_letters(
     """Recover rejected records from the store by their ids, and show which stay lost."""
     target = target or new_run_folder(spark, "bucket")
     objects, items = read_tables(spark, data_dir, "bucket_objects", "call_store")
-    logs = _published_lines(spark, data_dir, target)
+    logs = _published_calls(spark, data_dir, target)
     return recovery.redrive(objects, items, logs, run_date, target)
 
 

@@ -8,11 +8,11 @@ shuffles only those that a report goes on to use.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltrail.functions.common import non_empty
+from calltrail.functions.common import fingerprint, non_empty
 from calltrail.functions.dict_entries import with_text_entries
 from calltrail.functions.times import parse_time
 from calltrail.operators.latest import first_per_key
-from calltrail.schema import CALL_KEY
+from calltrail.schema import CALL_KEY, PUBLISHED_COLUMNS, PUBLISHED_SCHEMA, TEXT
 
 
 def latest_calls(logs: DataFrame) -> DataFrame:
@@ -35,6 +35,13 @@ def with_caller(rows: DataFrame) -> DataFrame:
     )
 
 
+def line_fingerprint() -> Column:
+    """Equal for two lines exactly if all their published columns are."""
+    texts = [field.name for field in PUBLISHED_SCHEMA if field.dataType == TEXT]
+    others = F.to_json(F.struct(*[name for name in PUBLISHED_COLUMNS if name not in texts]))
+    return fingerprint(*texts, others)
+
+
 def has_messages() -> Column:
     """Whether the request was logged at all; requests that were not cannot be compared."""
     return ~F.col("raw_messages").isin("", "None")

@@ -9,7 +9,7 @@ from calltrail.functions.literals import ANY_LIST, with_literals
 from calltrail.functions.messages import conversation_summary
 from calltrail.functions.metadata import CLIENT_ENTRIES, client_identity
 from calltrail.functions.times import call_date, date_folders
-from calltrail.schema import DATE_COLUMNS, ITEM_ATTRIBUTES, PUBLISHED_COLUMNS
+from calltrail.schema import DATE_COLUMNS, ITEM_ATTRIBUTES, PUBLISHED_COLUMNS, UNREADABLE_LINE
 
 # Events that carry an item, the error for one without a key, and what its error line keeps.
 WRITE_EVENTS = ("INSERT", "MODIFY")
@@ -41,12 +41,21 @@ def _image_has_key() -> Column:
     return has_key("new_image.id.S", "new_image.startTime.S")
 
 
+def is_unreadable() -> Column:
+    """Whether a row of the feed stands for a line that could not be read."""
+    return holds(F.col("event_name").startswith(UNREADABLE_LINE))
+
+
+def _is_rejected() -> Column:
+    return (_is_write() & ~_image_has_key()) | is_unreadable()
+
+
 def outcome_counts() -> list[Column]:
     """Aggregates that count each change as `processed`, among the `errors`, or `skipped`."""
     return [
         F.count_if(_is_write() & _image_has_key()).alias("processed"),
-        F.count_if(_is_write() & ~_image_has_key()).alias("errors"),
-        F.count_if(~_is_write()).alias("skipped"),
+        F.count_if(_is_rejected()).alias("errors"),
+        F.count_if(~_is_write() & ~is_unreadable()).alias("skipped"),
     ]
 
 
@@ -62,13 +71,14 @@ def accepted_items(changes: DataFrame) -> DataFrame:
 
 
 def rejected_records(changes: DataFrame) -> DataFrame:
-    """An error line for each write without a key. It holds nothing of what was said."""
+    """An error line for each write without a key and each unreadable line, with no content."""
+    error = F.when(is_unreadable(), F.col("event_name")).otherwise(MISSING_KEY_ERROR)
     trace = F.struct(*[F.col(f"new_image.{name}") for name in TRACE_ATTRIBUTES])
     return (
-        changes.where(_is_write() & ~_image_has_key())
+        changes.where(_is_rejected())
         .withColumns(_change_folders("new_image.startTime.S"))
         .select(
-            F.lit(MISSING_KEY_ERROR).alias("error"),
+            error.alias("error"),
             F.to_json(trace, {"ignoreNullFields": "true"}).alias("raw_record"),
             *DATE_COLUMNS,
         )

@@ -104,12 +104,53 @@ def fallbacks(logs: DataFrame, aliases: DataFrame, routes: DataFrame) -> DataFra
     """
     catalogue = split_routes(routes)
     owners = catalogue.groupBy("model").agg(F.min("served_name").alias("fallback_name"))
+    return (
+        _detours(logs, aliases, catalogue)
+        .join(owners, "model", "left")
+        .withColumnsRenamed({"served_name": "model_name", "model": "backend"})
+        .select("model_name", "backend", "fallback_name", "calls", "failures")
+    )
+
+
+def judged_fallbacks(
+    logs: DataFrame, aliases: DataFrame, routes: DataFrame, configured: DataFrame
+) -> DataFrame:
+    """The traffic of `fallbacks`, held against the configured order of fallbacks.
+
+    `verdict` is 'configured' if the backend belongs to a name in the served name's list, which
+    `fallback_name` and its first `place` then give. Otherwise it is 'stray' for a backend of any
+    other name and 'unknown_backend' for one of none. An entry of a list may be an alias.
+    """
+    catalogue = split_routes(routes)
+    entries = configured.select(
+        F.col("model_name").alias("failing"), F.col("fallback_name").alias("called_name"), "place"
+    )
+    reachable = with_served_name(entries, aliases).join(catalogue, "served_name")
+    allowed = first_per_key(reachable, ["failing", "model"], F.asc("place")).select(
+        F.col("failing").alias("served_name"),
+        "model",
+        F.col("called_name").alias("fallback_name"),
+        "place",
+    )
+    known = catalogue.select("model", F.lit(True).alias("is_known")).distinct()
+    verdict = (
+        F.when(F.col("place").isNotNull(), "configured")
+        .when(F.col("is_known"), "stray")
+        .otherwise("unknown_backend")
+    )
+    return (
+        _detours(logs, aliases, catalogue)
+        .join(allowed, _BACKEND, "left")
+        .join(known, "model", "left")
+        .select(*_BACKEND, verdict.alias("verdict"), "fallback_name", "place", "calls", "failures")
+        .withColumnsRenamed({"served_name": "model_name", "model": "backend"})
+    )
+
+
+def _detours(logs: DataFrame, aliases: DataFrame, catalogue: DataFrame) -> DataFrame:
     return (
         _backend_traffic(logs, aliases)
         .where(F.col("model") != "")
         .join(catalogue, "served_name", "left_semi")
         .join(catalogue, _BACKEND, "left_anti")
-        .join(owners, "model", "left")
-        .withColumnsRenamed({"served_name": "model_name", "model": "backend"})
-        .select("model_name", "backend", "fallback_name", "calls", "failures")
     )

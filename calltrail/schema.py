@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)
+INTEGER = IntegerType()
 LONG = LongType()
 FLAG = BooleanType()
 DOUBLE = DoubleType()
@@ -57,7 +58,7 @@ LIST_SCHEMA = record(
     response_preview=TEXT,
     has_tool_calls=FLAG,
     tool_names=TEXTS,
-    message_count=IntegerType(),
+    message_count=INTEGER,
     user_message_preview=TEXT,
     device_id=TEXT,
     session_id=TEXT,
@@ -101,6 +102,9 @@ CHANGE_SCHEMA = record(
     new_image=IMAGE_SCHEMA,
 )
 
+# Opens the `event_name` of a row that stands for a feed line which could not be read.
+UNREADABLE_LINE = "Unreadable line in feed file "
+
 # A batch of changes as the store itself delivers it.
 _DELIVERED_CHANGE = record(
     SequenceNumber=TEXT,
@@ -110,10 +114,12 @@ _DELIVERED_CHANGE = record(
 )
 DELIVERY_SCHEMA = record(Records=ArrayType(record(eventName=TEXT, dynamodb=_DELIVERED_CHANGE)))
 
+_LOG = record(record(log_seq=LONG, written_at=MOMENT), PUBLISHED_SCHEMA, DATE_SCHEMA)
 _ALLOWANCE = record(models=TEXTS, max_budget=DOUBLE, budget_duration=TEXT)
 
 TABLE_SCHEMAS = {
-    "audit_logs": record(record(log_seq=LONG, written_at=MOMENT), PUBLISHED_SCHEMA, DATE_SCHEMA),
+    "audit_logs": _LOG,
+    "failover_logs": _LOG,
     "call_changes": CHANGE_SCHEMA,
     "call_store": STORE_SCHEMA,
     "bucket_objects": record(object_key=TEXT, written_at=MOMENT, body=TEXT),
@@ -132,5 +138,6 @@ TABLE_SCHEMAS = {
         route_id=LONG, model_name=TEXT, model=TEXT, region_name=TEXT, weight=DOUBLE
     ),
     "model_aliases": record(alias_name=TEXT, model_name=TEXT),
+    "model_fallbacks": record(model_name=TEXT, fallback_name=TEXT, place=LONG),
     "model_prices": record(model=TEXT, input_price=PRICE, cached_price=PRICE, output_price=PRICE),
 }

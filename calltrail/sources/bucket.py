@@ -1,34 +1,42 @@
-"""The audit bucket: JSON lines under `logs/` and `errors/`, in `year=/month=/day=` folders."""
+"""The audit bucket: JSON lines under `logs/` and `errors/`, in `year=/month=/day=` folders.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A line's place in its file orders the versions of a call, so log files are read whole. The writers
+here keep them small enough for that.
+"""
+
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from calltrail.functions.common import holds, with_pinned
+from calltrail.functions.common import all_of, holds, is_blank, with_pinned
 from calltrail.functions.json_values import is_given, is_text, parse_json
 from calltrail.functions.literals import ANY_LIST
-from calltrail.functions.times import from_epoch_micros
+from calltrail.functions.sequence import SEQUENCE_DIGITS, sequence_text
+from calltrail.functions.times import epoch_micros, from_epoch_micros
 from calltrail.schema import (
     DATE_COLUMNS,
     DATE_SCHEMA,
     ERROR_SCHEMA,
-    LONG,
     PUBLISHED_COLUMNS,
     PUBLISHED_SCHEMA,
+    TABLE_SCHEMAS,
+    TEXT,
     record,
 )
 from calltrail.sources.files import Files
-from calltrail.sources.tables import dated_writer
+from calltrail.sources.tables import dated_writer, empty_table
 
 LOGS = "logs"
 ERRORS = "errors"
 
-# `log_seq` may trail the published fields, to order a call's versions. Readers that declare only
-# the published fields ignore it.
-LINE_SCHEMAS = {LOGS: record(PUBLISHED_SCHEMA, log_seq=LONG), ERRORS: ERROR_SCHEMA}
+# One of these may trail the published fields, to order a call's versions: a 64-bit integer, or
+# the store's own longer number as text. Readers of the published fields alone ignore them.
+SEQUENCE_FIELDS = ("log_seq", "sequence_number")
 
-# Lines from writers that give no `log_seq` come before all others, in the order of their files.
-_BEFORE_ALL_CHANGES = -(1 << 62)
+LINES_PER_FILE = 20_000
 
 # The folders that the published table declares; files anywhere else are not part of it.
 DECLARED_FOLDERS = {
@@ -36,10 +44,16 @@ DECLARED_FOLDERS = {
     "month": [f"{month:02d}" for month in range(1, 13)],
     "day": [f"{day:02d}" for day in range(1, 32)],
 }
-_LOG_FILE_KEY = rf"\A{LOGS}/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/[^/]+\z"
+_LOG_FILE_PATH = rf"{LOGS}/year=([^/]+)/month=([^/]+)/day=([^/]+)/[^/]+\z"
 
 # Tool names are first read as values of any type, or a list of numbers would pass as text.
-_LOOSE_LINE = record(**{f.name: f.dataType for f in PUBLISHED_SCHEMA} | {"tool_names": ANY_LIST})
+_LOOSE_LINE = record(
+    **{field.name: field.dataType for field in PUBLISHED_SCHEMA} | {"tool_names": ANY_LIST},
+    **dict.fromkeys(SEQUENCE_FIELDS, TEXT),
+)
+
+# A first and a last month, both written YYYY-MM.
+Months = tuple[str, str]
 
 
 def is_declared(level: str) -> Column:
@@ -47,91 +61,162 @@ def is_declared(level: str) -> Column:
     return F.col(level).isin(DECLARED_FOLDERS[level])
 
 
-def append_lines(rows: DataFrame, root: str, sink: str) -> None:
-    """Add rows that are gathered by date to the `logs` or `errors` of a bucket."""
-    lines = rows.select(*[n for n in LINE_SCHEMAS[sink].names if n in rows.columns], *DATE_COLUMNS)
-    dated_writer(lines, "json").mode("append").save(f"{root}/{sink}")
+def in_months(months: Months) -> Column:
+    """Whether a row's `year` and `month` lie in a range, in terms that prune a partitioned scan."""
+    year, month = F.col("year"), F.col("month")
+    (first_year, first_month), (last_year, last_month) = (text.split("-") for text in months)
+    return (
+        year.isin([f"{n:04d}" for n in range(int(first_year), int(last_year) + 1)])
+        & is_declared("month")
+        & ((year > first_year) | (month >= first_month))
+        & ((year < last_year) | (month <= last_month))
+    )
 
 
-def has_sink(spark: SparkSession, root: str, sink: str) -> bool:
-    return Files(spark, root).exists(f"{root}/{sink}")
+def append_lines(rows: DataFrame, root: str, sink: str, mark: str = "part") -> None:
+    """Add rows that are gathered by date to a bucket, in files whose names open with `mark`."""
+    options = {"maxRecordsPerFile": LINES_PER_FILE, "mapreduce.output.basename": mark}
+    dated_writer(rows, "json").options(**options).mode("append").save(f"{root}/{sink}")
 
 
-def read_logs(spark: SparkSession, root: str) -> DataFrame:
-    """A bucket's log, with the columns of `audit_logs`. New folders are found on each read."""
-    written_micros = F.unix_micros("_metadata.file_modification_time")
-    return _read_lines(spark, root, LOGS).select(
-        F.coalesce("log_seq", written_micros + _BEFORE_ALL_CHANGES).alias("log_seq"),
-        from_epoch_micros(written_micros).alias("written_at"),
-        *PUBLISHED_COLUMNS,
-        *DATE_COLUMNS,
+def marked_lines(
+    spark: SparkSession, root: str, sink: str, mark: str, schema: StructType
+) -> DataFrame:
+    """The rows that `append_lines` has added under a mark."""
+    return spark.read.schema(schema).json(f"{root}/{sink}", pathGlobFilter=f"{mark}-*")
+
+
+def read_logs(spark: SparkSession, root: str, months: Months | None = None) -> DataFrame:
+    """The good lines of a bucket's log, or of some months, with the columns of `audit_logs`.
+
+    Here `log_seq` is the text of `line_order`.
+    """
+    good, _ = split_log_lines(parse_log_lines(read_log_objects(spark, root, months)))
+    place = line_order().alias("log_seq")
+    return good.select(place, "written_at", *PUBLISHED_COLUMNS, *DATE_COLUMNS)
+
+
+def line_order() -> Column:
+    """A text that no two good lines share, and that is greatest for a call's newest version.
+
+    It sorts by sequence number, with lines that have none first, then by the time and the key of
+    the line's file, and then by its place there.
+    """
+    return F.concat_ws(
+        " ",
+        F.coalesce(sequence_text("sequence_number"), F.lit("")),
+        F.lpad(epoch_micros("written_at"), 17, "0"),
+        "object_key",
+        F.lpad("line_no", 9, "0"),
     )
 
 
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The log of a bucket that only this library has written to, and that so has no bad line.
+
+    Cheaper than `read_logs`: it parses only the fields that are used, and does not order lines.
+    """
+    schema = record(PUBLISHED_SCHEMA, DATE_SCHEMA, sequence_number=TEXT)
+    return spark.read.schema(schema).json(f"{root}/{LOGS}")
+
+
 def read_errors(spark: SparkSession, root: str) -> DataFrame:
     """A bucket's rejected records."""
-    return _read_lines(spark, root, ERRORS)
+    schema, folder = record(ERROR_SCHEMA, DATE_SCHEMA), f"{root}/{ERRORS}"
+    if not Files(spark, root).exists(folder):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).json(folder).where(F.col("error").isNotNull())
 
 
 def register_views(spark: SparkSession, root: str) -> None:
     """Offer a bucket's present files to Spark SQL as `audit_logs` and `audit_errors`."""
     read_logs(spark, root).createOrReplaceTempView("audit_logs")
-    if has_sink(spark, root, ERRORS):
-        read_errors(spark, root).createOrReplaceTempView("audit_errors")
+    read_errors(spark, root).createOrReplaceTempView("audit_errors")
 
 
-def _read_lines(spark: SparkSession, root: str, sink: str) -> DataFrame:
-    return spark.read.schema(record(LINE_SCHEMAS[sink], DATE_SCHEMA)).json(f"{root}/{sink}")
+def read_log_objects(spark: SparkSession, root: str, months: Months | None = None) -> DataFrame:
+    """A bucket's log files as `bucket_objects`, with their date folders.
+
+    With `months`, no other month's folder is listed or opened.
+    """
+    files, logs = Files(spark, root), f"{root}/{LOGS}"
+    folders = _month_folders(files, logs, months) if months else [logs] * files.exists(logs)
+    if not folders:
+        return empty_table(spark, record(TABLE_SCHEMAS["bucket_objects"], DATE_SCHEMA))
+    return load_log_objects(spark.read, folders)
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """A bucket of small files as `bucket_objects`: one row per file, with its whole text."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    key_start = len(Files(spark, root).qualified(root)) + 2
-    return files.select(
-        F.substr("path", F.lit(key_start)).alias("object_key"),
-        from_epoch_micros(F.unix_micros("modificationTime")).alias("written_at"),
-        F.col("content").cast("string").alias("body"),
+def load_log_objects(
+    reader: DataFrameReader | DataStreamReader, folders: str | list[str]
+) -> DataFrame:
+    """One row for each file in the day folders below `folders`, as a batch or as a stream.
+
+    The date columns are taken from the path alone, so a filter on them opens no other file.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    key, *date = (F.regexp_extract(path, _LOG_FILE_PATH, group) for group in range(4))
+    objects = reader.text(folders, wholetext=True, recursiveFileLookup=True).select(
+        key.alias("object_key"),
+        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("written_at"),
+        F.col("value").alias("body"),
+        *[value.alias(level) for level, value in zip(DATE_COLUMNS, date, strict=True)],
     )
+    return objects.where(F.col("object_key") != "")
+
+
+def _month_folders(files: Files, logs: str, months: Months) -> list[str]:
+    first, last = (f"year={month[:4]}/month={month[5:]}" for month in months)
+    first_year, last_year = (folder.partition("/")[0] for folder in (first, last))
+    years = [year for year in files.names_in(logs) if first_year <= year <= last_year]
+    folders = (f"{year}/{month}" for year in years for month in files.names_in(f"{logs}/{year}"))
+    is_month = re.compile(r"year=[0-9]{4}/month=(0[1-9]|1[0-2])").fullmatch
+    return [f"{logs}/{folder}" for folder in filter(is_month, folders) if first <= folder <= last]
 
 
 def log_files(objects: DataFrame) -> DataFrame:
     """The objects that belong to the published table, with the date that their path writes."""
     folders = {
-        level: F.regexp_extract("object_key", _LOG_FILE_KEY, group)
+        level: F.regexp_extract("object_key", rf"\A{_LOG_FILE_PATH}", group)
         for group, level in enumerate(DATE_COLUMNS, start=1)
     }
     return objects.withColumns(folders).where(
-        F.col("object_key").startswith(f"{LOGS}/")
-        & is_declared("year")
-        & is_declared("month")
-        & is_declared("day")
+        F.col("object_key").startswith(f"{LOGS}/") & all_of(map(is_declared, DATE_COLUMNS))
     )
 
 
-def file_lines(body: str) -> Column:
-    """The lines of a file that hold more than spaces, tabs and carriage returns."""
-    return F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-
-
 def parse_lines(files: DataFrame, shape: StructType) -> DataFrame:
-    """One row per `line` of each file, with its `fields`, or null there if it does not fit."""
-    lines = files.withColumn("line", F.explode(file_lines("body"))).drop("body")
+    """Each file's `line`s that are not blank, with `line_no` and `fields` (null for a misfit)."""
+    lines = (
+        files.select("*", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
+        .drop("body")
+        .where(~is_blank("line"))
+        .withColumn("line_no", F.col("line_no") + 1)
+    )
     return with_pinned(lines, "fields", parse_json("line", shape))
 
 
-def split_log_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The good lines of log files as published rows, and the bad lines as text.
+def parse_log_lines(files: DataFrame) -> DataFrame:
+    """The lines of log files. A good one has its `fields`, a bad one its text as `line`.
 
     A line is bad if it is no JSON object, or if a count, the tool flag or the tool list holds a
     value of another type. Missing fields are null, and unknown ones are ignored.
     """
-    lines = parse_lines(files, _LOOSE_LINE)
-    fields = F.col("fields")
-    odd_tool = F.exists(fields["tool_names"], lambda name: is_given(name) & ~is_text(name))
-    fits = fields.isNotNull() & ~holds(odd_tool)
-    good = lines.where(fits).select("object_key", "fields.*", *DATE_COLUMNS)
-    return (
-        good.withColumn("tool_names", F.col("tool_names").cast("array<string>")),
-        lines.where(~fits).select("object_key", "line", *DATE_COLUMNS),
+    fields, tools = F.col("fields"), F.col("fields.tool_names")
+    odd_tool = F.exists(tools, lambda name: is_given(name) & ~is_text(name))
+    typed = F.when(~holds(odd_tool), fields.withField("tool_names", tools.cast("array<string>")))
+    checked = parse_lines(files, _LOOSE_LINE).withColumn("fields", typed)
+    return checked.withColumn("line", F.when(fields.isNull(), F.col("line")))
+
+
+def split_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed lines apart: the good ones as published rows, and the bad ones as text."""
+    place = ["object_key", "written_at", "line_no"]
+    number = F.coalesce(*[f"fields.{name}" for name in SEQUENCE_FIELDS])
+    is_number = number.rlike(rf"\A(-[0-9]{{1,18}}|[0-9]{{1,{SEQUENCE_DIGITS}}})\z")
+    good = lines.where(F.col("fields").isNotNull()).select(
+        *place,
+        *[f"fields.{name}" for name in PUBLISHED_COLUMNS],
+        F.when(is_number, number).alias("sequence_number"),
+        *DATE_COLUMNS,
     )
+    return good, lines.where(F.col("fields").isNull()).select(*place, "line", *DATE_COLUMNS)

@@ -4,23 +4,28 @@ Three landing formats are read:
 
 * `parquet` and `json`: one change per row or line, in `CHANGE_SCHEMA`.
 * `deliveries`: one JSON line per delivered batch, in the store's own `{"Records": [...]}` form.
-  Its sequence numbers are too long for 64 bits, so `seq` is the change's time in microseconds
-  plus its place in the delivery. That orders an item's versions, as the ingest needs, but it is
-  not unique across items, as the de-duplication of changes would need.
+  Its sequence numbers are too long for 64 bits, so `seq` is their zero-padded text.
+
+A JSON line that cannot be read is not lost. It becomes one row without a `seq`, dated by its
+file, whose `event_name` is `UNREADABLE_LINE` followed by that file's name.
 """
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from calltrail.functions.common import is_blank, with_pinned
+from calltrail.functions.json_values import parse_json
+from calltrail.functions.sequence import SEQUENCE_DIGITS, sequence_text
 from calltrail.functions.times import from_epoch_micros
-from calltrail.schema import CHANGE_SCHEMA, DELIVERY_SCHEMA
+from calltrail.schema import CHANGE_SCHEMA, DELIVERY_SCHEMA, UNREADABLE_LINE
 from calltrail.sources.files import Files
 
 FEED_FORMATS = ("parquet", "json", "deliveries")
-FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = 1 << 30
 
 
 def read_changes(spark: SparkSession, path: str, feed_format: str = "parquet") -> DataFrame:
@@ -32,38 +37,86 @@ def stream_changes(
     spark: SparkSession,
     path: str,
     feed_format: str = "parquet",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """The changes at a path as a stream, oldest file first."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, latestFirst=False)
-    if Files(spark, path).is_file(path):
-        # A file stream watches a folder or a pattern, so name the one file by a pattern.
-        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return _load(reader, path, feed_format)
+    """The changes at a path as a stream; see `file_stream` for the batches."""
+    reader = file_stream(spark, files_per_batch, bytes_per_batch)
+    return _load(reader, watchable(spark, path), feed_format)
+
+
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataStreamReader:
+    """A reader of files, oldest first, in batches of a volume or else of a number of files.
+
+    A batch has at least one file, however large.
+    """
+    reader = spark.readStream.option("latestFirst", False)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch)
+
+
+def watchable(spark: SparkSession, path: str) -> str:
+    """A file stream watches a folder or a pattern, so a single file is named by a pattern."""
+    return re.sub(r"[^/]+$", r"{\g<0>}", path) if Files(spark, path).is_file(path) else path
 
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, feed_format: str) -> DataFrame:
     if feed_format not in FEED_FORMATS:
         raise ValueError(f"Unknown feed format {feed_format!r}; choose from {FEED_FORMATS}")
-    if feed_format == "deliveries":
-        return _unpack(reader.schema(DELIVERY_SCHEMA).json(path))
-    return reader.schema(CHANGE_SCHEMA).format(feed_format).load(path)
+    if feed_format == "parquet":
+        return reader.schema(CHANGE_SCHEMA).parquet(path)
+    if feed_format == "json":
+        return _as_changes(_parsed_lines(reader.text(path), CHANGE_SCHEMA), F.col("parsed"))
+    return _unpack(_parsed_lines(reader.text(path), DELIVERY_SCHEMA))
 
 
-def _unpack(deliveries: DataFrame) -> DataFrame:
-    records = deliveries.select(
-        F.xxhash64("Records.dynamodb.SequenceNumber").alias("batch_id"),
+def _parsed_lines(lines: DataFrame, shape: StructType) -> DataFrame:
+    located = lines.where(~is_blank("value")).select(
+        "value",
+        "_metadata.file_name",
         F.unix_micros("_metadata.file_modification_time").alias("landed_micros"),
-        F.posexplode("Records").alias("place", "record"),
     )
-    change = F.col("record.dynamodb")
-    stated_micros = (change["ApproximateCreationDateTime"] * 1e6).try_cast("bigint")
-    micros = F.coalesce(stated_micros, "landed_micros")
-    return records.select(
-        (micros + F.col("place")).alias("seq"),
+    return with_pinned(located, "parsed", parse_json("value", shape))
+
+
+def _unpack(deliveries: DataFrame) -> DataFrame:
+    records = F.col("parsed.Records")
+    # The outer explosion keeps a row for each line that has no list of records.
+    unpacked = deliveries.where(records.isNull() | (F.size(records) > 0)).select(
+        "file_name",
+        "landed_micros",
+        F.xxhash64("parsed.Records.dynamodb.SequenceNumber").alias("batch_id"),
+        records.alias("records"),
+    )
+    unpacked = unpacked.select("*", F.posexplode_outer("records").alias("place", "record"))
+    details = F.col("record.dynamodb")
+    number = details["SequenceNumber"]
+    is_number = number.rlike(rf"\A[0-9]{{1,{SEQUENCE_DIGITS}}}\z")
+    stated_micros = (details["ApproximateCreationDateTime"] * 1e6).try_cast("bigint")
+    change = F.struct(
+        F.when(is_number, sequence_text(number)).alias("seq"),
         "batch_id",
-        from_epoch_micros(micros).alias("changed_at"),
+        from_epoch_micros(F.coalesce(stated_micros, "landed_micros")).alias("changed_at"),
         F.col("record.eventName").alias("event_name"),
-        change["Keys"].alias("item_keys"),
-        change["NewImage"].alias("new_image"),
+        details["Keys"].alias("item_keys"),
+        details["NewImage"].alias("new_image"),
+    )
+    return _as_changes(unpacked, F.when(F.col("place").isNotNull(), change))
+
+
+def _as_changes(rows: DataFrame, change: Column) -> DataFrame:
+    """The fields of `change`, or where that is null, the row for an unreadable line."""
+    stand_ins = {
+        "event_name": F.concat(F.lit(UNREADABLE_LINE), "file_name"),
+        "changed_at": from_epoch_micros(F.col("landed_micros")),
+    }
+    is_unreadable = F.col("change").isNull()
+    return rows.withColumn("change", change).select(
+        *[
+            F.when(is_unreadable, stand_ins.get(name)).otherwise(F.col("change")[name]).alias(name)
+            for name in CHANGE_SCHEMA.names
+        ]
     )

@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 
@@ -56,24 +55,14 @@ class Files:
             stream.write(json.dumps(content).encode())
         self._rename(draft, self._path(path))
 
-    def move_into(self, source: str, target: str) -> None:
-        """Move a folder's files to the same places under `target`, beside those already there.
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path, which must be free and lie in an existing folder."""
+        self._rename(self._path(source), self._path(target))
 
-        Calling it again after an interruption moves the files that are left.
-        """
-        if self.exists(source):
-            self._merge(self._path(source), self._path(target))
-
-    def _merge(self, source: JavaObject, target: JavaObject) -> None:
-        if self._system.isDirectory(target):
-            for child in self._children(source):
-                self._merge(child, self._path(target, child.getName()))
-        else:
-            self._rename(source, target)
-
-    def _children(self, folder: JavaObject) -> Iterator[JavaObject]:
-        paths = (status.getPath() for status in self._system.listStatus(folder))
-        return (path for path in paths if path.getName() != "_SUCCESS")
+    def names_in(self, folder: str) -> list[str]:
+        """What lies directly in a folder; nothing if there is no such folder."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(status.getPath().getName() for status in entries)
 
     def _rename(self, source: JavaObject, target: JavaObject) -> None:
         if self._system.exists(target):

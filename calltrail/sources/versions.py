@@ -8,7 +8,8 @@ for readers that are still at work, until the table's owner removes them.
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,3 +98,24 @@ class DatedTable:
 
     def _folder(self, write: str) -> str:
         return f"{self._path}/write={write}"
+
+
+@contextmanager
+def replacing(spark: SparkSession, target: str) -> Iterator[str]:
+    """A staging folder whose subfolders take the places of their namesakes under `target`.
+
+    This is for outputs that any reader has to find at a fixed path. The folders of the run
+    before are set aside under `_superseded/`. A folder that no such run made is never touched.
+    """
+    files, superseded = Files(spark, target), f"{target}/_superseded"
+    if not files.exists(superseded) and files.names_in(target):
+        raise FileExistsError(f"{target} holds files that are not an earlier run's output")
+    files.make_folder(superseded)
+    try:
+        yield (staging := files.new_scratch_folder(f"{target}/_staging"))
+        for name in files.names_in(staging):
+            if files.exists(f"{target}/{name}"):
+                files.move(f"{target}/{name}", f"{superseded}/{name}-{uuid.uuid4().hex}")
+            files.move(f"{staging}/{name}", f"{target}/{name}")
+    finally:
+        files.remove_scratch_folders()

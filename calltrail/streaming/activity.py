@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltrail.functions.common import with_pinned
-from calltrail.functions.times import hour_number
+from calltrail.functions.times import time_label
 from calltrail.operators.intervals import combined_span, gather_bursts, number_stretches
 from calltrail.records.normalize import with_literal_fields
 from calltrail.schema import LONG, MOMENT, TEXT, record
@@ -17,23 +17,25 @@ from calltrail.streaming.upserts import UpsertTable
 LONGEST_PAUSE = timedelta(minutes=30)
 
 _DEVICE = ["device_id"]
+_SPAN = [*_DEVICE, "first_at", "last_at"]
 
 
 class DeviceActivity(LiveTable):
     """Runs of a device's calls with no pause longer than `pause`, open ones included.
 
     A late call may join two stored stretches. A stretch that has grown or was absorbed is
-    overwritten with no events, and so drops out of the table.
+    overwritten with no events, and so drops out of the table. It is stored under each day on
+    which a call could extend it, so a batch finds it by its own days.
     """
 
     def __init__(self, spark: SparkSession, root: str, pause: timedelta = LONGEST_PAUSE):
         super().__init__(root)
         self._pause = pause
         call = record(LEDGER_KEY, device_id=TEXT, started_at=MOMENT)
-        span = record(from_hour=LONG, to_hour=LONG, device_id=TEXT, first_at=MOMENT, last_at=MOMENT)
+        span = record(day=TEXT, device_id=TEXT, first_at=MOMENT, last_at=MOMENT)
         stretch = record(span, events=LONG)
-        self._calls = UpsertTable(spark, f"{root}/calls", call, call.names)
-        self._stretches = UpsertTable(spark, f"{root}/stretches", stretch, span.names)
+        self._calls = UpsertTable(spark, f"{root}/calls", call, call.names, dated=True)
+        self._stretches = UpsertTable(spark, f"{root}/stretches", stretch, span.names, dated=True)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         calls = with_literal_fields(timed_writes(changes), "raw_metadata")
@@ -44,29 +46,30 @@ class DeviceActivity(LiveTable):
         unseen = self._calls.insert_unseen(batch, batch_id)
         bursts = gather_bursts(unseen, _DEVICE, "started_at", self._pause).drop("slot")
         stored = self._within_reach(unseen, batch_id)
+        known = stored.select(*bursts.columns).distinct()
         merged = (
-            number_stretches(bursts.union(stored.select(*bursts.columns)), _DEVICE, self._pause)
+            number_stretches(bursts.union(known), _DEVICE, self._pause)
             .groupBy(*_DEVICE, "stretch_no")
             .agg(*combined_span())
-            .withColumn("from_hour", hour_number(F.col("first_at") - F.lit(self._pause)))
-            .withColumn("to_hour", hour_number(F.col("last_at") + F.lit(self._pause)))
         )
+        reach = F.col("first_at") - F.lit(self._pause), F.col("last_at") + F.lit(self._pause)
+        days = F.sequence(*(end.cast("date") for end in reach)).cast("array<string>")
         changed = (
-            merged.join(stored.withColumnRenamed("events", "before"), self._stretches.keys, "full")
+            merged.join(known.withColumnRenamed("events", "before"), _SPAN, "full")
             .where(~F.col("events").eqNullSafe(F.col("before")))
             .fillna(0, ["events"])
+            .withColumn("day", F.explode(days))
         )
         self._stretches.upsert(changed, batch_id)
 
     def read(self) -> DataFrame:
-        stretches = self._stretches.read().where(F.col("events") > 0)
-        return stretches.select(*_DEVICE, "first_at", "last_at", F.col("events").alias("calls"))
+        is_first_day = F.col("day").cast("date") == F.col("first_at").cast("date")
+        stretches = self._stretches.read().where((F.col("events") > 0) & is_first_day)
+        return stretches.select(*_SPAN, F.col("events").alias("calls"))
 
     def _within_reach(self, calls: DataFrame, batch_id: int) -> DataFrame:
-        """The stored stretches of these calls' devices that a call in their hours could extend."""
-        reach = F.col("from_hour"), F.col("to_hour")
-        stored = self._stretches.read_near(
-            calls.select("start_hour"), lambda hour: F.lit(hour).between(*reach), batch_id
-        )
+        """The stored stretches of these calls' devices that a call on their days could extend."""
+        days = calls.select(time_label("start_time", "day").alias("day"))
+        stored = self._stretches.on_days_of(days, batch_id)
         devices = calls.select(*_DEVICE).distinct()
         return stored.where(F.col("events") > 0).join(devices, _DEVICE, "left_semi")

@@ -34,8 +34,8 @@ class FailureAlerts(LiveTable):
         minute = record(start_minute=TEXT, model=TEXT)
         failure = record(LEDGER_KEY, minute)
         alert = record(minute, failures=LONG, raised=FLAG)
-        self._failures = UpsertTable(spark, f"{root}/calls", failure, failure.names)
-        self._alerts = UpsertTable(spark, f"{root}/alerts", alert, minute.names)
+        self._failures = UpsertTable(spark, f"{root}/calls", failure, failure.names, dated=True)
+        self._alerts = UpsertTable(spark, f"{root}/alerts", alert, minute.names, dated=True)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         failed = is_failure(printed.finish_reason("raw_response"))
@@ -62,7 +62,7 @@ class RateLimitAlerts(LiveTable):
         traffic = record(requests=LONG, tokens=LONG)
         alert = record(minute, traffic, over_rpm=FLAG, over_tpm=FLAG)
         self._ledger = CallLedger(spark, f"{root}/calls", minute, traffic)
-        self._alerts = UpsertTable(spark, f"{root}/alerts", alert, minute.names)
+        self._alerts = UpsertTable(spark, f"{root}/alerts", alert, minute.names, dated=True)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         traffic = {"requests": F.lit(1), "tokens": F.col("total_tokens")}
@@ -91,7 +91,7 @@ class KeySpend(LiveTable):
         charges = record(calls=LONG, spend=pricing.MICRO_USD)
         account = record(month, charges, known_key=FLAG, over_budget=FLAG)
         self._ledger = CallLedger(spark, f"{root}/calls", month, charges)
-        self._accounts = UpsertTable(spark, f"{root}/spend", account, month.names)
+        self._accounts = UpsertTable(spark, f"{root}/spend", account, month.names, dated=True)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         priced = with_prices(_metered_writes(changes), self._prices)

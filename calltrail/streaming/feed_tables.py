@@ -1,14 +1,19 @@
-"""Live tables about the feed itself: its distinct changes, the store it describes, its health."""
+"""Live tables about the feed itself: its distinct changes, the store it describes, its health.
+
+Sequence numbers are kept as `sequence_text`, so that a table takes feeds of any format.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltrail.functions.times import floor_time, hour_number
+from calltrail.functions.common import or_empty
+from calltrail.functions.sequence import sequence_text
+from calltrail.functions.times import floor_time
 from calltrail.jobs.store import item_states
 from calltrail.operators.latest import first_per_key
-from calltrail.records.normalize import outcome_counts
+from calltrail.records.normalize import is_unreadable, outcome_counts
 from calltrail.schema import (
     CALL_KEY,
     CHANGE_SCHEMA,
@@ -17,6 +22,7 @@ from calltrail.schema import (
     LONG,
     MOMENT,
     STORE_SCHEMA,
+    TEXT,
     record,
 )
 from calltrail.streaming.live_table import LiveTable
@@ -28,17 +34,20 @@ class DistinctChanges(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        schema = record(CHANGE_SCHEMA, change_hour=LONG)
-        self._changes = UpsertTable(spark, f"{root}/changes", schema, ["change_hour", "seq"])
+        fields = {field.name: field.dataType for field in CHANGE_SCHEMA}
+        schema, key = record(**fields | {"seq": TEXT}, change_day=TEXT), ["change_day", "seq"]
+        self._changes = UpsertTable(spark, f"{root}/changes", schema, key, dated=True)
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return changes.withColumn("change_hour", hour_number("changed_at"))
+        day = or_empty(F.col("changed_at").cast("date").cast("string"))
+        keyed = changes.withColumns({"change_day": day, "seq": sequence_text("seq")})
+        return keyed.where(~is_unreadable())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._changes.insert_unseen(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._changes.read().drop("change_hour")
+        return self._changes.read().drop("change_day")
 
 
 class StoreMirror(LiveTable):
@@ -46,11 +55,11 @@ class StoreMirror(LiveTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        schema = record(STORE_SCHEMA, last_seq=LONG, removed=FLAG)
+        schema = record(STORE_SCHEMA, last_seq=TEXT, removed=FLAG)
         self._items = UpsertTable(spark, f"{root}/items", schema, CALL_KEY, newest_by="last_seq")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return item_states(changes)
+        return item_states(changes).withColumn("last_seq", sequence_text("last_seq"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._items.upsert(first_per_key(batch, CALL_KEY, F.desc("last_seq")), batch_id)

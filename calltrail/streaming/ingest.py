@@ -1,27 +1,30 @@
 """Publish the change feed continuously, each record exactly once.
 
-A micro-batch is first written to a staging folder, then recorded in a receipt, and only then
-moved into `logs/` and `errors/`. A restart finishes the move of a batch that has a receipt and
-redoes one that has none. The bucket thus holds plain files that any reader can trust and that
-batch jobs can add to, which a bucket written by Spark's file sink would not.
+A micro-batch is written straight into `logs/` and `errors/`, in files whose names open with a
+mark that was noted beforehand, and is then recorded in a receipt. A restart skips a batch that
+has a receipt. For one that has only a mark, it reads that mark's files and adds the lines that
+they lack. The bucket thus holds plain files that any reader can trust and that batch jobs can
+add to, which a bucket written by Spark's file sink would not.
 """
 
 import logging
+import uuid
 from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from calltrail.jobs.ingest import publish
+from calltrail.jobs.ingest import finish_publishing, publish
 from calltrail.schema import LONG, record
 from calltrail.sources.bucket import ERRORS, LOGS
-from calltrail.sources.feed import FILES_PER_BATCH, stream_changes
+from calltrail.sources.feed import BYTES_PER_BATCH, stream_changes
 from calltrail.sources.files import Files
 from calltrail.streaming.live_table import BATCH_INTERVAL, start_batches
 
 logger = logging.getLogger(__name__)
 
+_MARKS = "marks"
 _RECEIPTS = "receipts"
 
 
@@ -32,20 +35,22 @@ def start_ingest(
     progress: str,
     *,
     feed_format: str = "parquet",
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     interval: timedelta | None = BATCH_INTERVAL,
     keep_seq: bool = True,
 ) -> StreamingQuery:
     """Publish the feed at `source`, oldest file first, into the bucket at `target`.
 
-    With `interval=None` the query ends once it has caught up. For `keep_seq`, see `publish`.
+    A batch takes `bytes_per_batch` of input, or `files_per_batch` files if that is given. With
+    `interval=None` the query ends once it has caught up. For `keep_seq`, see `publish`.
     """
     bucket = Files(spark, target)
     for sink in (LOGS, ERRORS):
         bucket.make_folder(f"{target}/{sink}")
     Files(spark, progress).make_folder(f"{progress}/{_RECEIPTS}")
     return start_batches(
-        stream_changes(spark, source, feed_format, files_per_batch),
+        stream_changes(spark, source, feed_format, files_per_batch, bytes_per_batch),
         lambda changes, batch_id: publish_batch(changes, batch_id, target, progress, keep_seq),
         progress,
         interval,
@@ -56,16 +61,16 @@ def publish_batch(
     changes: DataFrame, batch_id: int, target: str, progress: str, keep_seq: bool
 ) -> None:
     """Add one micro-batch to the bucket, unless it is there already."""
-    bucket, notes = (Files(changes.sparkSession, place) for place in (target, progress))
-    receipt = f"{progress}/{_RECEIPTS}/{batch_id}.json"
+    notes = Files(changes.sparkSession, progress)
+    intent, receipt = (f"{progress}/{kind}/{batch_id}.json" for kind in (_MARKS, _RECEIPTS))
     if notes.exists(receipt):
-        bucket.move_into(notes.read_note(receipt)["staging"], target)
         return
-    staging = bucket.new_scratch_folder(f"{target}/_staging")
-    counts = publish(changes, staging, keep_seq=keep_seq)
-    notes.write_note(receipt, {"batch_id": batch_id, "staging": staging} | asdict(counts))
-    bucket.move_into(staging, target)
-    bucket.remove_scratch_folders()
+    was_begun = notes.exists(intent)
+    if not was_begun:
+        notes.write_note(intent, f"batch-{batch_id:09d}-{uuid.uuid4().hex[:12]}")
+    write = finish_publishing if was_begun else publish
+    counts = write(changes, target, keep_seq=keep_seq, mark=notes.read_note(intent))
+    notes.write_note(receipt, {"batch_id": batch_id} | asdict(counts))
     logger.info("Batch %d: %d published, %d rejected", batch_id, counts.processed, counts.errors)
 
 

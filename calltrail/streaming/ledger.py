@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from calltrail.functions.common import holds, or_empty
-from calltrail.functions.times import hour_number, parse_time, time_label
+from calltrail.functions.sequence import sequence_text
+from calltrail.functions.times import parse_time, time_label
 from calltrail.operators.latest import first_per_key
 from calltrail.records.normalize import has_key, written_items
-from calltrail.schema import LONG, TEXT, record
+from calltrail.schema import TEXT, record
 from calltrail.streaming.upserts import UpsertTable, cached_for_lookup
 
-# Led by the hour, a ledger's key lets a batch look at only the hours in which its calls began.
-LEDGER_KEY = record(start_hour=LONG, start_time=TEXT, id=TEXT)
+# Led by the start, a ledger's key lets a batch look at only the days on which its calls began.
+LEDGER_KEY = record(start_time=TEXT, id=TEXT)
 
 
 def timed_writes(changes: DataFrame) -> DataFrame:
-    """The written items with a key and a valid start, and that start's month, hour and minute."""
+    """The written items with a key and a valid start, and that start's month and minute."""
     labels = {f"start_{unit}": time_label("start_time", unit) for unit in ("month", "minute")}
     return (
         written_items(changes)
         .withColumns(labels | {"started_at": parse_time("start_time"), "model": or_empty("model")})
         .where(has_key() & F.col("started_at").isNotNull())
-        .withColumn("start_hour", hour_number("started_at"))
     )
 
 
@@ -38,11 +38,12 @@ class CallLedger:
 
     def __init__(self, spark: SparkSession, path: str, groups: StructType, amounts: StructType):
         self._groups, self._amounts = groups.names, amounts.names
-        self._entry = record(groups, amounts, seq=LONG)
+        self._entry = record(groups, amounts, seq=TEXT)
         schema = record(LEDGER_KEY, entry=self._entry, replaced=self._entry)
-        self._calls = UpsertTable(spark, path, schema, LEDGER_KEY.names)
+        self._calls = UpsertTable(spark, path, schema, LEDGER_KEY.names, dated=True)
 
     def entries(self, writes: DataFrame) -> DataFrame:
+        writes = writes.withColumn("seq", sequence_text("seq"))
         return writes.select(*LEDGER_KEY.names, F.struct(*self._entry.names).alias("entry"))
 
     def corrections(self, entries: DataFrame, batch_id: int) -> DataFrame:

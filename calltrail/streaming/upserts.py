@@ -5,24 +5,25 @@ what these jobs remember. They keep it in tables like this one rather than in ex
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from calltrail.functions.common import any_of
+from calltrail.functions.common import non_empty
+from calltrail.functions.times import time_label
 from calltrail.operators.latest import first_per_key, one_per_key
-from calltrail.schema import LONG, record
+from calltrail.schema import LONG, TEXT, record
+from calltrail.sources.files import Files
 from calltrail.sources.tables import empty_table
 from calltrail.sources.versions import Versions
 
 MERGE_WIDTH = 16
 
 _BATCH = "micro_batch"
-_MOST_PUSHED_VALUES = 128
+_DAY = "key_day"
 
 
 @contextmanager
@@ -40,8 +41,10 @@ class UpsertTable:
     """One row per key: the one with the greatest `newest_by`, by default the last one written.
 
     A batch writes only its own rows. Every `merge_width` folders of one size are folded into
-    one, so a row is rewritten, and a reader opens folders, only logarithmically often. Files are
-    sorted by key; lead the key with a time, and a batch's lookups skip all other times.
+    one, so a row is rewritten, and a reader opens folders, only logarithmically often.
+
+    The first key column of a `dated` table is a valid time, date or month as text. Its folders
+    are partitioned by that day, and a batch's lookups open only the days that it touches.
     """
 
     def __init__(
@@ -52,35 +55,29 @@ class UpsertTable:
         keys: Sequence[str],
         newest_by: str = _BATCH,
         merge_width: int = MERGE_WIDTH,
+        dated: bool = False,
     ):
         self.columns, self.keys = schema.names, list(keys)
         self._spark, self._path = spark, path
         self._schema = record(schema, **{_BATCH: LONG})
-        self._newest_by, self._merge_width = newest_by, merge_width
+        self._newest_by, self._merge_width, self._dated = newest_by, merge_width, dated
         self._versions = Versions(spark, path)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
+    def read(self, before: int | None = None, days: Sequence[str] | None = None) -> DataFrame:
+        """The table, or some days of a dated one, as it is now or as it was before a batch."""
         folders = self._folders(before)
-        rows = self._scan(folders)
+        rows = self._scan(folders, days)
         return (self._newest(rows) if len(folders) > 1 else rows).drop(_BATCH)
 
-    def read_near(self, values: DataFrame, test: Callable[[Any], Column], before: int) -> DataFrame:
-        """At least the rows held before a batch that pass `test` for one of a column's `values`.
-
-        A few values become a filter on the scan. With many, the whole table is returned.
-        """
-        stored = self.read(before)
-        few = values.distinct().take(_MOST_PUSHED_VALUES + 1) if before else []
-        if len(few) > _MOST_PUSHED_VALUES:
-            return stored
-        # Parquet prunes by each of these terms, but by a long IN list only through its extremes.
-        return stored.where(any_of(test(value) for (value,) in few))
+    def on_days_of(self, rows: DataFrame, before: int) -> DataFrame:
+        """What a dated table held before a batch, on the days in the first key column of `rows`."""
+        # One value per calendar day.
+        days = rows.select(self._day()).distinct().collect() if before else []
+        return self.read(before, [day for (day,) in days])
 
     def matching(self, rows: DataFrame, before: int) -> DataFrame:
         """What the table held under the keys of `rows` before a batch."""
-        leading = F.col(self.keys[0])
-        stored = self.read_near(rows.select(leading), lambda value: leading == value, before)
+        stored = self.on_days_of(rows, before) if self._dated else self.read(before)
         return stored.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def has_batch(self, batch_id: int) -> bool:
@@ -113,18 +110,30 @@ class UpsertTable:
         rows = rows.to(self._schema)
         if absorbed:
             rows = self._newest(self._scan(absorbed).union(rows).repartitionByRange(*self.keys))
-        name = f"{batch_id}-{uuid.uuid4().hex}"
-        rows.sortWithinPartitions(*self.keys).write.parquet(f"{self._path}/{name}")
+        partitions = [_DAY] if self._dated else []
+        if self._dated:
+            rows = rows.withColumn(_DAY, self._day())
+            rows = rows if absorbed else rows.hint("rebalance", _DAY)
+        name = f"write={batch_id}-{uuid.uuid4().hex}"
+        in_order = rows.sortWithinPartitions(*partitions, *self.keys)
+        in_order.write.partitionBy(partitions).parquet(f"{self._path}/{name}")
         self._versions.publish(batch_id, [*kept, {"name": name, "batches": batches}])
 
     def _folders(self, before: int | None) -> list[dict]:
         return self._versions.before(before) or []
 
-    def _scan(self, folders: list[dict]) -> DataFrame:
-        if not folders:
-            return empty_table(self._spark, self._schema)
+    def _scan(self, folders: list[dict], days: Sequence[str] | None = None) -> DataFrame:
         paths = [f"{self._path}/{folder['name']}" for folder in folders]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        if days is not None:
+            wanted = (f"{path}/{_DAY}={day}" for path in paths for day in days)
+            paths = list(filter(Files(self._spark, self._path).exists, wanted))
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(record(self._schema, write=TEXT))
+        return reader.option("basePath", self._path).parquet(*paths).select(*self._schema.names)
+
+    def _day(self) -> Column:
+        return F.coalesce(non_empty(time_label(self.keys[0], "day")), F.lit("none"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, F.desc(self._newest_by))

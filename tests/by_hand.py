@@ -2,6 +2,7 @@
 
 import ast
 import json
+import re
 import warnings
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date, datetime
@@ -11,6 +12,8 @@ from typing import Any
 from calltrail.schema import DATE_COLUMNS, PUBLISHED_COLUMNS, TOKEN_COLUMNS
 from tests.support import unwrapped
 
+LOG_KEY = r"logs/year=(202[6-9]|2030)/month=(0[1-9]|1[0-2])/day=(0[1-9]|[12]\d|3[01])/[^/]+"
+
 
 def literal(text: str | None, kind: type) -> Any:
     try:
@@ -167,3 +170,29 @@ def published_feed(changes: Iterable[dict]) -> list[dict]:
 
 def only(rows: Iterable[dict], *columns: str) -> list[dict]:
     return [{name: row[name] for name in columns} for row in rows]
+
+
+def parsed_line(text):
+    """The published fields of a good line, None for a bad one."""
+    fields = json_object(text)
+    if fields is None:
+        return None
+    checks = {
+        **dict.fromkeys(TOKEN_COLUMNS, lambda v: type(v) is int and abs(v) < 2**63),
+        "message_count": lambda v: type(v) is int and abs(v) < 2**31,
+        "has_tool_calls": lambda v: type(v) is bool,
+        "tool_names": lambda v: type(v) is list and all(isinstance(n, str | None) for n in v),
+    }
+    if not all(fields.get(name) is None or fits(fields[name]) for name, fits in checks.items()):
+        return None
+    texts = {name: as_text(fields.get(name)) for name in PUBLISHED_COLUMNS}
+    return texts | {name: fields.get(name) for name in checks}
+
+
+def log_files(objects: Iterable[dict]) -> Iterable[tuple[dict, dict, dict]]:
+    """Each log file with its folder and its parsed lines by number."""
+    for file in objects:
+        if folder := re.fullmatch(LOG_KEY, file["object_key"]):
+            numbered = enumerate(file["body"].split("\n"), 1)
+            lines = {n: parsed_line(text) for n, text in numbered if text.strip(" \t\r")}
+            yield file, dict(zip(DATE_COLUMNS, folder.groups(), strict=True)), lines

@@ -7,6 +7,7 @@ import pytest
 
 from calltrail.cli import main
 from calltrail.plans import all_plans
+from calltrail.streaming.archive import CallArchive
 from tests.support import at, change, write_tables
 
 
@@ -20,7 +21,7 @@ def run(spark, capsys):
     return run_command
 
 
-def test_publish_then_page_then_look_up(run, tmp_path):
+def test_publish_then_page_then_look_up(spark, run, tmp_path):
     changes = [change(seq, startTime=at(seq), usage=f"total_tokens={seq}") for seq in range(3)]
     early = write_tables(tmp_path / "early", call_changes=changes[:2]) + "/call_changes.parquet"
     late = write_tables(tmp_path / "late", call_changes=changes[2:]) + "/call_changes.parquet"
@@ -38,6 +39,12 @@ def test_publish_then_page_then_look_up(run, tmp_path):
     assert json.loads(run("record", bucket, "nobody", status=1)) == {"record": None}
     counting = "SELECT count(*) AS n FROM audit_logs WHERE year = '2026' AND month = '04'"
     assert "|3  |" in run("sql", bucket, counting)
+    many = "SELECT explode(sequence(1, 100)) FROM audit_logs"
+    run("sql", bucket, many, "--output", tmp_path / "all")
+    assert spark.read.parquet(f"{tmp_path}/all").count() == 300
+
+    run("archive", bucket, tmp_path / "archive", tmp_path / "archived", "--catch-up")
+    assert CallArchive(spark, f"{tmp_path}/archive").read().count() == 3
 
 
 def test_every_plan_says_what_it_is_for_and_is_in_the_readme():

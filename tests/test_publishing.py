@@ -10,7 +10,7 @@ import pytest
 from calltrail.jobs.ingest import IngestCounts, count_written_lines, ingest
 from calltrail.plans import live, publishing, searches
 from calltrail.schema import DATE_COLUMNS, LIST_COLUMNS, PUBLISHED_COLUMNS
-from calltrail.sources.bucket import read_errors, read_logs
+from calltrail.sources.bucket import read_errors, read_published
 from calltrail.sources.feed import read_changes
 from tests import by_hand
 from tests.by_hand import only
@@ -173,9 +173,8 @@ def test_deliveries_in_the_stores_own_form(spark, tmp_path):
     source, bucket = tmp_path / "feed.json", str(tmp_path / "bucket")
     source.write_text(json.dumps({"Records": records}))
     assert ingest(spark, str(source), bucket, "deliveries") == IngestCounts(2, 1)
-    day = 86_400_000_000
-    logged = read_logs(spark, bucket).select("id", "log_seq", "total_tokens")
-    assert sorted(map(tuple, logged.collect())) == [("a", day, 3), ("b", day + 1, 0)]
+    logged = read_published(spark, bucket).select("id", "sequence_number", "total_tokens")
+    assert sorted(map(tuple, logged.collect())) == [("a", "7", 3), ("b", "9" * 25, 0)]
     assert read_errors(spark, bucket).select(*DATE_COLUMNS).first() == ("1970", "01", "02")
 
 

@@ -1,6 +1,7 @@
 """What lets the jobs grow: narrow scans, single parses, split hot keys, shared storage."""
 
 import io
+import json
 import re
 from collections import Counter
 from contextlib import redirect_stdout
@@ -10,13 +11,15 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from calltrail.jobs import search_batch
 from calltrail.operators.joins import with_group_aggregates
 from calltrail.operators.latest import one_per_key
 from calltrail.plans import all_plans
-from calltrail.schema import LONG, record
+from calltrail.schema import LONG, TEXT, record
 from calltrail.session import temporary_settings
-from calltrail.sources.workspace import new_run_folder, shared_folder
+from calltrail.sources.workspace import Scratch, new_run_folder, shared_folder
 from calltrail.streaming.upserts import UpsertTable
+from tests.support import at, log_line, write_tables
 
 
 def explained(frame):
@@ -90,15 +93,34 @@ def test_a_hot_group_is_split_over_tasks_to_get_its_aggregates(spark, scattered)
     assert max(Counter(row.task for row in hot).values()) < len(hot) / 3
 
 
-def test_a_batch_looks_up_only_its_own_hours(spark, tmp_path):
-    schema = record(hour=LONG, id=LONG)
-    stored = UpsertTable(spark, str(tmp_path), schema, ["hour", "id"])
-    stored.upsert(spark.createDataFrame([(n, n) for n in range(300)], schema), 0)
+def test_a_batch_opens_only_the_files_of_its_own_days(spark, tmp_path):
+    schema = record(start_time=TEXT, id=LONG)
+    hours = [(at(3600 * hour), hour) for hour in range(1000)]
+    stored = UpsertTable(spark, str(tmp_path), schema, schema.names, dated=True)
+    stored.upsert(spark.createDataFrame(hours, schema), 0)
 
-    few = stored.matching(spark.createDataFrame([(7, 7), (7, 8)], schema), before=1)
-    assert "EqualTo(hour,7)" in explained(few)
-    assert few.collect() == [(7, 7)]
-    assert stored.matching(stored.read(), before=1).count() == 300
+    batch = [*hours[100:300], hours[900]]
+    found = stored.matching(spark.createDataFrame([*batch, (at(-1e6), 0)], schema), before=1)
+    assert sorted(found.collect()) == batch
+    opened = {Path(file).parent.name for file in found.inputFiles()}
+    assert opened == {f"key_day={start[:10]}" for start, _ in batch}
+
+
+def test_many_searches_read_only_their_months_and_pair_up_few_rows(spark, tmp_path, monkeypatch):
+    lines = [log_line(n, start_time=at(600 * n), session_id=f"s{n // 10}") for n in range(6000)]
+    dates = {"start_date": "2026-04-12", "end_date": "2026-04-30"}
+    bodies = [dates | {"page_size": size} for size in range(1, 21)]
+    bodies += [dates | {"session_id": f"s{n}"} for n in range(100)]
+    requests = [{"request_id": n, "body": json.dumps(body)} for n, body in enumerate(bodies)]
+    data = write_tables(tmp_path, audit_logs=lines, search_requests=requests)
+
+    joins, join = [], search_batch._candidates
+    monkeypatch.setattr(search_batch, "_candidates", lambda *a: joins.append(join(*a)) or joins[-1])
+    counting = plan_of(spark, data, "search_match_counts")
+    plan_of(spark, data, "answer_search_requests")
+    assert "LessThanOrEqual(month,04)" in re.search("PushedFilters: .*", counting)[0]
+    # April's rows against all requests would be 355,000 pairs.
+    assert sum(pairs.count() for pairs in joins) < len(lines)
 
 
 def session_like(master, checkpoint_dir):
@@ -115,3 +137,12 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_like("yarn", None))
     assert Path(shared_folder(session_like("local[2]", None))).is_dir()
+
+
+def test_scratch_tables_go_with_their_job_and_take_nothing_else(spark):
+    with Scratch(spark) as longer_job:
+        kept = longer_job.table(spark.range(3))
+        with pytest.raises(OSError), Scratch(spark) as failing_job:
+            file = Path(failing_job.table(kept).inputFiles()[0].removeprefix("file:"))
+            raise OSError("failure staged by the test")
+        assert not file.parent.exists() and kept.count() == 3

@@ -11,6 +11,7 @@ from calltrail.functions.display import as_text_cells
 from calltrail.jobs import search_batch
 from calltrail.jobs.search import export_address, export_pages, get_record, run_search, search
 from calltrail.jobs.search_request import InvalidRequest, SearchRequest
+from calltrail.reports.log_state import blind_spots
 from calltrail.schema import LIST_COLUMNS
 from calltrail.sources.bucket import LOGS, append_lines, read_logs
 from calltrail.sources.results import read_result
@@ -64,6 +65,22 @@ def test_one_request_and_a_table_of_requests_are_judged_alike(spark, data_dir):
         assert status_of(row.body) == row.status, row.body
 
 
+def test_no_body_can_close_its_own_envelope(spark):
+    opening = '{"start_date": "2026-04-01", "end_date": "2026-04-02"'
+    statuses = {
+        opening + '}],"closed":true} junk': "bad_body",
+        opening + '}],"seal":0} junk': "bad_body",
+        opening + '}],"other":[1': "bad_body",
+        '{}],"values":[' + opening + "}": "bad_body",
+        opening + ',"has_tool_calls":{"a":1,"a":2}}': "ok",
+        opening + ',"model":{"a":1,"a":2}}': "bad_value",
+        opening + ',"x":NaN}': "bad_body",
+    }
+    requests = table(spark, "search_requests", [{"body": body} for body in statuses])
+    checked = search_batch.validate_requests(requests).select("body", "status")
+    assert dict(checked.collect()) == statuses == {body: status_of(body) for body in statuses}
+
+
 def test_a_table_of_requests_is_answered_like_single_ones(spark, awkward_dir, tmp_path):
     requests, logs = read_tables(spark, awkward_dir, "search_requests", "audit_logs")
     pages = search_batch.answer_requests(requests, logs, str(tmp_path)).drop("log_seq")
@@ -193,3 +210,18 @@ def test_exported_records_survive_unchanged(spark, tmp_path):
     logs = table(spark, "audit_logs", [line, log_line(2)])
     del line["written_at"]
     assert_same_rows(export_address(logs, "::1", f"{tmp_path}/export"), [line])
+
+
+def test_blind_spots_are_the_lines_that_a_search_for_their_day_misses(spark):
+    lines = [
+        log_line(1),
+        log_line(2, day="09"),
+        log_line(3, start_time="1970-01-01 00:00:05"),
+        log_line(4, month="03"),
+        log_line(5, start_time="None", year="2026", month="04", day="10"),
+    ]
+    logs = table(spark, "audit_logs", lines)
+    days = [SearchRequest("2026-04-10", "2026-04-11"), SearchRequest("1970-01-01", "1970-01-02")]
+    assert [found_ids(logs, day) for day in days] == [["call-1", "call-2"], ["call-3"]]
+    missed = [("2026", "03", "other_month", 1, 4), ("2026", "04", "undated", 1, 5)]
+    assert sorted(blind_spots(logs).collect()) == missed

@@ -1,7 +1,6 @@
 """The jobs that keep the store, the bucket and the log in order, and what they write."""
 
 import json
-import re
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta, timezone
 
@@ -11,44 +10,24 @@ from pyspark.errors import AnalysisException
 from calltrail.jobs import maintenance, recovery, store
 from calltrail.jobs.current_calls import CurrentCalls
 from calltrail.jobs.ingest import publish
+from calltrail.jobs.log_files import compact
 from calltrail.plans import upkeep
-from calltrail.schema import DATE_COLUMNS, LIST_COLUMNS, PUBLISHED_COLUMNS, TOKEN_COLUMNS
-from calltrail.sources.bucket import read_errors, read_logs, read_objects
+from calltrail.schema import DATE_COLUMNS, LIST_COLUMNS
+from calltrail.sources.bucket import read_errors, read_log_objects, read_logs
 from calltrail.sources.tables import read_table, read_tables
 from tests import by_hand
 from tests.by_hand import only
 from tests.support import assert_same_rows, at, change, log_line, rows_of, stored_rows, table
 
-LOG_KEY = r"logs/year=(202[6-9]|2030)/month=(0[1-9]|1[0-2])/day=(0[1-9]|[12]\d|3[01])/[^/]+"
-
 
 def call_key(row):
     return row["id"], row["start_time"]
 
 
-def parsed_line(text):
-    """The published fields of a good line, None for a bad one."""
-    fields = by_hand.json_object(text)
-    if fields is None:
-        return None
-    checks = {
-        **dict.fromkeys(TOKEN_COLUMNS, lambda v: type(v) is int and abs(v) < 2**63),
-        "message_count": lambda v: type(v) is int and abs(v) < 2**31,
-        "has_tool_calls": lambda v: type(v) is bool,
-        "tool_names": lambda v: type(v) is list and all(isinstance(n, str | None) for n in v),
-    }
-    if not all(fields.get(name) is None or fits(fields[name]) for name, fits in checks.items()):
-        return None
-    texts = {name: by_hand.as_text(fields.get(name)) for name in PUBLISHED_COLUMNS}
-    return texts | {name: fields.get(name) for name in checks}
-
-
 def log_files(data_dir):
     """Each log file's key, folder and parsed lines."""
-    for file in stored_rows(data_dir, "bucket_objects"):
-        if folder := re.fullmatch(LOG_KEY, file["object_key"]):
-            lines = [parsed_line(text) for text in file["body"].split("\n") if text.strip(" \t\r")]
-            yield file["object_key"], dict(zip(DATE_COLUMNS, folder.groups(), strict=True)), lines
+    for file, folder, lines in by_hand.log_files(stored_rows(data_dir, "bucket_objects")):
+        yield file["object_key"], folder, list(lines.values())
 
 
 def test_log_files_are_read_and_bad_lines_set_aside(spark, data_dir, tmp_path):
@@ -77,17 +56,20 @@ def test_compaction_keeps_each_distinct_line_and_replaces_its_output(spark, data
         report.append(json.loads(folder) | counts)
     for _ in range(2):
         assert_same_rows(upkeep.compact_log_files(spark, data_dir, str(tmp_path)), report)
-    assert_same_rows(maintenance.compacted_log(spark, str(tmp_path)).read(), kept)
+    assert_same_rows(read_logs(spark, str(tmp_path)).drop("log_seq", "written_at"), kept)
+    assert spark.read.text(f"{tmp_path}/logs").count() == len(kept)
+    set_aside = spark.read.parquet(f"{tmp_path}/bad_lines")
+    assert set_aside.count() == sum(folder["bad_lines"] for folder in report)
 
 
 def test_a_large_folder_of_a_real_bucket_gets_several_files(spark, scattered, tmp_path):
     for batch in range(3):
         changes = [change(seq) for seq in range(batch * 20, batch * 20 + 30)]
         publish(table(spark, "call_changes", changes).coalesce(1), f"{tmp_path}/a bucket")
-    objects = read_objects(spark, f"{tmp_path}/a bucket")
-    (report,) = maintenance.compact(objects, f"{tmp_path}/out", file_bytes=1000).collect()
-    assert (report.files_before, report.good_lines, report.lines_after) == (3, 90, 70)
-    assert 1 < report.files_after <= 3
+    objects = read_log_objects(spark, f"{tmp_path}/a bucket")
+    (report,) = compact(objects, f"{tmp_path}/out", file_bytes=1000).collect()
+    assert (report.files_before, report.good_lines, report.lines_after) == (objects.count(), 90, 70)
+    assert 1 < report.files_after <= report.files_before
 
 
 def test_current_calls(spark, data_dir):
@@ -169,13 +151,9 @@ def test_backfill_publishes_what_is_missing_and_then_finds_nothing(spark, data_d
         for item in stored_rows(data_dir, "call_store")
         if all(call_key(item)) and call_key(item) not in logged
     ]
-    for _ in range(2):
-        published = upkeep.backfill_missing_logs(spark, data_dir, target=str(tmp_path))
-        assert_same_rows(published, expected)
-
-    items, logs = read_tables(spark, data_dir, "call_store", "audit_logs")
-    completed = logs.unionByName(read_logs(spark, str(tmp_path)))
-    assert recovery.backfill(items, completed, date(2026, 4, 22), str(tmp_path)) == 0
+    for news in (expected, []):
+        assert_same_rows(upkeep.backfill_missing_logs(spark, data_dir, target=str(tmp_path)), news)
+        assert_same_rows(read_logs(spark, str(tmp_path)).drop("log_seq", "written_at"), expected)
 
 
 def test_redrive_writes_each_recovered_call_once(spark, tmp_path):
