@@ -1,6 +1,5 @@
 """Word-shingle sets and their b-bit MinHash sketches, after Li and König (2010)."""
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 
