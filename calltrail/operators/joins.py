@@ -10,6 +10,9 @@ from calltrail.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 32 << 20
 
+# What a hash table spends on each row, beyond the row itself.
+_ENTRY_BYTES = 64
+
 
 def join_side(frame: DataFrame) -> DataFrame:
     """Prepare a computed frame to be joined to a wide table: broadcast only if it is small.
@@ -19,7 +22,8 @@ def join_side(frame: DataFrame) -> DataFrame:
     sort-merge join, which spills to disk and whose hot partitions adaptive execution splits.
     """
     settled = checkpoint(frame)
-    size = settled.select(F.sum(sum(map(_field_bytes, settled.schema)))).first()[0] or 0
+    row_bytes = sum(map(_field_bytes, settled.schema), F.lit(_ENTRY_BYTES))
+    size = settled.select(F.sum(row_bytes)).first()[0] or 0
     return settled.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
 
 
