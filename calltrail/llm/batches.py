@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from calltrail.llm.arrays import offsets_of
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
@@ -26,6 +26,8 @@ def slices(rows: Rows, sizes: pa.Array) -> Iterator[Rows]:
         count = int(np.clip(fitting, 1, SLICE_ROWS))
         yield rows.slice(start, count)
         start += count
+    # A worker lives on for many tasks, and Arrow's allocator would hold on to its greatest need.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
