@@ -3,11 +3,14 @@
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltrail.functions.common import or_empty
 from calltrail.operators.joins import join_side
+from calltrail.operators.latest import top_per_key
+
+_DRAWS_PER_LANE = 100
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
@@ -22,13 +25,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: i
         .dropna()
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .distinct()
-        .withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5)
     )
-    # Only draws with a chance of being among the least are ranked, however frequent their label.
-    totals = join_side(known.groupBy("label").count())
-    likely = known.join(totals, "label").where(F.col("draw") * F.col("count") <= 2 * per_label + 64)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    chosen = likely.withColumn("place", place).where(F.col("place") <= per_label)
+    # A label's quota is split over lanes, so that a frequent label is never ranked in one task.
+    draw, lanes = F.xxhash64("doc_id"), -(-per_label // _DRAWS_PER_LANE)
+    in_lanes = known.withColumn("lane", F.pmod(draw, F.lit(lanes)))
+    chosen = top_per_key(in_lanes, ["label", "lane"], [draw], per_label // lanes, "place")
     texts = docs.select("doc_id", "text").where(or_empty("text") != "")
     drawn = texts.join(join_side(chosen.select("doc_id", "label")), "doc_id")
     return drawn.select("label", "text").distinct()
