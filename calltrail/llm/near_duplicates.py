@@ -56,7 +56,9 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     """One row, with all its columns, for each group that `near_duplicate_groups` finds."""
     kept = _groups(docs, scheme).where("kept").select("doc_id", "text_hash")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    return _one_row_each(rows, kept).select("row.*")
+    # Most rows stay, so they are shuffled, once for both the removal of repeats and the join.
+    distinct = rows.dropDuplicates(kept.columns)
+    return distinct.join(kept.hint("merge"), kept.columns).select("row.*")
 
 
 def _groups(docs: DataFrame, scheme: MinHash) -> DataFrame:
@@ -71,7 +73,7 @@ def _groups(docs: DataFrame, scheme: MinHash) -> DataFrame:
         sets = scratch.table(sets.select("sketch.*"))
 
         members = scratch.table(_bucket_members(sets))
-        texts = scratch.table(_one_row_each(docs, members.select("doc_id", "text_hash").distinct()))
+        texts = scratch.table(_texts_of(members, docs))
         roots = component_roots(_links(_centres_as_probes(members), texts, scheme))
         more_links = _links(_outsiders_as_probes(members, roots), texts, scheme)
         roots = component_roots(roots.toDF("node", "parent").unionByName(more_links))
@@ -89,9 +91,10 @@ def _groups(docs: DataFrame, scheme: MinHash) -> DataFrame:
         )
 
 
-def _one_row_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Fetch wide rows by narrow keys. While the keys measure small, only the matches move."""
-    return rows.join(join_side(keys), keys.columns, "left_semi").dropDuplicates(keys.columns)
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """One text for each member. While their keys measure small, no other text is shuffled."""
+    keys = members.select("doc_id", "text_hash").distinct()
+    return docs.join(join_side(keys), keys.columns, "left_semi").dropDuplicates(keys.columns)
 
 
 def _sketch(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
