@@ -66,12 +66,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataFrame
     A null or empty text has no tokens. All rows and columns stay, repeated ones too, and an empty
     table stays empty. A column that is already named `token_ids` is replaced.
     """
-    encoder = SegmentEncoder(tokenizer.encode_segments)
-
-    def id_lists(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.encode(texts)
-        return pa.ListArray.from_arrays(offsets, ids.astype("int32"))
-
+    id_lists = partial(_id_lists, SegmentEncoder(tokenizer.encode_segments))
     return docs.withColumn("token_ids", map_texts(id_lists, text, "array<int>"))
 
 
@@ -91,6 +86,24 @@ def decode(rows: DataFrame, tokenizer: ByteBpe, token_ids: str = "token_ids") ->
     return rows.withColumn("decoded", F.arrow_udf(texts, "string")(lists))
 
 
+def round_trip(docs: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataFrame:
+    """The same as `decode` after `encode`, with one Python worker per task instead of two."""
+    encoder, labels = SegmentEncoder(tokenizer.encode_segments), tokenizer.labels()
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        lists = _id_lists(encoder, texts)
+        return pa.StructArray.from_arrays([lists, _spell(labels, lists)], ["ids", "text"])
+
+    both = map_texts(both_ways, text, "struct<ids: array<int>, text: string>")
+    parts = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.text")}
+    return docs.withColumn("token_ids", both).withColumns(parts)
+
+
+def _id_lists(encoder: SegmentEncoder, texts: pa.Array) -> pa.Array:
+    ids, offsets = encoder.encode(texts)
+    return pa.ListArray.from_arrays(offsets, ids.astype("int32"))
+
+
 def _spell(labels: pa.Array, lists: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(labels)))

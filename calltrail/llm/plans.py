@@ -58,7 +58,7 @@ def token_round_trips(
     """Each document's token count, and checksums of its ids and of the text they decode to."""
     tokenizer = bpe.ByteBpe(tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

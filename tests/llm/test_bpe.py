@@ -64,6 +64,7 @@ def test_odd_rows_survive_a_round_trip(spark, library, compiled):
     rows = sorted(bpe.decode(bpe.encode(docs, compiled), compiled).collect())
     assert [row.decoded for row in rows] == [text or "" for text in texts]
     assert [row.token_ids for row in rows] == [library.encode(text or "").ids for text in texts]
+    assert sorted(bpe.round_trip(docs, compiled).collect()) == rows
     assert bpe.decode(bpe.encode(documents(spark, []), compiled), compiled).collect() == []
 
 
