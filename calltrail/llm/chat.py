@@ -3,7 +3,8 @@
 Prefix sums place each turn on its conversation's token axis. A grid on that axis decides which
 window a turn is new in, so no step depends on the window before it, and a conversation of any
 length spreads over many tasks. A window then takes the system turn and as many of the turns just
-before it as fit. Those are context only: each assistant text is a target exactly once.
+before it as fit. Those are context only: each assistant text is a target exactly once. All of
+this is planned on token counts; the texts move only to be joined to the plan and put together.
 """
 
 from collections.abc import Callable
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import or_empty
 from calltrail.llm.chat_template import parse_turns, render_turn, unescape
+from calltrail.operators.latest import one_per_key
 from calltrail.operators.ordered import scan_in_order
 from calltrail.sources.workspace import checkpoint
 
 _MARK_TOKENS = 2
+_LAST_TURN = 2**63 - 1
+_CONTENT = ["conv_id", "turn", "role", "text_hash"]
 _NO_SPANS = "array<struct<start: int, length: int>>"
 
 
@@ -45,14 +49,21 @@ def format_windows(
     """
     if not 0 <= history < budget:
         raise ValueError("history must be from 0 to below the budget")
-    turns = checkpoint(_placed_turns(conversations, count_tokens))
-    systems = turns.where("is_system").select(
-        "conv_id", F.col("tokens").alias("system_tokens"), F.col("part").alias("system")
+    role, text = or_empty("role"), or_empty("text")
+    rows = conversations.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
+        role.alias("role"),
+        text.alias("text"),
+        F.xxhash64(text).alias("text_hash"),
     )
+    turns = checkpoint(_placed_turns(rows, count_tokens))
+    systems = turns.where("is_system")
     # On the token axis the system turn takes no space; it shrinks the room of every window.
     reserved = F.coalesce("system_tokens", F.lit(0))
     room = F.greatest(budget - reserved, F.lit(1))
-    axis = turns.join(systems.drop("system"), "conv_id", "left").withColumns(
+    sizes = systems.select("conv_id", F.col("tokens").alias("system_tokens"))
+    axis = turns.join(sizes, "conv_id", "left").withColumns(
         {
             "start": F.greatest(F.col("end") - F.col("tokens") - reserved, F.lit(0)),
             "end": F.col("end") - reserved,
@@ -60,7 +71,7 @@ def format_windows(
             "stride": room - F.least(F.lit(history), F.floor(room / 2)),
         }
     )
-    return _assemble(_window_turns(axis, _spans(axis)), systems, budget)
+    return _assemble(_window_turns(axis, _spans(axis), systems), rows, budget)
 
 
 def new_turns(windows: DataFrame) -> DataFrame:
@@ -73,27 +84,18 @@ def new_turns(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": turns, "targets": F.transform("loss_spans", target)})
 
 
-def _placed_turns(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    role, text = or_empty("role"), or_empty("text")
-    rows = conversations.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        role.alias("role"),
-        F.xxhash64(text).alias("tie"),
-        text.alias("text"),
-        (count_tokens(text) + _MARK_TOKENS).alias("tokens"),
-    )
+def _placed_turns(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each turn's `place` and the prefix sum of tokens at its `end`, without its text."""
+    tokens = count_tokens(F.col("text")) + _MARK_TOKENS
+    counted = checkpoint(rows.select(*_CONTENT, tokens.alias("tokens")))
     totals = {"end": F.col("tokens"), "so_far": F.lit(1)}
-    summed = scan_in_order(rows, ["conv_id"], ["unnumbered", "turn", "role", "tie"], totals=totals)
+    summed = scan_in_order(counted, ["conv_id"], ["turn", "role", "text_hash"], totals=totals)
     return summed.select(
-        "conv_id",
+        *_CONTENT,
         (F.col("so_far") - 1).alias("place"),
         "tokens",
         "end",
         ((F.col("so_far") == 1) & (F.col("role") == "system")).alias("is_system"),
-        (F.col("role") == "assistant").alias("is_assistant"),
-        render_turn(F.col("role"), F.col("text")).alias("part"),
     )
 
 
@@ -114,7 +116,7 @@ def _spans(axis: DataFrame) -> DataFrame:
     )
 
 
-def _window_turns(axis: DataFrame, spans: DataFrame) -> DataFrame:
+def _window_turns(axis: DataFrame, spans: DataFrame, systems: DataFrame) -> DataFrame:
     """Each turn once for every window that shows it, by a join on the stretch it starts in."""
 
     def stretch(position: str) -> Column:
@@ -123,18 +125,14 @@ def _window_turns(axis: DataFrame, spans: DataFrame) -> DataFrame:
     stretches = F.explode(F.sequence(stretch("since"), stretch("last_start"))).alias("stretch")
     windows = spans.select("conv_id", "first_turn", "last_turn", "since", stretches)
     is_shown = (F.col("start") >= F.col("since")) & (F.col("place") <= F.col("last_turn"))
-    return (
-        axis.withColumn("stretch", stretch("start"))
-        .join(windows, ["conv_id", "stretch"])
-        .where(is_shown & (~F.col("is_system") | (F.col("first_turn") == 0)))
-    )
-
+    others = axis.where(~F.col("is_system")).withColumn("stretch", stretch("start"))
+    shown = others.join(windows, ["conv_id", "stretch"]).where(is_shown)
+    retained = spans.select("conv_id", "first_turn").join(systems, "conv_id")
+    columns = [*_CONTENT, "first_turn", "place", "tokens"]
+    return shown.select(*columns).union(retained.select(*columns))
 
-def _assemble(window_turns: DataFrame, systems: DataFrame, budget: int) -> DataFrame:
-    def entry(place: Column, is_target: Column, part: str) -> Column:
-        fields = {"place": place, "is_target": is_target, "part": F.col(part)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+def _assemble(window_turns: DataFrame, rows: DataFrame, budget: int) -> DataFrame:
     def spelled(turn: Column) -> Column:
         return F.concat(*(turn["part"][name] for name in ("opener", "body", "closer")))
 
@@ -146,23 +144,21 @@ def _assemble(window_turns: DataFrame, systems: DataFrame, budget: int) -> DataF
         return F.struct(length.alias("length"), spans.otherwise(state["spans"]).alias("spans"))
 
     is_new = F.col("place") >= F.col("first_turn")
-    own = entry(F.col("place"), is_new & F.col("is_assistant"), "part")
-    windows = window_turns.groupBy("conv_id", "first_turn").agg(
-        F.sort_array(F.collect_list(own)).alias("turns"),
-        F.count_if(~is_new).alias("n_repeated"),
-        F.sum("tokens").alias("n_tokens"),
+    turn = F.struct(
+        "place",
+        (is_new & (F.col("role") == "assistant")).alias("is_target"),
+        render_turn(F.col("role"), F.col("text")).alias("part"),
     )
-    lacks_system = F.col("system").isNotNull() & (F.col("first_turn") > 0)
-    system = entry(F.lit(0).cast("long"), F.lit(False), "system")
-    retained = {
-        "turns": F.array_prepend("turns", system),
-        "n_repeated": F.col("n_repeated") + 1,
-        "n_tokens": F.col("n_tokens") + F.col("system_tokens"),
-    }
+    texts = one_per_key(rows, _CONTENT)
     nothing_yet = F.struct(F.lit(0).alias("length"), F.array().cast(_NO_SPANS).alias("spans"))
     return (
-        windows.join(systems, "conv_id", "left")
-        .withColumns({n: F.when(lacks_system, v).otherwise(F.col(n)) for n, v in retained.items()})
+        window_turns.join(texts, _CONTENT)
+        .groupBy("conv_id", "first_turn")
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.count_if(~is_new).alias("n_repeated"),
+            F.sum("tokens").alias("n_tokens"),
+        )
         .select(
             *("conv_id", "first_turn", "n_repeated", "n_tokens"),
             (F.col("n_tokens") > budget).alias("over_budget"),
