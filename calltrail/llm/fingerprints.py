@@ -51,7 +51,7 @@ def merge(left: ColumnOrName, right: ColumnOrName, k: int = SKETCH_SIZE) -> Colu
 def merge_groups(sketches: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) -> DataFrame:
     """Merge the column `sketch` per group, such as the parts of a book or the pages of a site.
 
-    Each task reduces its own rows to k hashes per group, so a hot group is as cheap as any.
+    Hashes are dealt out by value and cut to k per task, so no task gathers a hot group.
     """
     hashes = sketches.select(*keys, F.explode_outer("sketch").alias("sketch"))
     # Spark applies a limit on a rank on both sides of the shuffle.
