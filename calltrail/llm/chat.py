@@ -4,7 +4,8 @@ Prefix sums place each turn on its conversation's token axis. A grid on that axi
 window a turn is new in, so no step depends on the window before it, and a conversation of any
 length spreads over many tasks. A window then takes the system turn and as many of the turns just
 before it as fit. Those are context only: each assistant text is a target exactly once. All of
-this is planned on token counts; the texts move only to be joined to the plan and put together.
+this is planned on token counts. A text has to meet the plan only if its conversation has several
+windows; the others move once, to be put together.
 """
 
 from collections.abc import Callable
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import or_empty
 from calltrail.llm.chat_template import parse_turns, render_turn, unescape
+from calltrail.operators.joins import join_side
 from calltrail.operators.latest import one_per_key
 from calltrail.operators.ordered import scan_in_order
 from calltrail.sources.workspace import checkpoint
 
 _MARK_TOKENS = 2
 _LAST_TURN = 2**63 - 1
-_CONTENT = ["conv_id", "turn", "role", "text_hash"]
+_ORDER = ["turn", "role", "text_hash"]
+_CONTENT = ["conv_id", *_ORDER]
 _NO_SPANS = "array<struct<start: int, length: int>>"
 
 
@@ -39,8 +42,9 @@ def format_windows(
 
     A window repeats a leading system turn and up to `history` tokens of whole earlier turns. It
     has `conv_id`, `first_turn` (the place of its first new turn, from 0), `n_repeated` (turns
-    before that one), `n_tokens`, `over_budget`, `text` and `loss_spans`, the `start` (from 0) and
-    `length` in code points of each new assistant text.
+    before that one), `n_tokens`, `over_budget`, `is_whole` (its conversation has no other window),
+    `text` and `loss_spans`, the `start` (from 0) and `length` in code points of each new assistant
+    text.
 
     No turn is ever cut: one that is too long gets a window that is flagged `over_budget`. A null
     role or text is ''. Null turn numbers come last, ties are ordered by role and a hash of the
@@ -71,7 +75,10 @@ def format_windows(
             "stride": room - F.least(F.lit(history), F.floor(room / 2)),
         }
     )
-    return _assemble(_window_turns(axis, _spans(axis), systems), rows, budget)
+    spans = checkpoint(_spans(axis))
+    split = join_side(spans.where(F.col("first_turn") > 0).select("conv_id").distinct())
+    plan = _window_turns(*(part.join(split, "conv_id", "semi") for part in (axis, spans, systems)))
+    return _assemble(_window_texts(rows, plan, split), spans, budget)
 
 
 def new_turns(windows: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def _placed_turns(rows: DataFrame, count_tokens: Callable[[Column], Column]) ->
     tokens = count_tokens(F.col("text")) + _MARK_TOKENS
     counted = checkpoint(rows.select(*_CONTENT, tokens.alias("tokens")))
     totals = {"end": F.col("tokens"), "so_far": F.lit(1)}
-    summed = scan_in_order(counted, ["conv_id"], ["turn", "role", "text_hash"], totals=totals)
+    summed = scan_in_order(counted, ["conv_id"], _ORDER, totals=totals)
     return summed.select(
         *_CONTENT,
         (F.col("so_far") - 1).alias("place"),
@@ -113,6 +120,7 @@ def _spans(axis: DataFrame) -> DataFrame:
         F.max("place").alias("last_turn"),
         F.least(earliest, F.min(start)).alias("since"),
         F.max(start).alias("last_start"),
+        F.sum("tokens").alias("new_tokens"),
     )
 
 
@@ -132,7 +140,23 @@ def _window_turns(axis: DataFrame, spans: DataFrame, systems: DataFrame) -> Data
     return shown.select(*columns).union(retained.select(*columns))
 
 
-def _assemble(window_turns: DataFrame, rows: DataFrame, budget: int) -> DataFrame:
+def _window_texts(rows: DataFrame, plan: DataFrame, split: DataFrame) -> DataFrame:
+    """Each text under each of its windows: those of `plan` if it is `split`, else the only one."""
+    is_new = F.col("place") >= F.col("first_turn")
+    texts = one_per_key(rows.join(split, "conv_id", "semi"), _CONTENT)
+    planned = plan.join(texts, _CONTENT).select(
+        *rows.columns,
+        "first_turn",
+        is_new.alias("is_new"),
+        F.when(is_new, 0).otherwise(F.col("tokens")).alias("repeated_tokens"),
+        F.lit(False).alias("is_whole"),
+    )
+    only_window = {"first_turn": 0, "is_new": True, "repeated_tokens": 0, "is_whole": True}
+    whole = rows.join(split, "conv_id", "anti")
+    return planned.unionByName(whole.withColumns({k: F.lit(v) for k, v in only_window.items()}))
+
+
+def _assemble(window_texts: DataFrame, spans: DataFrame, budget: int) -> DataFrame:
     def spelled(turn: Column) -> Column:
         return F.concat(*(turn["part"][name] for name in ("opener", "body", "closer")))
 
@@ -143,25 +167,29 @@ def _assemble(window_turns: DataFrame, rows: DataFrame, budget: int) -> DataFram
         length = state["length"] + F.length(spelled(turn))
         return F.struct(length.alias("length"), spans.otherwise(state["spans"]).alias("spans"))
 
-    is_new = F.col("place") >= F.col("first_turn")
+    is_new, window = F.col("is_new"), ["conv_id", "first_turn"]
     turn = F.struct(
-        "place",
+        *_ORDER,
+        is_new,
         (is_new & (F.col("role") == "assistant")).alias("is_target"),
         render_turn(F.col("role"), F.col("text")).alias("part"),
     )
-    texts = one_per_key(rows, _CONTENT)
     nothing_yet = F.struct(F.lit(0).alias("length"), F.array().cast(_NO_SPANS).alias("spans"))
     return (
-        window_turns.join(texts, _CONTENT)
-        .groupBy("conv_id", "first_turn")
+        window_texts.repartition(*window)
+        .groupBy(*window)
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.count_if(~is_new).alias("n_repeated"),
-            F.sum("tokens").alias("n_tokens"),
+            F.sum("repeated_tokens").alias("repeated_tokens"),
+            F.every("is_whole").alias("is_whole"),
         )
+        .join(spans.select(*window, "new_tokens"), window)
+        .withColumn("n_tokens", F.col("new_tokens") + F.col("repeated_tokens"))
         .select(
             *("conv_id", "first_turn", "n_repeated", "n_tokens"),
             (F.col("n_tokens") > budget).alias("over_budget"),
+            "is_whole",
             F.array_join(F.transform("turns", spelled), "").alias("text"),
             F.aggregate("turns", nothing_yet, note_span)["spans"].alias("loss_spans"),
         )
