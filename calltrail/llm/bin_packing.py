@@ -119,7 +119,12 @@ def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int)
 def _substitute(
     empty: Bins, configuration: list[int], by_size: dict[int, deque[tuple[int, int]]]
 ) -> list[Bins]:
-    """Give each place in equal bins an actual item of the group that it was planned for."""
+    """Give the places in equal bins actual items of the groups that they were planned for.
+
+    The smallest of several places is left to best fit, which gives it the longest item that the
+    bin really has room for. That uses the space gained back from rounding, which is mostly too
+    little for any small item.
+    """
 
     def place_one(run: Bins, members: deque[tuple[int, int]]) -> Iterator[Bins]:
         wanted = run.count
@@ -133,7 +138,7 @@ def _substitute(
             yield run._replace(count=wanted)
 
     runs = [empty]
-    for size in configuration:
+    for size in configuration[:-1] or configuration:
         runs = [part for run in runs for part in place_one(run, by_size[size])]
     return [run for run in runs if run.contents]
 

@@ -76,6 +76,13 @@ def test_configurations_beat_best_fit_on_its_worst_case():
     assert bin_count(plan_bins(histogram, 1000, groups=5, small_share=0.2)) == 900
 
 
+def test_the_space_lost_to_rounding_is_used_again():
+    lengths = np.random.default_rng(0).lognormal(6.5, 0.7, 50_000).astype(int).clip(40, 2048)
+    histogram = Counter(lengths.tolist())
+    unrounded = bin_count(best_fit([], histogram, 2048))
+    assert bin_count(plan_bins(histogram, 2048, groups=256, small_share=0.25)) <= 1.001 * unrounded
+
+
 def test_odd_rows_are_cut_packed_and_assembled(spark, scattered, vocabulary):
     rng = random.Random(18)
     tricky = ["".join(rng.choices(TRICKY_PIECES, k=rng.randint(1, 40))) for _ in range(400)]
