@@ -47,24 +47,32 @@ def redrive(
     unidentified = lines.where(F.col("id").isNull()).drop("id")
     unidentified.write.parquet(f"{target}/unidentified/{uuid.uuid4().hex}")
 
-    errors = checkpoint(
-        lines.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count("*").alias("error_lines"), F.min("written_at").alias("first_error_at"))
-    )
-    stored = checkpoint(store.select(*_KEY).join(errors, "id", "left_semi"))
-    recovered = join_side(_unlogged_keys(stored, logs))
-    _publish(store, recovered, run_date, target)
-
+    errors = lines.where(F.col("id").isNotNull()).select("id", "written_at")
+    stored = checkpoint(store.select(*_KEY).join(errors.select("id").distinct(), "id", "left_semi"))
+    recovered = _publish(store, join_side(_unlogged_keys(stored, logs)), run_date, target)
+    return _redrive_outcomes(errors, stored, recovered)
+
+
+def _redrive_outcomes(errors: DataFrame, stored: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Count each id's error lines, stored items and recovered calls, in one aggregation."""
+    kind = F.col("kind")
+    rows = errors.withColumn("kind", F.lit("error"))
+    for name, found in {"stored": stored, "recovered": recovered}.items():
+        tagged = found.select("id", F.lit(name).alias("kind"))
+        rows = rows.unionByName(tagged, allowMissingColumns=True)
     outcome = (
         F.when(F.col("store_items") == 0, "lost")
         .when(F.col("recovered") > 0, "recovered")
         .otherwise("nothing_to_do")
     )
     return (
-        errors.join(stored.groupBy("id").agg(F.count("*").alias("store_items")), "id", "left")
-        .join(recovered.groupBy("id").agg(F.count("*").alias("recovered")), "id", "left")
-        .fillna(0)
+        rows.groupBy("id")
+        .agg(
+            F.count_if(kind == "error").alias("error_lines"),
+            F.min("written_at").alias("first_error_at"),
+            F.count_if(kind == "stored").alias("store_items"),
+            F.count_if(kind == "recovered").alias("recovered"),
+        )
         .withColumn("outcome", outcome)
     )
 
