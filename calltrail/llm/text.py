@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from xxhash import xxh3_64_intdigest
 
-from calltrail.llm.arrays import offsets_of
+from calltrail.llm.arrays import offsets_of, owners, sorted_distinct
 
 
 class Words(NamedTuple):
@@ -22,6 +22,12 @@ class Words(NamedTuple):
     def vocabulary_hashes(self) -> np.ndarray:
         return np.fromiter(map(xxh3_64_intdigest, as_bytes(self.vocabulary)), np.uint64)
 
+    def once_per_text(self) -> "Words":
+        """Each text's distinct words, in the order of the vocabulary."""
+        pairs = sorted_distinct(owners(self.offsets) << 32 | self.ids)
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(self.offsets)))
+        return Words(self.vocabulary, pairs & 0xFFFFFFFF, offsets)
+
 
 def split_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A-Z in lower case. A null text has no words."""

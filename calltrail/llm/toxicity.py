@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltrail.llm import arrays
@@ -31,8 +31,11 @@ _STEM_LENGTHS = range(3, 9)
 # How many times more frequent in toxic text a stem must be.
 _LEAST_LIFT = 4
 
-# What a unit of weight costs. A cue from few texts may be chance, and costs more.
-_WEIGHT_PENALTY, _RARITY_PENALTY = 0.1, 3.0
+# The log-likelihood ratio that a stem must reach. Chance gives that to about one in a million.
+_LEAST_EVIDENCE = 12
+
+# What a squared weight costs, and a unit of bias.
+_WEIGHT_PENALTY, _BIAS_PENALTY = 0.01, 0.1
 
 _HITS = "label int, positions binary, cues binary"
 
@@ -82,10 +85,9 @@ def fit_toxicity(
     binary = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     sample = restore_texts(labelled_sample(docs, binary, "toxic", per_label), characters)
     sample = checkpoint(sample.select("label", F.col("restored").alias("text")))
-    support = _candidate_cues(sample, max_cues)
-    cues = list(support)
+    cues = _candidate_cues(sample, max_cues)
     found = sample.mapInArrow(partial(_list_hits, cues), _HITS).toArrow()
-    weights, bias = _fit_weights(found, np.array(list(support.values())))
+    weights, bias = _fit_weights(found, len(cues))
     used = np.flatnonzero(weights)
     return ToxicityModel(characters, [cues[place] for place in used], weights[used], bias)
 
@@ -139,7 +141,8 @@ def _find_hits(cues: list[str], texts: pa.Array) -> _Hits:
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        words = split_words(rows["text"])
+        # A text that repeats a word is still a single witness for it.
+        words = split_words(rows["text"]).once_per_text()
         stems, origins = _stems(words)
         stems = stems.dictionary_encode()
         tokens, matches = _occurrences(words, origins)
@@ -156,21 +159,34 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidate_cues(sample: DataFrame, count: int) -> dict[str, int]:
-    """The most telling stems, each with the number of toxic texts that have it."""
+def _evidence(toxic: Column, clean: Column, toxic_share: float) -> Column:
+    """The log-likelihood ratio of two counts against a split in proportion to the text."""
+
+    def term(seen: Column, share: float) -> Column:
+        return seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * share))
+
+    return term(toxic, toxic_share) + term(clean, 1 - toxic_share)
+
+
+def _candidate_cues(sample: DataFrame, count: int) -> list[str]:
+    """The stems that toxic texts favour beyond chance, the most telling first."""
     sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())
-    lift = F.sum("toxic") / (F.sum("clean") + 1) * ((sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1))
+    clean_size, toxic_size = sizes.get(0, 0) + 1, sizes.get(1, 0) + 1
+    toxic, clean = F.col("toxic"), F.col("clean")
+    lift = toxic / (clean + 1) * (clean_size / toxic_size)
+    evidence = _evidence(toxic, clean, toxic_size / (toxic_size + clean_size))
     ranked = (
         sample.mapInArrow(_count_stems, "stem string, toxic_texts long, toxic long, clean long")
         .groupBy("stem")
-        .agg(F.sum("toxic_texts").alias("texts"), lift.alias("lift"))
-        .where((F.col("texts") > 1) & (F.col("lift") >= _LEAST_LIFT))
-        .orderBy(F.desc(F.col("texts") * F.log("lift")), "stem")
+        .agg(*[F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "clean")])
+        .where((F.col("toxic_texts") > 1) & (lift >= _LEAST_LIFT) & (evidence >= _LEAST_EVIDENCE))
+        .drop("toxic_texts")
+        .orderBy(evidence.desc(), "stem")
     )
     rows = ranked.limit(count).collect()
     # A stem that only occurs as the start of a longer one adds nothing but false alarms.
-    implied = {(row.stem[: _STEM_LENGTHS[-1] + 1][:-1], row.texts, row.lift) for row in rows}
-    return {row.stem: row.texts for row in rows if row not in implied}
+    implied = {(row.stem[: _STEM_LENGTHS[-1] + 1][:-1], row.toxic, row.clean) for row in rows}
+    return [row.stem for row in rows if row not in implied]
 
 
 def _list_hits(cues: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,20 +201,23 @@ def _list_hits(cues: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _fit_weights(found: pa.Table, support: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on each text's worst passage, with sparse weights of 0 or more."""
+def _fit_weights(found: pa.Table, size: int) -> tuple[np.ndarray, float]:
+    """Logistic regression on each text's worst passage, with weights of 0 or more.
+
+    The penalty on squares spreads the weight over cues that occur together, so that an insult
+    also counts where the others are missing.
+    """
     found = found.sort_by([(name, "ascending") for name in found.column_names])
     positions, offsets = arrays.from_binary(found["positions"], np.int32)
     hits = _Hits(positions, arrays.from_binary(found["cues"], np.int32)[0], offsets)
-    labels, size = found["label"].to_numpy(), len(support)
-    penalties = _WEIGHT_PENALTY + _RARITY_PENALTY / support
+    labels = found["label"].to_numpy()
 
     def gradient(values: np.ndarray) -> np.ndarray:
         weights, bias = values[:-1], -values[-1]
         counted = hits.worst_passages(weights)
         errors = hits.chances(weights, bias, counted) - labels
         by_cue = np.bincount(hits.cues, np.repeat(errors, np.diff(offsets)) * counted, size)
-        return np.append(by_cue + penalties, _WEIGHT_PENALTY - errors.sum())
+        return np.append(by_cue + 2 * _WEIGHT_PENALTY * weights, _BIAS_PENALTY - errors.sum())
 
     # The bias is -1 at most: a text without any cue is clean, however the sample is balanced.
     values = minimise(gradient, size + 1, lower=np.append(np.zeros(size), 1))
