@@ -18,7 +18,7 @@ from calltrail.llm.chat_template import parse_turns, render_turn, unescape
 from calltrail.operators.joins import join_side
 from calltrail.operators.latest import one_per_key
 from calltrail.operators.ordered import scan_in_order
-from calltrail.sources.workspace import checkpoint
+from calltrail.sources.workspace import Scratch, checkpoint
 
 _MARK_TOKENS = 2
 _LAST_TURN = 2**63 - 1
@@ -61,24 +61,18 @@ def format_windows(
         text.alias("text"),
         F.xxhash64(text).alias("text_hash"),
     )
-    turns = checkpoint(_placed_turns(rows, count_tokens))
-    systems = turns.where("is_system")
-    # On the token axis the system turn takes no space; it shrinks the room of every window.
-    reserved = F.coalesce("system_tokens", F.lit(0))
-    room = F.greatest(budget - reserved, F.lit(1))
-    sizes = systems.select("conv_id", F.col("tokens").alias("system_tokens"))
-    axis = turns.join(sizes, "conv_id", "left").withColumns(
-        {
-            "start": F.greatest(F.col("end") - F.col("tokens") - reserved, F.lit(0)),
-            "end": F.col("end") - reserved,
-            "room": room,
-            "stride": room - F.least(F.lit(history), F.floor(room / 2)),
-        }
-    )
-    spans = checkpoint(_spans(axis))
-    split = join_side(spans.where(F.col("first_turn") > 0).select("conv_id").distinct())
-    plan = _window_turns(*(part.join(split, "conv_id", "semi") for part in (axis, spans, systems)))
-    return _assemble(_window_texts(rows, plan, split), spans, budget)
+    tokens = (count_tokens(F.col("text")) + _MARK_TOKENS).alias("tokens")
+    # The tables of the planning are gone before the first text is shuffled.
+    with Scratch(rows.sparkSession) as scratch:
+        turns = scratch.table(_placed_turns(scratch.table(rows.select(*_CONTENT, tokens))))
+        systems = turns.where("is_system")
+        axis = _token_axis(turns, systems, budget, history)
+        spans = scratch.table(_spans(axis))
+        split = join_side(spans.where(F.col("first_turn") > 0).select("conv_id").distinct())
+        of_split = (part.join(split, "conv_id", "semi") for part in (axis, spans, systems))
+        plan = checkpoint(_window_turns(*of_split))
+        windows = checkpoint(spans.select("conv_id", "first_turn", "new_tokens"))
+    return _assemble(_window_texts(rows, plan, split), windows, budget)
 
 
 def new_turns(windows: DataFrame) -> DataFrame:
@@ -91,10 +85,8 @@ def new_turns(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": turns, "targets": F.transform("loss_spans", target)})
 
 
-def _placed_turns(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn's `place` and the prefix sum of tokens at its `end`, without its text."""
-    tokens = count_tokens(F.col("text")) + _MARK_TOKENS
-    counted = checkpoint(rows.select(*_CONTENT, tokens.alias("tokens")))
+def _placed_turns(counted: DataFrame) -> DataFrame:
+    """Each turn's `place` and the prefix sum of `tokens` at its `end`."""
     totals = {"end": F.col("tokens"), "so_far": F.lit(1)}
     summed = scan_in_order(counted, ["conv_id"], _ORDER, totals=totals)
     return summed.select(
@@ -106,6 +98,21 @@ def _placed_turns(rows: DataFrame, count_tokens: Callable[[Column], Column]) ->
     )
 
 
+def _token_axis(turns: DataFrame, systems: DataFrame, budget: int, history: int) -> DataFrame:
+    """Each turn's `start` and `end`. A system turn takes no space, but shrinks the `room`."""
+    reserved = F.coalesce("system_tokens", F.lit(0))
+    room = F.greatest(budget - reserved, F.lit(1))
+    sizes = systems.select("conv_id", F.col("tokens").alias("system_tokens"))
+    return turns.join(sizes, "conv_id", "left").withColumns(
+        {
+            "start": F.greatest(F.col("end") - F.col("tokens") - reserved, F.lit(0)),
+            "end": F.col("end") - reserved,
+            "room": room,
+            "stride": room - F.least(F.lit(history), F.floor(room / 2)),
+        }
+    )
+
+
 def _spans(axis: DataFrame) -> DataFrame:
     """Each window's new turns, and the token position `since` which it shows turns.
 
@@ -156,7 +163,7 @@ def _window_texts(rows: DataFrame, plan: DataFrame, split: DataFrame) -> DataFra
     return planned.unionByName(whole.withColumns({k: F.lit(v) for k, v in only_window.items()}))
 
 
-def _assemble(window_texts: DataFrame, spans: DataFrame, budget: int) -> DataFrame:
+def _assemble(window_texts: DataFrame, windows: DataFrame, budget: int) -> DataFrame:
     def spelled(turn: Column) -> Column:
         return F.concat(*(turn["part"][name] for name in ("opener", "body", "closer")))
 
@@ -184,7 +191,7 @@ def _assemble(window_texts: DataFrame, spans: DataFrame, budget: int) -> DataFra
             F.sum("repeated_tokens").alias("repeated_tokens"),
             F.every("is_whole").alias("is_whole"),
         )
-        .join(spans.select(*window, "new_tokens"), window)
+        .join(windows, window)
         .withColumn("n_tokens", F.col("new_tokens") + F.col("repeated_tokens"))
         .select(
             *("conv_id", "first_turn", "n_repeated", "n_tokens"),
