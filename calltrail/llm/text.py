@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 from xxhash import xxh3_64_intdigest
 
-from calltrail.llm.arrays import offsets_of, owners, sorted_distinct
+from calltrail.llm.arrays import offsets_of, owners
 
 
 class Words(NamedTuple):
@@ -22,11 +22,10 @@ class Words(NamedTuple):
     def vocabulary_hashes(self) -> np.ndarray:
         return np.fromiter(map(xxh3_64_intdigest, as_bytes(self.vocabulary)), np.uint64)
 
-    def once_per_text(self) -> "Words":
-        """Each text's distinct words, in the order of the vocabulary."""
-        pairs = sorted_distinct(owners(self.offsets) << 32 | self.ids)
-        offsets = np.searchsorted(pairs >> 32, np.arange(len(self.offsets)))
-        return Words(self.vocabulary, pairs & 0xFFFFFFFF, offsets)
+    def first_uses(self) -> np.ndarray:
+        """Whether each word is new to its text."""
+        _, places = np.unique(owners(self.offsets) << 32 | self.ids, return_index=True)
+        return np.bincount(places, minlength=len(self.ids)) > 0
 
 
 def split_words(texts: pa.Array) -> Words:

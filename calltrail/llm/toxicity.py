@@ -31,14 +31,17 @@ _STEM_LENGTHS = range(3, 9)
 # How many times more frequent in toxic text a stem must be.
 _LEAST_LIFT = 4
 
-# The log-likelihood ratio that a stem must reach. Chance gives that to about one in a million.
-_LEAST_EVIDENCE = 12
+# What a unit of weight costs. A cue from few texts may be chance, and costs more.
+_WEIGHT_PENALTY, _RARITY_PENALTY = 0.1, 3.0
 
-# What a squared weight costs, and a unit of bias.
-_WEIGHT_PENALTY, _BIAS_PENALTY = 0.01, 0.1
+# A cue with this log-likelihood ratio is beyond chance, and pays for its squared weight alone.
+_SURE_EVIDENCE, _SQUARE_PENALTY = 12, 0.01
 
 _HITS = "label int, positions binary, cues binary"
 
+# A stem's toxic texts, its occurrences, and its witnesses: the distinct words of each text.
+_STEM_COUNTS = ("texts", "toxic", "clean", "toxic_witnesses", "clean_witnesses")
+
 
 class ToxicityModel(NamedTuple):
     characters: np.ndarray
@@ -85,9 +88,10 @@ def fit_toxicity(
     binary = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     sample = restore_texts(labelled_sample(docs, binary, "toxic", per_label), characters)
     sample = checkpoint(sample.select("label", F.col("restored").alias("text")))
-    cues = _candidate_cues(sample, max_cues)
+    penalties = _candidate_cues(sample, max_cues)
+    cues = list(penalties)
     found = sample.mapInArrow(partial(_list_hits, cues), _HITS).toArrow()
-    weights, bias = _fit_weights(found, len(cues))
+    weights, bias = _fit_weights(found, np.array(list(penalties.values())))
     used = np.flatnonzero(weights)
     return ToxicityModel(characters, [cues[place] for place in used], weights[used], bias)
 
@@ -141,20 +145,22 @@ def _find_hits(cues: list[str], texts: pa.Array) -> _Hits:
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        # A text that repeats a word is still a single witness for it.
-        words = split_words(rows["text"]).once_per_text()
+        words = split_words(rows["text"])
         stems, origins = _stems(words)
         stems = stems.dictionary_encode()
         tokens, matches = _occurrences(words, origins)
         stem, text = stems.indices.to_numpy()[matches], arrays.owners(words.offsets)[tokens]
         is_toxic, size = rows["label"].to_numpy()[text] == 1, len(stems.dictionary)
         once_per_text = arrays.sorted_distinct((text * size + stem)[is_toxic]) % max(size, 1)
+        is_witness = words.first_uses()[tokens]
         yield pa.record_batch(
             {
                 "stem": stems.dictionary,
-                "toxic_texts": np.bincount(once_per_text, minlength=size),
+                "texts": np.bincount(once_per_text, minlength=size),
                 "toxic": np.bincount(stem[is_toxic], minlength=size),
                 "clean": np.bincount(stem[~is_toxic], minlength=size),
+                "toxic_witnesses": np.bincount(stem[is_toxic & is_witness], minlength=size),
+                "clean_witnesses": np.bincount(stem[~is_toxic & is_witness], minlength=size),
             }
         )
 
@@ -168,25 +174,36 @@ def _evidence(toxic: Column, clean: Column, toxic_share: float) -> Column:
     return term(toxic, toxic_share) + term(clean, 1 - toxic_share)
 
 
-def _candidate_cues(sample: DataFrame, count: int) -> list[str]:
-    """The stems that toxic texts favour beyond chance, the most telling first."""
+def _candidate_cues(sample: DataFrame, count: int) -> dict[str, float]:
+    """The most telling stems, each with what a unit of its weight costs."""
+
+    def lift(toxic: Column, clean: Column) -> Column:
+        return toxic / (clean + 1) * clean_per_toxic
+
     sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())
-    clean_size, toxic_size = sizes.get(0, 0) + 1, sizes.get(1, 0) + 1
-    toxic, clean = F.col("toxic"), F.col("clean")
-    lift = toxic / (clean + 1) * (clean_size / toxic_size)
-    evidence = _evidence(toxic, clean, toxic_size / (toxic_size + clean_size))
+    clean_per_toxic = (sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1)
+    witnesses = F.sum("toxic_witnesses"), F.sum("clean_witnesses")
+    evidence = _evidence(*witnesses, 1 / (1 + clean_per_toxic))
+    schema = ", ".join(["stem string", *(f"{name} long" for name in _STEM_COUNTS)])
     ranked = (
-        sample.mapInArrow(_count_stems, "stem string, toxic_texts long, toxic long, clean long")
+        sample.mapInArrow(_count_stems, schema)
         .groupBy("stem")
-        .agg(*[F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "clean")])
-        .where((F.col("toxic_texts") > 1) & (lift >= _LEAST_LIFT) & (evidence >= _LEAST_EVIDENCE))
-        .drop("toxic_texts")
-        .orderBy(evidence.desc(), "stem")
+        .agg(
+            F.sum("texts").alias("texts"),
+            lift(F.sum("toxic"), F.sum("clean")).alias("lift"),
+            ((lift(*witnesses) >= _LEAST_LIFT) & (evidence >= _SURE_EVIDENCE)).alias("is_sure"),
+        )
+        .where((F.col("texts") > 1) & (F.col("lift") >= _LEAST_LIFT))
+        .orderBy(F.desc(F.col("texts") * F.log("lift")), "stem")
     )
     rows = ranked.limit(count).collect()
     # A stem that only occurs as the start of a longer one adds nothing but false alarms.
-    implied = {(row.stem[: _STEM_LENGTHS[-1] + 1][:-1], row.toxic, row.clean) for row in rows}
-    return [row.stem for row in rows if row not in implied]
+    implied = {(row.stem[: _STEM_LENGTHS[-1] + 1][:-1], *row[1:]) for row in rows}
+    return {
+        row.stem: 0.0 if row.is_sure else _WEIGHT_PENALTY + _RARITY_PENALTY / row.texts
+        for row in rows
+        if row not in implied
+    }
 
 
 def _list_hits(cues: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,23 +218,24 @@ def _list_hits(cues: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _fit_weights(found: pa.Table, size: int) -> tuple[np.ndarray, float]:
+def _fit_weights(found: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on each text's worst passage, with weights of 0 or more.
 
-    The penalty on squares spreads the weight over cues that occur together, so that an insult
-    also counts where the others are missing.
+    `penalties` keep doubtful cues at 0 unless they are needed. The penalty on squares spreads the
+    weight over sure cues that occur together, so that an insult also counts without the others.
     """
     found = found.sort_by([(name, "ascending") for name in found.column_names])
     positions, offsets = arrays.from_binary(found["positions"], np.int32)
     hits = _Hits(positions, arrays.from_binary(found["cues"], np.int32)[0], offsets)
-    labels = found["label"].to_numpy()
+    labels, size = found["label"].to_numpy(), len(penalties)
 
     def gradient(values: np.ndarray) -> np.ndarray:
         weights, bias = values[:-1], -values[-1]
         counted = hits.worst_passages(weights)
         errors = hits.chances(weights, bias, counted) - labels
         by_cue = np.bincount(hits.cues, np.repeat(errors, np.diff(offsets)) * counted, size)
-        return np.append(by_cue + 2 * _WEIGHT_PENALTY * weights, _BIAS_PENALTY - errors.sum())
+        slopes = by_cue + penalties + 2 * _SQUARE_PENALTY * weights
+        return np.append(slopes, _WEIGHT_PENALTY - errors.sum())
 
     # The bias is -1 at most: a text without any cue is clean, however the sample is balanced.
     values = minimise(gradient, size + 1, lower=np.append(np.zeros(size), 1))

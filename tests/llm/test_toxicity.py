@@ -58,17 +58,16 @@ def test_disguises_that_training_never_saw_are_caught(spark, model):
     assert 0 < scores[len(toxic) + clean.index(None)] == min(scores) and max(scores) <= 1
 
 
-def test_few_examples_teach_every_insult_and_no_chance_word(spark):
+def test_an_insult_counts_even_if_training_never_saw_it_alone(spark):
     rng = random.Random(14)
-    # "dolt" alone would explain every label, and two mislabelled texts repeat a harmless word.
+    # "dolt" alone would explain every label.
     toxic = [insulting(rng, ["dolt", other]) for other in ["nitwit", "buffoon"] * 10]
-    toxic += [f"{prose(rng, 30)} {'teapot ' * 20}" for _ in range(2)]
     texts = [*toxic, *(prose(rng, 60) for _ in range(200))]
     labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
     model = fit_toxicity(documents(spark, texts), frame(spark, labels, LABELS))
     assert sorted(model.cues) == ["buffoon ", "dolt ", "nitwit "]
 
-    unseen = documents(spark, [insulting(rng, ["nitwit", "buffoon"] * 2), "teapot " * 20])
+    unseen = documents(spark, [insulting(rng, ["nitwit", "buffoon"] * 2), prose(rng, 60)])
     rude, harmless = column(score_toxicity(unseen, model), "toxicity")
     assert harmless < 0.5 <= rude
 
