@@ -6,6 +6,8 @@ Every stage takes an empty table, null texts and repeated rows, and the filters
 columns they are given, under any names.
 """
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from calltrail.llm.plans import GOOD_FROM, TOXIC_FROM, packing_layout
 from calltrail.llm.quality import fit_quality, score_quality
 from calltrail.llm.tables import read_corpus_table
 from calltrail.llm.toxicity import fit_toxicity, score_toxicity
-from calltrail.sources.tables import write_table
+from calltrail.sources.files import Files
 from calltrail.sources.workspace import new_run_folder
 
 
@@ -55,12 +57,22 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply the stages to `documents`, and return the last one's result.
 
     Each stage is written to `<target>/<name>` as Parquet and read back for the next. By default
-    `target` is a new folder under `spark.checkpoint.dir`.
+    `target` is a new folder under `spark.checkpoint.dir`. Given the `target` of an earlier run on
+    the same tables, it goes on after the last stage that was finished. Files of a stage that was
+    cut off are neither used nor removed; they raise `FileExistsError`.
     """
     target = target or new_run_folder(spark, "corpus")
+    files = Files(spark, target)
+    finished = list(takewhile(lambda name: files.exists(f"{target}/{name}/_SUCCESS"), dict(STAGES)))
+    for name, _ in STAGES[len(finished) :]:
+        if files.names_in(f"{target}/{name}"):
+            raise FileExistsError(f"{target}/{name} is unfinished or out of date; remove it first")
+
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{target}/{name}")
+        if name not in finished:
+            stage(spark, docs, sf_dir).write.mode("append").parquet(f"{target}/{name}")
+        docs = spark.read.parquet(f"{target}/{name}")
     return docs
 
 
