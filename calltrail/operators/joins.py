@@ -1,8 +1,9 @@
 """Joins that broadcast only what was measured, and whose hot keys can be split."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -13,6 +14,10 @@ BROADCAST_BYTES = 32 << 20
 # What a hash table spends on each row, beyond the row itself.
 _ENTRY_BYTES = 64
 
+# A range of rows is small enough to be sorted in memory, and large enough to be worth a task.
+_MOST_RANGE_BYTES = 128 << 20
+_LEAST_RANGE_BYTES = 1 << 20
+
 
 def join_side(frame: DataFrame) -> DataFrame:
     """Prepare a computed frame to be joined to a wide table: broadcast only if it is small.
@@ -22,9 +27,17 @@ def join_side(frame: DataFrame) -> DataFrame:
     sort-merge join, which spills to disk and whose hot partitions adaptive execution splits.
     """
     settled = checkpoint(frame)
-    row_bytes = sum(map(_field_bytes, settled.schema), F.lit(_ENTRY_BYTES))
-    size = settled.select(F.sum(row_bytes)).first()[0] or 0
-    return settled.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    return settled.hint("broadcast" if fits_broadcast(settled) else "merge")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is small enough for every executor to hold. Reads the frame."""
+    return _frame_bytes(frame) <= BROADCAST_BYTES
+
+
+def _frame_bytes(frame: DataFrame) -> int:
+    row_bytes = sum(map(_field_bytes, frame.schema), F.lit(_ENTRY_BYTES))
+    return frame.select(F.sum(row_bytes)).first()[0] or 0
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -38,6 +51,26 @@ def _field_bytes(field: StructField) -> Column:
     return 8 + F.coalesce(content, F.lit(0))
 
 
+def mark_in_order(rows: DataFrame, marks: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
+    """The rows in the order of their keys, with the column `mark` of `marks`; null if unmarked.
+
+    A join would shuffle wide rows by hash, and ordering them would shuffle them again. Here the
+    marks travel with the rows through a single shuffle into ranges, whose number follows the
+    measured size. Null keys match each other, and of a key's marks the greatest counts.
+    """
+    both = rows.withColumn("_is_row", F.lit(True)).unionByName(
+        marks.select(*keys, mark), allowMissingColumns=True
+    )
+    size, cores = _frame_bytes(both), rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(ceil(size / _MOST_RANGE_BYTES), min(size // _LEAST_RANGE_BYTES, cores), 1)
+    return (
+        both.repartitionByRange(ranges, *keys)
+        .withColumn(mark, F.max(mark).over(Window.partitionBy(*keys)))
+        .where("_is_row")
+        .drop("_is_row")
+    )
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

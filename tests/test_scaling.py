@@ -12,14 +12,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from calltrail.jobs import search_batch
+from calltrail.jobs.current_calls import CurrentCalls
+from calltrail.operators import joins
 from calltrail.operators.joins import with_group_aggregates
 from calltrail.operators.latest import one_per_key
 from calltrail.plans import all_plans
 from calltrail.schema import LONG, TEXT, record
 from calltrail.session import temporary_settings
+from calltrail.sources.versions import DatedTable
 from calltrail.sources.workspace import Scratch, new_run_folder, shared_folder
 from calltrail.streaming.upserts import UpsertTable
-from tests.support import at, log_line, write_tables
+from tests.support import at, change, log_line, table, write_tables
 
 
 def explained(frame):
@@ -93,6 +96,46 @@ def test_a_hot_group_is_split_over_tasks_to_get_its_aggregates(spark, scattered)
     assert max(Counter(row.task for row in hot).values()) < len(hot) / 3
 
 
+@pytest.mark.parametrize("broadcast_bytes, merge_shuffles", [(0, 2), (2000, 1)])
+def test_current_calls_move_raw_texts_once_and_keep_days_together(
+    spark, scattered, tmp_path, monkeypatch, broadcast_bytes, merge_shuffles
+):
+    # 2000 bytes hold the keys of the ten replaced calls, but not those of all sixty writes.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    plans, write = [], DatedTable._write
+    monkeypatch.setattr(DatedTable, "_write", lambda *a: plans.append(explained(a[1])) or write(*a))
+    starts = [at(86400 * (n % 3)) for n in range(110)]
+    lines = [
+        log_line(n, id=f"call-{n % 60}", start_time=starts[n % 60], model=f"line-{n}")
+        for n in range(70)
+    ]
+    lines[0]["day"] = lines[55]["day"] = "11"
+    changes = [change(n, startTime=starts[n], model="fed") for n in range(50, 110)]
+
+    calls = CurrentCalls(spark, str(tmp_path))
+    calls.load(table(spark, "audit_logs", lines))
+    calls.merge(table(spark, "call_changes", changes * 2))
+
+    expected = [(f"call-{n % 60}", f"line-{n}", "kept") for n in [*range(10, 50), *range(60, 70)]]
+    expected += [(f"call-{n}", "fed", "updated" if n < 60 else "inserted") for n in range(50, 110)]
+    assert sorted(calls.read().select("id", "model", "origin").collect()) == sorted(expected)
+    wide = [len(re.findall(r"\) Exchange\nInput .*raw_messages", plan)) for plan in plans]
+    assert wide == [1, merge_shuffles]
+    assert max(Counter(file.parent for file in tmp_path.rglob("*.parquet")).values()) == 2
+
+
+def test_marked_rows_come_in_order_and_in_ranges_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_RANGE_BYTES", 50_000)
+    keys = [None, 0, *range(400)]
+    rows = spark.createDataFrame([(k, "x" * 1000) for k in keys[::-1]], record(key=LONG, text=TEXT))
+    marks = [(None, "a"), (0, "b"), (7, "c"), (7, "d"), (999, "e")]
+    marking = spark.createDataFrame(marks, record(key=LONG, mark=TEXT))
+    marked = joins.mark_in_order(rows, marking, ["key"], "mark")
+    placed = marked.withColumn("task", F.spark_partition_id()).collect()
+    assert [(row.key, row.mark) for row in placed] == [(k, dict(marks).get(k)) for k in keys]
+    assert max(Counter(row.task for row in placed).values()) <= 50
+
+
 def test_a_batch_opens_only_the_files_of_its_own_days(spark, tmp_path):
     schema = record(start_time=TEXT, id=LONG)
     hours = [(at(3600 * hour), hour) for hour in range(1000)]
