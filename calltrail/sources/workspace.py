stream_json_deliveries: parse each JSON batch once

Symptom: A streamed JSON feed spent half of its task CPU on reading and parsing the same lines three times.
Evidence: Range sampling, the log shuffle and the error lines each ran the text scan and the parser: 89,829 lines read for 29,943 delivered, at ten times sf0.1.
Fix: A JSON micro-batch is parsed once and kept on the executors' disks until it is published or fails. The batch size bounds that copy. Parquet feeds are not copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1146 -> 1208 s, shuffle 1.54 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 13.16 -> 7.48 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 170 -> 38 MB; at 6 GB of input CPU 5207 -> 3968 s, shuffle 9.23 -> 9.51 GB, spill 7.16 -> 7.19 GB, read 79.14 -> 44.97 GB, longest task 55 -> 63 s, peak JVM execution memory of a task 306 -> 185 MB.

@@ -4,8 +4,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from calltrail.session import temporary_settings
@@ -46,6 +49,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def kept_on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """A frame that is computed once, on first use, for the length of a `with` block.
+
+    It lies on the executors' disks and not in their memory. A part that is lost is computed again.
+    """
+    try:
+        yield frame.persist(StorageLevel.DISK_ONLY)
+    finally:
+        frame.unpersist()
+
+
 class Scratch:
     """A job's intermediate tables in the shared folder, removed when its `with` block ends.
 

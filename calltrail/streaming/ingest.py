@@ -9,6 +9,7 @@ add to, which a bucket written by Spark's file sink would not.
 
 import logging
 import uuid
+from contextlib import nullcontext
 from dataclasses import asdict
 from datetime import timedelta
 
@@ -20,6 +21,7 @@ from calltrail.schema import LONG, record
 from calltrail.sources.bucket import ERRORS, LOGS
 from calltrail.sources.feed import BYTES_PER_BATCH, stream_changes
 from calltrail.sources.files import Files
+from calltrail.sources.workspace import kept_on_disk
 from calltrail.streaming.live_table import BATCH_INTERVAL, start_batches
 
 logger = logging.getLogger(__name__)
@@ -49,9 +51,17 @@ def start_ingest(
     for sink in (LOGS, ERRORS):
         bucket.make_folder(f"{target}/{sink}")
     Files(spark, progress).make_folder(f"{progress}/{_RECEIPTS}")
+    # Publishing passes over a batch more than once. Reading Parquet again costs less than keeping
+    # a copy; parsing JSON again costs far more.
+    held = nullcontext if feed_format == "parquet" else kept_on_disk
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with held(batch) as changes:
+            publish_batch(changes, batch_id, target, progress, keep_seq)
+
     return start_batches(
         stream_changes(spark, source, feed_format, files_per_batch, bytes_per_batch),
-        lambda changes, batch_id: publish_batch(changes, batch_id, target, progress, keep_seq),
+        apply,
         progress,
         interval,
     )

@@ -6,12 +6,14 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from calltrail.functions.sequence import sequence_digits, sequence_text
 from calltrail.jobs.ingest import IngestCounts, ingest, line_outcomes
 from calltrail.jobs.search import get_record
 from calltrail.sources.bucket import read_errors, read_logs
 from calltrail.sources.feed import stream_changes
+from calltrail.streaming import ingest as streaming_ingest
 from calltrail.streaming.alerts import RateLimitAlerts
 from calltrail.streaming.feed_tables import DistinctChanges, IngestHealth, StoreMirror
 from calltrail.streaming.ingest import batch_counts, start_ingest
@@ -66,6 +68,40 @@ def test_versions_keep_their_order_and_a_cut_line_is_counted(spark, landing, tmp
     assert Counter(outcomes.collect()) == Counter([*published, ("unreadable", None, None)])
 
 
+def test_a_stream_reads_each_line_once_and_keeps_odd_and_repeated_records(spark, tmp_path):
+    odd = [None, {}, {"eventName": "INSERT"}, {"eventName": "REMOVE", "dynamodb": None}]
+    lines = [delivery((0, "a"), (0, "a"), (1, "")), json.dumps({"Records": odd}), "{"] * 2
+    source, bucket, progress = tmp_path / "feed.json", f"{tmp_path}/bucket", f"{tmp_path}/progress"
+    source.write_text("\n".join(lines))
+    options = {"feed_format": "deliveries", "interval": None}
+    query = start_ingest(spark, str(source), bucket, progress, **options)
+    query.awaitTermination()
+
+    outcomes = Counter(row.outcome for row in line_outcomes(spark, bucket).collect())
+    assert outcomes == {"published": 4, "rejected": 4, "unreadable": 2}
+    assert batch_counts(spark, progress).collect() == [(0, 4, 6)]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(lines)
+
+
+def test_parsed_lines_are_kept_on_disk_and_go_even_if_their_batch_fails(
+    spark, landing, tmp_path, monkeypatch
+):
+    batches = []
+
+    def failing(changes, *_):
+        batches.append((changes, changes.storageLevel))
+        raise OSError("failure staged by the test")
+
+    monkeypatch.setattr(streaming_ingest, "publish_batch", failing)
+    bucket, progress = f"{tmp_path}/bucket", f"{tmp_path}/progress"
+    query = start_ingest(spark, landing, bucket, progress, feed_format="deliveries", interval=None)
+    with pytest.raises(StreamingQueryException, match="staged by the test"):
+        query.awaitTermination()
+    ((changes, level),) = batches
+    assert level.useDisk and not level.useMemory
+    assert not changes.storageLevel.useDisk
+
+
 def test_live_tables_tell_changes_of_one_second_apart(spark, landing, tmp_path):
     def caught_up(kind, *arguments):
         live_table = kind(spark, f"{tmp_path}/{kind.__name__}", *arguments)
