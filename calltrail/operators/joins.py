@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from calltrail.operators.day_ranges import RANGE_NO, Volume, in_day_ranges
 from calltrail.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 32 << 20
@@ -35,9 +36,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _frame_bytes(frame) <= BROADCAST_BYTES
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """About what each row of a frame takes in memory."""
+    return sum(map(_field_bytes, frame.schema), F.lit(_ENTRY_BYTES))
+
+
 def _frame_bytes(frame: DataFrame) -> int:
-    row_bytes = sum(map(_field_bytes, frame.schema), F.lit(_ENTRY_BYTES))
-    return frame.select(F.sum(row_bytes)).first()[0] or 0
+    return frame.select(F.sum(row_bytes(frame))).first()[0] or 0
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -51,21 +56,30 @@ def _field_bytes(field: StructField) -> Column:
     return 8 + F.coalesce(content, F.lit(0))
 
 
-def mark_in_order(rows: DataFrame, marks: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
+def mark_in_order(
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], mark: str, volume: Volume | None = None
+) -> DataFrame:
     """The rows in the order of their keys, with the column `mark` of `marks`; null if unmarked.
 
     A join would shuffle wide rows by hash, and ordering them would shuffle them again. Here the
     marks travel with the rows through a single shuffle into ranges, whose number follows the
     measured size. Null keys match each other, and of a key's marks the greatest counts.
+
+    Measuring and sampling each take a pass over the rows. A known `volume` spares both, for keys
+    that open with the date. The rows are then in order within each range, and keep its `RANGE_NO`.
     """
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(
         marks.select(*keys, mark), allowMissingColumns=True
     )
-    size, cores = _frame_bytes(both), rows.sparkSession.sparkContext.defaultParallelism
+    size = volume.size if volume else _frame_bytes(both)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = max(ceil(size / _MOST_RANGE_BYTES), min(size // _LEAST_RANGE_BYTES, cores), 1)
+    if volume:
+        ranged, keys = in_day_ranges(both, volume.day_rows, keys, ranges), [*keys, RANGE_NO]
+    else:
+        ranged = both.repartitionByRange(ranges, *keys)
     return (
-        both.repartitionByRange(ranges, *keys)
-        .withColumn(mark, F.max(mark).over(Window.partitionBy(*keys)))
+        ranged.withColumn(mark, F.max(mark).over(Window.partitionBy(*keys)))
         .where("_is_row")
         .drop("_is_row")
     )

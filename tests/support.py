@@ -9,7 +9,9 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from calltrail.schema import ITEM_ATTRIBUTES, PUBLISHED_SCHEMA, TABLE_SCHEMAS, TEXT, TOKEN_COLUMNS
@@ -71,6 +73,13 @@ def table(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+    passes = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return frame.where(passes()), reads
+
+
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     """A data folder with the given rows, in which every other table is empty."""
     folder.mkdir(exist_ok=True)

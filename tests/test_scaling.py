@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from calltrail.jobs import search_batch
 from calltrail.jobs.current_calls import CurrentCalls
 from calltrail.operators import joins
+from calltrail.operators.day_ranges import in_day_ranges
 from calltrail.operators.joins import with_group_aggregates
 from calltrail.operators.latest import one_per_key
 from calltrail.plans import all_plans
-from calltrail.schema import LONG, TEXT, record
+from calltrail.schema import DATE_SCHEMA, LONG, TEXT, record
 from calltrail.session import temporary_settings
 from calltrail.sources.versions import DatedTable
 from calltrail.sources.workspace import Scratch, new_run_folder, shared_folder
 from calltrail.streaming.upserts import UpsertTable
-from tests.support import at, change, log_line, table, write_tables
+from tests.support import at, change, counting_reads, log_line, table, write_tables
 
 
 def explained(frame):
@@ -124,6 +125,43 @@ def test_current_calls_move_raw_texts_once_and_keep_days_together(
     assert max(Counter(file.parent for file in tmp_path.rglob("*.parquet")).values()) == 2
 
 
+def test_current_calls_make_no_pass_just_to_measure_or_sample(spark, tmp_path):
+    lines = [log_line(n, id=f"call-{n % 8}") for n in range(10)]
+    logs, log_reads = counting_reads(table(spark, "audit_logs", lines))
+    changes, feed_reads = counting_reads(table(spark, "call_changes", map(change, range(5, 15))))
+    calls = CurrentCalls(spark, str(tmp_path))
+    calls.load(logs)
+    calls.merge(changes)
+    assert calls.read().count() == 15
+    assert (log_reads.value, feed_reads.value) == (30, 30)
+
+
+def test_day_ranges_split_a_hot_day_evenly_and_no_key(spark):
+    counts = {"2026-04-01": 6000} | {f"2026-04-{day:02d}": 200 for day in range(2, 12)}
+    days = counts | {"2026-05-01": 20}
+    rows = [(*day.split("-"), n // 2) for day, count in days.items() for n in range(count)]
+    frame = spark.createDataFrame([*rows, (None,) * 4], record(DATE_SCHEMA, key=LONG))
+    ranged = in_day_ranges(frame, counts, ["key"], 8)
+    placed = ranged.select("month", "day", "key", F.spark_partition_id().alias("task")).collect()
+
+    loads = Counter(row.task for row in placed)
+    assert loads.total() == len(rows) + 1 and len(loads) == 8 and max(loads.values()) < 1150
+    assert len(set(placed)) == len(set(rows)) + 1
+    tasks = Counter(row[:2] for row in {(row.month, row.day, row.task) for row in placed})
+    assert tasks.pop(("04", "01")) == 6 and tasks["05", "01"] == 1 and max(tasks.values()) <= 2
+
+
+def test_current_calls_take_more_ranges_for_longer_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_RANGE_BYTES", 100_000)
+    text, calls = "x" * 4000, CurrentCalls(spark, str(tmp_path))
+    calls.load(table(spark, "audit_logs", [log_line(n, raw_response=text) for n in range(100)]))
+    changes = [change(n, startTime=at(86400), response=text) for n in range(200)]
+    calls.merge(table(spark, "call_changes", changes))
+    files = Counter(Path(file).parent.name for file in calls.read().inputFiles())
+    # A row and its mark take about 4.5 KB.
+    assert files == {"day=10": 5, "day=11": 9}
+
+
 def test_marked_rows_come_in_order_and_in_ranges_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(joins, "_MOST_RANGE_BYTES", 50_000)
     keys = [None, 0, *range(400)]

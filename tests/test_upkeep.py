@@ -103,6 +103,29 @@ def test_a_merge_rewrites_only_its_days_and_can_be_repeated(spark, tmp_path):
     assert merged(change(3)) == [*expected, ("call-3", "", "10", "inserted")]
 
 
+def test_current_calls_keep_lines_without_a_key_or_a_folder(spark, scattered, tmp_path):
+    no_folder = {"year": None, "month": None, "day": None}
+    lines = [
+        log_line(1, id=None, model="no id"),
+        log_line(2, id=None, model="no id"),
+        log_line(3, model="no time") | {"start_time": None},
+        log_line(4, model="stale", **no_folder),
+        log_line(5, id="call-4", model="no folder", raw_messages=None, **no_folder),
+        log_line(6, model="replaced", **no_folder),
+    ]
+    calls = CurrentCalls(spark, str(tmp_path))
+    calls.load(table(spark, "audit_logs", lines))
+    calls.merge(table(spark, "call_changes", [change(4, "REMOVE"), change(7, id=None)]))
+    calls.merge(table(spark, "call_changes", [change(6, model="fed")] * 2))
+    assert sorted(calls.read().select("model", "day", "origin").collect()) == [
+        ("fed", "10", "updated"),
+        ("no folder", None, "kept"),
+        ("no id", "10", "kept"),
+        ("no id", "10", "kept"),
+        ("no time", "10", "kept"),
+    ]
+
+
 def test_applying_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_path):
     items, changes = read_tables(spark, awkward_dir, "call_store", "call_changes")
     once = store.merge_changes(items, changes, f"{tmp_path}/once")
