@@ -1,6 +1,8 @@
 """Publish a batch of changes into an audit bucket."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -8,14 +10,15 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.common import fingerprint
 from calltrail.functions.sequence import sequence_digits, sequence_text
-from calltrail.functions.times import call_date
-from calltrail.operators.joins import join_side
+from calltrail.operators.day_ranges import Volume, VolumeMeter, in_day_ranges
+from calltrail.operators.joins import join_side, row_bytes
 from calltrail.records.normalize import (
     TRACE_ATTRIBUTES,
     accepted_items,
     normalize,
     outcome_counts,
     rejected_records,
+    with_item_columns,
 )
 from calltrail.schema import (
     CALL_KEY,
@@ -25,6 +28,7 @@ from calltrail.schema import (
     TEXT,
     UNREADABLE_LINE,
 )
+from calltrail.session import shuffle_partitions
 from calltrail.sources.bucket import (
     ERRORS,
     LOGS,
@@ -35,10 +39,13 @@ from calltrail.sources.bucket import (
 )
 from calltrail.sources.feed import read_changes
 from calltrail.sources.tables import empty_table, gather_by_date
-from calltrail.sources.workspace import checkpoint
+from calltrail.sources.workspace import checkpoint, kept_on_disk
 
 logger = logging.getLogger(__name__)
 
+# A batch gets a task for so many bytes, up to the shuffle partitions; a small one makes few files.
+_TASK_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -71,8 +78,9 @@ def publish(
     published fields alone, and a call's versions are in the order in which they were written: by
     sequence number within one run, but a late change from a later run counts as newer.
     """
-    sinks = _sink_rows(changes, keep_seq)
-    return IngestCounts(*(append_counted(rows, target, sink, mark) for sink, rows in sinks.items()))
+    with _sink_rows(changes, keep_seq) as sinks:
+        counts = [append_counted(rows, target, sink, mark) for sink, rows in sinks.items()]
+    return IngestCounts(*counts)
 
 
 def finish_publishing(
@@ -80,13 +88,14 @@ def finish_publishing(
 ) -> IngestCounts:
     """Append those lines that an interrupted `publish` with the same mark did not get to."""
     spark, counts = changes.sparkSession, []
-    for sink, rows in _sink_rows(changes, keep_seq).items():
-        # Any commit takes along the finished tasks that a crash left behind, so let one go first.
-        append_lines(empty_table(spark, rows.schema), target, sink, mark)
-        wanted = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
-        present = marked_lines(spark, target, sink, mark, rows.schema)
-        append_lines(_lacking(wanted, present), target, sink, mark)
-        counts.append(wanted.count())
+    with _sink_rows(changes, keep_seq) as sinks:
+        for sink, rows in sinks.items():
+            # Any commit takes along the finished tasks that a crash left, so let one go first.
+            append_lines(empty_table(spark, rows.schema), target, sink, mark)
+            wanted = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
+            present = marked_lines(spark, target, sink, mark, rows.schema)
+            append_lines(_lacking(wanted, present), target, sink, mark)
+            counts.append(wanted.count())
     return IngestCounts(*counts)
 
 
@@ -102,15 +111,31 @@ def append_counted(rows: DataFrame, target: str, sink: str, mark: str = "part")
     return written.get["lines"]
 
 
-def _sink_rows(changes: DataFrame, keep_seq: bool) -> dict[str, DataFrame]:
+@contextmanager
+def _sink_rows(changes: DataFrame, keep_seq: bool) -> Iterator[dict[str, DataFrame]]:
+    """The lines of each sink, for the length of a `with` block.
+
+    The changes are read twice. The first pass sets the error lines aside and measures the items,
+    so that the second can deal these out evenly without sampling them.
+    """
+    items, meter = accepted_items(changes), VolumeMeter()
+    item_bytes = F.when(F.col("is_accepted"), row_bytes(items))
+    measured = meter.watch(with_item_columns(changes).withColumn("bytes", item_bytes), "bytes")
+    with kept_on_disk(rejected_records(measured)) as rejected:
+        rejected.write.format("noop").mode("append").save()
+        yield {LOGS: _log_lines(items, meter.volume(), keep_seq), ERRORS: gather_by_date(rejected)}
+
+
+def _log_lines(items: DataFrame, volume: Volume, keep_seq: bool) -> DataFrame:
     # Even ranges keep the parsing balanced, a day's files few, and a call's versions in one task.
-    items = accepted_items(changes).repartitionByRange(call_date("start_time"), *CALL_KEY)
+    ranges = min(volume.size // _TASK_BYTES + 1, shuffle_partitions(items.sparkSession))
+    items = in_day_ranges(items, volume.day_rows, CALL_KEY, ranges)
     lines = normalize(items, "seq", *DATE_COLUMNS).sortWithinPartitions(*DATE_COLUMNS, "seq")
-    if keep_seq and changes.schema["seq"].dataType == TEXT:
+    if keep_seq and items.schema["seq"].dataType == TEXT:
         lines = lines.withColumn("sequence_number", sequence_digits("seq"))
     elif keep_seq:
         lines = lines.withColumn("log_seq", F.col("seq"))
-    return {LOGS: lines.drop("seq"), ERRORS: gather_by_date(rejected_records(changes))}
+    return lines.drop("seq")
 
 
 def _lacking(wanted: DataFrame, present: DataFrame) -> DataFrame:

@@ -70,6 +70,12 @@ def accepted_items(changes: DataFrame) -> DataFrame:
     return written_items(changes).where(has_key()).withColumns(_change_folders("start_time"))
 
 
+def with_item_columns(changes: DataFrame) -> DataFrame:
+    """Add to every change the columns of `accepted_items`, and whether it `is_accepted`."""
+    item = image_columns() | {"is_accepted": _is_write() & _image_has_key()}
+    return changes.withColumns(item).withColumns(_change_folders("start_time"))
+
+
 def rejected_records(changes: DataFrame) -> DataFrame:
     """An error line for each write without a key and each unreadable line, with no content."""
     error = F.when(is_unreadable(), F.col("event_name")).otherwise(MISSING_KEY_ERROR)
